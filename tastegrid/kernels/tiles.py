@@ -1,0 +1,139 @@
+"""What a task does with the tiles of a rating matrix.
+
+A tile is one row that holds the ratings between a block of users and a block of items, as packed arrays:
+
+``ratings``, ``counts``
+    per rated pair, the mean and the number of its ratings;
+``user_slots``, ``item_slots``
+    per rated pair, where its ids stand in the next two arrays;
+``user_ids``, ``item_ids``
+    the tile's distinct ids;
+``user_vectors``, ``item_vectors``
+    their current vectors, or null while these are not needed;
+``user_totals``, ``item_totals``
+    each id's number of ratings in the one tile that reports its vector, and 0 in all others.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
+
+from tastegrid.columns import OTHER_SIDE, SIDES
+from tastegrid.kernels import arrays
+from tastegrid.kernels.ridge import Equations
+
+PLACE_COLUMNS = ["sample", "user_block", "item_block"]
+PACKED_COLUMNS = ["ratings", "counts"] + [
+    f"{side}_{part}" for side in SIDES for part in ("slots", "ids", "vectors", "totals")
+]
+
+# Pairs whose vectors are gathered at a time.
+PAIRS_PER_PASS = 4096
+
+
+def cut(pairs: pa.Table) -> pa.Table:
+    """Pack rated pairs into one tile per sample, user block and item block."""
+    pairs = pairs.sort_by([(name, "ascending") for name in PLACE_COLUMNS])
+    starts, sizes = arrays.runs(*(arrays.numbers(pairs[name]) for name in PLACE_COLUMNS))
+    tile = arrays.owners_of(sizes)
+    packed = dict.fromkeys(PACKED_COLUMNS, pa.nulls(len(sizes), pa.binary()))
+    packed["ratings"] = arrays.pack(arrays.numbers(pairs["rating"]), sizes)
+    packed["counts"] = arrays.pack(arrays.numbers(pairs["count"]), sizes)
+    for side in SIDES:
+        ids, code = np.unique(arrays.numbers(pairs[f"{side}_id"]), return_inverse=True)
+        listed, slots = np.unique(tile * len(ids) + code, return_inverse=True)
+        n_ids = np.bincount(listed // len(ids))
+        packed[f"{side}_ids"] = arrays.pack(ids[listed % len(ids)], n_ids)
+        packed[f"{side}_slots"] = arrays.pack((slots - arrays.starts_of(n_ids)[tile]).astype(np.int32), sizes)
+    return pa.table({name: pairs[name].take(starts) for name in PLACE_COLUMNS} | packed)
+
+
+def with_vectors(tiles: pa.Table, side: str, vectors_of: Callable[[np.ndarray], np.ndarray], dtype: str) -> pa.Table:
+    """Set one side's vectors from a function of the ids. The tiles do not report them."""
+    ids, n_ids = arrays.unpack(tiles[f"{side}_ids"], np.int64)
+    columns = {f"{side}_vectors": vectors_of(ids).astype(dtype), f"{side}_totals": np.zeros(len(ids), np.int64)}
+    return arrays.replace_columns(tiles, {name: arrays.pack(values, n_ids) for name, values in columns.items()})
+
+
+class Block:
+    """Tiles seen from one side: that side's distinct ids, their numbers of ratings and their equations."""
+
+    def __init__(self, tiles: pa.Table, side: str, dtype: str):
+        self.tiles, self.side = tiles, side
+        listed, self._n_ids, slots = _side(tiles, side)
+        self.ids, self._first, self._key = np.unique(listed, return_index=True, return_inverse=True)
+        key = self._key[slots]
+        order = np.argsort(key.astype(np.min_scalar_type(len(self.ids))), kind="stable")
+        ratings, counts = _ratings(tiles)
+        self.n_ratings = np.bincount(key, counts).astype(np.int64)
+        fixed, rows = _vectors(tiles, OTHER_SIDE[side], dtype)
+        self.equations = Equations(np.bincount(key), rows[order], ratings[order], np.sqrt(counts[order]), fixed)
+
+    def with_solutions(self, solutions: np.ndarray) -> pa.Table:
+        """The tiles, with this side's vectors set to one solution per id."""
+        totals = np.zeros(len(self._key), np.int64)
+        totals[self._first] = self.n_ratings
+        vectors = solutions.astype(self.equations.vectors.dtype).take(self._key, axis=0)
+        columns = {f"{self.side}_vectors": vectors, f"{self.side}_totals": totals}
+        return arrays.replace_columns(self.tiles, {name: arrays.pack(v, self._n_ids) for name, v in columns.items()})
+
+
+def without_vectors(tiles: pa.Table, side: str) -> pa.Table:
+    """Drop one side's vectors, so that they are not shuffled."""
+    nothing = pa.nulls(len(tiles), pa.binary())
+    return arrays.replace_columns(tiles, {f"{side}_vectors": nothing, f"{side}_totals": nothing})
+
+
+def reported_vectors(tiles: pa.Table, side: str, dtype: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ids that these tiles report, with their numbers of ratings and their vectors."""
+    ids, _ = arrays.unpack(tiles[f"{side}_ids"], np.int64)
+    totals, _ = arrays.unpack(tiles[f"{side}_totals"], np.int64)
+    vectors = arrays.unpack(tiles[f"{side}_vectors"], dtype)[0].reshape(len(ids), -1)
+    return ids[totals > 0], totals[totals > 0], vectors[totals > 0]
+
+
+def fit_sums(tiles: pa.Table, dtype: str) -> tuple[np.ndarray, np.ndarray]:
+    """Per tile, over its ratings: the squared error of the pair means, and both vectors' squared lengths."""
+    ratings, counts = _ratings(tiles)
+    (users, user_rows), (items, item_rows) = (_vectors(tiles, side, dtype) for side in SIDES)
+    predictions = np.empty(len(ratings))
+    for first in range(0, len(ratings), PAIRS_PER_PASS):
+        part = slice(first, first + PAIRS_PER_PASS)
+        predictions[part] = np.einsum("ij,ij->i", users.take(user_rows[part], 0), items.take(item_rows[part], 0))
+    lengths = np.einsum("ij,ij->i", users, users)[user_rows] + np.einsum("ij,ij->i", items, items)[item_rows]
+    starts = arrays.starts_of(arrays.unpack(tiles["counts"], np.int64)[1])
+    return np.add.reduceat(counts * (ratings - predictions) ** 2, starts), np.add.reduceat(counts * lengths, starts)
+
+
+def random_vectors(ids: np.ndarray, rank: int, seed: int) -> np.ndarray:
+    """Positive vectors of about unit length that depend only on the id and the seed (SplitMix64)."""
+    streams = _mix(ids.view(np.uint64) ^ _mix(np.array([seed]).view(np.uint64)))
+    noise = _mix(streams[:, None] + np.arange(rank, dtype=np.uint64))
+    return (noise >> 11) * (np.sqrt(3 / rank) / 2**53)
+
+
+def _mix(bits: np.ndarray) -> np.ndarray:
+    bits = bits + 0x9E3779B97F4A7C15
+    bits = (bits ^ (bits >> 30)) * 0xBF58476D1CE4E5B9
+    bits = (bits ^ (bits >> 27)) * 0x94D049BB133111EB
+    return bits ^ (bits >> 31)
+
+
+def _ratings(tiles: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    return arrays.unpack(tiles["ratings"], np.float64)[0], arrays.unpack(tiles["counts"], np.int64)[0]
+
+
+def _side(tiles: pa.Table, side: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All the tiles' ids end to end, their number per tile, and each pair's position among them."""
+    ids, n_ids = arrays.unpack(tiles[f"{side}_ids"], np.int64)
+    slots, n_pairs = arrays.unpack(tiles[f"{side}_slots"], np.int32)
+    return ids, n_ids, slots + np.repeat(arrays.starts_of(n_ids), n_pairs)
+
+
+def _vectors(tiles: pa.Table, side: str, dtype: str) -> tuple[np.ndarray, np.ndarray]:
+    """One side's vectors as a matrix, and each pair's row in it."""
+    ids, _, rows = _side(tiles, side)
+    return arrays.unpack(tiles[f"{side}_vectors"], dtype)[0].reshape(len(ids), -1), rows

@@ -1,0 +1,87 @@
+"""A matrix-factorisation model as two tables of vectors, and the predictions it makes for given pairs."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+from functools import cached_property
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tastegrid.columns import SIDES
+from tastegrid.functions.vectors import dot
+
+
+@dataclass(frozen=True)
+class AlsSettings:
+    """How to train. The defaults are the settings that cross-validation favours on movie ratings.
+
+    With ``implicit_confidence`` the stars are ignored: every rated pair is a positive example with that
+    much extra weight, and ``reg_param`` is not scaled by the number of ratings.
+    """
+
+    rank: int = 75
+    max_iter: int = 10
+    reg_param: float = 0.1
+    nonnegative: bool = False
+    implicit_confidence: float | None = None
+    seed: int = 42
+
+    def __post_init__(self):
+        if self.rank < 1 or self.max_iter < 1 or not self.reg_param > 0:
+            raise ValueError(f"rank, max_iter and reg_param must be positive: {self}")
+        if self.implicit_confidence is not None and (self.nonnegative or not self.implicit_confidence > 0):
+            raise ValueError(f"implicit_confidence must be positive and excludes nonnegative: {self}")
+
+
+@dataclass(frozen=True)
+class FactorModel:
+    """``users(user_id, features)`` and ``items(item_id, features)``, one row per id.
+
+    The tables may come from training or from anywhere else, and may have more columns.
+    """
+
+    users: DataFrame
+    items: DataFrame
+    settings: AlsSettings | None = None
+
+    @classmethod
+    def from_vectors(cls, vectors: DataFrame, settings: AlsSettings | None = None) -> FactorModel:
+        """Split one table of ``(side, id, ...)`` into the two sides."""
+        users, items = (
+            vectors.where(f"side = '{side}'").drop("side").withColumnRenamed("id", f"{side}_id") for side in SIDES
+        )
+        return cls(users, items, settings)
+
+    def side(self, side: str) -> DataFrame:
+        """The vectors of ``'user'`` or ``'item'``."""
+        return {"user": self.users, "item": self.items}[side]
+
+    def vectors(self) -> DataFrame:
+        """Both sides in one table of ``(side, id, ...)``."""
+        users, items = (
+            self.side(side).withColumnRenamed(f"{side}_id", "id").select(F.lit(side).alias("side"), "*")
+            for side in SIDES
+        )
+        return users.unionByName(items)
+
+    @cached_property
+    def rank(self) -> int | None:
+        """The length of the vectors; None for an empty model of unknown origin."""
+        if self.settings:
+            return self.settings.rank
+        first = self.items.selectExpr("size(features)").first()
+        return first[0] if first else None
+
+    def predict(self, pairs: DataFrame, keep_unscored: bool = False) -> DataFrame:
+        """Add the unclipped ``prediction`` to each row that has a ``user_id`` and an ``item_id``.
+
+        Rows with an id that the model lacks are dropped, or get a null with ``keep_unscored``.
+        Every row is scored once, so a repeated pair never multiplies.
+        """
+        how = "left" if keep_unscored else "inner"
+        return (
+            pairs.join(self.users.selectExpr("user_id", "features AS user_features"), "user_id", how)
+            .join(self.items.selectExpr("item_id", "features AS item_features"), "item_id", how)
+            .select(*pairs.columns, dot("user_features", "item_features", self.rank).alias("prediction"))
+        )

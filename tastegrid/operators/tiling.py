@@ -1,0 +1,74 @@
+"""Cut the rating matrix into tiles of bounded size.
+
+Users and items are hashed into blocks, and a tile holds the ratings between one block of each. Grouped
+by user block, the tiles give all ratings of those users; grouped by item block, all ratings of those
+items. Ids with too many ratings for one task are *hot*: they get negative block numbers, and their
+tiles are never brought together.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+from math import ceil
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tastegrid.columns import OTHER_SIDE, PAIR, SIDES
+from tastegrid.kernels import tiles
+from tastegrid.session import checkpoint
+
+TILE_SCHEMA = ", ".join(
+    [f"{name} int" for name in tiles.PLACE_COLUMNS] + [f"{name} binary" for name in tiles.PACKED_COLUMNS]
+)
+
+
+@dataclass(frozen=True)
+class TiledMatrix:
+    """The tiles of one or more training samples, and how they were cut."""
+
+    tiles: DataFrame
+    n_ratings: int
+    n_blocks: int
+    hot_sides: frozenset[str]
+
+
+def block_part(side: str) -> Column:
+    """A further key when grouping by one side's block: it keeps a hot block's tiles apart."""
+    return F.expr(f"if({side}_block < 0, {OTHER_SIDE[side]}_block, 0)")
+
+
+def tile_ratings(ratings: DataFrame, pairs_per_block: int, min_blocks: int) -> TiledMatrix:
+    """Tile ``ratings(user_id, item_id, rating, samples)``; a row enters each training sample that it lists.
+
+    The ratings of a pair are first reduced to their mean and count, which leaves the minimiser unchanged.
+    """
+    n_ratings = ratings.count()
+    n_blocks = max(min_blocks, ceil(n_ratings / pairs_per_block))
+    pairs = (
+        ratings.selectExpr("bigint(user_id) AS user_id", "bigint(item_id) AS item_id", "rating", "samples")
+        .groupBy(*PAIR, "samples")
+        .agg(F.expr("avg(double(rating)) AS rating"), F.expr("count(*) AS count"))
+    )
+
+    n_hot = dict.fromkeys(SIDES, 0)
+    hot_limit = pairs_per_block // 2
+    if n_ratings > hot_limit:
+        pairs = checkpoint(pairs)
+        ids = pairs.selectExpr("stack(2, 'user', user_id, 'item', item_id) AS (side, id)")
+        hot = checkpoint(ids.groupBy("side", "id").count().where(f"count > {hot_limit}"))
+        n_hot.update(hot.groupBy("side").count().collect())
+        for side in filter(n_hot.get, SIDES):
+            marks = hot.where(f"side = '{side}'").selectExpr(f"id AS {side}_id", f"true AS {side}_is_hot")
+            pairs = pairs.join(marks, f"{side}_id", "left")
+
+    # Enough hot blocks that even the tile between hot users and hot items is bounded.
+    n_hot_blocks = max(1, ceil((n_hot["user"] * n_hot["item"] / pairs_per_block) ** 0.5))
+
+    def block(side: str) -> str:
+        plain, hot = (f"int(pmod(xxhash64({side}_id), {count}))" for count in (n_blocks, n_hot_blocks))
+        return (f"if({side}_is_hot, -1 - {hot}, {plain})" if n_hot[side] else plain) + f" AS {side}_block"
+
+    placed = pairs.selectExpr("explode(samples) AS sample", *map(block, SIDES), *PAIR, "rating", "count")
+    cut = placed.groupBy("sample", "item_block", block_part("item")).applyInArrow(tiles.cut, TILE_SCHEMA)
+    return TiledMatrix(cut, n_ratings, n_blocks, frozenset(filter(n_hot.get, SIDES)))

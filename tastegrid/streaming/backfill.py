@@ -1,0 +1,27 @@
+"""Feed logged events to a streaming job in the order in which they were received."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from itertools import pairwise
+
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
+
+from tastegrid.session import new_work_folder
+from tastegrid.sources.tables import stream_folder
+
+
+def replay(events: DataFrame, n_periods: int, start_job: Callable[[DataFrame], StreamingQuery]) -> None:
+    """Deliver the log in ``n_periods`` equal spans of ``received_at``, and let the job catch up after each.
+
+    A job whose versions should follow time needs this, because the log's files are in no such order.
+    """
+    spark = events.sparkSession
+    inbox = new_work_folder(spark, "replay")
+    first, last = events.selectExpr(*(f"zeroifnull({end}(unix_micros(received_at)))" for end in ("min", "max"))).first()
+    bounds = (first + (last + 1 - first) * period // n_periods for period in range(n_periods + 1))
+    for begin, end in pairwise(dict.fromkeys(bounds)):
+        period = f"received_at >= timestamp_micros({begin}) AND received_at < timestamp_micros({end})"
+        events.where(period).write.mode("append").parquet(inbox)
+        start_job(stream_folder(spark, inbox, "rating_events")).awaitTermination()
