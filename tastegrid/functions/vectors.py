@@ -27,10 +27,15 @@ def norm(name: str, rank: int | None = None) -> Column:
     return F.sqrt(dot(name, name, rank))
 
 
+def is_nonzero(name: str) -> Column:
+    """Whether an array column has any element other than zero, and so a direction."""
+    return F.expr(f"array_max({name}) != 0 OR array_min({name}) != 0")
+
+
 def unit_vectors(vectors: DataFrame) -> DataFrame:
     """Scale ``features`` to length 1, so that inner products are cosines. All-zero vectors are left out."""
     return (
-        vectors.where("array_max(features) != 0 OR array_min(features) != 0")
+        vectors.where(is_nonzero("features"))
         .withColumn("length", norm("features"))
         .withColumn("features", F.expr("zip_with(features, array_repeat(length, size(features)), (x, n) -> x / n)"))
         .drop("length")

@@ -51,6 +51,15 @@ def factorize(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return distinct, index[numbers(encoded.indices)]
 
 
+def first_equal_rows(matrix: np.ndarray) -> np.ndarray:
+    """For each row, the index of the first row with the same values."""
+    if not matrix.size:
+        return np.zeros(len(matrix), np.int64)
+    as_bytes = np.ascontiguousarray(matrix + 0.0).view(f"V{matrix.itemsize * matrix.shape[1]}").ravel()
+    _, first, which = np.unique(as_bytes, return_index=True, return_inverse=True)
+    return first[which]
+
+
 def split_runs(table: pa.Table, names: Sequence[str]) -> list[pa.Table]:
     """Cut a table wherever one of the named columns changes."""
     if not names:

@@ -11,6 +11,7 @@ from tastegrid.kernels.arrays import ranges, starts_of
 
 # Doubles per stack of problems; small enough to stay in the processor's cache.
 STACK_ELEMENTS = 1 << 16
+LONG_KEY_EQUATIONS = 4096
 
 BLOCK_PIVOT_ATTEMPTS = 12
 PIVOT_TOLERANCE = 1e-9
@@ -89,21 +90,40 @@ def leave_one_out(equations: Equations, family_sizes: np.ndarray) -> tuple[np.nd
 
 def _stacks(equations: Equations) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Keys with about as many equations each, and those equations as zero-padded three-dimensional stacks."""
-    sizes, rows, targets, weights, vectors = equations
+    sizes, rank = equations.sizes, equations.vectors.shape[1]
     starts = starts_of(sizes)
+    long = sizes > max(LONG_KEY_EQUATIONS, rank)
+    for key in np.flatnonzero(long):
+        yield np.array([key]), *_shortened(equations, starts[key], sizes[key])
+
     step = 1 << np.maximum(np.log2(sizes).astype(int) - 2, 0)
     heights = -(-sizes // step) * step
-    for height in np.unique(heights):
-        alike = np.flatnonzero(heights == height)
-        per_stack = max(1, STACK_ELEMENTS // (height * vectors.shape[1]))
+    for height in np.unique(heights[~long]):
+        alike = np.flatnonzero((heights == height) & ~long)
+        per_stack = max(1, STACK_ELEMENTS // (height * rank))
         for first in range(0, len(alike), per_stack):
             keys = alike[first : first + per_stack]
-            index = starts[keys, None] + np.arange(height)
-            scale = weights.take(index, mode="clip") * (np.arange(height) < sizes[keys, None])
-            design = vectors.take(rows.take(index, mode="clip"), axis=0).astype(np.float64, copy=False)
-            weighted = np.nonzero(scale != 1)
-            design[weighted] *= scale[weighted][:, None]
-            yield keys, design, (targets.take(index, mode="clip") * scale)[..., None]
+            yield keys, *_gather(equations, starts[keys], sizes[keys], height)
+
+
+def _gather(equations: Equations, starts: np.ndarray, sizes: np.ndarray, height: int) -> tuple[np.ndarray, np.ndarray]:
+    index = starts[:, None] + np.arange(height)
+    scale = equations.weights.take(index, mode="clip") * (np.arange(height) < sizes[:, None])
+    design = equations.vectors.take(equations.rows.take(index, mode="clip"), axis=0).astype(np.float64, copy=False)
+    weighted = np.nonzero(scale != 1)
+    design[weighted] *= scale[weighted][:, None]
+    return design, (equations.targets.take(index, mode="clip") * scale)[..., None]
+
+
+def _shortened(equations: Equations, start: int, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """A square root of one key's normal equations, which are summed a piece at a time to stay in the cache."""
+    height, gram = max(1, STACK_ELEMENTS // equations.vectors.shape[1]), 0
+    for done in range(0, size, height):
+        (piece,) = np.concatenate(_gather(equations, np.array([start + done]), np.array([size - done]), height), axis=2)
+        gram = gram + piece.T @ piece
+    values, axes = np.linalg.eigh(gram)
+    root = (axes * np.sqrt(np.maximum(values, 0))).T[None]
+    return root[..., :-1], root[..., -1:]
 
 
 def _solve_free(design: np.ndarray, targets: np.ndarray, penalties: np.ndarray) -> np.ndarray:

@@ -40,8 +40,7 @@ class Targets(NamedTuple):
     def of(cls, table: pa.Table, id_column: str = "target_id") -> Targets:
         table = table.select([id_column, "features"]).sort_by(id_column)
         vectors = arrays.to_matrix(table["features"])
-        _, first, which = np.unique(vectors, axis=0, return_index=True, return_inverse=True)
-        return cls(arrays.numbers(table[id_column]), vectors, first[which.ravel()])
+        return cls(arrays.numbers(table[id_column]), vectors, arrays.first_equal_rows(vectors))
 
     def excluded_by(self, queries: pa.Table) -> Cells:
         """The cells named by the queries' ``excluded`` lists, which hold only ids of these targets."""

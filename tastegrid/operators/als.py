@@ -8,7 +8,8 @@ items over many tasks, take 64-bit ids, start from given vectors and train many
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from tastegrid.columns import OTHER_SIDE, PAIR
 from tastegrid.functions.ratings import usable
 from tastegrid.operators.alternation import MODEL_KEYS, Alternation
-from tastegrid.operators.least_squares import ridge_per_key
+from tastegrid.operators.least_squares import packed, ridge_per_key
 from tastegrid.operators.model import AlsSettings, FactorModel
 from tastegrid.session import checkpoint_table
 from tastegrid.sources.folders import RollingCheckpoint
@@ -25,17 +26,35 @@ from tastegrid.sources.tables import inline_rows
 # Iterations between two cuts of the lineage, and so the most that a lost executor can set a job back.
 CHECKPOINT_INTERVAL = 6
 
+# Writes the vectors reached after some number of iterations, and returns them as written.
+Saver = Callable[[DataFrame, int], DataFrame]
 
-def fit(ratings: DataFrame, settings: AlsSettings = AlsSettings(), start: DataFrame | None = None) -> FactorModel:
+
+def _save_in_work_folder(vectors: DataFrame, iteration: int) -> DataFrame:
+    return checkpoint_table(vectors, f"vectors-{iteration}", ["side"])
+
+
+def fit(
+    ratings: DataFrame,
+    settings: AlsSettings = AlsSettings(),
+    start: DataFrame | None = None,
+    save: Saver = _save_in_work_folder,
+    save_every: int | None = None,
+) -> FactorModel:
     """Train on the usable ratings. Both sides of the model also carry ``n_ratings``.
 
     Items start at random, and vectors are floats. Given ``start(item_id, features)``, items start there,
-    or at zero if it lacks them; nothing is random then, and vectors are doubles.
+    or at zero if it lacks them; nothing is random then, and vectors are doubles. The vectors go to ``save``
+    at the end, and also every ``save_every`` iterations.
     """
     with RollingCheckpoint(ratings.sparkSession, "als") as cut_lineage:
         training = _begin(ratings, settings, start, cut_lineage)
-        vectors = _train(training, settings.max_iter).drop(*MODEL_KEYS)
-        return FactorModel.from_vectors(checkpoint_table(vectors, "vectors", ["side"]), settings)
+        for done, stop in pairwise([*range(0, settings.max_iter, save_every or settings.max_iter), settings.max_iter]):
+            _train(training, stop - done)
+            if stop < settings.max_iter:
+                training.cut_lineage()
+            vectors = save(training.vectors().drop(*MODEL_KEYS), stop)
+    return FactorModel.from_vectors(vectors, settings)
 
 
 def fit_grid(
@@ -49,7 +68,8 @@ def fit_grid(
     (max_iter,) = {settings.max_iter for settings in grid}
     training = Alternation(usable(ratings), grid, cut_lineage, n_samples)
     training.start_at_random()
-    return cut_lineage(_train(training, max_iter))
+    _train(training, max_iter)
+    return cut_lineage(training.vectors())
 
 
 def fold_in(ratings: DataFrame, fixed: DataFrame, side: str, reg_param: float = AlsSettings.reg_param) -> DataFrame:
@@ -58,7 +78,7 @@ def fold_in(ratings: DataFrame, fixed: DataFrame, side: str, reg_param: float =
     Only ratings whose other id has a vector count.
     """
     other = f"{OTHER_SIDE[side]}_id"
-    return ridge_per_key(usable(ratings).join(fixed.select(other, "features"), other), [f"{side}_id"], reg_param)
+    return ridge_per_key(usable(ratings).join(packed(fixed, other), other), [f"{side}_id"], reg_param)
 
 
 def learning_curve(
@@ -104,9 +124,8 @@ def _begin(
     return training
 
 
-def _train(training: Alternation, max_iter: int) -> DataFrame:
-    for iteration in range(1, max_iter + 1):
-        training.iterate(keep_users=iteration == max_iter)
-        if iteration % CHECKPOINT_INTERVAL == 0 and iteration < max_iter:
+def _train(training: Alternation, n_iterations: int) -> None:
+    for iteration in range(1, n_iterations + 1):
+        training.iterate(keep_users=iteration == n_iterations)
+        if iteration % CHECKPOINT_INTERVAL == 0 and iteration < n_iterations:
             training.cut_lineage()
-    return training.vectors()

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastegrid.columns import OTHER_SIDE, SIDES
+from tastegrid.columns import OTHER_SIDE, PAIR, SIDES
 from tastegrid.kernels import arrays, ridge, tiles
 from tastegrid.operators.least_squares import CONDENSED_COLUMNS, reduce_condensed, with_condensed
 from tastegrid.operators.model import AlsSettings
@@ -42,6 +42,7 @@ class Alternation:
 
     ``ratings`` has ``user_id``, ``item_id``, ``rating`` and ``samples``, which lists those of the ``n_samples``
     training samples that the row is part of. ``dtype`` is the precision in which vectors are kept.
+    The settings of a grid are either all explicit or all implicit.
     """
 
     def __init__(
@@ -53,6 +54,11 @@ class Alternation:
         dtype: str = "float32",
     ):
         self._grid, self._dtype, self._cut = list(grid), dtype, cut_lineage
+        (self._implicit,) = {settings.implicit_confidence is not None for settings in grid}
+        if self._implicit:
+            listed = ratings.select(*PAIR, F.explode("samples").alias("sample")).distinct()
+            ratings = listed.selectExpr(*PAIR, "1d AS rating", "array(sample) AS samples")
+
         cores = ratings.sparkSession.sparkContext.defaultParallelism
         n_models = n_samples * len(grid)
         vector_bytes = max(settings.rank for settings in grid) * np.dtype(dtype).itemsize
@@ -60,7 +66,11 @@ class Alternation:
         self._matrix = tile_ratings(ratings, pairs_per_block, min_blocks=max(2, ceil(cores / n_models)))
         waves = ceil(n_models * self._matrix.n_ratings / pairs_per_block / cores)
         self._n_tasks = cores * max(1, waves)
-        self._tiles = self._matrix.tiles.selectExpr("*", f"explode(sequence(0, {len(grid) - 1})) AS point")
+        # Blocks are dealt out to the tasks in turn; hashing so few keys would leave some tasks idle.
+        first_block = f"(sample * {len(grid)}L + point) * {self._matrix.n_blocks}"
+        tasks = (f"int(pmod({first_block} + {side}_block, {self._n_tasks})) AS {side}_task" for side in SIDES)
+        per_point = self._matrix.tiles.selectExpr("*", f"explode(sequence(0, {len(grid) - 1})) AS point")
+        self._tiles = per_point.selectExpr("*", *tasks)
         self._hot_vectors: dict[str, DataFrame] = {}
         self._written: DataFrame | None = None
         self._solved: set[str] = set()
@@ -141,11 +151,8 @@ class Alternation:
             return solved if keep_fixed else tiles.without_vectors(solved, OTHER_SIDE[side])
 
         def solve_blocks(plain: DataFrame) -> DataFrame:
-            # Blocks are dealt out to the tasks in turn; hashing so few keys would leave some tasks idle.
-            number = f"(sample * {len(self._grid)}L + point) * {self._matrix.n_blocks} + {side}_block"
-            dealt = plain.withColumn("task", F.expr(f"int(pmod({number}, {self._n_tasks}))"))
-            grouped = dealt.repartitionById(self._n_tasks, "task").groupBy("task", *MODEL_KEYS, f"{side}_block")
-            return grouped.applyInArrow(solve_block, dealt.schema)
+            dealt = plain.repartitionById(self._n_tasks, f"{side}_task")
+            return dealt.groupBy(f"{side}_task", *MODEL_KEYS, f"{side}_block").applyInArrow(solve_block, plain.schema)
 
         if side in self._matrix.hot_sides:
             self.cut_lineage()
@@ -155,7 +162,7 @@ class Alternation:
                 hot = hot.withColumn(f"{OTHER_SIDE[side]}_vectors", F.lit(None).cast("binary"))
             hot = self._attach(hot, side, self._hot_vectors[side], [*MODEL_KEYS, "id"])
             plain = solve_blocks(self._tiles.where(f"{side}_block >= 0"))
-            self._tiles = plain.unionByName(hot, allowMissingColumns=True)
+            self._tiles = plain.unionByName(hot)
         else:
             self._tiles = solve_blocks(self._tiles)
         self._solved.add(side)
@@ -200,17 +207,15 @@ class Alternation:
 
     def _solver(self, fixed_side: str) -> Solver:
         grid = self._grid
-        implicit = any(settings.implicit_confidence for settings in grid)
-        grams = self._gram_matrices(fixed_side) if implicit and fixed_side in self._solved else {}
+        # Start vectors are arbitrary, so the first half-step can do without their Gram matrix.
+        grams = self._gram_matrices(fixed_side) if self._implicit and fixed_side in self._solved else {}
 
         def solver(model: tuple[int, int], equations: ridge.Equations, n_ratings: np.ndarray) -> np.ndarray:
             settings = grid[model[1]]
             if not settings.implicit_confidence:
                 return ridge.solve(equations, settings.reg_param * n_ratings, settings.nonnegative)
-            ones = np.ones(len(equations.rows))
             background = grams.get(model, 0) + settings.reg_param * np.eye(settings.rank)
-            positives = equations._replace(targets=ones, weights=ones)
-            return ridge.solve_implicit(positives, background, settings.implicit_confidence)
+            return ridge.solve_implicit(equations, background, settings.implicit_confidence)
 
         return solver
 

@@ -11,17 +11,16 @@ from math import ceil, sqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastegrid.functions.vectors import unit_vectors
+from tastegrid.functions.vectors import is_nonzero
 from tastegrid.kernels import arrays, clusters
 from tastegrid.operators import search
 from tastegrid.operators.history import LIST_LENGTH
 from tastegrid.operators.model import FactorModel
 from tastegrid.operators.recommendations import LIST_COLUMNS, item_search
-from tastegrid.operators.relational import top_per_group
-from tastegrid.session import checkpoint
+from tastegrid.session import checkpoint, task_count
 from tastegrid.sources.tables import inline_rows
 
 # The sample from which clusters are learnt holds at most MAX_CELLS * SAMPLE_PER_CELL vectors.
@@ -43,16 +42,38 @@ class _Cells:
         self.distinct = np.unique(self.sample, axis=0)
         self.centres = clusters.kmeans(self.distinct, n_cells, seed)
 
-    def assign(self, queries: DataFrame, count: int) -> DataFrame:
-        """Add ``cells``, the ``count`` nearest, nearest first."""
+    def home(self) -> Column:
+        """The nearest cell of a row's ``features``."""
         centres = self.centres
 
-        def add_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                cells = clusters.nearest(clusters.directions(arrays.to_matrix(batch["features"])), centres, count)
-                yield batch.append_column("cells", arrays.from_matrix(cells))
+        @F.arrow_udf("int")
+        def nearest_cell(features: pa.Array) -> pa.Array:
+            return pa.array(clusters.nearest(clusters.directions(arrays.to_matrix(features)), centres).ravel())
 
-        return queries.mapInArrow(add_cells, f"{queries.schema.toDDL()}, cells array<int>")
+        return nearest_cell("features")
+
+    def itineraries(self, queries: DataFrame, count: int) -> DataFrame:
+        """``query_id``, unit-length ``features``, the ``count`` nearest ``cells`` in order, and ``n_earlier``:
+        a lower bound on how many queries with a lower id have the same direction.
+        """
+        centres = self.centres
+
+        def plan_visits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for chunk in arrays.chunks(batches):
+                chunk = chunk.sort_by("query_id")
+                directions = clusters.directions(arrays.to_matrix(chunk["features"]))
+                originals = arrays.first_equal_rows(directions)
+                n_earlier = np.empty(len(chunk), np.int64)
+                n_earlier[np.argsort(originals, kind="stable")] = arrays.ranges(0, np.bincount(originals))
+                columns = {
+                    "query_id": chunk["query_id"],
+                    "features": arrays.from_matrix(directions),
+                    "cells": arrays.from_matrix(clusters.nearest(directions, centres, count)),
+                    "n_earlier": n_earlier,
+                }
+                yield from pa.table(columns).to_batches()
+
+        return queries.mapInArrow(plan_visits, "query_id long, features array<double>, cells array<int>, n_earlier long")
 
     def search(self, visits: DataFrame, targets: DataFrame, k: int, cells_per_query: int = 1) -> DataFrame:
         """The best targets of each visit in its ``cell``. A crowded cell's visits are shared among tasks."""
@@ -85,18 +106,17 @@ def nearest_users(users: DataFrame, k: int = LIST_LENGTH, recall: float = 0.9, s
     which therefore emit little.
     """
     columns = ["user_id", "place", "neighbour_id", "similarity"]
-    queries = unit_vectors(search.as_queries(users, "user_id"))
+    queries = search.as_queries(users, "user_id").where(is_nonzero("features"))
     if not (n_users := queries.count()):
         return inline_rows(users.sparkSession, [], search.MATCH_SCHEMA).toDF(*columns)
     cells = _Cells(queries, n_users, seed)
     n_visits = cells.cells_to_visit(k, recall)
-    assigned = checkpoint(cells.assign(queries, n_visits))
+    assigned = checkpoint(cells.itineraries(queries.repartition(task_count(users.sparkSession), "query_id"), n_visits))
 
     # Ties go to the lower id, so of the users who share a vector only the first k + 1 can be chosen.
-    choosable = top_per_group(assigned, ["features"], ["query_id"], k + 1)
-    targets = checkpoint(choosable.selectExpr("query_id AS target_id", "features", "cells[0] AS cell"))
-    at_home = cells.search(assigned.selectExpr("query_id", "features", "cells[0] AS cell"), targets, k + 1)
-    at_home = checkpoint(at_home)
+    homes = assigned.selectExpr("query_id", "features", "cells[0] AS cell", "n_earlier")
+    targets = homes.where(f"n_earlier <= {k}").withColumnRenamed("query_id", "target_id")
+    at_home = checkpoint(cells.search(homes, targets, k + 1))
     floors = at_home.where(f"place = {k + 1}").selectExpr("query_id", "score AS floor")
     visits = assigned.join(floors, "query_id", "left").selectExpr(
         "query_id", "features", "floor", f"explode(slice(cells, 2, {n_visits})) AS cell"
@@ -133,5 +153,4 @@ def top_items(model: FactorModel, k: int = LIST_LENGTH, recall: float = 0.97, se
         depth *= 3
 
     targets = shortlists.select("cell", "target_id").join(search.as_targets(model.items, "item_id"), "target_id")
-    visits = cells.assign(queries, 1).selectExpr("query_id", "features", "cells[0] AS cell")
-    return cells.search(visits, targets, k).toDF(*LIST_COLUMNS)
+    return cells.search(queries.withColumn("cell", cells.home()), targets, k).toDF(*LIST_COLUMNS)

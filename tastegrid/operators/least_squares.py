@@ -2,7 +2,7 @@
 
 It works like a partial aggregate: each task condenses the rows it holds of a key to at most ``rank + 1``
 equations, and only those are shuffled. The receiving task condenses as it reads, so its memory is
-bounded as well. Input rows have integer keys, ``features`` and ``rating``.
+bounded as well. Input rows have integer keys, ``rating``, and a vector from :func:`packed`.
 """
 
 from __future__ import annotations
@@ -23,10 +23,23 @@ CONDENSED_COLUMNS = "n_ratings bigint, n_equations bigint, equations binary"
 Finisher = Callable[[pa.Table, ridge.Equations], pa.Table]
 
 
+def packed(vectors: DataFrame, *columns: str) -> DataFrame:
+    """The named columns, and ``features`` as one binary value ``packed``, to join to the rows of a regression.
+
+    Spark hands arrays to Python element by element; packed, that happens once per vector and not once per row.
+    """
+
+    @F.arrow_udf("binary")
+    def pack(features: pa.Array) -> pa.Array:
+        return arrays.pack(arrays.to_matrix(features), np.ones(len(features), np.int64))
+
+    return vectors.select(*columns, pack("features").alias("packed"))
+
+
 def ridge_per_key(rows: DataFrame, keys: Sequence[str], reg_param: float, base_penalty: float = 0.0) -> DataFrame:
     """The keys, their number of rows ``n_ratings``, and as ``features`` the vector ``x`` that minimises
 
-    ``sum((rating - features . x)^2) + (base_penalty + reg_param * n_ratings) * |x|^2``.
+    ``sum((rating - vector . x)^2) + (base_penalty + reg_param * n_ratings) * |x|^2``.
     """
 
     def solve(counted: pa.Table, equations: ridge.Equations) -> pa.Table:
@@ -125,10 +138,11 @@ def _condense_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
             key_values = [arrays.numbers(chunk[key]) for key in keys]
             order = np.lexsort(key_values)
             starts, sizes = arrays.runs(*(values[order] for values in key_values))
-            ratings, vectors = arrays.numbers(chunk["rating"]), arrays.to_matrix(chunk["features"])
-            equations = ridge.Equations(sizes, order, ratings[order], np.ones(len(order)), vectors)
+            vectors = arrays.unpack(chunk["packed"], np.float64)[0].reshape(len(chunk), -1)
+            ratings = arrays.numbers(chunk["rating"])[order]
+            equations = ridge.Equations(sizes, order, ratings, np.ones(len(order)), vectors)
             counted = chunk.select(keys).take(order[starts]).append_column("n_ratings", [sizes])
             yield from with_condensed(counted, equations).to_batches()
 
     schema = f"{rows.select(*keys).schema.toDDL()}, {CONDENSED_COLUMNS}"
-    return rows.select(*keys, "features", "rating").mapInArrow(condense, schema)
+    return rows.select(*keys, "packed", "rating").mapInArrow(condense, schema)

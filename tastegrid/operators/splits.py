@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tastegrid.columns import PAIR, SIDES, TRIPLE
 from tastegrid.functions.ratings import pair_bucket, usable
 from tastegrid.operators.relational import first_per_group, lookup
+from tastegrid.session import checkpoint_table
 from tastegrid.sources.tables import inline_rows
 
 N_FOLDS = 10
@@ -25,6 +26,11 @@ def with_split(ratings: DataFrame, train_tenths: int = 8, n_folds: int = N_FOLDS
     return usable(ratings).withColumn("split", split).withColumn("fold", fold)
 
 
+def stored_split(ratings: DataFrame) -> DataFrame:
+    """The triples with their ``split``, hashed once and written out, for work that reads them several times."""
+    return checkpoint_table(with_split(ratings).select(*TRIPLE, "split"), "split")
+
+
 def training_rows(split: DataFrame) -> DataFrame:
     """The rows to learn from."""
     return split.where("split = 'train'")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tastegrid.columns import OTHER_SIDE, PAIR, SIDES
 from tastegrid.kernels import tiles
-from tastegrid.session import checkpoint
+from tastegrid.session import checkpoint, task_count
 
 TILE_SCHEMA = ", ".join(
     [f"{name} int" for name in tiles.PLACE_COLUMNS] + [f"{name} binary" for name in tiles.PACKED_COLUMNS]
@@ -70,5 +70,12 @@ def tile_ratings(ratings: DataFrame, pairs_per_block: int, min_blocks: int) -> T
         return (f"if({side}_is_hot, -1 - {hot}, {plain})" if n_hot[side] else plain) + f" AS {side}_block"
 
     placed = pairs.selectExpr("explode(samples) AS sample", *map(block, SIDES), *PAIR, "rating", "count")
-    cut = placed.groupBy("sample", "item_block", block_part("item")).applyInArrow(tiles.cut, TILE_SCHEMA)
+    n_tasks = max(task_count(ratings.sparkSession), n_blocks)
+    cut = (
+        placed.withColumn("part", block_part("item"))
+        .withColumn("task", F.expr(f"int(pmod(sample * {n_blocks}L + item_block + part, {n_tasks}))"))
+        .repartitionById(n_tasks, "task")
+        .groupBy("task", "sample", "item_block", "part")
+        .applyInArrow(tiles.cut, TILE_SCHEMA)
+    )
     return TiledMatrix(cut, n_ratings, n_blocks, frozenset(filter(n_hot.get, SIDES)))

@@ -79,7 +79,7 @@ FROM squared UNPIVOT INCLUDE NULLS (mse FOR predictor IN (global_mean, item_mean
 
 def bias_baseline_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test errors of three predictors made of means: the bar that a trained model has to clear."""
-    return errors.baseline_errors(splits.with_split(read_table(spark, data_dir, "ratings")))
+    return errors.baseline_errors(splits.stored_split(read_table(spark, data_dir, "ratings")))
 
 
 TRUTH_PLACES_SQL = f"""WITH {USABLE}, {SCORES}
@@ -115,6 +115,12 @@ def mean_average_precision(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_report(means.select("n_users", "mean_avg_precision"), new_work_folder(spark, "ranking-report"))
 
 
+def estimate_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean average precision estimated from a tenth of the users, with its standard error."""
+    ratings = read_table(spark, data_dir, "ratings")
+    return ranking_metrics.sampled_mean_average_precision(stored_model(spark, data_dir), ratings)
+
+
 HOLDOUT_RANKING_SQL = f"""WITH {SPLIT}, {SCORES},
 ranked AS (SELECT user_id, item_id, {PLACE} AS place FROM scores ANTI JOIN train USING (user_id, item_id)),
 hits AS (
@@ -132,7 +138,7 @@ FROM users"""
 
 def holdout_ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ranking quality on the test ratings alone, with each user's training items out of the way."""
-    split = splits.with_split(read_table(spark, data_dir, "ratings"))
+    split = splits.stored_split(read_table(spark, data_dir, "ratings"))
     model = stored_model(spark, data_dir)
     return ranking_metrics.mean_metrics(model, splits.held_out_rows(split), seen=splits.training_rows(split))
 

@@ -60,7 +60,7 @@ LEFT JOIN marked USING (user_known, item_known) GROUP BY status"""
 
 def cold_start_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the test set no model can score, because training lacks the user or the item."""
-    return splits.cold_start(splits.with_split(read_table(spark, data_dir, "ratings")))
+    return splits.cold_start(splits.stored_split(read_table(spark, data_dir, "ratings")))
 
 
 MATRIX_NUMBERS_SQL = f"""WITH {USABLE}

@@ -78,7 +78,8 @@ def backtest_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tune_adaptive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 25 settings searched by successive halving, in 45 fits instead of 250, and the winner's test errors."""
-    split, grid = _split(spark, data_dir), tuning.param_grid()
+    split = checkpoint_table(splits.with_split(read_table(spark, data_dir, "ratings").select(*TRIPLE)), "split")
+    grid = tuning.param_grid()
     return tune.with_test_errors(checkpoint(tuning.successive_halving(splits.training_rows(split), grid)), split, grid)
 
 
@@ -113,4 +114,4 @@ def als_until_converged(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _split(spark: SparkSession, data_dir: str) -> DataFrame:
-    return checkpoint_table(splits.with_split(read_table(spark, data_dir, "ratings").select(*TRIPLE)), "split")
+    return splits.stored_split(read_table(spark, data_dir, "ratings"))

@@ -26,6 +26,9 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# The elements of vectors hardly ever repeat, so building a dictionary of them would only cost time.
+PARQUET_OPTIONS = {"parquet.enable.dictionary#features.list.element": "false"}
+
 
 def build_session(
     app_name: str = "tastegrid", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -62,7 +65,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 def checkpoint_table(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Like :func:`checkpoint`, but as Parquet, so that later plans know its size and read only what they need."""
     path = new_work_folder(rows.sparkSession, label)
-    rows.write.partitionBy(*partition_by).parquet(path)
+    rows.write.options(**PARQUET_OPTIONS).partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 

@@ -11,7 +11,6 @@ from tastegrid.session import new_work_folder
 # Parquet options for a short-lived table whose rows are few and large.
 LARGE_ROW_OPTIONS = {
     "parquet.enable.dictionary": "false",
-    "parquet.column.statistics.enabled": "false",
     "parquet.page.size.row.check.min": "1",
     "parquet.block.size": str(32 << 20),
 }

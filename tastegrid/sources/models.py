@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from dataclasses import astuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tastegrid.operators.model import AlsSettings, FactorModel
 from tastegrid.sources.tables import STORED_VECTOR_LENGTH, inline_rows, read_table
@@ -23,12 +23,19 @@ def stored_model(spark: SparkSession, data_dir: str) -> FactorModel:
     return FactorModel(users, items, AlsSettings(rank=STORED_VECTOR_LENGTH))
 
 
-def save_model(model: FactorModel, folder: str) -> int:
-    """Save the model as the folder's next version, and return that version."""
-    spark = model.users.sparkSession
-    version = VersionedTable(spark, f"{folder}/vectors").replace(model.vectors(), partition_by=["side"])
-    settings = inline_rows(spark, [astuple(model.settings)] if model.settings else [], SETTINGS_SCHEMA)
-    return VersionedTable(spark, f"{folder}/settings").replace(settings, version)
+def save_model(model: FactorModel, folder: str) -> None:
+    """Save the model as the folder's next version."""
+    save_vectors(model.vectors(), model.settings, folder)
+
+
+def save_vectors(vectors: DataFrame, settings: AlsSettings | None, folder: str) -> DataFrame:
+    """Save a table of ``(side, id, features, ...)`` as the folder's next model, and return it as written."""
+    spark = vectors.sparkSession
+    table = VersionedTable(spark, f"{folder}/vectors")
+    version = table.replace(vectors, partition_by=["side"])
+    rows = inline_rows(spark, [astuple(settings)] if settings else [], SETTINGS_SCHEMA)
+    VersionedTable(spark, f"{folder}/settings").replace(rows, version)
+    return table.read(version)
 
 
 def saved_version(spark: SparkSession, folder: str) -> int | None:

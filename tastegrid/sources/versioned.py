@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tastegrid.operators.relational import first_per_group
+from tastegrid.session import PARQUET_OPTIONS
 from tastegrid.sources import folders
 
 MARKER = "_schema.json"
@@ -69,15 +70,15 @@ class VersionedTable:
         if not versions:
             raise FileNotFoundError(f"The table {self.path} has no complete version.")
         schema = StructType.fromJson(json.loads(folders.read_text(self.spark, f"{versions[-1].folder}/{MARKER}")))
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*(version.folder for version in versions)).select(*schema.names, "table_version")
+        reader = self.spark.read.schema(schema.add("table_version", "long")).option("basePath", self.path)
+        return reader.parquet(*(version.folder for version in versions)).select(*schema.names)
 
     def _write(self, rows: DataFrame, kind: str, version: int | None, partition_by: Sequence[str]) -> int:
         if version is None:
             latest = self.latest_version()
             version = 0 if latest is None else latest + 1
         folder = f"{self.path}/table_version={version}/attempt={time.time_ns()}-{kind}"
-        rows.write.partitionBy(*partition_by).parquet(folder)
+        rows.write.options(**PARQUET_OPTIONS).partitionBy(*partition_by).parquet(folder)
         folders.write_text(self.spark, f"{folder}/{MARKER}", rows.schema.json())
         return version
 

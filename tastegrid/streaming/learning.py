@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tastegrid.columns import OTHER_SIDE, SIDES
 from tastegrid.functions.vectors import dot
 from tastegrid.operators.errors import SQUARED_ERROR
-from tastegrid.operators.least_squares import ridge_per_key
+from tastegrid.operators.least_squares import packed, ridge_per_key
 from tastegrid.operators.model import AlsSettings, FactorModel
 from tastegrid.operators.relational import lookup
 from tastegrid.sources.versioned import KeyedTable, VersionedTable
@@ -40,10 +40,10 @@ def start(
     means = {side: _mean_vector(base.side(side)) for side in SIDES}
 
     def solve(side: str, touched: DataFrame, current: DataFrame, fixed: DataFrame) -> DataFrame:
-        key = f"{side}_id"
+        key, other = f"{side}_id", f"{OTHER_SIDE[side]}_id"
         anchor = F.coalesce(F.col("features").cast("array<double>"), means[side]).alias("anchor")
         anchors = touched.select(key).distinct().join(base.side(side), key, "left").select(key, anchor)
-        rows = lookup(current, anchors, key).join(fixed, f"{OTHER_SIDE[side]}_id")
+        rows = lookup(current, anchors, key).join(packed(fixed, other, "features"), other)
         unexplained = rows.withColumn("rating", F.col("rating") - dot("anchor", "features", base.rank))
         shifts = ridge_per_key(unexplained.where("rating IS NOT NULL"), [key], reg_param, anchor_weight)
         shifted = "coalesce(zip_with(anchor, features, (a, b) -> a + b), anchor) AS features"

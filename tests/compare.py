@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tastegrid.sources.tables import SCHEMAS
 
@@ -26,8 +28,8 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """The same names, types and bag of rows. Doubles may differ by floating-point noise."""
     assert actual.column_names == expected.column_names
     assert actual.num_rows == expected.num_rows
-    exact = [field.name for field in actual.schema if not (pa.types.is_floating(field.type) or pa.types.is_nested(field.type))]
     inexact = [field.name for field in actual.schema if pa.types.is_floating(field.type)]
+    exact = [field.name for field in actual.schema if field.name not in inexact and not pa.types.is_list(field.type)]
     order = [(name, "ascending") for name in exact + inexact]
     actual, expected = actual.sort_by(order), expected.sort_by(order)
     for name in actual.column_names:
@@ -46,3 +48,30 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
 def rows_of(frame: DataFrame) -> list[tuple]:
     """A small result as sorted tuples, nulls first."""
     return sorted(map(tuple, frame.collect()), key=lambda row: [(value is not None, value) for value in row])
+
+
+def vectors_of(frame: DataFrame) -> dict[int, np.ndarray]:
+    """The ``features`` of a table whose first column is a unique id."""
+    rows = frame.collect()
+    found = {row[0]: np.array(row.features) for row in rows}
+    assert len(found) == len(rows)
+    return found
+
+
+def assert_same_vectors(actual: dict[int, np.ndarray], expected: dict[int, np.ndarray], tolerance: float = 1e-9) -> None:
+    """The same ids, with vectors that agree in every element."""
+    assert actual.keys() == expected.keys()
+    np.testing.assert_allclose([actual[key] for key in expected], list(expected.values()), rtol=0, atol=tolerance)
+
+
+@contextmanager
+def sql_settings(spark: SparkSession, settings: dict[str, object]) -> Iterator[None]:
+    """Change session settings for a while."""
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, str(value))
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
