@@ -9,9 +9,9 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tastegrid.model import AlsSettings
 from tastegrid.operators import tuning
 from tastegrid.operators.history import LIST_LENGTH
-from tastegrid.operators.model import AlsSettings
 from tastegrid.operators.splits import N_FOLDS
 from tastegrid.plans import evaluate, holdout, ingest, recommend, serving, tune
 from tastegrid.queries import exploration, feeds, loading, measuring, preparation, recommending, training

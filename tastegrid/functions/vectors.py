@@ -12,6 +12,11 @@ MAX_UNROLLED_RANK = 32
 TIE_DECIMALS = 9
 
 
+def comparable(name: str, decimals: int = TIE_DECIMALS) -> Column:
+    """A sort key under which values that agree at ``decimals`` are equal. NumPy's ``round`` orders the same."""
+    return F.expr(f"rint({name} * 1e{decimals})")
+
+
 def dot(left: str, right: str, rank: int | None = None) -> Column:
     """The inner product of two array columns.
 

@@ -16,15 +16,18 @@ A tile is one row that holds the ratings between a block of users and a block of
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from tastegrid.columns import OTHER_SIDE, SIDES
 from tastegrid.kernels import arrays
 from tastegrid.kernels.ridge import Equations
 
+MODEL_KEYS = ["sample", "point"]
 PLACE_COLUMNS = ["sample", "user_block", "item_block"]
 PACKED_COLUMNS = ["ratings", "counts"] + [
     f"{side}_{part}" for side in SIDES for part in ("slots", "ids", "vectors", "totals")
@@ -34,6 +37,30 @@ PACKED_COLUMNS = ["ratings", "counts"] + [
 PAIRS_PER_PASS = 4096
 
 
+class Model(NamedTuple):
+    """Names one of the models that train together: the number of its training sample and of its settings."""
+
+    sample: int
+    point: int
+
+    def table(self, **columns: np.ndarray | pa.Array) -> pa.Table:
+        """The columns, behind this model's keys."""
+        n_rows = len(next(iter(columns.values())))
+        return pa.table({name: np.full(n_rows, value, np.int32) for name, value in zip(MODEL_KEYS, self)} | columns)
+
+
+def model_of(rows: pa.Table) -> Model:
+    """The model of the first row."""
+    return Model(*(rows[name][0].as_py() for name in MODEL_KEYS))
+
+
+def by_model(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[Model, pa.Table]]:
+    """Split batches into runs of rows that belong to one model, and so have vectors of one length."""
+    for batch in batches:
+        for rows in arrays.split_runs(pa.Table.from_batches([batch]), MODEL_KEYS):
+            yield model_of(rows), rows
+
+
 def cut(pairs: pa.Table) -> pa.Table:
     """Pack rated pairs into one tile per sample, user block and item block."""
     pairs = pairs.sort_by([(name, "ascending") for name in PLACE_COLUMNS])
@@ -108,6 +135,17 @@ def fit_sums(tiles: pa.Table, dtype: str) -> tuple[np.ndarray, np.ndarray]:
     return np.add.reduceat(counts * (ratings - predictions) ** 2, starts), np.add.reduceat(counts * lengths, starts)
 
 
+def looked_up_vectors(ids: np.ndarray, supplied: pa.Table, model: Model, rank: int) -> np.ndarray:
+    """The ``features`` that a table has for these ids, and for this model if it has model keys; else zeros."""
+    if "point" in supplied.column_names:
+        supplied = supplied.filter((pc.field("sample") == model.sample) & (pc.field("point") == model.point))
+    rows = pc.index_in(ids, supplied["id"].cast(pa.int64()))
+    vectors = np.zeros((len(ids), rank))
+    if rows.null_count < len(ids):
+        vectors[arrays.numbers(rows.is_valid())] = arrays.to_matrix(supplied["features"].take(rows.drop_null()))
+    return vectors
+
+
 def random_vectors(ids: np.ndarray, rank: int, seed: int) -> np.ndarray:
     """Positive vectors of about unit length that depend only on the id and the seed (SplitMix64)."""
     streams = _mix(ids.view(np.uint64) ^ _mix(np.array([seed]).view(np.uint64)))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -73,6 +73,10 @@ class FactorModel:
         first = self.items.selectExpr("size(features)").first()
         return first[0] if first else None
 
+    def for_users(self, rows: DataFrame) -> FactorModel:
+        """The model with only the users who occur in ``rows``. Spares an outer join shuffling all the others."""
+        return replace(self, users=self.users.join(rows.select("user_id").distinct(), "user_id", "left_semi"))
+
     def predict(self, pairs: DataFrame, keep_unscored: bool = False) -> DataFrame:
         """Add the unclipped ``prediction`` to each row that has a ``user_id`` and an ``item_id``.
 

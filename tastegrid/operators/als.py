@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 
 from tastegrid.columns import OTHER_SIDE, PAIR
 from tastegrid.functions.ratings import usable
-from tastegrid.operators.alternation import MODEL_KEYS, Alternation
+from tastegrid.kernels.tiles import MODEL_KEYS
+from tastegrid.model import AlsSettings, FactorModel
+from tastegrid.operators.alternation import Alternation
 from tastegrid.operators.least_squares import packed, ridge_per_key
-from tastegrid.operators.model import AlsSettings, FactorModel
-from tastegrid.session import checkpoint_table
-from tastegrid.sources.folders import RollingCheckpoint
 from tastegrid.sources.tables import inline_rows
+from tastegrid.sources.workspace import RollingCheckpoint, checkpoint_table
 
 # Iterations between two cuts of the lineage, and so the most that a lost executor can set a job back.
 CHECKPOINT_INTERVAL = 6

@@ -21,24 +21,28 @@ from pyspark.sql import functions as F
 
 from tastegrid.columns import OTHER_SIDE, PAIR, SIDES
 from tastegrid.kernels import arrays, ridge, tiles
+from tastegrid.kernels.tiles import MODEL_KEYS, Model
+from tastegrid.model import AlsSettings
 from tastegrid.operators.least_squares import CONDENSED_COLUMNS, reduce_condensed, with_condensed
-from tastegrid.operators.model import AlsSettings
-from tastegrid.operators.relational import cogroup
-from tastegrid.operators.tiling import block_part, tile_ratings
-from tastegrid.session import checkpoint
+from tastegrid.operators.tiling import attach_vectors, tile_ratings
+from tastegrid.session import core_count, tasks_for
+from tastegrid.sources.workspace import checkpoint
 
-MODEL_KEYS = ["sample", "point"]
-
-# A task holds one block: at most this many rated pairs, and at most this many bytes of vectors.
+# A task holds one block at a time: about this many rated pairs at most, and this many bytes of vectors.
 PAIRS_PER_BLOCK = 1_000_000
 VECTOR_BYTES_PER_BLOCK = 300_000_000
 
-# Gives one vector per key from a model's keys, its equations and each key's number of ratings.
-Solver = Callable[[tuple[int, int], ridge.Equations, np.ndarray], np.ndarray]
+# Less work than this is not worth a task of its own.
+MIN_RATINGS_PER_TASK = 10_000
+
+KEY_SCHEMA = "sample int, point int, id bigint"
+
+# Gives one vector per key of a model, from the keys' equations and numbers of ratings.
+Solver = Callable[[Model, ridge.Equations, np.ndarray], np.ndarray]
 
 
 class Alternation:
-    """Models in training. The methods extend a lazy plan; ``cut_lineage`` writes it out when called.
+    """Models in training. The methods extend a lazy plan, which runs when its lineage is cut or it is read.
 
     ``ratings`` has ``user_id``, ``item_id``, ``rating`` and ``samples``, which lists those of the ``n_samples``
     training samples that the row is part of. ``dtype`` is the precision in which vectors are kept.
@@ -54,33 +58,34 @@ class Alternation:
         dtype: str = "float32",
     ):
         self._grid, self._dtype, self._cut = list(grid), dtype, cut_lineage
+        self._ranks = [settings.rank for settings in grid]
         (self._implicit,) = {settings.implicit_confidence is not None for settings in grid}
-        if self._implicit:
-            listed = ratings.select(*PAIR, F.explode("samples").alias("sample")).distinct()
-            ratings = listed.selectExpr(*PAIR, "1d AS rating", "array(sample) AS samples")
-
-        cores = ratings.sparkSession.sparkContext.defaultParallelism
-        n_models = n_samples * len(grid)
-        vector_bytes = max(settings.rank for settings in grid) * np.dtype(dtype).itemsize
-        pairs_per_block = min(PAIRS_PER_BLOCK, VECTOR_BYTES_PER_BLOCK // vector_bytes)
-        self._matrix = tile_ratings(ratings, pairs_per_block, min_blocks=max(2, ceil(cores / n_models)))
-        waves = ceil(n_models * self._matrix.n_ratings / pairs_per_block / cores)
-        self._n_tasks = cores * max(1, waves)
-        # Blocks are dealt out to the tasks in turn; hashing so few keys would leave some tasks idle.
-        first_block = f"(sample * {len(grid)}L + point) * {self._matrix.n_blocks}"
-        tasks = (f"int(pmod({first_block} + {side}_block, {self._n_tasks})) AS {side}_task" for side in SIDES)
-        per_point = self._matrix.tiles.selectExpr("*", f"explode(sequence(0, {len(grid) - 1})) AS point")
-        self._tiles = per_point.selectExpr("*", *tasks)
         self._hot_vectors: dict[str, DataFrame] = {}
         self._written: DataFrame | None = None
         self._solved: set[str] = set()
 
+        spark, n_ratings, n_models = ratings.sparkSession, ratings.count(), n_samples * len(grid)
+        block_size = min(PAIRS_PER_BLOCK, VECTOR_BYTES_PER_BLOCK // (max(self._ranks) * np.dtype(dtype).itemsize))
+        busy_cores = min(core_count(spark), 2 + n_models * n_ratings // MIN_RATINGS_PER_TASK)
+        n_waves = max(1, ceil(n_models * n_ratings / block_size / busy_cores))
+        n_blocks = max(2, ceil(n_waves * busy_cores / n_models))
+        self._n_tasks = tasks_for(spark, n_waves * busy_cores)
+
+        hot_limit = block_size // 2 if n_ratings > block_size // 2 else None
+        matrix = tile_ratings(_positives(ratings) if self._implicit else ratings, n_blocks, hot_limit, n_samples)
+        self._hot_sides = matrix.hot_sides
+        # Blocks are dealt out to the tasks in turn; hashing so few keys would leave some tasks idle.
+        first_block = f"(sample * {len(grid)}L + point) * {n_blocks}"
+        tasks = (f"int(pmod({first_block} + {side}_block, {self._n_tasks})) AS {side}_task" for side in SIDES)
+        per_point = matrix.tiles.selectExpr("*", f"explode(sequence(0, {len(grid) - 1})) AS point")
+        self._tiles = per_point.selectExpr("*", *tasks)
+
     def start_at_random(self) -> None:
         """Give every item a random vector, which does not depend on how the matrix is cut."""
         grid, dtype = self._grid, self._dtype
 
         def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for (_, point), model_tiles in _by_model(batches):
+            for (_, point), model_tiles in tiles.by_model(batches):
                 vectors_of = partial(tiles.random_vectors, rank=grid[point].rank, seed=grid[point].seed)
                 yield from tiles.with_vectors(model_tiles, "item", vectors_of, dtype).to_batches()
 
@@ -88,8 +93,8 @@ class Alternation:
 
     def start_from(self, items: DataFrame) -> None:
         """Give every item its vector in ``items(item_id, features)``, or zeros if it has none."""
-        self.cut_lineage()
-        self._tiles = self._attach(self._tiles, "item", items.selectExpr("item_id AS id", "features"), ["id"])
+        vectors = items.selectExpr("item_id AS id", "features")
+        self._tiles = attach_vectors(self._tiles, "item", vectors, self._ranks, self._dtype)
 
     def iterate(self, keep_users: bool = False) -> None:
         """Solve the users, then the items. Reading the result takes ``keep_users``."""
@@ -102,18 +107,18 @@ class Alternation:
             self._tiles = self._written = self._cut(self._tiles)
 
     def vectors(self, sides: Sequence[str] = SIDES) -> DataFrame:
-        """``(sample, point, side, id, n_ratings, features)``, once for every id of every model."""
+        """``(side, sample, point, id, n_ratings, features)``, once for every id of every model."""
         dtype = self._dtype
 
         def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for model, model_tiles in _by_model(batches):
+            for model, model_tiles in tiles.by_model(batches):
                 for side in sides:
                     ids, n_ratings, vectors = tiles.reported_vectors(model_tiles, side, dtype)
-                    keys = _key_table(model, ids, n_ratings).add_column(2, "side", pa.repeat(side, len(ids)))
-                    yield from keys.append_column("features", arrays.from_matrix(vectors)).to_batches()
+                    rows = model.table(id=ids, n_ratings=n_ratings, features=arrays.from_matrix(vectors))
+                    yield from rows.add_column(0, "side", pa.repeat(side, len(ids))).to_batches()
 
         features = "array<float>" if dtype == "float32" else "array<double>"
-        schema = f"sample int, point int, side string, id bigint, n_ratings bigint, features {features}"
+        schema = f"side string, {KEY_SCHEMA}, n_ratings bigint, features {features}"
         needed = [f"{side}_{part}" for side in sides for part in ("ids", "totals", "vectors")]
         vectors = self._tiles.select(*MODEL_KEYS, *needed).mapInArrow(report, schema)
         for side in sorted(self._hot_vectors.keys() & sides):
@@ -143,26 +148,26 @@ class Alternation:
         )
 
     def _half_step(self, side: str, keep_fixed: bool) -> None:
-        solver, dtype = self._solver(OTHER_SIDE[side]), self._dtype
+        fixed_side, dtype = OTHER_SIDE[side], self._dtype
+        solver = self._solver(fixed_side)
 
         def solve_block(block_tiles: pa.Table) -> pa.Table:
             block = tiles.Block(block_tiles, side, dtype)
-            solved = block.with_solutions(solver(_model_of(block_tiles), block.equations, block.n_ratings))
-            return solved if keep_fixed else tiles.without_vectors(solved, OTHER_SIDE[side])
+            solved = block.with_solutions(solver(tiles.model_of(block_tiles), block.equations, block.n_ratings))
+            return solved if keep_fixed else tiles.without_vectors(solved, fixed_side)
 
         def solve_blocks(plain: DataFrame) -> DataFrame:
             dealt = plain.repartitionById(self._n_tasks, f"{side}_task")
             return dealt.groupBy(f"{side}_task", *MODEL_KEYS, f"{side}_block").applyInArrow(solve_block, plain.schema)
 
-        if side in self._matrix.hot_sides:
+        if side in self._hot_sides:
             self.cut_lineage()
-            hot = self._tiles.where(f"{side}_block < 0")
+            plain, hot = self._tiles.where(f"{side}_block >= 0"), self._tiles.where(f"{side}_block < 0")
             self._hot_vectors[side] = checkpoint(self._solve_hot(hot, side, solver))
             if not keep_fixed:
-                hot = hot.withColumn(f"{OTHER_SIDE[side]}_vectors", F.lit(None).cast("binary"))
-            hot = self._attach(hot, side, self._hot_vectors[side], [*MODEL_KEYS, "id"])
-            plain = solve_blocks(self._tiles.where(f"{side}_block >= 0"))
-            self._tiles = plain.unionByName(hot)
+                hot = hot.withColumn(f"{fixed_side}_vectors", F.lit(None).cast("binary"))
+            hot = attach_vectors(hot, side, self._hot_vectors[side], self._ranks, dtype)
+            self._tiles = solve_blocks(plain).unionByName(hot)
         else:
             self._tiles = solve_blocks(self._tiles)
         self._solved.add(side)
@@ -172,86 +177,55 @@ class Alternation:
         dtype = self._dtype
 
         def condense(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for model, model_tiles in _by_model(batches):
+            for model, model_tiles in tiles.by_model(batches):
                 block = tiles.Block(model_tiles, side, dtype)
-                yield from with_condensed(_key_table(model, block.ids, block.n_ratings), block.equations).to_batches()
+                keys = model.table(id=block.ids, n_ratings=block.n_ratings)
+                yield from with_condensed(keys, block.equations).to_batches()
 
         def solve(keys: pa.Table, equations: ridge.Equations) -> pa.Table:
-            solutions = solver(_model_of(keys), equations, arrays.numbers(keys["n_ratings"]))
+            solutions = solver(tiles.model_of(keys), equations, arrays.numbers(keys["n_ratings"]))
             return keys.append_column("features", arrays.from_matrix(solutions))
 
-        parts = hot_tiles.mapInArrow(condense, f"sample int, point int, id bigint, {CONDENSED_COLUMNS}")
-        schema = "sample int, point int, id bigint, n_ratings bigint, features array<double>"
+        parts = hot_tiles.mapInArrow(condense, f"{KEY_SCHEMA}, {CONDENSED_COLUMNS}")
+        schema = f"{KEY_SCHEMA}, n_ratings bigint, features array<double>"
         return reduce_condensed(parts, [*MODEL_KEYS, "id"], solve, schema, apart=MODEL_KEYS)
 
-    def _attach(self, some_tiles: DataFrame, side: str, vectors: DataFrame, on: list[str]) -> DataFrame:
-        """Put vectors from a table of ``(id, features)`` into the tiles that list those ids."""
-        grid, dtype = self._grid, self._dtype
-
-        def fill(part_tiles: pa.Table, supplied: pa.Table) -> pa.Table:
-            supplied = supplied.sort_by("id")
-            known, rank = arrays.numbers(supplied["id"]), grid[_model_of(part_tiles)[1]].rank
-
-            def vectors_of(ids: np.ndarray) -> np.ndarray:
-                found, vectors = np.isin(ids, known), np.zeros((len(ids), rank))
-                if len(known):
-                    vectors[found] = arrays.to_matrix(supplied["features"])[np.searchsorted(known, ids[found])]
-                return vectors
-
-            return tiles.with_vectors(part_tiles, side, vectors_of, dtype)
-
-        listed = F.arrow_udf(lambda ids: arrays.to_lists(*arrays.unpack(ids, np.int64)), "array<bigint>")
-        parted, keys = some_tiles.withColumn("part", block_part(side)), [*MODEL_KEYS, f"{side}_block", "part"]
-        wanted = parted.select(*keys, F.explode(listed(f"{side}_ids")).alias("id")).distinct()
-        return cogroup(parted, wanted.join(vectors, on), keys).applyInArrow(fill, parted.schema).drop("part")
-
     def _solver(self, fixed_side: str) -> Solver:
         grid = self._grid
         # Start vectors are arbitrary, so the first half-step can do without their Gram matrix.
         grams = self._gram_matrices(fixed_side) if self._implicit and fixed_side in self._solved else {}
 
-        def solver(model: tuple[int, int], equations: ridge.Equations, n_ratings: np.ndarray) -> np.ndarray:
-            settings = grid[model[1]]
-            if not settings.implicit_confidence:
+        def solver(model: Model, equations: ridge.Equations, n_ratings: np.ndarray) -> np.ndarray:
+            settings = grid[model.point]
+            if settings.implicit_confidence is None:
                 return ridge.solve(equations, settings.reg_param * n_ratings, settings.nonnegative)
             background = grams.get(model, 0) + settings.reg_param * np.eye(settings.rank)
             return ridge.solve_implicit(equations, background, settings.implicit_confidence)
 
         return solver
 
-    def _gram_matrices(self, side: str) -> dict[tuple[int, int], np.ndarray]:
+    def _gram_matrices(self, side: str) -> dict[Model, np.ndarray]:
         """Per model, the rank-by-rank sum of the outer products of one side's vectors."""
 
         def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sums = defaultdict(float)
-            for model, rows in _by_model(batches):
+            for model, rows in tiles.by_model(batches):
                 vectors = arrays.to_matrix(rows["features"])
                 sums[model] += vectors.T @ vectors
-            for (sample, point), gram in sums.items():
-                model = {"sample": np.full(gram.size, sample), "point": np.full(gram.size, point)}
-                yield pa.record_batch({**model, "element": np.arange(gram.size), "value": gram.ravel()})
+            for model, gram in sums.items():
+                yield from model.table(element=np.arange(gram.size), value=gram.ravel()).to_batches()
 
         self.cut_lineage()
-        parts = self.vectors([side]).mapInArrow(partial_sums, "sample long, point long, element long, value double")
+        parts = self.vectors([side]).mapInArrow(partial_sums, "sample int, point int, element bigint, value double")
         elements = parts.groupBy(*MODEL_KEYS, "element").agg(F.sum("value").alias("value")).toArrow()
         elements = elements.sort_by([(name, "ascending") for name in (*MODEL_KEYS, "element")])
         return {
-            _model_of(gram): arrays.numbers(gram["value"]).reshape(isqrt(len(gram)), -1)
+            tiles.model_of(gram): arrays.numbers(gram["value"]).reshape(isqrt(len(gram)), -1)
             for gram in arrays.split_runs(elements, MODEL_KEYS)
         }
 
 
-def _model_of(rows: pa.Table) -> tuple[int, int]:
-    return rows["sample"][0].as_py(), rows["point"][0].as_py()
-
-
-def _by_model(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[int, int], pa.Table]]:
-    """Split batches into runs of rows that belong to one model, and so have vectors of one length."""
-    for batch in batches:
-        for rows in arrays.split_runs(pa.Table.from_batches([batch]), MODEL_KEYS):
-            yield _model_of(rows), rows
-
-
-def _key_table(model: tuple[int, int], ids: np.ndarray, n_ratings: np.ndarray) -> pa.Table:
-    keys = {name: np.full(len(ids), value, np.int32) for name, value in zip(MODEL_KEYS, model)}
-    return pa.table({**keys, "id": ids, "n_ratings": n_ratings})
+def _positives(ratings: DataFrame) -> DataFrame:
+    """Implicit feedback: each rated pair once per sample, with the value 1."""
+    listed = ratings.select(*PAIR, F.explode("samples").alias("sample")).distinct()
+    return listed.selectExpr(*PAIR, "1d AS rating", "array(sample) AS samples")

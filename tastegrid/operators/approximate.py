@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 
 from tastegrid.functions.vectors import is_nonzero
 from tastegrid.kernels import arrays, clusters
+from tastegrid.model import FactorModel
 from tastegrid.operators import search
 from tastegrid.operators.history import LIST_LENGTH
-from tastegrid.operators.model import FactorModel
 from tastegrid.operators.recommendations import LIST_COLUMNS, item_search
-from tastegrid.session import checkpoint, task_count
+from tastegrid.session import task_count
 from tastegrid.sources.tables import inline_rows
+from tastegrid.sources.workspace import checkpoint
 
 # The sample from which clusters are learnt holds at most MAX_CELLS * SAMPLE_PER_CELL vectors.
 MAX_CELLS = 2048

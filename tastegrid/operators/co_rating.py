@@ -18,11 +18,12 @@ from pyspark.sql import functions as F
 
 from tastegrid.columns import PAIR
 from tastegrid.functions.ratings import usable
-from tastegrid.functions.vectors import TIE_DECIMALS
+from tastegrid.functions.vectors import TIE_DECIMALS, comparable
 from tastegrid.kernels import arrays, scores
 from tastegrid.operators.history import LIST_LENGTH
 from tastegrid.operators.relational import lookup, top_per_group
-from tastegrid.session import checkpoint
+from tastegrid.session import core_count, tasks_for
+from tastegrid.sources.workspace import checkpoint
 
 # Work is counted in basket entries visited. It also bounds the entries that a block receives.
 WORK_PER_BLOCK = 30_000_000
@@ -40,7 +41,7 @@ def overlapping_items(ratings: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     pairs = lookup(pairs, pairs.groupBy("user_id").agg(F.count("*").alias("n_rated")), "user_id")
     items = checkpoint(pairs.groupBy("item_id").agg(F.count("*").alias("audience"), F.sum("n_rated").alias("work")))
     n_items, work = items.selectExpr("count(*)", "zeroifnull(sum(work))").first()
-    cores = ratings.sparkSession.sparkContext.defaultParallelism
+    cores = core_count(ratings.sparkSession)
     n_blocks, n_shards = cores * max(1, ceil(work / WORK_PER_BLOCK / cores)), max(1, ceil(n_items / ITEMS_PER_SHARD))
 
     heavy = WORK_PER_BLOCK // 4
@@ -64,13 +65,13 @@ def overlapping_items(ratings: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
         return _overlaps(pa.Table.from_batches(batches), k)
 
     overlaps = (
-        blocks.repartitionById(n_blocks, "block")
+        blocks.repartitionById(tasks_for(ratings.sparkSession, n_blocks), "block")
         .groupBy("block", "shard")
         .applyInArrow(count_block, OVERLAP_SCHEMA)
         .groupBy("item_id", "neighbour_id")
         .agg(F.expr("sum(n_common) AS n_common"), F.expr("sum(n_common) / max(scale) AS similarity"))
     )
-    best = top_per_group(overlaps, ["item_id"], [F.round("similarity", TIE_DECIMALS).desc(), "neighbour_id"], k)
+    best = top_per_group(overlaps, ["item_id"], [comparable("similarity").desc(), "neighbour_id"], k)
     return best.select("item_id", "place", "neighbour_id", "n_common", "similarity")
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tastegrid.operators.relational import lookup
 from tastegrid.operators.splits import held_out_rows, training_rows
-from tastegrid.session import checkpoint_table
+from tastegrid.sources.workspace import checkpoint_table
 
 SQUARED_ERROR = "(rating - prediction) * (rating - prediction)"
 
@@ -32,6 +32,30 @@ def error_summary(scored: DataFrame, *groups: Column | str) -> DataFrame:
     )
 
 
+def pool_summaries(summaries: DataFrame, *groups: str) -> DataFrame:
+    """Combine results of :func:`error_summary` for separate rows into the summary of all of them."""
+    mse = "try_divide(sum(mse * n_scored), sum(n_scored))"
+    pooled = ["sum(n_ratings) AS n_ratings", "sum(n_scored) AS n_scored", f"{mse} AS mse", f"sqrt({mse}) AS rmse"]
+    return summaries.groupBy(*groups).agg(*map(F.expr, pooled))
+
+
+def error_by_genre(scored: DataFrame, catalog: DataFrame) -> DataFrame:
+    """:func:`error_summary` per ``genre``. An item counts under each of its genres, or under null without any."""
+    genres = "explode_outer(array_distinct(array_remove(split(genres, '[|]'), ''))) AS genre"
+    items = error_summary(scored, "item_id").join(catalog, "item_id", "left")
+    return pool_summaries(items.selectExpr("*", genres), "genre")
+
+
+def calibration(scored: DataFrame, step: float = 0.5) -> DataFrame:
+    """Per band of predictions, ``step`` wide from ``band_start``: the mean prediction beside the mean rating."""
+    return scored.groupBy((F.floor(F.col("prediction") / step) * step).alias("band_start")).agg(
+        F.expr("count(*) AS n_scored"),
+        F.expr("avg(prediction) AS mean_prediction"),
+        F.expr("avg(rating) AS mean_rating"),
+        F.expr(f"sqrt(avg({SQUARED_ERROR})) AS rmse"),
+    )
+
+
 def error_by_activity(scored: DataFrame) -> DataFrame:
     """Coverage and pooled error per ``band``: the largest power of two within a user's number of ratings."""
     # Grouping by the flipped id forces a fresh, pre-aggregated shuffle. If the grouping reused a join's

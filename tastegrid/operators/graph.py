@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -13,11 +14,15 @@ from tastegrid.columns import PAIR
 from tastegrid.functions.ratings import usable
 from tastegrid.kernels import arrays
 from tastegrid.operators.relational import lookup
-from tastegrid.session import checkpoint, checkpoint_table
+from tastegrid.sources.workspace import RollingCheckpoint, checkpoint, checkpoint_table
 
 # Contraction goes on until no more links than this are left (16 MB); one task joins up that remainder.
 MAX_FINAL_LINKS = 1_000_000
 
+# Real data settles within this many passes. After them, chains of removals are followed inside tasks too.
+PLAIN_PASSES = 3
+FRAGILE_SPARE = 10
+
 LINK_SCHEMA = "node bigint, root bigint"
 
 
@@ -26,16 +31,44 @@ def dense_core(ratings: DataFrame, min_items: int = 5, min_users: int = 5) -> Da
 
     Removing a user can leave an item short, and the reverse, so passes repeat until nobody is short.
     """
-    pairs = checkpoint_table(usable(ratings).select(*PAIR).distinct(), "core")
-    while True:
-        users = pairs.groupBy("user_id").count().where(f"count >= {min_items}")
-        pairs = lookup(pairs, users, "user_id", "left_semi")
-        weak_items = checkpoint_table(pairs.groupBy("item_id").count().where(f"count < {min_users}"), "core")
-        if weak_items.isEmpty():
-            break
-        pairs = checkpoint_table(pairs.join(weak_items, "item_id", "left_anti"), "core")
-    core = lookup(usable(ratings), users, "user_id", "left_semi")
-    return lookup(core, pairs.select("item_id").distinct(), "item_id", "left_semi").select(*ratings.columns)
+    with RollingCheckpoint(ratings.sparkSession, "core") as cut_lineage:
+        pairs = usable(ratings).select(*PAIR).distinct()
+        for n_passes in count(1):
+            pairs = cut_lineage(pairs)
+            users = pairs.groupBy("user_id").agg(F.expr(f"count(*) - {min_items} AS user_spare"))
+            pairs = lookup(pairs, users.where("user_spare >= 0"), "user_id")
+            items = pairs.groupBy("item_id").agg(F.expr(f"count(*) - {min_users} AS item_spare"))
+            items = checkpoint_table(items, "core-items")
+            doomed = items.where("item_spare < 0").select("item_id")
+            if doomed.isEmpty():
+                break
+            if n_passes >= PLAIN_PASSES:
+                doomed = doomed.unionByName(_knock_on_losses(pairs.join(items, "item_id")))
+            pairs = pairs.join(doomed, "item_id", "left_anti").select(*PAIR)
+        users = checkpoint_table(users.where("user_spare >= 0"), "core-users")
+    core = usable(ratings).join(items, "item_id", "left_semi").join(users, "user_id", "left_semi")
+    return core.select(*ratings.columns)
+
+
+def _knock_on_losses(pairs: DataFrame) -> DataFrame:
+    """Items that later passes would remove, found by following removals among ids with few partners to spare.
+
+    A task can only miss losses that involve pairs it does not see, so whatever it finds is right.
+    """
+
+    def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in arrays.chunks(batches):
+            (_, user), (item_ids, item) = (arrays.factorize(arrays.numbers(chunk[key])) for key in PAIR)
+            ends = np.stack([item, len(item_ids) + user])
+            spare = np.empty(ends.max() + 1, np.int64)
+            spare[ends] = [arrays.numbers(chunk[name]) for name in ("item_spare", "user_spare")]
+            while (lost := (spare[ends] < 0).any(axis=0)).any():
+                np.subtract.at(spare, ends[:, lost], 1)
+                ends = ends[:, ~lost]
+            yield pa.record_batch({"item_id": item_ids[spare[: len(item_ids)] < 0]})
+
+    fragile = pairs.where(f"greatest(user_spare, item_spare) <= {FRAGILE_SPARE}")
+    return fragile.hint("rebalance").mapInArrow(follow, "item_id bigint")
 
 
 def components(ratings: DataFrame) -> DataFrame:

@@ -1,14 +1,16 @@
-"""Exact nearest neighbours in the model's taste space, and recommendations drawn from them."""
+"""Exact nearest neighbours in the model's taste space, and recommendations drawn from neighbours."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tastegrid.columns import PAIR
 from tastegrid.functions.ratings import usable
-from tastegrid.functions.vectors import TIE_DECIMALS, dot, norm, unit_vectors
+from tastegrid.functions.vectors import TIE_DECIMALS, comparable, dot, norm, unit_vectors
 from tastegrid.operators.history import LIST_LENGTH, ratings_of
-from tastegrid.operators.relational import top_per_group
+from tastegrid.operators.recommendations import LIKED_RATING
+from tastegrid.operators.relational import lookup, top_per_group
 from tastegrid.operators.search import ExactSearch, as_queries, as_targets
 
 N_NEIGHBOURS = 50
@@ -32,7 +34,7 @@ def nearest_users_of(users: DataFrame, user_id: int, k: int = N_NEIGHBOURS) -> D
         users.where(F.col("user_id") != user_id)
         .withColumn("own", F.lit(own.features if own else None).cast("array<double>"))
         .withColumn("similarity", cosine)
-        .select("user_id", "similarity", F.round("similarity", TIE_DECIMALS).alias("compared"))
+        .select("user_id", "similarity", comparable("similarity").alias("compared"))
         .orderBy(F.desc("compared"), "user_id")
         .limit(k)
         .where("similarity IS NOT NULL")
@@ -54,5 +56,21 @@ def neighbour_recommendations(
         .agg(F.count("*").alias("n_neighbours"), F.expr("sum(similarity * rating) AS score"))
         .join(ratings_of(ratings, user_id).select("item_id").distinct(), "item_id", "left_anti")
     )
-    best = top_per_group(candidates, [], [F.round("score", TIE_DECIMALS).desc(), "item_id"], k)
+    best = top_per_group(candidates, [], [comparable("score").desc(), "item_id"], k)
     return best.select("place", "item_id", "n_neighbours", "score")
+
+
+def item_based_recommendations(ratings: DataFrame, neighbours: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
+    """``(user_id, place, item_id, score)``: unseen items by their summed similarity to a user's liked items.
+
+    ``neighbours`` holds a short list of ``(neighbour_id, similarity)`` per ``item_id``.
+    """
+    liked = usable(ratings).where(F.col("rating") >= LIKED_RATING).select(*PAIR).distinct()
+    candidates = (
+        lookup(liked, neighbours, "item_id")
+        .groupBy("user_id", F.col("neighbour_id").alias("item_id"))
+        .agg(F.sum("similarity").alias("score"))
+        .join(usable(ratings).select(*PAIR).distinct(), PAIR, "left_anti")
+    )
+    best = top_per_group(candidates, ["user_id"], [comparable("score").desc(), "item_id"], k)
+    return best.select("user_id", "place", "item_id", "score")

@@ -9,7 +9,7 @@ from tastegrid.columns import PAIR, SIDES
 from tastegrid.functions.calendar import utc_date
 from tastegrid.functions.ratings import is_finite, usable
 from tastegrid.functions.vectors import norm
-from tastegrid.operators.model import FactorModel
+from tastegrid.model import FactorModel
 from tastegrid.operators.relational import number_rows
 
 RATING_SCALE = [halves / 2 for halves in range(1, 11)]

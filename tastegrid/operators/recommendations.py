@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from tastegrid.columns import PAIR
 from tastegrid.functions.ratings import usable
-from tastegrid.functions.vectors import TIE_DECIMALS, dot, unit_vectors
+from tastegrid.functions.vectors import comparable, dot, unit_vectors
+from tastegrid.model import FactorModel
 from tastegrid.operators.history import LIST_LENGTH
-from tastegrid.operators.model import FactorModel
 from tastegrid.operators.profiling import audiences
 from tastegrid.operators.relational import lookup, number_rows, top_per_group
 from tastegrid.operators.search import ExactSearch, as_queries, as_targets
-from tastegrid.session import checkpoint
+from tastegrid.sources.workspace import checkpoint
 
 LIST_COLUMNS = ["user_id", "place", "item_id", "score"]
 LIKED_RATING = 4.0
@@ -63,19 +63,23 @@ def score_ranges(model: FactorModel) -> DataFrame:
     return search.score_ranges(users).withColumnsRenamed({"query_id": "user_id", "n_targets": "n_items"})
 
 
+def popularity_chart(ratings: DataFrame) -> DataFrame:
+    """All rated items with their number of distinct raters as ``score``, and their ``chart_place`` by it."""
+    sizes = audiences(ratings).selectExpr("item_id", "double(n_users) AS score")
+    return number_rows(sizes, [F.desc("score"), "item_id"], "chart_place")
+
+
 def popular_unseen(users: DataFrame, ratings: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     """For each of the distinct ``users``, the ``k`` items with the largest audience that they have not rated.
 
     A user with ``n`` rated items finds ``k`` unrated ones among the first ``k + n`` of the chart, so the
     candidates are exact and no more numerous than the ratings.
     """
-    sizes = audiences(ratings).selectExpr("item_id", "double(n_users) AS score")
-    chart = number_rows(sizes, [F.desc("score"), "item_id"], "chart_place")
     seen = usable(ratings).join(users, "user_id", "left_semi").select(*PAIR).distinct()
     candidates = (
         users.join(seen.groupBy("user_id").count(), "user_id", "left")
         .selectExpr("user_id", f"explode(sequence(1L, {k} + zeroifnull(count))) AS chart_place")
-        .join(chart, "chart_place")
+        .join(popularity_chart(ratings), "chart_place")
         .join(seen, PAIR, "left_anti")
     )
     return top_per_group(candidates, ["user_id"], ["chart_place"], k).select(*LIST_COLUMNS)
@@ -84,9 +88,8 @@ def popular_unseen(users: DataFrame, ratings: DataFrame, k: int = LIST_LENGTH) -
 def with_fallback(model: FactorModel, requests: DataFrame, ratings: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     """Unseen items for every requesting user; ``origin`` says whether from the 'model' or the 'popular' ones."""
     users = requests.where("user_id IS NOT NULL").select("user_id").distinct()
-    known = FactorModel(model.users.join(users, "user_id", "left_semi"), model.items)
     unknown = users.join(model.users, "user_id", "left_anti").hint("rebalance")
-    personal = top_items(known, k, seen=lookup(ratings, users, "user_id", "left_semi"))
+    personal = top_items(model.for_users(users), k, seen=lookup(ratings, users, "user_id", "left_semi"))
     popular = popular_unseen(unknown, ratings, k)
     return personal.withColumn("origin", F.lit("model")).unionByName(popular.withColumn("origin", F.lit("popular")))
 
@@ -105,7 +108,7 @@ def with_reasons(lists: DataFrame, model: FactorModel, ratings: DataFrame) -> Da
         .join(directions.toDF("liked_id", "liked_features"), "liked_id", "left")
         .withColumn("similarity", dot("features", "liked_features", model.rank))
     )
-    most_similar = [F.rint(F.col("similarity") * 10**TIE_DECIMALS).desc(), "liked_id"]
+    most_similar = [comparable("similarity").desc(), "liked_id"]
     return top_per_group(compared, ["user_id", "place"], most_similar, 1, "choice").selectExpr(
         "user_id", "place", "item_id", "if(similarity IS NULL, NULL, liked_id) AS because_item_id", "similarity"
     )
@@ -126,3 +129,17 @@ def exposure(lists: DataFrame, items: DataFrame, ratings: DataFrame) -> DataFram
             F.zeroifnull("n_users").alias("n_raters"),
         )
     )
+
+
+def churn(old_lists: DataFrame, new_lists: DataFrame) -> DataFrame:
+    """``(n_kept, n_users, share)``: how many of the users with both lists keep that many of their items."""
+    old, new = (
+        lists.groupBy("user_id").agg(F.collect_list("item_id").alias(name))
+        for lists, name in ((old_lists, "old"), (new_lists, "new"))
+    )
+    return (
+        old.join(new, "user_id")
+        .groupBy(F.size(F.array_intersect("old", "new")).alias("n_kept"))
+        .agg(F.count("*").alias("n_users"))
+        .withColumn("share", F.expr("n_users / sum(n_users) OVER ()"))
+    )

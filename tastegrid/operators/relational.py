@@ -8,7 +8,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, PandasCogroupedOps, Window
 from pyspark.sql import functions as F
 
-from tastegrid.session import checkpoint
+from tastegrid.sources.workspace import checkpoint
 
 # monotonically_increasing_id() holds the row's number within its partition in this many low bits.
 ROW_BITS = 33

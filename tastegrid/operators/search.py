@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tastegrid.functions.vectors import dot
+from tastegrid.functions.vectors import comparable, dot
 from tastegrid.kernels import arrays, scores
 from tastegrid.kernels.scores import Cells, Targets
 from tastegrid.operators.relational import cogroup, top_per_group
@@ -222,7 +222,7 @@ def best_reducer(k: int, decimals: int | None = None) -> Reducer:
 
 def merge_matches(matches: DataFrame, k: int, decimals: int | None = None) -> DataFrame:
     """Each query's ``k`` best among matches that were found in separate groups of targets."""
-    compared = F.col("score") if decimals is None else F.round("score", decimals)
+    compared = F.col("score") if decimals is None else comparable("score", decimals)
     return top_per_group(matches, ["query_id"], [compared.desc(), "target_id"], k)
 
 

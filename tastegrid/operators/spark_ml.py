@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame
 
 from tastegrid.columns import SIDES
 from tastegrid.functions.ratings import usable
+from tastegrid.model import AlsSettings, FactorModel
 from tastegrid.operators.indexing import id_numbers, with_numbers
-from tastegrid.operators.model import AlsSettings, FactorModel
-from tastegrid.session import checkpoint_table
+from tastegrid.session import core_count
+from tastegrid.sources.workspace import checkpoint_table
 
 RATINGS_PER_BLOCK = 2_000_000
 
@@ -26,7 +27,7 @@ def fit(ratings: DataFrame, settings: AlsSettings = AlsSettings()) -> FactorMode
         raise ValueError("Spark ML regularises implicit feedback differently; use als.fit for these settings.")
     ratings = usable(ratings)
     numbers = {side: id_numbers(ratings, side) for side in SIDES}
-    blocks = max(ratings.sparkSession.sparkContext.defaultParallelism, ceil(ratings.count() / RATINGS_PER_BLOCK))
+    blocks = max(core_count(ratings.sparkSession), ceil(ratings.count() / RATINGS_PER_BLOCK))
     fitted = ALS(
         rank=settings.rank,
         maxIter=settings.max_iter,

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tastegrid.columns import PAIR, SIDES, TRIPLE
 from tastegrid.functions.ratings import pair_bucket, usable
 from tastegrid.operators.relational import first_per_group, lookup
-from tastegrid.session import checkpoint_table
 from tastegrid.sources.tables import inline_rows
+from tastegrid.sources.workspace import checkpoint_table
 
 N_FOLDS = 10
 COLD_START_STATUSES = ("warm", "cold_user", "cold_item", "cold_both")

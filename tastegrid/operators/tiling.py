@@ -1,4 +1,4 @@
-"""Cut the rating matrix into tiles of bounded size.
+"""Cut the rating matrix into tiles of bounded size, and put vectors into them.
 
 Users and items are hashed into blocks, and a tile holds the ratings between one block of each. Grouped
 by user block, the tiles give all ratings of those users; grouped by item block, all ratings of those
@@ -8,15 +8,25 @@ tiles are never brought together.
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from math import ceil
+from functools import partial
+from math import ceil, sqrt
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.columns import OTHER_SIDE, PAIR, SIDES
-from tastegrid.kernels import tiles
-from tastegrid.session import checkpoint, task_count
+from tastegrid.kernels import arrays, tiles
+from tastegrid.kernels.tiles import MODEL_KEYS
+from tastegrid.operators.relational import cogroup
+from tastegrid.session import tasks_for
+from tastegrid.sources.workspace import checkpoint_table
+
+# The most vectors that are broadcast: 60 MB at rank 75.
+MAX_BROADCAST_VECTORS = 100_000
 
 TILE_SCHEMA = ", ".join(
     [f"{name} int" for name in tiles.PLACE_COLUMNS] + [f"{name} binary" for name in tiles.PACKED_COLUMNS]
@@ -25,11 +35,9 @@ TILE_SCHEMA = ", ".join(
 
 @dataclass(frozen=True)
 class TiledMatrix:
-    """The tiles of one or more training samples, and how they were cut."""
+    """The tiles of one or more training samples, and the sides that have hot ids."""
 
     tiles: DataFrame
-    n_ratings: int
-    n_blocks: int
     hot_sides: frozenset[str]
 
 
@@ -38,44 +46,74 @@ def block_part(side: str) -> Column:
     return F.expr(f"if({side}_block < 0, {OTHER_SIDE[side]}_block, 0)")
 
 
-def tile_ratings(ratings: DataFrame, pairs_per_block: int, min_blocks: int) -> TiledMatrix:
+def tile_ratings(ratings: DataFrame, n_blocks: int, hot_limit: int | None, n_samples: int = 1) -> TiledMatrix:
     """Tile ``ratings(user_id, item_id, rating, samples)``; a row enters each training sample that it lists.
 
     The ratings of a pair are first reduced to their mean and count, which leaves the minimiser unchanged.
+    An id is hot with more than ``hot_limit`` pairs; None skips looking for such ids.
     """
-    n_ratings = ratings.count()
-    n_blocks = max(min_blocks, ceil(n_ratings / pairs_per_block))
     pairs = (
         ratings.selectExpr("bigint(user_id) AS user_id", "bigint(item_id) AS item_id", "rating", "samples")
         .groupBy(*PAIR, "samples")
         .agg(F.expr("avg(double(rating)) AS rating"), F.expr("count(*) AS count"))
     )
+    pairs, n_hot = (pairs, {}) if hot_limit is None else _mark_hot_ids(pairs, hot_limit)
 
-    n_hot = dict.fromkeys(SIDES, 0)
-    hot_limit = pairs_per_block // 2
-    if n_ratings > hot_limit:
-        pairs = checkpoint(pairs)
-        ids = pairs.selectExpr("stack(2, 'user', user_id, 'item', item_id) AS (side, id)")
-        hot = checkpoint(ids.groupBy("side", "id").count().where(f"count > {hot_limit}"))
-        n_hot.update(hot.groupBy("side").count().collect())
-        for side in filter(n_hot.get, SIDES):
-            marks = hot.where(f"side = '{side}'").selectExpr(f"id AS {side}_id", f"true AS {side}_is_hot")
-            pairs = pairs.join(marks, f"{side}_id", "left")
-
-    # Enough hot blocks that even the tile between hot users and hot items is bounded.
-    n_hot_blocks = max(1, ceil((n_hot["user"] * n_hot["item"] / pairs_per_block) ** 0.5))
+    # Enough hot blocks that even a tile between hot users and hot items is bounded.
+    n_hot_blocks = ceil(sqrt(n_hot["user"] * n_hot["item"] / hot_limit)) if len(n_hot) == 2 else 1
 
     def block(side: str) -> str:
         plain, hot = (f"int(pmod(xxhash64({side}_id), {count}))" for count in (n_blocks, n_hot_blocks))
-        return (f"if({side}_is_hot, -1 - {hot}, {plain})" if n_hot[side] else plain) + f" AS {side}_block"
+        return (f"if({side}_is_hot, -1 - {hot}, {plain})" if side in n_hot else plain) + f" AS {side}_block"
 
-    placed = pairs.selectExpr("explode(samples) AS sample", *map(block, SIDES), *PAIR, "rating", "count")
-    n_tasks = max(task_count(ratings.sparkSession), n_blocks)
+    n_tasks = tasks_for(ratings.sparkSession, n_samples * n_blocks)
     cut = (
-        placed.withColumn("part", block_part("item"))
+        pairs.selectExpr("explode(samples) AS sample", *map(block, SIDES), *PAIR, "rating", "count")
+        .withColumn("part", block_part("item"))
         .withColumn("task", F.expr(f"int(pmod(sample * {n_blocks}L + item_block + part, {n_tasks}))"))
         .repartitionById(n_tasks, "task")
         .groupBy("task", "sample", "item_block", "part")
         .applyInArrow(tiles.cut, TILE_SCHEMA)
     )
-    return TiledMatrix(cut, n_ratings, n_blocks, frozenset(filter(n_hot.get, SIDES)))
+    return TiledMatrix(cut, frozenset(n_hot))
+
+
+def attach_vectors(some: DataFrame, side: str, vectors: DataFrame, ranks: Sequence[int], dtype: str) -> DataFrame:
+    """Set one side's vectors in ``some`` tiles from ``vectors(id, features)``, or to zeros for an id it lacks.
+
+    If ``vectors`` has the model keys, each model gets its own. ``ranks`` gives the length for each ``point``.
+    """
+
+    def fill(model_tiles: pa.Table, supplied: pa.Table) -> pa.Table:
+        model = tiles.model_of(model_tiles)
+        vectors_of = partial(tiles.looked_up_vectors, supplied=supplied, model=model, rank=ranks[model.point])
+        return tiles.with_vectors(model_tiles, side, vectors_of, dtype)
+
+    head = vectors.limit(MAX_BROADCAST_VECTORS + 1).toArrow()
+    if len(head) <= MAX_BROADCAST_VECTORS:
+        broadcast = some.sparkSession.sparkContext.broadcast(head)
+
+        def fill_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for _, model_tiles in tiles.by_model(batches):
+                yield from fill(model_tiles, broadcast.value).to_batches()
+
+        return some.mapInArrow(fill_partition, some.schema)
+
+    listed = F.arrow_udf(lambda ids: arrays.to_lists(*arrays.unpack(ids, np.int64)), "array<bigint>")
+    parted, keys = some.withColumn("part", block_part(side)), [*MODEL_KEYS, f"{side}_block", "part"]
+    wanted = parted.select(*keys, F.explode(listed(f"{side}_ids")).alias("id")).distinct()
+    supplied = wanted.join(vectors, [name for name in (*MODEL_KEYS, "id") if name in vectors.columns])
+    return cogroup(parted, supplied, keys).applyInArrow(fill, parted.schema).drop("part")
+
+
+def _mark_hot_ids(pairs: DataFrame, hot_limit: int) -> tuple[DataFrame, dict[str, int]]:
+    """The pairs with ``<side>_is_hot`` for each side that has hot ids, and the number of those."""
+    pairs = checkpoint_table(pairs, "pairs")
+    ids = pairs.selectExpr("stack(2, true, user_id, false, item_id) AS (is_user, id)")
+    counts = ids.groupBy("is_user", "id").count().where(f"count > {hot_limit}")
+    hot = checkpoint_table(counts.selectExpr("if(is_user, 'user', 'item') AS side", "id"), "hot-ids")
+    n_hot = dict(hot.groupBy("side").count().collect())
+    for side in sorted(n_hot):
+        marks = hot.where(f"side = '{side}'").selectExpr(f"id AS {side}_id", f"true AS {side}_is_hot")
+        pairs = pairs.join(marks, f"{side}_id", "left")
+    return pairs, n_hot

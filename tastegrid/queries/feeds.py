@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tastegrid.queries.common_sql import DOT, RATING_LINES
-from tastegrid.session import new_work_folder
 from tastegrid.sources.models import stored_model
 from tastegrid.sources.tables import read_table, stream_table
+from tastegrid.sources.workspace import new_work_folder
 from tastegrid.streaming import (
     backfill,
     current_ratings,

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from tastegrid.columns import TRIPLE
 from tastegrid.plans import ingest
 from tastegrid.queries.common_sql import EDITION, RATING_LINES, USABLE
-from tastegrid.session import new_work_folder
 from tastegrid.sources.rating_files import file_verdicts, parse_rating_lines
 from tastegrid.sources.tables import read_table
 from tastegrid.sources.versioned import publish
+from tastegrid.sources.workspace import new_work_folder
 
 ACCEPTED_RATINGS_SQL = f"WITH {RATING_LINES} SELECT user_id, item_id, rating FROM parsed_lines WHERE kind = 'good'"
 

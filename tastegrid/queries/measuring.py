@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tastegrid.columns import TRIPLE
 from tastegrid.functions.ratings import usable
-from tastegrid.operators import errors, profiling, ranking_metrics, recommendations, splits
+from tastegrid.model import FactorModel
+from tastegrid.operators import als, errors, profiling, ranking_metrics, recommendations, splits
 from tastegrid.queries.common_sql import PLACE, PREDICTED, SCORES, SPLIT, USABLE
-from tastegrid.session import new_work_folder
 from tastegrid.sources.models import stored_model
 from tastegrid.sources.reports import write_report
 from tastegrid.sources.tables import read_table
+from tastegrid.sources.workspace import new_work_folder
 
 _SIDE_COVERAGE = """
 SELECT '{side}' AS side, count(*) AS n_vectors, max(len(features))::INTEGER AS vector_length,
@@ -58,6 +59,30 @@ def error_by_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return errors.error_by_activity(_scored_ratings(spark, data_dir, keep_unscored=True))
 
 
+ERROR_BY_GENRE_SQL = f"""WITH {PREDICTED},
+genres AS (SELECT DISTINCT * FROM (SELECT item_id, unnest(split(genres, '|')) AS genre FROM movies) WHERE genre <> '')
+SELECT genre, count(*) AS n_ratings, count(prediction) AS n_scored,
+       avg((rating - prediction) ** 2) AS mse, sqrt(mse) AS rmse
+FROM predicted LEFT JOIN genres USING (item_id) GROUP BY genre"""
+
+
+def error_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error and coverage per genre, to find the parts of the catalogue that the model serves badly."""
+    scored = _scored_ratings(spark, data_dir, keep_unscored=True)
+    return errors.error_by_genre(scored, read_table(spark, data_dir, "movies"))
+
+
+CALIBRATION_SQL = f"""WITH {PREDICTED}
+SELECT floor(prediction * 2) / 2 AS band_start, count(*) AS n_scored, avg(prediction) AS mean_prediction,
+       avg(rating) AS mean_rating, sqrt(avg((rating - prediction) ** 2)) AS rmse
+FROM predicted WHERE prediction IS NOT NULL GROUP BY band_start"""
+
+
+def prediction_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stars really given at each half star of prediction, to see whether predictions can be shown as they are."""
+    return errors.calibration(_scored_ratings(spark, data_dir))
+
+
 def error_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated median and tail of the absolute errors."""
     return errors.error_quantiles(_scored_ratings(spark, data_dir))
@@ -121,7 +146,7 @@ def estimate_map(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranking_metrics.sampled_mean_average_precision(stored_model(spark, data_dir), ratings)
 
 
-HOLDOUT_RANKING_SQL = f"""WITH {SPLIT}, {SCORES},
+_HOLDOUT_RANKING = f"""
 ranked AS (SELECT user_id, item_id, {PLACE} AS place FROM scores ANTI JOIN train USING (user_id, item_id)),
 hits AS (
     SELECT user_id, place, row_number() OVER (PARTITION BY user_id ORDER BY place NULLS LAST) AS hit
@@ -135,6 +160,8 @@ SELECT count(*) AS n_users, avg(n_top / 10) AS precision_at_10, avg(n_top / n_tr
        avg(ndcg) AS ndcg_at_10, avg(precisions / n_truth) AS mean_avg_precision
 FROM users"""
 
+HOLDOUT_RANKING_SQL = f"WITH {SPLIT}, {SCORES}, {_HOLDOUT_RANKING}"
+
 
 def holdout_ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ranking quality on the test ratings alone, with each user's training items out of the way."""
@@ -143,6 +170,29 @@ def holdout_ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranking_metrics.mean_metrics(model, splits.held_out_rows(split), seen=splits.training_rows(split))
 
 
+RANKER_COMPARISON_SQL = f"""
+SELECT 'model' AS ranker, * FROM ({HOLDOUT_RANKING_SQL})
+UNION ALL
+SELECT 'popularity', * FROM (
+    WITH {SPLIT},
+    scores AS (FROM user_vectors, (SELECT item_id, count(DISTINCT user_id) AS score FROM train GROUP BY item_id)),
+    {_HOLDOUT_RANKING})"""
+
+
+def compare_with_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model's held-out ranking quality beside that of ranking by audience size: the bar for its lists."""
+    split = splits.stored_split(read_table(spark, data_dir, "ratings"))
+    model = stored_model(spark, data_dir)
+    return ranking_metrics.against_popularity(model, splits.held_out_rows(split), splits.training_rows(split))
+
+
+def recommendation_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much users' unseen top ten would change if their vectors were solved again from all their ratings."""
+    stored, ratings = stored_model(spark, data_dir), read_table(spark, data_dir, "ratings")
+    refreshed = FactorModel(als.fold_in(ratings, stored.items, "user"), stored.items)
+    return recommendations.churn(*(recommendations.top_items(model, seen=ratings) for model in (stored, refreshed)))
+
+
 EXPOSURE_SQL = f"""WITH {USABLE}, {SCORES}, lists AS (SELECT item_id, {PLACE} AS place FROM scores QUALIFY place <= 10)
 SELECT item_id, count(place) AS n_recommended, avg(place) AS mean_place,
        count(place) / nullif((SELECT count(*) FROM lists), 0) AS exposure_share,

@@ -8,9 +8,9 @@ from tastegrid.columns import PAIR, SIDES, TRIPLE
 from tastegrid.functions.ratings import usable
 from tastegrid.operators import graph, indexing, splits
 from tastegrid.queries.common_sql import SPLIT, USABLE
-from tastegrid.session import new_work_folder
 from tastegrid.sources.tables import read_table
 from tastegrid.sources.versioned import publish
+from tastegrid.sources.workspace import new_work_folder
 
 SPLIT_RATINGS_SQL = f"WITH {SPLIT} SELECT * FROM split_ratings"
 

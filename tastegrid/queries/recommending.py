@@ -153,6 +153,22 @@ def co_rated_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return co_rating.overlapping_items(read_table(spark, data_dir, "ratings"))
 
 
+ITEM_BASED_LISTS_SQL = f"""WITH {USABLE},
+candidates AS (
+    SELECT user_id, neighbour_id AS item_id, sum(similarity) AS score
+    FROM (SELECT DISTINCT user_id, item_id FROM usable WHERE rating >= 4) JOIN ({OVERLAPPING_ITEMS_SQL}) USING (item_id)
+    GROUP BY user_id, neighbour_id)
+SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY round(score, 9) DESC, item_id)::INTEGER AS place,
+       item_id, score
+FROM candidates ANTI JOIN usable USING (user_id, item_id) QUALIFY place <= 10"""
+
+
+def recommend_from_co_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to ten unseen items per user whose audiences overlap with those of their liked items. Needs no model."""
+    ratings = read_table(spark, data_dir, "ratings")
+    return neighbours.item_based_recommendations(ratings, co_rating.overlapping_items(ratings))
+
+
 NEIGHBOUR_RECOMMENDATIONS_SQL = f"""WITH {USABLE}, {DIRECTIONS},
 neighbours AS (
     SELECT b.user_id, {COSINE} AS similarity FROM user_directions a JOIN user_directions b ON a.user_id <> b.user_id

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastegrid.columns import TRIPLE
+from tastegrid.model import AlsSettings
 from tastegrid.operators import als, recommendations, splits, tuning, validation
-from tastegrid.operators.model import AlsSettings
 from tastegrid.plans import evaluate, holdout, recommend, serving, tune
-from tastegrid.session import checkpoint, checkpoint_table, new_work_folder
 from tastegrid.sources.models import stored_model
 from tastegrid.sources.tables import read_table
+from tastegrid.sources.workspace import checkpoint, checkpoint_table, new_work_folder
 
 IMPLICIT_SETTINGS = AlsSettings(max_iter=5, reg_param=20.0, implicit_confidence=5.0)
 

@@ -1,14 +1,10 @@
-"""Session settings that suit these jobs, and the shared folder in which they cut lineage."""
+"""Session settings that suit these jobs, and how many tasks a session can keep busy."""
 
 from __future__ import annotations
 
-import tempfile
-import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
-
-CHECKPOINT_SETTING = "spark.checkpoint.dir"
+from pyspark.sql import SparkSession
 
 # Results never depend on these; they only affect speed and memory.
 RECOMMENDED_SETTINGS = {
@@ -20,15 +16,13 @@ RECOMMENDED_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.ui.explainMode": "simple",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.python.unix.domain.socket.enabled": "true",
     "spark.ui.enabled": "false",
 }
 
-# The elements of vectors hardly ever repeat, so building a dictionary of them would only cost time.
-PARQUET_OPTIONS = {"parquet.enable.dictionary#features.list.element": "false"}
-
 
 def build_session(
     app_name: str = "tastegrid", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -38,37 +32,16 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
-    context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if not folder:
-        if not context.master.startswith("local"):
-            raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
-        folder = tempfile.mkdtemp(prefix="tastegrid-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder
-
-
-def new_work_folder(spark: SparkSession, label: str) -> str:
-    """A path below the shared folder that no other run uses."""
-    return f"{shared_folder(spark).rstrip('/')}/tastegrid/{label}-{uuid.uuid4().hex}"
-
-
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where they outlive any executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
-
-
-def checkpoint_table(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Like :func:`checkpoint`, but as Parquet, so that later plans know its size and read only what they need."""
-    path = new_work_folder(rows.sparkSession, label)
-    rows.write.options(**PARQUET_OPTIONS).partitionBy(*partition_by).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+def core_count(spark: SparkSession) -> int:
+    """How many tasks can run at once."""
+    return spark.sparkContext.defaultParallelism
 
 
 def task_count(spark: SparkSession) -> int:
     """Tasks for a stage that computes much per input byte, which adaptive execution would over-merge."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return max(core_count(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def tasks_for(spark: SparkSession, n_groups: int) -> int:
+    """Tasks among which to deal out groups of equal cost: one each, up to a few waves of tasks."""
+    return min(n_groups, max(task_count(spark), 3 * core_count(spark)))

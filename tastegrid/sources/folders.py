@@ -4,38 +4,31 @@ from __future__ import annotations
 
 from contextlib import closing
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.java_gateway import JavaObject
+from pyspark.sql import SparkSession
 
-from tastegrid.session import new_work_folder
 
-# Parquet options for a short-lived table whose rows are few and large.
-LARGE_ROW_OPTIONS = {
-    "parquet.enable.dictionary": "false",
-    "parquet.page.size.row.check.min": "1",
-    "parquet.block.size": str(32 << 20),
-}
-
-
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's ``FileSystem`` and ``Path`` for a path."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, sorted."""
-    file_system, location = _locate(spark, pattern)
+    file_system, location = locate(spark, pattern)
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file that appears complete or not at all."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     draft = location.suffix(".draft")
     with closing(file_system.create(draft, False)) as stream:
         stream.write(text.encode())
@@ -45,37 +38,6 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small file."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     with closing(file_system.open(location)) as stream:
         return bytes(stream.readAllBytes()).decode()
-
-
-class RollingCheckpoint:
-    """Cuts the lineage of an iterative job with written tables, keeping only the newest.
-
-    The tables lie in a new folder below ``spark.checkpoint.dir``, which goes when the ``with`` block ends.
-    """
-
-    def __init__(self, spark: SparkSession, label: str):
-        self._spark = spark
-        self._folder = new_work_folder(spark, label)
-        self._written = 0
-
-    def __call__(self, rows: DataFrame) -> DataFrame:
-        """Write ``rows`` and read them back. The result of the previous call can no longer be used."""
-        path = f"{self._folder}/{self._written}"
-        rows.write.options(**LARGE_ROW_OPTIONS).parquet(path)
-        if self._written:
-            self._remove(f"{self._folder}/{self._written - 1}")
-        self._written += 1
-        return self._spark.read.schema(rows.schema).parquet(path)
-
-    def __enter__(self) -> RollingCheckpoint:
-        return self
-
-    def __exit__(self, *error: object) -> None:
-        self._remove(self._folder)
-
-    def _remove(self, own_path: str) -> None:
-        file_system, location = _locate(self._spark, own_path)
-        file_system.delete(location, True)

@@ -10,7 +10,7 @@ from dataclasses import astuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tastegrid.operators.model import AlsSettings, FactorModel
+from tastegrid.model import AlsSettings, FactorModel
 from tastegrid.sources.tables import STORED_VECTOR_LENGTH, inline_rows, read_table
 from tastegrid.sources.versioned import VersionedTable
 

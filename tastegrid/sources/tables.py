@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tastegrid.session import core_count
+
 SCHEMAS = {
     "ratings": "user_id bigint, item_id bigint, rating double, rated_at timestamp",
     "rating_lines": "line_id bigint, file_name string, line_text string",
@@ -40,7 +42,7 @@ def stream_folder(spark: SparkSession, folder: str, name: str, files_per_batch:
     if files_per_batch:
         limit = {"maxFilesPerTrigger": files_per_batch}
     else:
-        limit = {"maxBytesPerTrigger": STREAM_BYTES_PER_CORE * spark.sparkContext.defaultParallelism}
+        limit = {"maxBytesPerTrigger": STREAM_BYTES_PER_CORE * core_count(spark)}
     return spark.readStream.schema(SCHEMAS[name]).options(**limit).parquet(folder)
 
 

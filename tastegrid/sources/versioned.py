@@ -9,26 +9,22 @@ Nothing is overwritten or deleted. A table has one writer at a time.
 from __future__ import annotations
 
 import json
-import re
 import time
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tastegrid.operators.relational import first_per_group
-from tastegrid.session import PARQUET_OPTIONS
 from tastegrid.sources import folders
+from tastegrid.sources.workspace import PARQUET_OPTIONS
 
 MARKER = "_schema.json"
-VERSION_FOLDER = re.compile(r"/table_version=(\d+)/attempt=\d+-(full|delta)$")
 
 
 class _Version(NamedTuple):
     number: int
-    full: bool
     folder: str
 
 
@@ -40,8 +36,7 @@ class VersionedTable:
 
     def latest_version(self, as_of: int | None = None) -> int | None:
         """The highest complete version up to ``as_of``, or None if there is none."""
-        versions = self._versions(as_of)
-        return versions[-1].number if versions else None
+        return next((version.number for version in self._newest_first(as_of)), None)
 
     def replace(self, rows: DataFrame, version: int | None = None, partition_by: Sequence[str] = ()) -> int:
         """Make ``rows`` the table's content, and return the new version."""
@@ -57,14 +52,19 @@ class VersionedTable:
 
     def _versions(self, as_of: int | None) -> list[_Version]:
         """The versions that make up the content: the last full one and those after it."""
-        complete = {}
-        for marker in folders.matching(self.spark, f"{self.path}/table_version=*/attempt=*/{MARKER}"):
-            folder = marker.removesuffix(f"/{MARKER}")
-            number, kind = VERSION_FOLDER.search(folder).groups()
-            if as_of is None or int(number) <= as_of:
-                complete[number] = _Version(int(number), kind == "full", folder)
-        base = max((version.number for version in complete.values() if version.full), default=0)
-        return sorted(version for version in complete.values() if version.number >= base)
+        versions = []
+        for version in self._newest_first(as_of):
+            versions.insert(0, version)
+            if version.folder.endswith("-full"):
+                break
+        return versions
+
+    def _newest_first(self, as_of: int | None) -> Iterator[_Version]:
+        """The last complete attempt at each version."""
+        begun = (int(name.rpartition("=")[2]) for name in folders.matching(self.spark, f"{self.path}/table_version=*"))
+        for number in sorted((number for number in begun if as_of is None or number <= as_of), reverse=True):
+            if markers := folders.matching(self.spark, f"{self.path}/table_version={number}/attempt=*/{MARKER}"):
+                yield _Version(number, markers[-1].removesuffix(f"/{MARKER}"))
 
     def _scan(self, versions: Sequence[_Version]) -> DataFrame:
         if not versions:
@@ -111,8 +111,8 @@ class KeyedTable(VersionedTable):
         base = self._scan(versions[:1]).drop("table_version")
         if len(versions) == 1:
             return base
-        changes = first_per_group(self._scan(versions[1:]), self.keys, [F.desc("table_version")])
-        return self._apply(base, changes.drop("table_version"))
+        newest = F.max_by(F.struct(*base.columns, "deleted"), "table_version").alias("newest")
+        return self._apply(base, self._scan(versions[1:]).groupBy(*self.keys).agg(newest).select("newest.*"))
 
     def _apply(self, base: DataFrame, changes: DataFrame) -> DataFrame:
         return base.join(changes, self.keys, "left_anti").unionByName(_survivors(changes)).select(*base.columns)

@@ -8,8 +8,8 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tastegrid.session import new_work_folder
 from tastegrid.sources.tables import stream_folder
+from tastegrid.sources.workspace import new_work_folder
 
 
 def replay(events: DataFrame, n_periods: int, start_job: Callable[[DataFrame], StreamingQuery]) -> None:

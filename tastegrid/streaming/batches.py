@@ -15,7 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tastegrid.sources.folders import RollingCheckpoint
+from tastegrid.sources.workspace import RollingCheckpoint
 
 
 def writer(stream: DataFrame, folder: str, interval: str | None) -> DataStreamWriter:

@@ -7,17 +7,24 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tastegrid.functions.calendar import utc_date
 from tastegrid.functions.ratings import rate_events
-from tastegrid.operators.errors import error_summary
-from tastegrid.operators.model import FactorModel
-from tastegrid.sources.versioned import KeyedTable
+from tastegrid.model import FactorModel
+from tastegrid.operators.errors import error_summary, pool_summaries
+from tastegrid.sources.versioned import VersionedTable
 from tastegrid.streaming.batches import for_each_batch
 
 
 def start(events: DataFrame, model: FactorModel, folder: str, interval: str | None = None) -> StreamingQuery:
-    """Score each rating event once, and rewrite the rows of the UTC days that a batch touches."""
-    scored = model.predict(rate_events(events).dropDuplicates(["event_id"]), keep_unscored=True)
-    days = error_summary(scored, utc_date("event_at").alias("event_date"))
-    return for_each_batch(days, _table(events.sparkSession, folder).upsert, folder, interval)
+    """Score each rating event once, and add its error to its UTC day."""
+    table = _table(events.sparkSession, folder)
+
+    def update(fresh: DataFrame, batch: int) -> None:
+        scored = model.for_users(fresh).predict(fresh, keep_unscored=True)
+        days = error_summary(scored, utc_date("event_at").alias("event_date"))
+        if batch:
+            days = pool_summaries(days.unionByName(table.read(batch - 1)), "event_date")
+        table.replace(days, batch)
+
+    return for_each_batch(rate_events(events).dropDuplicates(["event_id"]), update, folder, interval)
 
 
 def read(spark: SparkSession, folder: str) -> DataFrame:
@@ -25,5 +32,5 @@ def read(spark: SparkSession, folder: str) -> DataFrame:
     return _table(spark, folder).read()
 
 
-def _table(spark: SparkSession, folder: str) -> KeyedTable:
-    return KeyedTable(spark, f"{folder}/errors", ["event_date"])
+def _table(spark: SparkSession, folder: str) -> VersionedTable:
+    return VersionedTable(spark, f"{folder}/errors")

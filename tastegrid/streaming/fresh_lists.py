@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tastegrid.functions.vectors import TIE_DECIMALS
+from tastegrid.model import AlsSettings, FactorModel
 from tastegrid.operators import als
 from tastegrid.operators.history import LIST_LENGTH
-from tastegrid.operators.model import AlsSettings, FactorModel
 from tastegrid.operators.recommendations import top_items
 from tastegrid.operators.relational import lookup
 from tastegrid.sources.versioned import KeyedTable

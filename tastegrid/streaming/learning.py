@@ -14,9 +14,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tastegrid.columns import OTHER_SIDE, SIDES
 from tastegrid.functions.vectors import dot
+from tastegrid.model import AlsSettings, FactorModel
 from tastegrid.operators.errors import SQUARED_ERROR
 from tastegrid.operators.least_squares import packed, ridge_per_key
-from tastegrid.operators.model import AlsSettings, FactorModel
 from tastegrid.operators.relational import lookup
 from tastegrid.sources.versioned import KeyedTable, VersionedTable
 from tastegrid.streaming import current_ratings

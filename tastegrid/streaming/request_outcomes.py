@@ -14,8 +14,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tastegrid.columns import PAIR, TRIPLE
 from tastegrid.functions.calendar import micros
 from tastegrid.functions.ratings import rate_events
+from tastegrid.model import FactorModel
 from tastegrid.operators.errors import with_residual
-from tastegrid.operators.model import FactorModel
 from tastegrid.operators.outcomes import HORIZON, with_outcomes
 from tastegrid.operators.relational import lookup
 from tastegrid.sources.versioned import KeyedTable, VersionedTable

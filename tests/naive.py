@@ -11,7 +11,7 @@ from math import isfinite
 import numpy as np
 
 from tastegrid.kernels.tiles import random_vectors
-from tastegrid.operators.model import AlsSettings
+from tastegrid.model import AlsSettings
 
 Vectors = dict[int, np.ndarray]
 USER, ITEM = 0, 1

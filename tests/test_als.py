@@ -8,8 +8,8 @@ import numpy as np
 import pytest
 
 from tastegrid.kernels import arrays
-from tastegrid.operators import als, alternation, spark_ml
-from tastegrid.operators.model import AlsSettings
+from tastegrid.model import AlsSettings
+from tastegrid.operators import als, alternation, spark_ml, tiling
 from tastegrid.operators.tiling import block_part, tile_ratings
 from tastegrid.queries import training
 from tastegrid.sources.tables import inline_rows, read_table
@@ -44,11 +44,20 @@ def test_fit_equals_the_textbook_iteration(ratings, rows, any_layout):
     assert counts == Counter(key for user, item, _ in rows for key in (("user", user), ("item", item)))
 
 
+def test_vectors_too_many_to_broadcast_are_joined_to_their_tiles(spark, awkward_dir, ratings, rows, monkeypatch):
+    monkeypatch.setattr(alternation, "PAIRS_PER_BLOCK", 56)
+    monkeypatch.setattr(tiling, "MAX_BROADCAST_VECTORS", 0)
+    start, settings = read_table(spark, awkward_dir, "item_vectors"), AlsSettings(rank=16, max_iter=1)
+    model, (users, items) = als.fit(ratings, settings, start), naive.fit(rows, settings, vectors_of(start))
+    assert_same_vectors(vectors_of(model.users), users)
+    assert_same_vectors(vectors_of(model.items), items)
+
+
 def test_no_group_of_tiles_holds_a_hot_key_whole(spark):
     hot_pair, hot_item, hot_user = "0L, 0L", "id, 0L", "0L, id"
     ratings = spark.range(6000).selectExpr(f"stack(4, {hot_pair}, {hot_item}, {hot_user}, id, id)")
     ratings = ratings.selectExpr("col0 AS user_id", "col1 AS item_id", "3d AS rating", "array(0) AS samples")
-    matrix = tile_ratings(ratings, pairs_per_block=1000, min_blocks=2)
+    matrix = tile_ratings(ratings, n_blocks=24, hot_limit=500)
     assert matrix.hot_sides == {"user", "item"}
     sizes = matrix.tiles.selectExpr("user_block", "item_block", "length(counts) / 8 AS pairs")
     for side in ("user", "item"):

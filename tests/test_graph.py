@@ -22,7 +22,7 @@ def test_core_and_components_equal_their_definitions(spark, request, tables):
 
 def test_a_chain_unravels_until_only_the_core_is_left(spark):
     core = [(user, item, 1.0) for user in (-1, -2) for item in (0, -1, -1)]
-    chain = [(link, item, 1.0) for link in range(4) for item in (link, link + 1)]
+    chain = [(link, item, 1.0) for link in range(300) for item in (link, link + 1)]
     ratings = inline_rows(spark, core + chain, TRIPLE_SCHEMA)
     assert rows_of(graph.dense_core(ratings, min_items=2, min_users=2)) == sorted(core)
     assert graph.dense_core(ratings, min_items=3, min_users=2).isEmpty()

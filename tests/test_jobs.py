@@ -5,8 +5,8 @@ import json
 import pytest
 
 from tastegrid import cli
+from tastegrid.model import AlsSettings
 from tastegrid.operators import als
-from tastegrid.operators.model import AlsSettings
 from tastegrid.operators.tuning import param_grid
 from tastegrid.plans import evaluate, recommend, serving, tune
 from tastegrid.sources.lines import MalformedLineError

@@ -37,6 +37,7 @@ STATEMENTS = {
     recommending.explain_recommendations: recommending.REASONS_SQL,
     recommending.similar_items: recommending.NEAREST_ITEMS_SQL,
     recommending.co_rated_items: recommending.OVERLAPPING_ITEMS_SQL,
+    recommending.recommend_from_co_ratings: recommending.ITEM_BASED_LISTS_SQL,
     recommending.recommend_from_similar_users: recommending.NEIGHBOUR_RECOMMENDATIONS_SQL,
     measuring.model_summary: measuring.MODEL_COVERAGE_SQL,
     measuring.join_actual_predicted: measuring.RESIDUALS_SQL,
@@ -47,6 +48,9 @@ STATEMENTS = {
     measuring.average_precision_per_user: measuring.AVERAGE_PRECISION_SQL,
     measuring.mean_average_precision: measuring.MEAN_AVERAGE_PRECISION_SQL,
     measuring.holdout_ranking_metrics: measuring.HOLDOUT_RANKING_SQL,
+    measuring.error_by_genre: measuring.ERROR_BY_GENRE_SQL,
+    measuring.prediction_calibration: measuring.CALIBRATION_SQL,
+    measuring.compare_with_popularity: measuring.RANKER_COMPARISON_SQL,
     measuring.recommendation_exposure: measuring.EXPOSURE_SQL,
     feeds.stream_load_rating_files: feeds.LOADED_LINES_SQL,
     feeds.stream_current_ratings: feeds.CURRENT_RATINGS_SQL,

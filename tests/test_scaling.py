@@ -5,11 +5,11 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tastegrid import session
+from tastegrid.model import AlsSettings, FactorModel
 from tastegrid.operators import errors
-from tastegrid.operators.model import AlsSettings, FactorModel
 from tastegrid.operators.relational import lookup, number_rows
 from tastegrid.queries import exploration, measuring, preparation, recommending
+from tastegrid.sources import workspace
 from tests.compare import rows_of, sql_settings
 
 # Nothing is broadcast, and a few kilobytes count as skew.
@@ -92,6 +92,6 @@ def test_rows_are_numbered_across_partitions(spark):
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
-        session.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+        workspace.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
     named = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "/shared/"})
-    assert session.new_work_folder(named, "job").startswith("/shared/tastegrid/job-")
+    assert workspace.new_work_folder(named, "job").startswith("/shared/tastegrid/job-")

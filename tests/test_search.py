@@ -3,8 +3,8 @@
 import numpy as np
 import pytest
 
+from tastegrid.model import FactorModel
 from tastegrid.operators import approximate, ranking_metrics, recommendations, search
-from tastegrid.operators.model import FactorModel
 from tastegrid.queries import measuring, recommending
 from tastegrid.sources.tables import inline_rows
 from tests import naive

@@ -5,13 +5,14 @@ from datetime import timedelta
 
 import pytest
 
-from tastegrid.operators.model import AlsSettings, FactorModel
+from tastegrid.model import AlsSettings, FactorModel
 from tastegrid.plans import ingest
 from tastegrid.sources import folders
 from tastegrid.sources.models import load_model, save_model, saved_version, stored_model
 from tastegrid.sources.reports import require_unused, write_report
 from tastegrid.sources.tables import SCHEMAS, inline_rows, read_table
 from tastegrid.sources.versioned import KeyedTable, VersionedTable, publish
+from tastegrid.sources.workspace import RollingCheckpoint
 from tests.compare import rows_of
 from tests.faults import stop_before_commit
 from tests.made_up import NEW_YEAR, RATING_HEADER, TRIPLE_SCHEMA
@@ -56,7 +57,7 @@ def test_upserts_and_deletions_survive_compaction(spark, tmp_path):
 
 
 def test_rolling_checkpoint_keeps_one_table_and_cleans_up(spark):
-    with folders.RollingCheckpoint(spark, "test") as cut:
+    with RollingCheckpoint(spark, "test") as cut:
         first = cut(spark.range(3))
         second = cut(first.selectExpr("id + 1 AS id"))
         assert rows_of(second) == [(1,), (2,), (3,)]
