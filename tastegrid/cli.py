@@ -54,7 +54,8 @@ def _recommend(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show one user's best-rated and recommended titles."""
     options = _training(args) | _screening(args)
     result = recommend.run(spark, args.ratings, args.catalog, args.user, tuple(args.pair), args.length, **options)
-    result.select("n_rated", "sample_title", "sample_prediction", "n_scored", "mse", "rmse").limit(1).show(truncate=False)
+    facts = result.select("n_rated", "sample_title", "sample_prediction", "n_scored", "mse", "rmse")
+    facts.limit(1).show(truncate=False)
 
 
 def _load_ratings(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -9,7 +9,9 @@ items over many tasks, take 64-bit ids, start from given vectors and train many
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from itertools import pairwise
+from math import sqrt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,9 +25,6 @@ from tastegrid.operators.least_squares import packed, ridge_per_key
 from tastegrid.sources.tables import inline_rows
 from tastegrid.sources.workspace import RollingCheckpoint, checkpoint_table
 
-# Iterations between two cuts of the lineage, and so the most that a lost executor can set a job back.
-CHECKPOINT_INTERVAL = 6
-
 # Writes the vectors reached after some number of iterations, and returns them as written.
 Saver = Callable[[DataFrame, int], DataFrame]
 
@@ -50,7 +49,7 @@ def fit(
     with RollingCheckpoint(ratings.sparkSession, "als") as cut_lineage:
         training = _begin(ratings, settings, start, cut_lineage)
         for done, stop in pairwise([*range(0, settings.max_iter, save_every or settings.max_iter), settings.max_iter]):
-            _train(training, stop - done)
+            training.iterate(stop - done)
             if stop < settings.max_iter:
                 training.cut_lineage()
             vectors = save(training.vectors().drop(*MODEL_KEYS), stop)
@@ -68,10 +67,20 @@ def fit_grid(
     (max_iter,) = {settings.max_iter for settings in grid}
     training = Alternation(usable(ratings), grid, cut_lineage, n_samples)
     training.start_at_random()
-    _train(training, max_iter)
+    training.iterate(max_iter)
     return cut_lineage(training.vectors())
 
 
+def implicit_settings(ratings: DataFrame, base: AlsSettings = AlsSettings(max_iter=5)) -> AlsSettings:
+    """Settings for implicit feedback that suit the size of the data.
+
+    The penalty works as a threshold on the matrix's singular values, which grow with the root of the
+    number of pairs. A fixed one would let a large model spend each dimension on a single popular item.
+    """
+    n_pairs = usable(ratings).select(*PAIR).distinct().count()
+    return replace(base, reg_param=0.8 * sqrt(max(1, n_pairs)), implicit_confidence=20.0)
+
+
 def fold_in(ratings: DataFrame, fixed: DataFrame, side: str, reg_param: float = AlsSettings.reg_param) -> DataFrame:
     """Solve one ``side`` against the other side's ``fixed`` vectors: its id, ``n_ratings`` and ``features``.
 
@@ -98,8 +107,8 @@ def learning_curve(
     with RollingCheckpoint(spark, "als") as cut_lineage:
         training = _begin(ratings, settings, start, cut_lineage)
         while n_ratings and not converged and len(curve) < settings.max_iter:
-            for _ in range(min(CHECKPOINT_INTERVAL, settings.max_iter - len(curve))):
-                training.iterate(keep_users=True)
+            for _ in range(min(training.iterations_per_cut, settings.max_iter - len(curve))):
+                training.iterate()
                 training.record_fit()
             training.cut_lineage()
             for sums in sorted(training.recorded_fits().collect())[len(curve) :]:
@@ -122,10 +131,3 @@ def _begin(
     else:
         training.start_from(start)
     return training
-
-
-def _train(training: Alternation, n_iterations: int) -> None:
-    for iteration in range(1, n_iterations + 1):
-        training.iterate(keep_users=iteration == n_iterations)
-        if iteration % CHECKPOINT_INTERVAL == 0 and iteration < n_iterations:
-            training.cut_lineage()

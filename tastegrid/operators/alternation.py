@@ -35,6 +35,10 @@ VECTOR_BYTES_PER_BLOCK = 300_000_000
 # Less work than this is not worth a task of its own.
 MIN_RATINGS_PER_TASK = 10_000
 
+# The lineage is cut once each core has taken this many blocks through an iteration. That bounds both the
+# shuffle files that pile up and the work that a lost executor undoes.
+BLOCKS_PER_CUT = 6
+
 KEY_SCHEMA = "sample int, point int, id bigint"
 
 # Gives one vector per key of a model, from the keys' equations and numbers of ratings.
@@ -63,6 +67,7 @@ class Alternation:
         self._hot_vectors: dict[str, DataFrame] = {}
         self._written: DataFrame | None = None
         self._solved: set[str] = set()
+        self._uncut_half_steps = 0
 
         spark, n_ratings, n_models = ratings.sparkSession, ratings.count(), n_samples * len(grid)
         block_size = min(PAIRS_PER_BLOCK, VECTOR_BYTES_PER_BLOCK // (max(self._ranks) * np.dtype(dtype).itemsize))
@@ -70,6 +75,7 @@ class Alternation:
         n_waves = max(1, ceil(n_models * n_ratings / block_size / busy_cores))
         n_blocks = max(2, ceil(n_waves * busy_cores / n_models))
         self._n_tasks = tasks_for(spark, n_waves * busy_cores)
+        self.iterations_per_cut = ceil(BLOCKS_PER_CUT / n_waves)
 
         hot_limit = block_size // 2 if n_ratings > block_size // 2 else None
         matrix = tile_ratings(_positives(ratings) if self._implicit else ratings, n_blocks, hot_limit, n_samples)
@@ -96,15 +102,19 @@ class Alternation:
         vectors = items.selectExpr("item_id AS id", "features")
         self._tiles = attach_vectors(self._tiles, "item", vectors, self._ranks, self._dtype)
 
-    def iterate(self, keep_users: bool = False) -> None:
-        """Solve the users, then the items. Reading the result takes ``keep_users``."""
-        self._half_step("user", keep_fixed=False)
-        self._half_step("item", keep_fixed=keep_users)
+    def iterate(self, count: int = 1) -> None:
+        """Solve the users and then the items, ``count`` times. Afterwards the tiles hold both sides' vectors."""
+        for remaining in reversed(range(count)):
+            if self._uncut_half_steps >= 2 * self.iterations_per_cut:
+                self.cut_lineage()
+            self._half_step("user", keep_fixed=False)
+            self._half_step("item", keep_fixed=remaining == 0)
 
     def cut_lineage(self) -> None:
         """Run the steps planned so far and go on from the written result."""
         if self._tiles is not self._written:
             self._tiles = self._written = self._cut(self._tiles)
+            self._uncut_half_steps = 0
 
     def vectors(self, sides: Sequence[str] = SIDES) -> DataFrame:
         """``(side, sample, point, id, n_ratings, features)``, once for every id of every model."""
@@ -171,6 +181,7 @@ class Alternation:
         else:
             self._tiles = solve_blocks(self._tiles)
         self._solved.add(side)
+        self._uncut_half_steps += 1
 
     def _solve_hot(self, hot_tiles: DataFrame, side: str, solver: Solver) -> DataFrame:
         """Vectors of the hot ids, from equations that are condensed where the tiles lie."""

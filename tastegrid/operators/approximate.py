@@ -74,7 +74,8 @@ class _Cells:
                 }
                 yield from pa.table(columns).to_batches()
 
-        return queries.mapInArrow(plan_visits, "query_id long, features array<double>, cells array<int>, n_earlier long")
+        schema = "query_id bigint, features array<double>, cells array<int>, n_earlier bigint"
+        return queries.mapInArrow(plan_visits, schema)
 
     def search(self, visits: DataFrame, targets: DataFrame, k: int, cells_per_query: int = 1) -> DataFrame:
         """The best targets of each visit in its ``cell``. A crowded cell's visits are shared among tasks."""

@@ -72,7 +72,7 @@ def tile_ratings(ratings: DataFrame, n_blocks: int, hot_limit: int | None, n_sam
         .withColumn("part", block_part("item"))
         .withColumn("task", F.expr(f"int(pmod(sample * {n_blocks}L + item_block + part, {n_tasks}))"))
         .repartitionById(n_tasks, "task")
-        .groupBy("task", "sample", "item_block", "part")
+        .groupBy("sample", "item_block", "part", "task")
         .applyInArrow(tiles.cut, TILE_SCHEMA)
     )
     return TiledMatrix(cut, frozenset(n_hot))

@@ -34,7 +34,7 @@ EDITION = """title_fields AS (
     FROM movie_lines WHERE line_text <> (SELECT arg_min(line_text, line_id) FROM movie_lines)),
 edition AS (
     SELECT try_cast(f.id AS BIGINT) AS item_id,
-           arg_max(CASE WHEN f.title LIKE '"%' THEN replace(f.title[2:-2], '""', '"') ELSE f.title END, line_id) AS title
+           arg_max(if(f.title LIKE '"%', replace(f.title[2:-2], '""', '"'), f.title), line_id) AS title
     FROM title_fields WHERE try_cast(f.id AS BIGINT) IS NOT NULL GROUP BY 1)"""
 
 DOT = "list_dot_product(u.features::DOUBLE[], i.features::DOUBLE[])"

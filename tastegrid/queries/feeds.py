@@ -39,7 +39,8 @@ def stream_load_rating_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CURRENT_RATINGS_SQL = f"""WITH {_EVENTS}
 SELECT user_id, item_id, rating, event_at, event_id FROM valid
-QUALIFY event_kind = 'rate' AND 1 = row_number() OVER (PARTITION BY user_id, item_id ORDER BY event_at DESC, event_id DESC)"""
+QUALIFY event_kind = 'rate'
+    AND 1 = row_number() OVER (PARTITION BY user_id, item_id ORDER BY event_at DESC, event_id DESC)"""
 
 
 def stream_current_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,8 @@ SELECT '{side}' AS side, count(*) AS n_vectors, max(len(features))::INTEGER AS v
        count(*) FILTER ({side}_id NOT IN (SELECT {side}_id FROM usable)) AS n_without_rating
 FROM (SELECT *, sqrt(list_dot_product(features::DOUBLE[], features::DOUBLE[])) AS norm FROM {side}_vectors)"""
 
-MODEL_COVERAGE_SQL = f"WITH {USABLE} {_SIDE_COVERAGE.format(side='user')} UNION ALL {_SIDE_COVERAGE.format(side='item')}"
+MODEL_COVERAGE_SQL = f"""WITH {USABLE}
+{_SIDE_COVERAGE.format(side="user")} UNION ALL {_SIDE_COVERAGE.format(side="item")}"""
 
 
 def model_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +30,8 @@ def model_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.model_coverage(stored_model(spark, data_dir), read_table(spark, data_dir, "ratings"))
 
 
-RESIDUALS_SQL = f"WITH {PREDICTED} SELECT *, rating - prediction AS residual FROM predicted WHERE prediction IS NOT NULL"
+RESIDUALS_SQL = f"""WITH {PREDICTED}
+SELECT *, rating - prediction AS residual FROM predicted WHERE prediction IS NOT NULL"""
 
 
 def join_actual_predicted(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +97,8 @@ users AS (
     SELECT user_id, avg(excess - item_offset) AS user_offset
     FROM centred JOIN items USING (item_id) WHERE split = 'train' GROUP BY user_id),
 squared AS (
-    SELECT count(*) AS n_test, avg(excess ** 2) AS global_mean, avg((excess - ifnull(item_offset, 0)) ** 2) AS item_mean,
+    SELECT count(*) AS n_test, avg(excess ** 2) AS global_mean,
+           avg((excess - ifnull(item_offset, 0)) ** 2) AS item_mean,
            avg((excess - ifnull(item_offset, 0) - ifnull(user_offset, 0)) ** 2) AS item_and_user
     FROM centred LEFT JOIN items USING (item_id) LEFT JOIN users USING (user_id) WHERE split = 'test')
 SELECT predictor, n_test, mse, sqrt(mse) AS rmse
@@ -108,7 +111,8 @@ def bias_baseline_error(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TRUTH_PLACES_SQL = f"""WITH {USABLE}, {SCORES}
-SELECT * FROM (SELECT user_id, item_id, {PLACE}::BIGINT AS place FROM scores) SEMI JOIN usable USING (user_id, item_id)"""
+SELECT * FROM (SELECT user_id, item_id, {PLACE}::BIGINT AS place FROM scores)
+SEMI JOIN usable USING (user_id, item_id)"""
 
 
 def rated_item_places(spark: SparkSession, data_dir: str) -> DataFrame:

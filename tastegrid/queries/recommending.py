@@ -137,7 +137,8 @@ def similar_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 OVERLAPPING_ITEMS_SQL = f"""WITH {USABLE},
-pairs AS (SELECT *, count(*) OVER (PARTITION BY item_id) AS audience FROM (SELECT DISTINCT user_id, item_id FROM usable)),
+pairs AS (
+    SELECT *, count(*) OVER (PARTITION BY item_id) AS audience FROM (SELECT DISTINCT user_id, item_id FROM usable)),
 shared AS (
     SELECT a.item_id, b.item_id AS neighbour_id, count(*) AS n_common,
            count(*) / sqrt(max(a.audience) * max(b.audience)) AS similarity

@@ -13,8 +13,6 @@ from tastegrid.sources.models import stored_model
 from tastegrid.sources.tables import read_table
 from tastegrid.sources.workspace import checkpoint, checkpoint_table, new_work_folder
 
-IMPLICIT_SETTINGS = AlsSettings(max_iter=5, reg_param=20.0, implicit_confidence=5.0)
-
 
 def tune_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tuning job on the delivered rating lines: 25 settings by ten folds, then a refit and its test."""
@@ -55,7 +53,7 @@ def evaluate_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommend_implicit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten items that each user is likely to rate at all, learnt from which pairs are in the training ratings."""
     train = splits.training_rows(_split(spark, data_dir))
-    return recommendations.top_items(als.fit(train, IMPLICIT_SETTINGS), seen=train)
+    return recommendations.top_items(als.fit(train, als.implicit_settings(train)), seen=train)
 
 
 def publish_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,8 +56,7 @@ def start(
         for side in SIDES:
             _changes(spark, folder, side).upsert(solve(side, changes, current, fixed), batch)
             fixed = _side_at(base, folder, side, batch)
-        models = {"base": base, "before": before, "after": _model_at(base, folder, batch)}
-        history.append(_summary(changes, models, batch), batch)
+        history.append(_summary(changes, before, base, batch), batch)
 
     return for_each_batch(current_ratings.latest_events(events), update, folder, interval)
 
@@ -69,26 +68,29 @@ def read_model(base: FactorModel, folder: str, as_of: int | None = None) -> Fact
 
 
 def read_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Per version: what it changed, and how three models fare on its batch's ratings.
+    """Per version: what its batch changed, and how well the version before predicted those ratings.
 
-    ``base`` is the model that never learns and ``before`` the previous version. Neither has seen the batch,
-    so their difference is what learning has gained. ``after`` is the new version's fit.
+    ``n_scored`` and ``rmse`` describe that previous version. Over the ``n_compared`` ratings that the base
+    model can score too, ``compared_rmse`` against ``base_rmse`` shows what learning has gained.
     """
     return _history(spark, folder).read()
 
 
-def _summary(changes: DataFrame, models: dict[str, FactorModel], version: int) -> DataFrame:
-    measures = []
-    for name, model in models.items():
-        scored = model.predict(changes, keep_unscored=True)
-        changes = scored.withColumn(name, F.expr(f"if(deleted, NULL, {SQUARED_ERROR})")).drop("prediction")
-        measures += [f"count({name}) AS n_scored_{name}", f"sqrt(avg({name})) AS rmse_{name}"]
-    return changes.selectExpr(
+def _summary(changes: DataFrame, previous: FactorModel, base: FactorModel, version: int) -> DataFrame:
+    rows = changes
+    for name, model in (("error", previous), ("base_error", base)):
+        rows = model.for_users(changes).predict(rows, keep_unscored=True)
+        rows = rows.withColumn(name, F.expr(f"if(deleted, NULL, {SQUARED_ERROR})")).drop("prediction")
+    return rows.selectExpr(
         f"{version} AS version",
         "count_if(NOT deleted) AS n_rated",
         "count_if(deleted) AS n_retracted",
         *(f"count(DISTINCT {side}_id) AS n_{side}s_solved" for side in SIDES),
-        *measures,
+        "count(error) AS n_scored",
+        "sqrt(avg(error)) AS rmse",
+        "count(base_error) AS n_compared",
+        "sqrt(avg(if(base_error IS NULL, NULL, error))) AS compared_rmse",
+        "sqrt(avg(base_error)) AS base_rmse",
     )
 
 

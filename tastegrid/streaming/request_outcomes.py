@@ -68,8 +68,9 @@ def _within_reach(
     first, last = arrivals.selectExpr(f"zeroifnull(min({at}))", f"zeroifnull(max({at}))").first()
     span = f"BETWEEN timestamp_micros({first - micros(horizon)}) AND timestamp_micros({last + micros(horizon)})"
     requests = requests.where(f"requested_at {span} AND requested_at <= timestamp_micros({last})")
+    events = events.where(f"event_at {span}")
     pairs = arrivals.select(*PAIR).distinct()
-    return lookup(requests, pairs, PAIR, "left_semi"), lookup(events.where(f"event_at {span}"), pairs, PAIR, "left_semi")
+    return lookup(requests, pairs, PAIR, "left_semi"), lookup(events, pairs, PAIR, "left_semi")
 
 
 def _table(spark: SparkSession, folder: str) -> KeyedTable:

@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tastegrid.sources.tables import SCHEMAS
+from tests.naive import Vectors
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
@@ -50,7 +51,7 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return sorted(map(tuple, frame.collect()), key=lambda row: [(value is not None, value) for value in row])
 
 
-def vectors_of(frame: DataFrame) -> dict[int, np.ndarray]:
+def vectors_of(frame: DataFrame) -> Vectors:
     """The ``features`` of a table whose first column is a unique id."""
     rows = frame.collect()
     found = {row[0]: np.array(row.features) for row in rows}
@@ -58,7 +59,7 @@ def vectors_of(frame: DataFrame) -> dict[int, np.ndarray]:
     return found
 
 
-def assert_same_vectors(actual: dict[int, np.ndarray], expected: dict[int, np.ndarray], tolerance: float = 1e-9) -> None:
+def assert_same_vectors(actual: Vectors, expected: Vectors, tolerance: float = 1e-9) -> None:
     """The same ids, with vectors that agree in every element."""
     assert actual.keys() == expected.keys()
     np.testing.assert_allclose([actual[key] for key in expected], list(expected.values()), rtol=0, atol=tolerance)

@@ -135,12 +135,16 @@ def awkward_tables() -> dict[str, list[tuple]]:
     def numbered(rows: Sequence[tuple]) -> list[tuple]:
         return chance.sample([(3 * number + 5, *row) for number, row in enumerate(rows)], len(rows))
 
-    days = [None, datetime(1969, 12, 31, 23, tzinfo=UTC), *(NEW_YEAR - timedelta(days=d, seconds=1) for d in (0, 40, 365))]
+    days = [None, datetime(1969, 12, 31, 23, tzinfo=UTC)]
+    days += [NEW_YEAR - timedelta(days=ago, seconds=1) for ago in (0, 40, 365)]
     ratings = [(*pair(), stars(), chance.choice(days)) for _ in range(900)]
     ratings += [(user, item, 3.0, None) for user, item in [(900, 900), (901, 900), (902, 902), (903, 10), (10, 904)]]
     kinds = ["rate"] * 8 + ["retract"] * 3 + ["RATE", "skip", None]
     events = numbered(
-        [(*pair(), chance.choice(kinds), stars(), chance.choice([moment()] * 15 + [None]), moment()) for _ in range(400)]
+        [
+            (*pair(), chance.choice(kinds), stars(), chance.choice([moment()] * 15 + [None]), moment())
+            for _ in range(400)
+        ]
     )
     good_lines = [f"{chance.choice(USERS[:12])},{chance.choice(ITEMS)},{chance.choice(STARS)},9" for _ in range(300)]
     lines = [*ODD_RATING_LINES, *good_lines, *good_lines[:5], RATING_HEADER]
@@ -149,7 +153,8 @@ def awkward_tables() -> dict[str, list[tuple]]:
     return {
         "ratings": ratings + ratings[:60],
         "rating_lines": numbered([(f"file-{number // 100}.csv", line) for number, line in enumerate(lines)]),
-        "movies": [(10, titles[-1], None)] + [(i, chance.choice(titles), chance.choice(genres)) for i in (123, *range(14, 38))],
+        "movies": [(10, titles[-1], None)]
+        + [(item, chance.choice(titles), chance.choice(genres)) for item in (123, *range(14, 38))],
         "movie_lines": numbered([(line,) for line in [*ODD_CATALOG_LINES, "20,First", "20,Second", '20,"Third']]),
         "rating_events": events + events[:50],
         "score_requests": numbered([(*pair(), moment()) for _ in range(200)] + [(999, 10, NEW_YEAR)]),

@@ -69,10 +69,12 @@ def test_tuning_reports_the_winner_and_never_looks_at_test_rows(spark, ratings_f
 
 
 def test_evaluation_equals_the_textbook_model(spark, ratings_file, tmp_path):
-    result = evaluate.run(spark, ratings_file, f"{tmp_path}/report", settings=QUICK, quarantine=f"{tmp_path}/bad").first()
+    options = {"settings": QUICK, "quarantine": f"{tmp_path}/bad"}
+    result = evaluate.run(spark, ratings_file, f"{tmp_path}/report", **options).first()
     users, items = naive.fit(TRAIN, QUICK)
     rmse = naive.root_mean_square(naive.residuals(TEST, users, items))
-    precisions = [naive.average_precision(naive.ranking(users[u], items), t) for u, t in naive.items_by_user(RATINGS).items()]
+    truth = naive.items_by_user(RATINGS)
+    precisions = [naive.average_precision(naive.ranking(users[user], items), truth[user]) for user in users]
     expected = len(TRAIN), len(TEST), len(TEST), rmse**2, rmse, len(users), sum(precisions) / len(users)
     assert result[1:] == pytest.approx(expected, rel=1e-3)
 
@@ -122,7 +124,8 @@ def test_publishing_resumes_from_the_saved_model(spark, awkward_dir, tmp_path, m
     model = load_model(spark, f"{tmp_path}/model")
     users, items = vectors_of(model.users), vectors_of(model.items)
     rated = naive.items_by_user(naive.usable(read_rows(awkward_dir, "ratings")))
-    expected = [(user, item) for user in sorted(rated) for item in naive.ranking(users[user], items, rated[user], 20)[:10]]
+    unseen = {user: naive.ranking(users[user], items, rated[user], decimals=20) for user in sorted(rated)}
+    expected = [(user, item) for user, ranked in unseen.items() for item in ranked[:10]]
     assert [(row[0], row[2]) for row in lists] == expected
 
 

@@ -19,7 +19,8 @@ def equation_sets(draw):
     vectors = chance.normal(size=(25, draw(st.integers(1, 12))))
     vectors[0] = 0
     n = sizes.sum()
-    return ridge.Equations(sizes, chance.integers(0, 25, n), chance.normal(3, 1, n), chance.choice([1, 1, 2.5], n), vectors)
+    rows, targets, weights = chance.integers(0, 25, n), chance.normal(3, 1, n), chance.choice([1, 1, 2.5], n)
+    return ridge.Equations(sizes, rows, targets, weights, vectors)
 
 
 def problems(equations):
@@ -32,7 +33,8 @@ def problems(equations):
 def tied_scores(draw):
     chance = np.random.default_rng(draw(seeds))
     shape = draw(st.integers(1, 6)), draw(st.one_of(st.integers(1, 12), st.integers(120, 400)))
-    return np.where(chance.random(shape) < 0.2, -np.inf, chance.integers(-3, draw(st.sampled_from([0, 50, 999])), shape))
+    values = chance.integers(-3, draw(st.sampled_from([0, 50, 999])), shape)
+    return np.where(chance.random(shape) < 0.2, -np.inf, values)
 
 
 @drawn

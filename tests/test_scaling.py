@@ -33,7 +33,8 @@ def plan_of(capsys):
 
 @pytest.fixture
 def hot_user_ratings(spark):
-    return spark.range(0, 90000, 1, 8).selectExpr("if(id % 3 = 0, 0, id % 999) AS user_id", "id AS item_id", "sin(id) AS rating")
+    rows = spark.range(0, 90000, 1, 8)
+    return rows.selectExpr("if(id % 3 = 0, 0, id % 999) AS user_id", "id AS item_id", "sin(id) AS rating")
 
 
 def test_one_users_filter_and_the_needed_columns_reach_the_scan(spark, small_dir, plan_of):
@@ -42,7 +43,9 @@ def test_one_users_filter_and_the_needed_columns_reach_the_scan(spark, small_dir
     assert "rated_at" not in plan and "genres" not in plan
 
 
-@pytest.mark.parametrize("query", [exploration.top_rated_per_user, preparation.leave_last_out_split, recommending.recommend_users_for_items])
+@pytest.mark.parametrize(
+    "query", [exploration.top_rated_per_user, preparation.leave_last_out_split, recommending.recommend_users_for_items]
+)
 def test_groups_are_cut_down_before_the_shuffle(spark, small_dir, plan_of, query):
     lines = plan_of(query(spark, small_dir), "simple").splitlines()
     assert any("WindowGroupLimit" in line and line.endswith("Partial") for line in lines)
@@ -74,7 +77,8 @@ def test_lookup_splits_a_hot_key_where_a_plain_join_would_not(spark, hot_user_ra
 
 
 def test_errors_per_user_split_a_hot_user_in_the_join(spark, hot_user_ratings, plan_of):
-    users, items = (spark.range(999).selectExpr(f"id AS {side}_id", "array(1f) AS features") for side in ("user", "item"))
+    vectors = spark.range(999).selectExpr("id", "array(1f)")
+    users, items = vectors.toDF("user_id", "features"), vectors.toDF("item_id", "features")
     model = FactorModel(users, F.broadcast(items), AlsSettings(rank=1))
     with sql_settings(spark, SMALL_CLUSTER):
         bands = errors.error_by_activity(model.predict(hot_user_ratings, keep_unscored=True))

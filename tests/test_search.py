@@ -30,7 +30,7 @@ def model_of(spark, users: naive.Vectors, items: naive.Vectors) -> FactorModel:
     return FactorModel(table("user", users), table("item", items))
 
 
-def share_correct(rows, queries: naive.Vectors, targets: naive.Vectors, skip_self: bool) -> float:
+def share_correct(rows, queries: naive.Vectors, targets: naive.Vectors, skip_self: bool = False) -> float:
     """Check that the lists are complete, ordered and truly scored; return the share of rows in the true top ten."""
     ids, matrix = np.array(list(targets)), np.array(list(targets.values()))
     length = min(10, len(ids) - skip_self)
@@ -46,8 +46,9 @@ def share_correct(rows, queries: naive.Vectors, targets: naive.Vectors, skip_sel
     return correct / len(rows)
 
 
-def directions(vectors: naive.Vectors) -> naive.Vectors:
-    return {key: vector / np.linalg.norm(vector) for key, vector in vectors.items() if vector.any()}
+def share_of_true_neighbours(rows, users: naive.Vectors) -> float:
+    directions = {user: vector / np.linalg.norm(vector) for user, vector in users.items() if vector.any()}
+    return share_correct(rows, directions, directions, skip_self=True)
 
 
 @pytest.mark.parametrize("query", SEARCHES)
@@ -74,9 +75,8 @@ def test_equal_vectors_tie_even_when_their_sums_are_inexact(spark):
 def test_approximate_queries_find_most_of_the_true_best(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     users, items = (naive.vectors(read_rows(data_dir, name)) for name in ("user_vectors", "item_vectors"))
-    assert share_correct(rows_of(recommending.recommend_approx(spark, data_dir)), users, items, False) >= 0.95
-    neighbours = rows_of(recommending.similar_users_approx(spark, data_dir))
-    assert share_correct(neighbours, directions(users), directions(users), True) >= 0.85
+    assert share_correct(rows_of(recommending.recommend_approx(spark, data_dir)), users, items) >= 0.95
+    assert share_of_true_neighbours(rows_of(recommending.similar_users_approx(spark, data_dir)), users) >= 0.85
 
 
 def test_approximate_search_copes_with_no_structure_and_a_crowd_of_copies(spark, monkeypatch):
@@ -85,14 +85,14 @@ def test_approximate_search_copes_with_no_structure_and_a_crowd_of_copies(spark,
     users, items = (dict(enumerate(chance.normal(size=(n, 16)))) for n in (3000, 2000))
     users |= dict.fromkeys(range(0, 3000, 3), users[0])
     model = model_of(spark, users, items)
-    assert share_correct(rows_of(approximate.top_items(model)), users, items, False) >= 0.95
-    assert share_correct(rows_of(approximate.nearest_users(model.users)), directions(users), directions(users), True) >= 0.85
+    assert share_correct(rows_of(approximate.top_items(model)), users, items) >= 0.95
+    assert share_of_true_neighbours(rows_of(approximate.nearest_users(model.users)), users) >= 0.85
 
 
 def test_approximate_lists_hold_everyone_when_there_are_few(spark):
     users = {1: np.array([1.0, 0]), 2: np.array([1.0, 0]), 3: np.array([-1.0, 1]), 4: np.zeros(2)}
     model = model_of(spark, users, users)
-    assert share_correct(rows_of(approximate.top_items(model)), users, users, False) == 1
-    assert share_correct(rows_of(approximate.nearest_users(model.users)), directions(users), directions(users), True) == 1
+    assert share_correct(rows_of(approximate.top_items(model)), users, users) == 1
+    assert share_of_true_neighbours(rows_of(approximate.nearest_users(model.users)), users) == 1
     assert approximate.nearest_users(model.users.where("user_id > 2")).isEmpty()
     assert approximate.top_items(FactorModel(model.users, model.items.limit(0))).isEmpty()

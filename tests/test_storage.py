@@ -23,7 +23,9 @@ def test_versions_replace_append_and_stay_readable(spark, tmp_path):
     assert table.latest_version() is None
     with pytest.raises(FileNotFoundError):
         table.read()
-    assert [table.replace(spark.range(2)), table.append(spark.range(5, 6)), table.replace(spark.range(9, 10))] == [0, 1, 2]
+    assert table.replace(spark.range(2)) == 0
+    assert table.append(spark.range(5, 6)) == 1
+    assert table.replace(spark.range(9, 10)) == 2
     assert [rows_of(table.read(version)) for version in (0, 1, None)] == [[(0,), (1,)], [(0,), (1,), (5,)], [(9,)]]
 
 
@@ -93,7 +95,8 @@ def test_archive_takes_each_file_once_across_stops_and_redeliveries(spark, tmp_p
         rows = [(number, *line) for number, line in enumerate([(lines[0][0], RATING_HEADER), *lines])]
         return inline_rows(spark, rows, SCHEMAS["rating_lines"])
 
-    archive, stored = ingest.RatingArchive(spark, f"{tmp_path}/archive"), inline_rows(spark, [(1, 1, 1.0)], TRIPLE_SCHEMA)
+    archive = ingest.RatingArchive(spark, f"{tmp_path}/archive")
+    stored = inline_rows(spark, [(1, 1, 1.0)], TRIPLE_SCHEMA)
     archive.start_with(stored)
     first = delivery(("a.csv", "2,2,2"), ("a.csv", "2,2,2"), ("b.csv", "not a rating"))
     with stop_before_commit("archive/"):
@@ -122,7 +125,8 @@ def test_events_merge_the_same_in_parts_or_twice(spark, awkward_dir, tmp_path):
 
 
 def test_merging_an_edition_again_leaves_the_catalog_alone(spark, tmp_path):
-    stored, edition = (inline_rows(spark, rows, "item_id long, title string") for rows in ([(1, "A"), (2, None)], [(2, "")]))
+    stored = inline_rows(spark, [(1, "A"), (2, None)], "item_id bigint, title string")
+    edition = inline_rows(spark, [(2, "")], "item_id bigint, title string")
     assert rows_of(ingest.merge_edition(edition, str(tmp_path), stored))[1] == (2, "", None, "updated")
     assert rows_of(ingest.merge_edition(edition, str(tmp_path), stored))[1] == (2, "", "", "unchanged")
     assert os.listdir(tmp_path) == ["table_version=0"]

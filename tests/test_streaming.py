@@ -2,6 +2,7 @@
 
 import random
 from datetime import timedelta
+from functools import partial
 
 import numpy as np
 import pytest
@@ -83,7 +84,8 @@ def test_current_ratings(spark, awkward_dir, events, folder):
 
 
 def test_daily_error(spark, awkward_dir, events, folder):
-    run_with_a_stop(lambda: daily_error.start(events.stream, stored_model(spark, awkward_dir), folder), [events], "errors")
+    model = stored_model(spark, awkward_dir)
+    run_with_a_stop(lambda: daily_error.start(events.stream, model, folder), [events], "errors")
     assert_same_table(daily_error.read(spark, folder).toArrow(), run_sql(feeds.DAILY_ERRORS_SQL, awkward_dir))
 
 
@@ -95,7 +97,8 @@ def test_trending_items(spark, awkward_dir, events, folder):
 
 def test_request_outcomes(spark, awkward_dir, events, tmp_path, folder):
     requests, model = Feed(spark, awkward_dir, "score_requests", tmp_path), stored_model(spark, awkward_dir)
-    run_with_a_stop(lambda: request_outcomes.start(requests.stream, events.stream, model, folder), [requests, events], "outcomes")
+    start = partial(request_outcomes.start, requests.stream, events.stream, model, folder)
+    run_with_a_stop(start, [requests, events], "outcomes")
     assert_same_table(request_outcomes.read(spark, folder).toArrow(), run_sql(feeds.REQUEST_OUTCOMES_SQL, awkward_dir))
 
 
@@ -132,7 +135,8 @@ def test_each_learnt_version_is_the_anchored_solution_for_what_its_batch_touched
                 own = [(fixed[row[1 - side]], row[2]) for row in ratings if row[side] == key and row[1 - side] in fixed]
                 weight = learning.ANCHOR_WEIGHT + 0.1 * len(own)
                 gram = weight * np.eye(16) + sum(np.outer(vector, vector) for vector, _ in own)
-                expected[side][key] = np.linalg.solve(gram, weight * anchor + sum(vector * stars for vector, stars in own))
+                pull = weight * anchor + sum(vector * stars for vector, stars in own)
+                expected[side][key] = np.linalg.solve(gram, pull)
         model = learning.read_model(base, folder, version)
         assert_same_vectors(vectors_of(model.users), expected[naive.USER])
         assert_same_vectors(vectors_of(model.items), expected[naive.ITEM])
@@ -140,6 +144,6 @@ def test_each_learnt_version_is_the_anchored_solution_for_what_its_batch_touched
     assert [row[:3] for row in rows_of(learning.read_history(spark, folder))] == [(0, 2, 0), (1, 2, 0), (2, 0, 2)]
 
 
-def test_learning_scores_more_of_the_ratings_to_come_and_no_worse(spark, medium_dir):
+def test_learning_scores_more_of_the_ratings_to_come_and_better(spark, medium_dir):
     last = max(feeds.stream_retrain_model(spark, medium_dir).collect())
-    assert last.n_scored_before > 1.5 * last.n_scored_base and last.rmse_before < last.rmse_base
+    assert last.n_scored > 1.5 * last.n_compared and last.compared_rmse < last.base_rmse

@@ -68,14 +68,17 @@ def test_implicit_lists_hold_far_more_test_pairs_than_random_ones(spark, small_d
 
 def test_folds_and_the_last_year_beat_the_mean(spark, small_dir, ratings):
     folds = sorted(training.cross_validate(spark, small_dir).collect())
-    assert {row.fold: row.n_held_out for row in folds} == Counter(naive.bucket("fold", r) for r in naive.split(ratings)[0])
+    train, _ = naive.split(ratings)
+    assert {row.fold: row.n_held_out for row in folds} == Counter(naive.bucket("fold", row) for row in train)
     assert folds[0].mean_rmse == pytest.approx(np.mean([row.rmse for row in folds]))
     assert folds[0].mean_rmse < np.mean([row.baseline_rmse for row in folds])
     last_year = max(training.backtest_by_year(spark, small_dir).collect())
     assert last_year.rmse < last_year.baseline_rmse
 
 
-@pytest.mark.parametrize("query, source, n_fits", [(training.tune_job, "delivered", 250), (training.tune_adaptive, "ratings", 45)])
+@pytest.mark.parametrize(
+    "query, source, n_fits", [(training.tune_job, "delivered", 250), (training.tune_adaptive, "ratings", 45)]
+)
 def test_tuning_picks_a_setting_that_beats_the_mean(spark, small_dir, request, query, source, n_fits):
     rows, baseline = scorable(request.getfixturevalue(source))
     points = query(spark, small_dir).collect()
