@@ -44,6 +44,14 @@ def runs(*sorted_keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.diff(starts, append=len(begins))
 
 
+def scramble(values: np.ndarray) -> np.ndarray:
+    """An unsigned hash of each 64-bit integer. The constants are those of the SplitMix64 generator."""
+    bits = values.view(np.uint64) + 0x9E3779B97F4A7C15
+    bits = (bits ^ (bits >> 30)) * 0xBF58476D1CE4E5B9
+    bits = (bits ^ (bits >> 27)) * 0x94D049BB133111EB
+    return bits ^ (bits >> 31)
+
+
 def factorize(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The sorted distinct values and each value's index among them. Hashes first, which pays with many repeats."""
     encoded = pa.array(values).dictionary_encode()

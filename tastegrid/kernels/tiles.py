@@ -91,7 +91,7 @@ class Block:
     def __init__(self, tiles: pa.Table, side: str, dtype: str):
         self.tiles, self.side = tiles, side
         listed, self._n_ids, slots = _side(tiles, side)
-        self.ids, self._first, self._key = np.unique(listed, return_index=True, return_inverse=True)
+        self.ids, self._key = np.unique(listed, return_inverse=True)
         key = self._key[slots]
         order = np.argsort(key.astype(np.min_scalar_type(len(self.ids))), kind="stable")
         ratings, counts = _ratings(tiles)
@@ -100,9 +100,15 @@ class Block:
         self.equations = Equations(np.bincount(key), rows[order], ratings[order], np.sqrt(counts[order]), fixed)
 
     def with_solutions(self, solutions: np.ndarray) -> pa.Table:
-        """The tiles, with this side's vectors set to one solution per id."""
-        totals = np.zeros(len(self._key), np.int64)
-        totals[self._first] = self.n_ratings
+        """The tiles, with this side's vectors set to one solution per id.
+
+        An id is reported by its tile with the lowest block of the other side. That must not depend on the
+        order of the tiles, because after a lost executor they may come from different runs of this task.
+        """
+        other_block = np.repeat(arrays.numbers(self.tiles[f"{OTHER_SIDE[self.side]}_block"]), self._n_ids)
+        lowest = np.full(len(self.ids), other_block.max())
+        np.minimum.at(lowest, self._key, other_block)
+        totals = self.n_ratings[self._key] * (other_block == lowest[self._key])
         vectors = solutions.astype(self.equations.vectors.dtype).take(self._key, axis=0)
         columns = {f"{self.side}_vectors": vectors, f"{self.side}_totals": totals}
         return arrays.replace_columns(self.tiles, {name: arrays.pack(v, self._n_ids) for name, v in columns.items()})
@@ -147,19 +153,12 @@ def looked_up_vectors(ids: np.ndarray, supplied: pa.Table, model: Model, rank: i
 
 
 def random_vectors(ids: np.ndarray, rank: int, seed: int) -> np.ndarray:
-    """Positive vectors of about unit length that depend only on the id and the seed (SplitMix64)."""
-    streams = _mix(ids.view(np.uint64) ^ _mix(np.array([seed]).view(np.uint64)))
-    noise = _mix(streams[:, None] + np.arange(rank, dtype=np.uint64))
+    """Positive vectors of about unit length that depend only on the id and the seed."""
+    streams = arrays.scramble(ids.view(np.uint64) ^ arrays.scramble(np.array([seed])))
+    noise = arrays.scramble(streams[:, None] + np.arange(rank, dtype=np.uint64))
     return (noise >> 11) * (np.sqrt(3 / rank) / 2**53)
 
 
-def _mix(bits: np.ndarray) -> np.ndarray:
-    bits = bits + 0x9E3779B97F4A7C15
-    bits = (bits ^ (bits >> 30)) * 0xBF58476D1CE4E5B9
-    bits = (bits ^ (bits >> 27)) * 0x94D049BB133111EB
-    return bits ^ (bits >> 31)
-
-
 def _ratings(tiles: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return arrays.unpack(tiles["ratings"], np.float64)[0], arrays.unpack(tiles["counts"], np.int64)[0]
 

@@ -1,7 +1,7 @@
 """Items whose audiences overlap most, exactly, without writing out the pairs of items in a user's history.
 
-Each rated pair is given to one block. A block receives the item lists (*baskets*) of its pairs' users,
-counts in memory how often its items meet every other, and emits only each item's best neighbours.
+Each rated pair is given to one block. A block receives the *baskets* (distinct rated items) of its pairs'
+users, counts in memory how often its items meet every other, and emits only each item's best neighbours.
 A light item has all its pairs in one block. A heavy item is spread over all blocks by user; those emit
 partial counts, which Spark adds up.
 """
@@ -9,9 +9,8 @@ partial counts, which Spark adds up.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from math import ceil, isqrt
+from math import ceil
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,100 +18,47 @@ from pyspark.sql import functions as F
 from tastegrid.columns import PAIR
 from tastegrid.functions.ratings import usable
 from tastegrid.functions.vectors import TIE_DECIMALS, comparable
-from tastegrid.kernels import arrays, scores
+from tastegrid.kernels import baskets
 from tastegrid.operators.history import LIST_LENGTH
-from tastegrid.operators.relational import lookup, top_per_group
+from tastegrid.operators.relational import top_per_group
 from tastegrid.session import core_count, tasks_for
-from tastegrid.sources.workspace import checkpoint
+from tastegrid.sources.workspace import checkpoint_table
 
 # Work is counted in basket entries visited. It also bounds the entries that a block receives.
 WORK_PER_BLOCK = 30_000_000
-WORK_PER_PASS = 2_000_000
-
-# A basket covers one shard of the items, so it holds about this many of them at most.
-ITEMS_PER_SHARD = 50_000
+PAIRS_PER_SLICE = 2_000_000
 
+BASKET_SCHEMA = "block int, own binary, basket binary"
 OVERLAP_SCHEMA = "item_id bigint, neighbour_id bigint, n_common bigint, scale double"
 
 
 def overlapping_items(ratings: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     """``(item_id, place, neighbour_id, n_common, similarity)`` by the cosine of the two sets of raters."""
-    pairs = checkpoint(usable(ratings).select(*PAIR).distinct())
-    pairs = lookup(pairs, pairs.groupBy("user_id").agg(F.count("*").alias("n_rated")), "user_id")
-    items = checkpoint(pairs.groupBy("item_id").agg(F.count("*").alias("audience"), F.sum("n_rated").alias("work")))
-    n_items, work = items.selectExpr("count(*)", "zeroifnull(sum(work))").first()
-    cores = core_count(ratings.sparkSession)
-    n_blocks, n_shards = cores * max(1, ceil(work / WORK_PER_BLOCK / cores)), max(1, ceil(n_items / ITEMS_PER_SHARD))
+    spark, cores = ratings.sparkSession, core_count(ratings.sparkSession)
+    pairs = checkpoint_table(usable(ratings).select(*PAIR).distinct(), "pairs")
+    basket_sizes = pairs.groupBy("user_id").agg(F.count("*").alias("n"))
+    n_pairs, work = basket_sizes.selectExpr("coalesce(sum(n), 1)", "coalesce(sum(pow(n, 2)), 1)").first()
+    n_slices, n_blocks = (cores * ceil(share / cores) for share in (n_pairs / PAIRS_PER_SLICE, work / WORK_PER_BLOCK))
+    heavy_work = WORK_PER_BLOCK / 4
+    layout = baskets.Layout(n_blocks, heavy_audience=heavy_work * n_pairs / work, heavy_basket=heavy_work**0.5)
 
-    heavy = WORK_PER_BLOCK // 4
-    spread = f"""CASE WHEN work <= {heavy} THEN xxhash64(item_id)
-                      WHEN n_rated <= {isqrt(heavy)} THEN xxhash64(user_id) ELSE xxhash64(user_id, item_id) END"""
-    sized = pairs.join(items, "item_id")
-    rows = sized.groupBy("user_id", F.expr(f"int(pmod({spread}, {n_blocks})) AS block")).agg(
-        F.expr(f"collect_list(struct(item_id, audience, work > {heavy} AS is_heavy)) AS own")
-    )
-    baskets = sized.groupBy("user_id", F.expr(f"pmod(hash(item_id), {n_shards}) AS shard")).agg(
-        F.expr("collect_list(struct(item_id, audience)) AS basket")
-    )
-    blocks = rows.join(baskets, "user_id").selectExpr(
-        "block",
-        "shard",
-        *(f"own.{name} AS own_{name}" for name in ("item_id", "audience", "is_heavy")),
-        *(f"basket.{name} AS basket_{name}" for name in ("item_id", "audience")),
-    )
+    def send_baskets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return baskets.route(pa.Table.from_batches(batches), layout)
 
-    def count_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _overlaps(pa.Table.from_batches(batches), k)
+    def count_overlaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return baskets.overlaps(pa.Table.from_batches(batches), layout, k, TIE_DECIMALS)
 
     overlaps = (
-        blocks.repartitionById(tasks_for(ratings.sparkSession, n_blocks), "block")
-        .groupBy("block", "shard")
-        .applyInArrow(count_block, OVERLAP_SCHEMA)
+        pairs.join(checkpoint_table(pairs.groupBy("item_id").agg(F.count("*").alias("audience")), "items"), "item_id")
+        .withColumn("slice", F.expr(f"int(pmod(xxhash64(user_id), {n_slices}))"))
+        .repartitionById(tasks_for(spark, n_slices), "slice")
+        .groupBy("slice")
+        .applyInArrow(send_baskets, BASKET_SCHEMA)
+        .repartitionById(tasks_for(spark, n_blocks), "block")
+        .groupBy("block")
+        .applyInArrow(count_overlaps, OVERLAP_SCHEMA)
         .groupBy("item_id", "neighbour_id")
         .agg(F.expr("sum(n_common) AS n_common"), F.expr("sum(n_common) / max(scale) AS similarity"))
     )
     best = top_per_group(overlaps, ["item_id"], [comparable("similarity").desc(), "neighbour_id"], k)
     return best.select("item_id", "place", "neighbour_id", "n_common", "similarity")
-
-
-def _overlaps(block: pa.Table, k: int) -> Iterator[pa.RecordBatch]:
-    """The best neighbours of the block's light items, and all partial counts of its heavy ones."""
-    ids, row, n_own, (audience, is_heavy) = _distinct(block, "own", ["audience", "is_heavy"])
-    neighbour_ids, column, basket_sizes, (neighbour_audience,) = _distinct(block, "basket", ["audience"])
-    order = np.argsort(row)
-    row, basket = row[order], arrays.owners_of(n_own)[order]
-    starts, sizes = arrays.starts_of(basket_sizes)[basket], basket_sizes[basket]
-    width = len(neighbour_ids)
-    height = max(1, scores.STRIP_SCORES // width)
-
-    for first in range(0, len(ids), height):
-        strip = slice(first, first + height)
-        entries = np.arange(*np.searchsorted(row, [first, first + height]))
-        counts = np.zeros((len(ids[strip]), width), np.int64)
-        for part in np.split(entries, arrays.runs(np.cumsum(sizes[entries]) // WORK_PER_PASS)[0][1:]):
-            met = np.repeat((row[part] - first) * width, sizes[part]) + column[arrays.ranges(starts[part], sizes[part])]
-            counts += np.bincount(met, minlength=counts.size).reshape(counts.shape)
-        counts[ids[strip, None] == neighbour_ids] = 0
-        similarity = counts * neighbour_audience**-0.5
-        similarity *= (~is_heavy[strip] * audience[strip] ** -0.5)[:, None]
-        best, _ = scores.best(similarity, k, TIE_DECIMALS, floor=np.finfo(np.float64).tiny)
-        heavy_rows = np.flatnonzero(is_heavy[strip])
-        met_rows, met_columns = np.nonzero(counts[heavy_rows])
-        rows, columns = np.append(best.rows, heavy_rows[met_rows]), np.append(best.columns, met_columns)
-        yield pa.record_batch(
-            {
-                "item_id": ids[first + rows],
-                "neighbour_id": neighbour_ids[columns],
-                "n_common": counts[rows, columns],
-                "scale": np.sqrt(audience[first + rows] * neighbour_audience[columns].astype(np.float64)),
-            }
-        )
-
-
-def _distinct(block: pa.Table, prefix: str, fields: list[str]):
-    """From a column of item lists: the distinct ids, each entry's index among them, the lists' sizes, and fields."""
-    entries, sizes = arrays.from_lists(block[f"{prefix}_item_id"])
-    ids, index = arrays.factorize(entries)
-    example = np.empty(len(ids), np.int64)
-    example[index] = np.arange(len(index))
-    return ids, index, sizes, [arrays.from_lists(block[f"{prefix}_{name}"])[0][example] for name in fields]

@@ -77,7 +77,8 @@ def components(ratings: DataFrame) -> DataFrame:
     Each user is first merged into their lowest item, which leaves a graph of items only.
     """
     ratings = usable(ratings)
-    users = checkpoint(ratings.groupBy("user_id").agg(F.min("item_id").alias("root"), F.count("*").alias("n")))
+    users = ratings.groupBy("user_id").agg(F.min("item_id").alias("root"), F.count("*").alias("n"))
+    users = checkpoint_table(users, "roots")
     labels = label_nodes(ratings.join(users, "user_id").selectExpr("item_id AS node", "root"))
     merged = users.groupBy(F.col("root").alias("node")).agg(F.count("*").alias("users"), F.sum("n").alias("n"))
     return (
@@ -119,7 +120,8 @@ def _shortened(links: DataFrame) -> DataFrame:
         for chunk in arrays.chunks(batches):
             yield from _stars(chunk).to_batches()
 
-    return checkpoint(links.mapInArrow(shorten, LINK_SCHEMA).distinct())
+    # A second run of a task may choose other links, and half of each would not do; so fix them before shuffling.
+    return checkpoint(links.mapInArrow(shorten, LINK_SCHEMA)).distinct()
 
 
 def _stars(links: pa.Table) -> pa.Table:

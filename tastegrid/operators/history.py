@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastegrid.columns import PAIR, TRIPLE
+from tastegrid.columns import TRIPLE
 from tastegrid.functions.ratings import usable
 from tastegrid.operators.relational import top_per_group
 
@@ -39,14 +39,7 @@ def top_rated(ratings: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
 def item_lists(ratings: DataFrame) -> DataFrame:
     """Per user, the ascending ``item_ids`` of all their ratings, repeats included, in order of user.
 
-    Repeats travel as counts and are written out only after the last shuffle.
+    A list is one row, so it must fit in memory. The ranking metrics do without these lists.
     """
-    return (
-        usable(ratings)
-        .groupBy(*PAIR)
-        .agg(F.expr("int(count(*)) AS n"))
-        .groupBy("user_id")
-        .agg(F.expr("sort_array(collect_list(struct(item_id, n))) AS counted"))
-        .orderBy("user_id")
-        .selectExpr("user_id", "flatten(transform(counted, c -> array_repeat(c.item_id, c.n))) AS item_ids")
-    )
+    lists = usable(ratings).groupBy("user_id").agg(F.collect_list("item_id").alias("item_ids"))
+    return lists.orderBy("user_id").withColumn("item_ids", F.sort_array("item_ids"))

@@ -51,13 +51,13 @@ class ExactSearch:
     """
 
     def __init__(self, targets: DataFrame):
-        self._targets = targets
+        self._targets, self._ids = targets, targets.select("target_id")
         head = targets.limit(MAX_TARGETS + 1).toArrow()
         self._sharded = len(head) > MAX_TARGETS
         if self._sharded:
             self._n_shards = ceil(targets.count() / MAX_TARGETS)
         else:
-            self._n_shards = 1
+            self._ids = F.broadcast(self._ids)
             self._broadcast = targets.sparkSession.sparkContext.broadcast(tuple(Targets.of(head)))
 
     def best_targets(
@@ -117,42 +117,45 @@ class ExactSearch:
         """``(query_id, target_id, place)``: where each wanted target stands in its query's full ranking.
 
         A place is one more than the number of targets ahead, and those numbers add up over the shards.
+        It is null for an unknown or excluded target.
         """
+        sharded = self._sharded
 
         def reducer(some: pa.Table, targets: Targets):
-            ids, sizes = arrays.from_lists(some["wanted_ids"])
-            elsewhere, _ = arrays.from_lists(some["wanted_scores"])
+            ids, sizes = arrays.from_lists(some["wanted"])
             rows, columns = arrays.owners_of(sizes), np.searchsorted(targets.ids, ids)
             present = targets.ids.take(columns, mode="clip") == ids
+            own = np.array(arrays.from_lists(some["wanted_scores"])[0]) if sharded else np.empty(len(ids))
             for first, strip in _strips(some, targets):
                 part = slice(*np.searchsorted(rows, [first, first + len(strip)]))
-                cells = Cells(rows[part] - first, columns[part])
-                own = np.where(present[part], strip[cells.rows, cells.columns % strip.shape[1]], elsewhere[part])
-                ahead = scores.count_ahead(strip, cells, own, present[part])
-                yield _query_ids(some)[rows[part]], ids[part], ahead, own > -np.inf
-
-        if self._sharded:
-            wanted = wanted.join(queries, "query_id").join(self._targets.toDF("target_id", "other"), "target_id")
-            wanted = wanted.select("query_id", "target_id", dot("features", "other").alias("score"))
+                cells, here = Cells(rows[part] - first, columns[part]), present[part]
+                own[part][here] = strip[cells.rows[here], cells.columns[here]]
+                ahead = scores.count_ahead(strip, cells, own[part], here)
+                yield _query_ids(some)[rows[part]], ids[part], pa.array(ahead, mask=own[part] == -np.inf)
+
+        if sharded:
+            # Every shard counts for every wanted target, so it must be told the scores of those it lacks.
+            scored = wanted.join(queries, "query_id").join(self._targets.toDF("target_id", "other"), "target_id")
+            scored = scored.select("query_id", "target_id", dot("features", "other").alias("score"))
+            lists = self._lists(scored, F.struct("target_id", "score"), "scored")
+            lists = lists.selectExpr("query_id", "scored.target_id AS wanted", "scored.score AS wanted_scores")
         else:
-            wanted = wanted.withColumn("score", F.lit(0.0))
-        lists = self._lists(wanted, F.struct("target_id", "score"), "wanted").selectExpr(
-            "query_id", "wanted.target_id AS wanted_ids", "wanted.score AS wanted_scores"
-        )
-        schema = "query_id bigint, target_id bigint, ahead bigint, ranked boolean"
-        counts = self._reduce(queries, reducer, schema, excluded, lists)
-        if self._sharded:
-            totals = F.sum("ahead").alias("ahead"), F.bool_and("ranked").alias("ranked")
-            counts = counts.groupBy("query_id", "target_id").agg(*totals)
-        return counts.where("ranked").selectExpr("query_id", "target_id", "ahead + 1 AS place")
+            lists = self._lists(wanted, "target_id", "wanted")
+        counts = self._reduce(queries, reducer, "query_id bigint, target_id bigint, ahead bigint", excluded, lists)
+        if sharded:
+            total = "if(count(ahead) = count(*), sum(ahead), NULL) AS ahead"
+            counts = counts.groupBy("query_id", "target_id").agg(F.expr(total))
+
+        unknown = wanted.join(self._ids, "target_id", "left_anti").distinct().join(queries, "query_id", "left_semi")
+        ranked = counts.selectExpr("query_id", "target_id", "ahead + 1 AS place")
+        return ranked.unionByName(unknown, allowMissingColumns=True)
 
     def _shard(self) -> Column:
         return F.expr(f"pmod(xxhash64(target_id), {self._n_shards}) AS shard")
 
     def _lists(self, pairs: DataFrame, element: Column | str, name: str) -> DataFrame:
         """Per query and shard, the distinct known targets among ``pairs``; so at most a shard's worth."""
-        ids = self._targets.select("target_id")
-        known = pairs.join(ids if self._sharded else F.broadcast(ids), "target_id", "left_semi")
+        known = pairs.join(self._ids, "target_id", "left_semi")
         keys = [self._shard()] if self._sharded else []
         # A merge join keeps the queries' partitions, which are sized for the scoring that follows.
         return known.groupBy("query_id", *keys).agg(F.collect_set(element).alias(name)).hint("merge")

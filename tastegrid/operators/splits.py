@@ -23,7 +23,8 @@ def with_split(ratings: DataFrame, train_tenths: int = 8, n_folds: int = N_FOLDS
     """
     split = F.when(pair_bucket("split", 10) < train_tenths, "train").otherwise("test")
     fold = F.when(F.col("split") == "train", pair_bucket("fold", n_folds))
-    return usable(ratings).withColumn("split", split).withColumn("fold", fold)
+    # Behind a generator the hash is computed once; a plain column would be copied into every filter on it.
+    return usable(ratings).withColumn("split", F.explode(F.array(split))).withColumn("fold", fold)
 
 
 def stored_split(ratings: DataFrame) -> DataFrame:

@@ -117,7 +117,8 @@ SEMI JOIN usable USING (user_id, item_id)"""
 
 def rated_item_places(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each rated item stands in its user's ranking of all the model's items."""
-    return ranking_metrics.truth_places(stored_model(spark, data_dir), read_table(spark, data_dir, "ratings"))
+    places = ranking_metrics.truth_places(stored_model(spark, data_dir), read_table(spark, data_dir, "ratings"))
+    return places.where("place IS NOT NULL")
 
 
 AVERAGE_PRECISION_SQL = f"""WITH {USABLE},

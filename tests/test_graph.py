@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from tastegrid.kernels import baskets, scores
 from tastegrid.operators import co_rating, graph
 from tastegrid.queries import exploration, preparation, recommending
 from tastegrid.sources.tables import inline_rows
@@ -36,9 +37,9 @@ def test_long_chains_are_contracted_in_spark_until_few_links_remain(spark, monke
     assert rows_of(graph.components(inline_rows(spark, rows, TRIPLE_SCHEMA))) == naive.components(rows)
 
 
-def test_overlaps_stay_exact_when_heavy_items_and_baskets_are_split(spark, awkward_dir, monkeypatch):
+def test_overlaps_stay_exact_when_heavy_items_and_users_are_spread(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr(co_rating, "WORK_PER_BLOCK", 600)
-    monkeypatch.setattr(co_rating, "WORK_PER_PASS", 20)
-    monkeypatch.setattr(co_rating, "ITEMS_PER_SHARD", 12)
+    monkeypatch.setattr(baskets, "ENTRIES_PER_PASS", 20)
+    monkeypatch.setattr(scores, "STRIP_SCORES", 70)
     expected = run_sql(recommending.OVERLAPPING_ITEMS_SQL, awkward_dir)
     assert_same_table(recommending.co_rated_items(spark, awkward_dir).toArrow(), expected)

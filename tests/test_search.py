@@ -68,7 +68,7 @@ def test_equal_vectors_tie_even_when_their_sums_are_inexact(spark):
 
     truth = inline_rows(spark, [(0, 22, 1.0), (0, 4, 1.0)], TRIPLE_SCHEMA)
     places = ranking_metrics.truth_places(model, truth, seen=truth.where("item_id = 4"))
-    assert rows_of(places) == [(0, 22, rankings[0].index(22))]
+    assert rows_of(places) == [(0, 4, None), (0, 22, rankings[0].index(22))]
 
 
 @pytest.mark.parametrize("tables", ["medium_dir", "awkward_dir"])
