@@ -81,7 +81,11 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query over a folder of tables."""
-    result = named_queries()[args.name](spark, args.data_dir)
+    query = named_queries()[args.name]
+    options = {name: value for name in ("folder", "user_id") if (value := getattr(args, name)) is not None}
+    if unknown := options.keys() - inspect.signature(query).parameters.keys():
+        raise SystemExit(f"{args.name} takes no {' or '.join(sorted(unknown))}")
+    result = query(spark, args.data_dir, **options)
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -140,4 +144,6 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=named_queries(), metavar="name", help="one of: %(choices)s")
     query.add_argument("data_dir")
     query.add_argument("--output", help="new folder for the result as Parquet (default: show its first rows)")
+    query.add_argument("--folder", help="where a query that writes keeps its tables (default: a new work folder)")
+    query.add_argument("--user-id", type=int, help="for a query about one user")
     return parser

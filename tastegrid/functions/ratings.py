@@ -1,4 +1,4 @@
-"""What makes a rating or a rating event fit for use, and which split and fold it belongs to."""
+"""What makes a rating or a rating event fit for use."""
 
 from __future__ import annotations
 
@@ -35,12 +35,3 @@ def valid_events(events: DataFrame) -> DataFrame:
 def rate_events(events: DataFrame) -> DataFrame:
     """Valid events that set a rating."""
     return usable(events).where("event_kind = 'rate' AND event_at IS NOT NULL")
-
-
-def pair_bucket(salt: str, buckets: int) -> Column:
-    """A bucket from 0 to ``buckets - 1`` that depends on nothing but the salt and the (user, item) pair.
-
-    MD5 is used because any other tool can compute it too, and so reproduce a split.
-    """
-    digest = F.md5(F.concat_ws(":", F.lit(salt), "user_id", "item_id"))
-    return (F.conv(F.substring(digest, 1, 8), 16, 10).cast("long") % buckets).cast("int")

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import numpy as np
 
+from tastegrid.kernels import scores
+
 KMEANS_ITERATIONS = 12
-ROWS_PER_PASS = 1024
 
 
 def directions(vectors: np.ndarray) -> np.ndarray:
@@ -18,10 +19,11 @@ def nearest(points: np.ndarray, centres: np.ndarray, count: int = 1) -> np.ndarr
     """For each point, the indexes of its ``count`` nearest centres, nearest first."""
     half_squares = (centres**2).sum(axis=1) / 2
     found = np.empty((len(points), count), np.int32)
-    for first in range(0, len(points), ROWS_PER_PASS):
-        distances = half_squares - points[first : first + ROWS_PER_PASS] @ centres.T
-        closest = distances.argmin(axis=1)[:, None] if count == 1 else distances.argsort(axis=1, kind="stable")
-        found[first : first + ROWS_PER_PASS] = closest[:, :count]
+    height = max(1, scores.STRIP_SCORES // len(centres))
+    for first in range(0, len(points), height):
+        closeness = points[first : first + height] @ centres.T - half_squares
+        closest = closeness.argmax(axis=1) if count == 1 else scores.best(closeness, count)[0].columns
+        found[first : first + height] = closest.reshape(-1, count)
     return found
 
 

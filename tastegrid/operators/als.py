@@ -59,7 +59,7 @@ def fit(
 def fit_grid(
     ratings: DataFrame, grid: Sequence[AlsSettings], n_samples: int, cut_lineage: RollingCheckpoint
 ) -> DataFrame:
-    """Train every setting on every sample in one pass: ``(sample, point, side, id, n_ratings, features)``.
+    """Train every setting on every sample in one pass: ``(side, sample, point, id, n_ratings, features)``.
 
     Each rating lists the ``samples`` it is part of. ``point`` is the position in ``grid``, whose settings
     must agree in ``max_iter``. The result lasts as long as ``cut_lineage`` keeps it.

@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tastegrid.functions.hashing import draw
 from tastegrid.functions.vectors import is_nonzero
 from tastegrid.kernels import arrays, clusters
 from tastegrid.model import FactorModel
@@ -37,7 +38,7 @@ class _Cells:
         self._n_queries = n_queries
         n_cells = min(MAX_CELLS, ceil(sqrt(n_queries) / 4))
         size = n_cells * SAMPLE_PER_CELL
-        drawn = queries.withColumn("draw", F.expr(f"xxhash64({seed}, query_id) / pow(2, 64) + 0.5"))
+        drawn = queries.withColumn("draw", draw("query_id", seed))
         sample = drawn.where(F.col("draw") <= 2 * size / n_queries).orderBy("draw").limit(size).toArrow()
         self.sample = clusters.directions(arrays.to_matrix(sample["features"]))
         self.distinct = np.unique(self.sample, axis=0)

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.columns import PAIR, SIDES, TRIPLE
-from tastegrid.functions.ratings import pair_bucket, usable
+from tastegrid.functions.hashing import pair_bucket
+from tastegrid.functions.ratings import usable
 from tastegrid.operators.relational import first_per_group, lookup
 from tastegrid.sources.tables import inline_rows
 from tastegrid.sources.workspace import checkpoint_table

@@ -1,6 +1,7 @@
 """Ready-made queries over a folder of the rating service's tables.
 
-Each is a function of ``(spark, data_dir)`` that returns a DataFrame. Queries that write put their
-output in a new folder below ``spark.checkpoint.dir``. Where SQL can state a query's result, a
-constant in DuckDB's dialect stands beside it, and the tests compare the two.
+Each is a function of ``(spark, data_dir)`` that returns a DataFrame. Queries that write also take a
+``folder``: by default a new one below ``spark.checkpoint.dir``, or that of an earlier run to go on from it.
+Where SQL can state a query's result, a constant in DuckDB's dialect stands beside it, and the tests
+compare the two.
 """

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tastegrid.queries.common_sql import DOT, RATING_LINES
 from tastegrid.sources.models import stored_model
 from tastegrid.sources.tables import read_table, stream_table
-from tastegrid.sources.workspace import new_work_folder
+from tastegrid.sources.workspace import output_folder
 from tastegrid.streaming import (
     backfill,
     current_ratings,
@@ -30,9 +30,9 @@ SELECT line_id, file_name, user_id, item_id, rating FROM parsed_lines
 WHERE user_id IS NOT NULL AND item_id IS NOT NULL AND isfinite(rating)"""
 
 
-def stream_load_rating_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_load_rating_files(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The ratings loaded from arriving lines, each exactly once."""
-    folder = new_work_folder(spark, "loading")
+    folder = output_folder(spark, folder, "loading")
     loading.start(stream_table(spark, data_dir, "rating_lines"), folder).awaitTermination()
     return loading.read(spark, folder)
 
@@ -43,9 +43,9 @@ QUALIFY event_kind = 'rate'
     AND 1 = row_number() OVER (PARTITION BY user_id, item_id ORDER BY event_at DESC, event_id DESC)"""
 
 
-def stream_current_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_current_ratings(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The ratings that stand after all of the feed's ratings and retractions."""
-    folder = new_work_folder(spark, "current-ratings")
+    folder = output_folder(spark, folder, "current-ratings")
     current_ratings.start(stream_table(spark, data_dir, "rating_events"), folder).awaitTermination()
     return current_ratings.read(spark, folder)
 
@@ -55,9 +55,10 @@ SELECT event_date, count(*) AS n_ratings, count({DOT}) AS n_scored, avg((rating
 FROM rated LEFT JOIN user_vectors u USING (user_id) LEFT JOIN item_vectors i USING (item_id) GROUP BY event_date"""
 
 
-def stream_daily_error(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_error(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The stored model's error and coverage on each day's new ratings."""
-    folder, events = new_work_folder(spark, "daily-error"), stream_table(spark, data_dir, "rating_events")
+    folder = output_folder(spark, folder, "daily-error")
+    events = stream_table(spark, data_dir, "rating_events")
     daily_error.start(events, stored_model(spark, data_dir), folder).awaitTermination()
     return daily_error.read(spark, folder)
 
@@ -69,9 +70,10 @@ FROM (SELECT event_date, item_id, count(DISTINCT user_id) AS n_users FROM rated
 LEFT JOIN movies USING (item_id) QUALIFY place <= 10"""
 
 
-def stream_trending_items(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_trending_items(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Each day's ten most-rated titles, to recommend to users without a history."""
-    folder, events = new_work_folder(spark, "trending"), stream_table(spark, data_dir, "rating_events")
+    folder = output_folder(spark, folder, "trending")
+    events = stream_table(spark, data_dir, "rating_events")
     trending.start(events, read_table(spark, data_dir, "movies"), folder).awaitTermination()
     return trending.read(spark, folder)
 
@@ -86,24 +88,25 @@ FROM scored s LEFT JOIN rated r ON r.user_id = s.user_id AND r.item_id = s.item_
 QUALIFY 1 = row_number() OVER (PARTITION BY request_id ORDER BY event_at, event_id)"""
 
 
-def stream_request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_request_outcomes(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Each scored request beside the rating that its user gave within a day."""
-    folder = new_work_folder(spark, "request-outcomes")
+    folder = output_folder(spark, folder, "request-outcomes")
     requests, events = stream_table(spark, data_dir, "score_requests"), stream_table(spark, data_dir, "rating_events")
     request_outcomes.start(requests, events, stored_model(spark, data_dir), folder).awaitTermination()
     return request_outcomes.read(spark, folder)
 
 
-def stream_refresh_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_refresh_recommendations(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Ten unrated items for every user with current ratings in the feed, without retraining."""
-    folder, events = new_work_folder(spark, "fresh-lists"), stream_table(spark, data_dir, "rating_events")
+    folder = output_folder(spark, folder, "fresh-lists")
+    events = stream_table(spark, data_dir, "rating_events")
     fresh_lists.start(events, read_table(spark, data_dir, "item_vectors"), folder).awaitTermination()
     return fresh_lists.read(spark, folder)
 
 
 def stream_retrain_model(spark: SparkSession, data_dir: str, n_periods: int = 3) -> DataFrame:
     """The versions that the stored model goes through while it learns from the feed in order of receipt."""
-    folder, base = new_work_folder(spark, "learning"), stored_model(spark, data_dir)
+    folder, base = output_folder(spark, None, "learning"), stored_model(spark, data_dir)
     events = read_table(spark, data_dir, "rating_events")
     backfill.replay(events, n_periods, lambda stream: learning.start(stream, base, folder))
     return learning.read_history(spark, folder)

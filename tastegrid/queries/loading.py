@@ -1,4 +1,7 @@
-"""Queries that load, check and merge delivered data."""
+"""Queries that load, check and merge delivered data.
+
+They take delivered files as tables of lines. :mod:`tastegrid.plans.ingest` runs the same steps on CSV files.
+"""
 
 from __future__ import annotations
 
@@ -11,14 +14,14 @@ from tastegrid.queries.common_sql import EDITION, RATING_LINES, USABLE
 from tastegrid.sources.rating_files import file_verdicts, parse_rating_lines
 from tastegrid.sources.tables import read_table
 from tastegrid.sources.versioned import publish
-from tastegrid.sources.workspace import new_work_folder
+from tastegrid.sources.workspace import output_folder
 
 ACCEPTED_RATINGS_SQL = f"WITH {RATING_LINES} SELECT user_id, item_id, rating FROM parsed_lines WHERE kind = 'good'"
 
 
-def read_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_ratings(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The delivered rating lines as a written, typed table. Malformed lines are quarantined."""
-    folder = new_work_folder(spark, "read-ratings")
+    folder = output_folder(spark, folder, "read-ratings")
     ratings = ingest.screened_ratings(read_table(spark, data_dir, "rating_lines"), quarantine=f"{folder}/quarantine")
     return publish(ratings, f"{folder}/ratings")
 
@@ -51,9 +54,9 @@ def validate_rating_files(spark: SparkSession, data_dir: str) -> DataFrame:
 ACCEPTED_TITLES_SQL = f"WITH {EDITION} SELECT * FROM edition"
 
 
-def read_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_catalog(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The delivered catalogue as a written table with one title per item. Malformed lines are quarantined."""
-    folder = new_work_folder(spark, "read-catalog")
+    folder = output_folder(spark, folder, "read-catalog")
     titles = ingest.screened_catalog(read_table(spark, data_dir, "movie_lines"), quarantine=f"{folder}/quarantine")
     return publish(titles, f"{folder}/catalog")
 
@@ -66,9 +69,9 @@ FROM (SELECT user_id, rating, false AS added FROM usable
 GROUP BY user_id"""
 
 
-def append_rating_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def append_rating_files(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Append the delivered files to the stored ratings, and show per user what that added."""
-    folder = new_work_folder(spark, "append-ratings")
+    folder = output_folder(spark, folder, "append-ratings")
     archive = ingest.RatingArchive(spark, f"{folder}/ratings")
     archive.start_with(read_table(spark, data_dir, "ratings"))
     archive.append_lines(read_table(spark, data_dir, "rating_lines"), quarantine=f"{folder}/quarantine")
@@ -96,9 +99,9 @@ QUALIFY event_kind = 'rate' AND 1 = row_number() OVER (
     PARTITION BY user_id, item_id ORDER BY rated_at DESC NULLS LAST, event_id DESC NULLS LAST, rating DESC)"""
 
 
-def merge_rating_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_rating_events(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The stored ratings after the feed's ratings and retractions, one per pair, as a written table."""
-    folder = new_work_folder(spark, "merge-events")
+    folder = output_folder(spark, folder, "merge-events")
     events, ratings = read_table(spark, data_dir, "rating_events"), read_table(spark, data_dir, "ratings")
     return ingest.merge_events(events, f"{folder}/ratings", ratings, f"{folder}/quarantine")
 
@@ -110,8 +113,8 @@ SELECT item_id, CASE WHEN e.item_id IS NULL THEN m.title ELSE e.title END AS tit
 FROM movies m FULL JOIN edition e USING (item_id)"""
 
 
-def merge_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_catalog(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Write the stored catalogue with the delivered edition merged in, and show what became of each item."""
-    folder = new_work_folder(spark, "merge-catalog")
+    folder = output_folder(spark, folder, "merge-catalog")
     edition = ingest.screened_catalog(read_table(spark, data_dir, "movie_lines"), quarantine=f"{folder}/quarantine")
     return ingest.merge_edition(edition, f"{folder}/catalog", read_table(spark, data_dir, "movies"))

@@ -12,7 +12,7 @@ from tastegrid.queries.common_sql import PLACE, PREDICTED, SCORES, SPLIT, USABLE
 from tastegrid.sources.models import stored_model
 from tastegrid.sources.reports import write_report
 from tastegrid.sources.tables import read_table
-from tastegrid.sources.workspace import new_work_folder
+from tastegrid.sources.workspace import output_folder
 
 _SIDE_COVERAGE = """
 SELECT '{side}' AS side, count(*) AS n_vectors, max(len(features))::INTEGER AS vector_length,
@@ -139,10 +139,10 @@ MEAN_AVERAGE_PRECISION_SQL = f"""
 SELECT count(*) AS n_users, avg(average_precision) AS mean_avg_precision FROM ({AVERAGE_PRECISION_SQL})"""
 
 
-def mean_average_precision(spark: SparkSession, data_dir: str) -> DataFrame:
+def mean_average_precision(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Mean average precision over full rankings, written as a report and read back."""
     means = ranking_metrics.mean_metrics(stored_model(spark, data_dir), read_table(spark, data_dir, "ratings"))
-    return write_report(means.select("n_users", "mean_avg_precision"), new_work_folder(spark, "ranking-report"))
+    return write_report(means.select("n_users", "mean_avg_precision"), output_folder(spark, folder, "ranking-report"))
 
 
 def estimate_map(spark: SparkSession, data_dir: str) -> DataFrame:

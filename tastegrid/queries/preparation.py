@@ -10,15 +10,15 @@ from tastegrid.operators import graph, indexing, splits
 from tastegrid.queries.common_sql import SPLIT, USABLE
 from tastegrid.sources.tables import read_table
 from tastegrid.sources.versioned import publish
-from tastegrid.sources.workspace import new_work_folder
+from tastegrid.sources.workspace import output_folder
 
 SPLIT_RATINGS_SQL = f"WITH {SPLIT} SELECT * FROM split_ratings"
 
 
-def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_test_split(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The ratings with their split and fold, written with a folder for each so that one can be read alone."""
     split = splits.with_split(read_table(spark, data_dir, "ratings").select(*TRIPLE))
-    return publish(split, new_work_folder(spark, "split"), partition_by=["split", "fold"])
+    return publish(split, output_folder(spark, folder, "split"), partition_by=["split", "fold"])
 
 
 SPLIT_SIZES_SQL = f"""WITH {SPLIT}
@@ -69,9 +69,9 @@ SELECT user_id, item_id, dense_rank() OVER (ORDER BY user_id) AS user_index,
 FROM usable"""
 
 
-def index_rating_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def index_rating_matrix(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The ratings with consecutive row and column numbers beside their ids. Both maps are written as tables."""
-    ratings, folder = usable(read_table(spark, data_dir, "ratings")), new_work_folder(spark, "index")
+    ratings, folder = usable(read_table(spark, data_dir, "ratings")), output_folder(spark, folder, "index")
     maps = (publish(indexing.id_numbers(ratings, side), f"{folder}/{side}s") for side in SIDES)
     return indexing.with_numbers(ratings, *maps).select(*PAIR, "user_index", "item_index", "rating")
 

@@ -1,4 +1,8 @@
-"""Queries that train, validate and tune models."""
+"""Queries that train, validate and tune models.
+
+The three jobs take delivered files as tables of lines. Their ``run`` functions in :mod:`tastegrid.plans`
+take CSV files.
+"""
 
 from __future__ import annotations
 
@@ -11,17 +15,18 @@ from tastegrid.operators import als, recommendations, splits, tuning, validation
 from tastegrid.plans import evaluate, holdout, recommend, serving, tune
 from tastegrid.sources.models import stored_model
 from tastegrid.sources.tables import read_table
-from tastegrid.sources.workspace import checkpoint, checkpoint_table, new_work_folder
+from tastegrid.sources.workspace import checkpoint, checkpoint_table, output_folder
 
 
-def tune_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def tune_job(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The tuning job on the delivered rating lines: 25 settings by ten folds, then a refit and its test."""
-    return tune.tune(read_table(spark, data_dir, "rating_lines"), new_work_folder(spark, "tuning-report"))
+    return tune.tune(read_table(spark, data_dir, "rating_lines"), output_folder(spark, folder, "tuning-report"))
 
 
-def evaluate_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def evaluate_job(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The evaluation job on the delivered rating lines: MSE, RMSE and mean average precision."""
-    return evaluate.evaluate(read_table(spark, data_dir, "rating_lines"), new_work_folder(spark, "evaluation-report"))
+    lines = read_table(spark, data_dir, "rating_lines")
+    return evaluate.evaluate(lines, output_folder(spark, folder, "evaluation-report"))
 
 
 def recommend_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,9 +34,10 @@ def recommend_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommend.recommend(read_table(spark, data_dir, "rating_lines"), read_table(spark, data_dir, "movie_lines"))
 
 
-def train_als(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_als(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """User and item vectors for all ratings, saved as a model."""
-    return serving.train_and_save(read_table(spark, data_dir, "ratings"), new_work_folder(spark, "model")).vectors()
+    ratings = read_table(spark, data_dir, "ratings")
+    return serving.train_and_save(ratings, output_folder(spark, folder, "model")).vectors()
 
 
 def train_nonnegative(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,10 +62,10 @@ def recommend_implicit(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommendations.top_items(als.fit(train, als.implicit_settings(train)), seen=train)
 
 
-def publish_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_recommendations(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Ten titled, unseen items for every user from a model of all ratings, as one restartable job."""
     ratings, catalog = read_table(spark, data_dir, "ratings"), read_table(spark, data_dir, "movies")
-    return serving.publish_lists(ratings, catalog, new_work_folder(spark, "published"))
+    return serving.publish_lists(ratings, catalog, output_folder(spark, folder, "published"))
 
 
 def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,16 +87,16 @@ def tune_adaptive(spark: SparkSession, data_dir: str) -> DataFrame:
     return tune.with_test_errors(checkpoint(tuning.successive_halving(splits.training_rows(split), grid)), split, grid)
 
 
-def fold_in_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def fold_in_users(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Fresh user vectors against the stored item vectors, upserted into a copy of the stored ones."""
     ratings, model = read_table(spark, data_dir, "ratings"), stored_model(spark, data_dir)
-    return serving.fold_into(ratings, model, "user", new_work_folder(spark, "user-vectors"))
+    return serving.fold_into(ratings, model, "user", output_folder(spark, folder, "user-vectors"))
 
 
-def fold_in_items(spark: SparkSession, data_dir: str) -> DataFrame:
+def fold_in_items(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Fresh item vectors against the stored user vectors, upserted into a copy of the stored ones."""
     ratings, model = read_table(spark, data_dir, "ratings"), stored_model(spark, data_dir)
-    return serving.fold_into(ratings, model, "item", new_work_folder(spark, "item-vectors"))
+    return serving.fold_into(ratings, model, "item", output_folder(spark, folder, "item-vectors"))
 
 
 def tune_fold_in(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,10 +105,10 @@ def tune_fold_in(spark: SparkSession, data_dir: str) -> DataFrame:
     return tuning.fold_in_search(train, read_table(spark, data_dir, "item_vectors"))
 
 
-def warm_start_als(spark: SparkSession, data_dir: str) -> DataFrame:
+def warm_start_als(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The stored model after ten more iterations on all ratings, as a restartable job."""
     stored, ratings = stored_model(spark, data_dir), read_table(spark, data_dir, "ratings")
-    return serving.retrain_from(ratings, stored.items, new_work_folder(spark, "model"), stored.settings).vectors()
+    return serving.retrain_from(ratings, stored.items, output_folder(spark, folder, "model"), stored.settings).vectors()
 
 
 def als_until_converged(spark: SparkSession, data_dir: str) -> DataFrame:

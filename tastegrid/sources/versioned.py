@@ -38,6 +38,11 @@ class VersionedTable:
         """The highest complete version up to ``as_of``, or None if there is none."""
         return next((version.number for version in self._newest_first(as_of)), None)
 
+    def next_version(self) -> int:
+        """The number that the next write gets unless the caller chooses one."""
+        latest = self.latest_version()
+        return 0 if latest is None else latest + 1
+
     def replace(self, rows: DataFrame, version: int | None = None, partition_by: Sequence[str] = ()) -> int:
         """Make ``rows`` the table's content, and return the new version."""
         return self._write(rows, "full", version, partition_by)
@@ -75,8 +80,7 @@ class VersionedTable:
 
     def _write(self, rows: DataFrame, kind: str, version: int | None, partition_by: Sequence[str]) -> int:
         if version is None:
-            latest = self.latest_version()
-            version = 0 if latest is None else latest + 1
+            version = self.next_version()
         folder = f"{self.path}/table_version={version}/attempt={time.time_ns()}-{kind}"
         rows.write.options(**PARQUET_OPTIONS).partitionBy(*partition_by).parquet(folder)
         folders.write_text(self.spark, f"{folder}/{MARKER}", rows.schema.json())

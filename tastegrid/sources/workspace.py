@@ -5,6 +5,7 @@ Nothing is cached on executors. The only folders ever removed are those created
 
 from __future__ import annotations
 
+import logging
 import re
 import tempfile
 import uuid
@@ -26,6 +27,8 @@ LARGE_ROW_OPTIONS = {
     "parquet.block.size": str(32 << 20),
 }
 
+logger = logging.getLogger(__name__)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a session on a single machine may go without one."""
@@ -45,6 +48,14 @@ def new_work_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/tastegrid/{label}-{uuid.uuid4().hex}"
 
 
+def output_folder(spark: SparkSession, chosen: str | None, label: str) -> str:
+    """The folder that the caller has chosen, or else a new work folder, which is logged and kept."""
+    if not chosen:
+        chosen = new_work_folder(spark, label)
+        logger.info("Writing %s to %s", label, chosen)
+    return chosen
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and cut their lineage."""
     shared_folder(rows.sparkSession)

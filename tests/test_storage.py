@@ -1,7 +1,8 @@
-"""Versioned tables, reports, saved models, and the ingest jobs that rely on them."""
+"""Versioned tables, reports, saved models, and the ingest jobs that rely on them. Corrupt lines are made up."""
 
 import os
 from datetime import timedelta
+from functools import partial
 
 import pytest
 
@@ -96,18 +97,20 @@ def test_archive_takes_each_file_once_across_stops_and_redeliveries(spark, tmp_p
         return inline_rows(spark, rows, SCHEMAS["rating_lines"])
 
     archive = ingest.RatingArchive(spark, f"{tmp_path}/archive")
+    append = partial(archive.append_lines, quarantine=f"{tmp_path}/bad")
     stored = inline_rows(spark, [(1, 1, 1.0)], TRIPLE_SCHEMA)
     archive.start_with(stored)
     first = delivery(("a.csv", "2,2,2"), ("a.csv", "2,2,2"), ("b.csv", "not a rating"))
     with stop_before_commit("archive/"):
-        archive.append_lines(first)
+        append(first)
     assert archive.loaded_files().isEmpty()
 
     archive.start_with(stored)
-    archive.append_lines(first)
-    archive.append_lines(delivery(("a.csv", "8,8,8"), ("b.csv", "9,9,9"), ("c.csv", "3,3,3")))
+    append(first)
+    append(delivery(("a.csv", "8,8,8"), ("b.csv", "9,9,9"), ("c.csv", "3,3,3")))
     assert rows_of(archive.ratings()) == [(None, 1, 1, 1.0), *[("a.csv", 2, 2, 2.0)] * 2, ("c.csv", 3, 3, 3.0)]
     assert rows_of(archive.loaded_files()) == [("a.csv",), ("b.csv",), ("c.csv",)]
+    assert rows_of(VersionedTable(spark, f"{tmp_path}/bad").read()) == [(3, "b.csv", "not a rating", "short")]
 
 
 def test_events_merge_the_same_in_parts_or_twice(spark, awkward_dir, tmp_path):
