@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Longer sums make a generated method too large for the JVM to compile.
-MAX_UNROLLED_RANK = 32
+MAX_UNROLLED_RANK = 20
 
 # Similarities are compared at this many decimals, so that floating-point noise cannot break a tie.
 TIE_DECIMALS = 9

@@ -2,8 +2,10 @@
 
 A tile is one row that holds the ratings between a block of users and a block of items, as packed arrays:
 
-``ratings``, ``counts``
-    per rated pair, the mean and the number of its ratings;
+``ratings``
+    per rated pair, the mean of its ratings;
+``repeats``
+    the numbers of ratings of the first pairs, which are those that have more than one;
 ``user_slots``, ``item_slots``
     per rated pair, where its ids stand in the next two arrays;
 ``user_ids``, ``item_ids``
@@ -29,7 +31,7 @@ from tastegrid.kernels.ridge import Equations
 
 MODEL_KEYS = ["sample", "point"]
 PLACE_COLUMNS = ["sample", "user_block", "item_block"]
-PACKED_COLUMNS = ["ratings", "counts"] + [
+PACKED_COLUMNS = ["ratings", "repeats"] + [
     f"{side}_{part}" for side in SIDES for part in ("slots", "ids", "vectors", "totals")
 ]
 
@@ -61,14 +63,16 @@ def by_model(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[Model, pa.Tabl
             yield model_of(rows), rows
 
 
-def cut(pairs: pa.Table) -> pa.Table:
+def cut(pairs: pa.Table, dtype: str) -> pa.Table:
     """Pack rated pairs into one tile per sample, user block and item block."""
-    pairs = pairs.sort_by([(name, "ascending") for name in PLACE_COLUMNS])
+    place = [arrays.numbers(pairs[name]) for name in PLACE_COLUMNS]
+    pairs = pairs.take(np.lexsort([arrays.numbers(pairs["count"]) == 1, *place[::-1]]))
     starts, sizes = arrays.runs(*(arrays.numbers(pairs[name]) for name in PLACE_COLUMNS))
     tile = arrays.owners_of(sizes)
     packed = dict.fromkeys(PACKED_COLUMNS, pa.nulls(len(sizes), pa.binary()))
-    packed["ratings"] = arrays.pack(arrays.numbers(pairs["rating"]), sizes)
-    packed["counts"] = arrays.pack(arrays.numbers(pairs["count"]), sizes)
+    packed["ratings"] = arrays.pack(arrays.numbers(pairs["rating"]).astype(dtype), sizes)
+    counts = arrays.numbers(pairs["count"])
+    packed["repeats"] = arrays.pack(counts[counts > 1], np.bincount(tile[counts > 1], minlength=len(sizes)))
     for side in SIDES:
         ids, code = np.unique(arrays.numbers(pairs[f"{side}_id"]), return_inverse=True)
         listed, slots = np.unique(tile * len(ids) + code, return_inverse=True)
@@ -94,7 +98,7 @@ class Block:
         self.ids, self._key = np.unique(listed, return_inverse=True)
         key = self._key[slots]
         order = np.argsort(key.astype(np.min_scalar_type(len(self.ids))), kind="stable")
-        ratings, counts = _ratings(tiles)
+        ratings, counts = _ratings(tiles, dtype)
         self.n_ratings = np.bincount(key, counts).astype(np.int64)
         fixed, rows = _vectors(tiles, OTHER_SIDE[side], dtype)
         self.equations = Equations(np.bincount(key), rows[order], ratings[order], np.sqrt(counts[order]), fixed)
@@ -130,14 +134,14 @@ def reported_vectors(tiles: pa.Table, side: str, dtype: str) -> tuple[np.ndarray
 
 def fit_sums(tiles: pa.Table, dtype: str) -> tuple[np.ndarray, np.ndarray]:
     """Per tile, over its ratings: the squared error of the pair means, and both vectors' squared lengths."""
-    ratings, counts = _ratings(tiles)
+    ratings, counts = _ratings(tiles, dtype)
     (users, user_rows), (items, item_rows) = (_vectors(tiles, side, dtype) for side in SIDES)
     predictions = np.empty(len(ratings))
     for first in range(0, len(ratings), PAIRS_PER_PASS):
         part = slice(first, first + PAIRS_PER_PASS)
         predictions[part] = np.einsum("ij,ij->i", users.take(user_rows[part], 0), items.take(item_rows[part], 0))
     lengths = np.einsum("ij,ij->i", users, users)[user_rows] + np.einsum("ij,ij->i", items, items)[item_rows]
-    starts = arrays.starts_of(arrays.unpack(tiles["counts"], np.int64)[1])
+    starts = arrays.starts_of(arrays.unpack(tiles["ratings"], dtype)[1])
     return np.add.reduceat(counts * (ratings - predictions) ** 2, starts), np.add.reduceat(counts * lengths, starts)
 
 
@@ -159,8 +163,13 @@ def random_vectors(ids: np.ndarray, rank: int, seed: int) -> np.ndarray:
     return (noise >> 11) * (np.sqrt(3 / rank) / 2**53)
 
 
-def _ratings(tiles: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    return arrays.unpack(tiles["ratings"], np.float64)[0], arrays.unpack(tiles["counts"], np.int64)[0]
+def _ratings(tiles: pa.Table, dtype: str) -> tuple[np.ndarray, np.ndarray]:
+    """The mean and the number of every pair's ratings."""
+    ratings, n_pairs = arrays.unpack(tiles["ratings"], dtype)
+    repeats, n_repeated = arrays.unpack(tiles["repeats"], np.int64)
+    counts = np.ones(len(ratings))
+    counts[arrays.ranges(arrays.starts_of(n_pairs), n_repeated)] = repeats
+    return ratings, counts
 
 
 def _side(tiles: pa.Table, side: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

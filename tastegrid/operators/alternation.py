@@ -49,7 +49,7 @@ class Alternation:
     """Models in training. The methods extend a lazy plan, which runs when its lineage is cut or it is read.
 
     ``ratings`` has ``user_id``, ``item_id``, ``rating`` and ``samples``, which lists those of the ``n_samples``
-    training samples that the row is part of. ``dtype`` is the precision in which vectors are kept.
+    training samples that the row is part of. ``dtype`` is the precision in which tiles hold numbers.
     The settings of a grid are either all explicit or all implicit.
     """
 
@@ -78,7 +78,8 @@ class Alternation:
         self.iterations_per_cut = ceil(BLOCKS_PER_CUT / n_waves)
 
         hot_limit = block_size // 2 if n_ratings > block_size // 2 else None
-        matrix = tile_ratings(_positives(ratings) if self._implicit else ratings, n_blocks, hot_limit, n_samples)
+        examples = _positives(ratings) if self._implicit else ratings
+        matrix = tile_ratings(examples, n_samples, n_blocks, hot_limit, dtype)
         self._hot_sides = matrix.hot_sides
         # Blocks are dealt out to the tasks in turn; hashing so few keys would leave some tasks idle.
         first_block = f"(sample * {len(grid)}L + point) * {n_blocks}"

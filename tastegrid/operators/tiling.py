@@ -46,7 +46,7 @@ def block_part(side: str) -> Column:
     return F.expr(f"if({side}_block < 0, {OTHER_SIDE[side]}_block, 0)")
 
 
-def tile_ratings(ratings: DataFrame, n_blocks: int, hot_limit: int | None, n_samples: int = 1) -> TiledMatrix:
+def tile_ratings(ratings: DataFrame, n_samples: int, n_blocks: int, hot_limit: int | None, dtype: str) -> TiledMatrix:
     """Tile ``ratings(user_id, item_id, rating, samples)``; a row enters each training sample that it lists.
 
     The ratings of a pair are first reduced to their mean and count, which leaves the minimiser unchanged.
@@ -73,7 +73,7 @@ def tile_ratings(ratings: DataFrame, n_blocks: int, hot_limit: int | None, n_sam
         .withColumn("task", F.expr(f"int(pmod(sample * {n_blocks}L + item_block + part, {n_tasks}))"))
         .repartitionById(n_tasks, "task")
         .groupBy("sample", "item_block", "part", "task")
-        .applyInArrow(tiles.cut, TILE_SCHEMA)
+        .applyInArrow(lambda block: tiles.cut(block, dtype), TILE_SCHEMA)
     )
     return TiledMatrix(cut, frozenset(n_hot))
 

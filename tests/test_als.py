@@ -57,9 +57,9 @@ def test_no_group_of_tiles_holds_a_hot_key_whole(spark):
     hot_pair, hot_item, hot_user = "0L, 0L", "id, 0L", "0L, id"
     ratings = spark.range(6000).selectExpr(f"stack(4, {hot_pair}, {hot_item}, {hot_user}, id, id)")
     ratings = ratings.selectExpr("col0 AS user_id", "col1 AS item_id", "3d AS rating", "array(0) AS samples")
-    matrix = tile_ratings(ratings, n_blocks=24, hot_limit=500)
+    matrix = tile_ratings(ratings, n_samples=1, n_blocks=24, hot_limit=500, dtype="float64")
     assert matrix.hot_sides == {"user", "item"}
-    sizes = matrix.tiles.selectExpr("user_block", "item_block", "length(counts) / 8 AS pairs")
+    sizes = matrix.tiles.selectExpr("user_block", "item_block", "length(ratings) / 8 AS pairs")
     for side in ("user", "item"):
         groups = [row[-1] for row in sizes.groupBy(f"{side}_block", block_part(side)).sum("pairs").collect()]
         assert max(groups) <= 1000 and sum(groups) == 3 * 5999 + 1

@@ -109,7 +109,8 @@ def test_random_vectors_depend_on_id_and_seed_only():
 def test_a_solved_block_does_not_depend_on_the_order_of_its_tiles():
     pairs = {"sample": [0] * 4, "user_block": [0] * 4, "item_block": [-1, 0, 0, 1], "count": [1, 2, 1, 1]}
     pairs |= {"user_id": [7, 7, 8, 8], "item_id": [1, 2, 2, 3], "rating": [1.0, 2.0, 3.0, 4.0]}
-    cut = tiles.with_vectors(tiles.cut(pa.table(pairs)), "item", lambda ids: np.ones((len(ids), 2)), "float64")
+    cut = tiles.cut(pa.table(pairs), "float64")
+    cut = tiles.with_vectors(cut, "item", lambda ids: np.ones((len(ids), 2)), "float64")
     solved = [tiles.Block(block, "user", "float64").with_solutions(np.eye(2)) for block in (cut, cut[::-1])]
     assert solved[0] == solved[1][::-1]
     ids, n_ratings, _ = tiles.reported_vectors(solved[0], "user", "float64")
