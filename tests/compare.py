@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Collection, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -65,6 +66,12 @@ def assert_same_vectors(actual: Vectors, expected: Vectors, tolerance: float = 1
     np.testing.assert_allclose([actual[key] for key in expected], list(expected.values()), rtol=0, atol=tolerance)
 
 
+def side_by_side(compute: Callable, inputs: Collection) -> dict:
+    """The result for each input. Jobs on tiny tables mostly wait, so running a few at once saves much time."""
+    with ThreadPoolExecutor(4) as pool:
+        return dict(zip(inputs, pool.map(compute, inputs)))
+
+
 @contextmanager
 def sql_settings(spark: SparkSession, settings: dict[str, object]) -> Iterator[None]:
     """Change session settings for a while."""

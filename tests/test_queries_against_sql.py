@@ -3,7 +3,7 @@
 import pytest
 
 from tastegrid.queries import exploration, feeds, loading, measuring, preparation, recommending
-from tests.compare import assert_same_table, run_sql
+from tests.compare import assert_same_table, run_sql, side_by_side
 
 STATEMENTS = {
     loading.read_ratings: loading.ACCEPTED_RATINGS_SQL,
@@ -60,11 +60,11 @@ STATEMENTS = {
 }
 
 
-@pytest.mark.parametrize("tables", ["small_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("query", STATEMENTS)
-def test_query_equals_its_sql(spark, request, query, tables):
-    data_dir = request.getfixturevalue(tables)
-    assert_same_table(query(spark, data_dir).toArrow(), run_sql(STATEMENTS[query], data_dir))
+def test_query_equals_its_sql(spark, small_dir, awkward_dir, empty_dir, query):
+    results = side_by_side(lambda data_dir: query(spark, data_dir).toArrow(), [small_dir, awkward_dir, empty_dir])
+    for data_dir, result in results.items():
+        assert_same_table(result, run_sql(STATEMENTS[query], data_dir))
 
 
 @pytest.mark.parametrize("query", [loading.preview_ratings, exploration.user_item_lists])

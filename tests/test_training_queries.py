@@ -7,9 +7,29 @@ import pytest
 
 from tastegrid.queries import exploration, feeds, loading, measuring, preparation, recommending, training
 from tests import naive
-from tests.compare import rows_of, run_sql, vectors_of
+from tests.compare import run_sql, side_by_side
 from tests.made_up import read_rows
 
+QUERIES = [
+    training.tune_job,
+    training.tune_adaptive,
+    training.evaluate_job,
+    training.recommend_job,
+    training.train_als,
+    training.train_nonnegative,
+    training.predict_holdout,
+    training.evaluate_holdout,
+    training.publish_recommendations,
+    training.recommend_implicit,
+    training.cross_validate,
+    training.backtest_by_year,
+]
+
+
+@pytest.fixture(scope="module")
+def results(spark, small_dir):
+    return side_by_side(lambda query: sorted(query(spark, small_dir).collect()), QUERIES)
+
 
 @pytest.fixture(scope="module")
 def ratings(small_dir):
@@ -36,62 +56,57 @@ def assert_ten_unseen_each(lists, rated):
 
 
 @pytest.mark.parametrize("query", [training.train_als, training.train_nonnegative])
-def test_trained_vectors_fit_the_ratings(spark, small_dir, ratings, query):
-    vectors = query(spark, small_dir)
-    users, items = (vectors_of(vectors.where(vectors.side == side).drop("side")) for side in ("user", "item"))
+def test_trained_vectors_fit_the_ratings(results, ratings, query):
+    users, items = (naive.vectors(row[1:] for row in results[query] if row.side == side) for side in ("user", "item"))
     residuals, elements = naive.residuals(ratings, users, items), np.array([*users.values(), *items.values()])
-    assert len(residuals) == len(ratings) and elements.shape[1] == 75
+    assert len(residuals) == len(ratings) and elements.shape == (len(results[query]), 75)
     assert naive.root_mean_square(residuals) < 0.6 * np.std([row[2] for row in ratings])
     assert (elements.min() >= 0) == (query is training.train_nonnegative)
 
 
-def test_held_out_predictions_beat_the_mean_as_well_as_spark_ml_does(spark, small_dir, ratings):
+def test_held_out_predictions_beat_the_mean_as_well_as_spark_ml_does(results, ratings):
     rows, baseline = scorable(ratings)
-    predicted = rows_of(training.predict_holdout(spark, small_dir))
+    predicted, (spark_ml,) = results[training.predict_holdout], results[training.evaluate_holdout]
     assert [row[:3] for row in predicted] == sorted(rows)
     rmse = naive.root_mean_square([stars - prediction for *_, stars, prediction in predicted])
-    spark_ml = training.evaluate_holdout(spark, small_dir).first()
     assert spark_ml.n_scored == len(rows) and rmse < 1.02 * spark_ml.rmse < baseline
 
 
-def test_published_lists_are_unseen_and_ordered(spark, small_dir, ratings):
-    assert_ten_unseen_each(rows_of(training.publish_recommendations(spark, small_dir)), naive.items_by_user(ratings))
+def test_published_lists_are_unseen_and_ordered(results, ratings):
+    assert_ten_unseen_each(results[training.publish_recommendations], naive.items_by_user(ratings))
 
 
-def test_implicit_lists_hold_far_more_test_pairs_than_random_ones(spark, small_dir, ratings):
+def test_implicit_lists_hold_far_more_test_pairs_than_random_ones(results, ratings):
     train, test = map(naive.items_by_user, naive.split(ratings))
-    lists, items = rows_of(training.recommend_implicit(spark, small_dir)), set().union(*train.values())
+    lists, items = results[training.recommend_implicit], set().union(*train.values())
     assert_ten_unseen_each(lists, train)
     by_chance = sum(10 * len(test[user] & items) / len(items - rated) for user, rated in train.items())
     assert sum(item in test[user] for user, _, item, _ in lists) > 5 * by_chance
 
 
-def test_folds_and_the_last_year_beat_the_mean(spark, small_dir, ratings):
-    folds = sorted(training.cross_validate(spark, small_dir).collect())
+def test_folds_and_the_last_year_beat_the_mean(results, ratings):
+    folds, last_year = results[training.cross_validate], results[training.backtest_by_year][-1]
     train, _ = naive.split(ratings)
     assert {row.fold: row.n_held_out for row in folds} == Counter(naive.bucket("fold", row) for row in train)
     assert folds[0].mean_rmse == pytest.approx(np.mean([row.rmse for row in folds]))
     assert folds[0].mean_rmse < np.mean([row.baseline_rmse for row in folds])
-    last_year = max(training.backtest_by_year(spark, small_dir).collect())
     assert last_year.rmse < last_year.baseline_rmse
 
 
 @pytest.mark.parametrize(
     "query, source, n_fits", [(training.tune_job, "delivered", 250), (training.tune_adaptive, "ratings", 45)]
 )
-def test_tuning_picks_a_setting_that_beats_the_mean(spark, small_dir, request, query, source, n_fits):
+def test_tuning_picks_a_setting_that_beats_the_mean(results, request, query, source, n_fits):
     rows, baseline = scorable(request.getfixturevalue(source))
-    points = query(spark, small_dir).collect()
-    (best,) = (point for point in points if point.is_best)
-    assert len(points) == 25 and sum(len(point.fold_rmse) for point in points) == n_fits
+    (best,) = (point for point in results[query] if point.is_best)
+    assert len(results[query]) == 25 and sum(len(point.fold_rmse) for point in results[query]) == n_fits
     assert best.reg_param < 10 and best.test_rmse < baseline and best.n_scored == len(rows)
 
 
 @pytest.mark.parametrize("query", [training.evaluate_job, training.recommend_job])
-def test_jobs_on_delivered_lines_beat_the_mean(spark, small_dir, delivered, query):
+def test_jobs_on_delivered_lines_beat_the_mean(results, delivered, query):
     rows, baseline = scorable(delivered)
-    result = query(spark, small_dir).first()
-    assert result.n_scored == len(rows) and result.rmse < baseline
+    assert results[query][0].n_scored == len(rows) and results[query][0].rmse < baseline
 
 
 ROWS_WITHOUT_INPUT = {
@@ -118,6 +133,5 @@ ROWS_WITHOUT_INPUT = {
 }
 
 
-@pytest.mark.parametrize("query", ROWS_WITHOUT_INPUT)
-def test_empty_tables_are_no_error(spark, empty_dir, query):
-    assert len(query(spark, empty_dir).collect()) == ROWS_WITHOUT_INPUT[query]
+def test_empty_tables_are_no_error(spark, empty_dir):
+    assert side_by_side(lambda query: len(query(spark, empty_dir).collect()), ROWS_WITHOUT_INPUT) == ROWS_WITHOUT_INPUT
