@@ -23,7 +23,7 @@ def with_outcomes(requests: DataFrame, events: DataFrame, horizon: timedelta = H
     scanned backwards, so a pair with many of both costs their sum and not their product.
     """
     asked = requests.select(*PAIR, F.col("requested_at").alias("at"), F.struct(*requests.columns).alias("request"))
-    rated = events.selectExpr(*PAIR, "event_at AS at", "struct(event_at, event_id, rating) AS outcome")
+    rated = events.distinct().selectExpr(*PAIR, "event_at AS at", "struct(event_at, event_id, rating) AS outcome")
     timeline = asked.unionByName(rated, allowMissingColumns=True).withColumn("slice", period_number("at", SLICE))
 
     later_slices = Window.partitionBy(*PAIR).orderBy(F.desc("slice")).rowsBetween(Window.unboundedPreceding, -1)

@@ -13,11 +13,27 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tastegrid.sources.workspace import RollingCheckpoint
 
 
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """Each distinct row, in the batch in which it first arrives.
+
+    ``dropDuplicates`` would send all copies of a row to one task; an aggregate combines them before the shuffle.
+    On a stream, ``current_timestamp`` is the time of the batch, and stays the same when the batch is replayed.
+    """
+    return (
+        stream.withColumn("batch_time", F.current_timestamp())
+        .groupBy(*stream.columns)
+        .agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
+        .where("is_new")
+        .drop("is_new")
+    )
+
+
 def writer(stream: DataFrame, folder: str, interval: str | None) -> DataStreamWriter:
     """A writer that fires every ``interval``, such as '1 minute', or without one until it has caught up."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}

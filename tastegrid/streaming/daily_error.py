@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tastegrid.columns import TRIPLE
 from tastegrid.functions.calendar import utc_date
 from tastegrid.functions.ratings import rate_events
 from tastegrid.model import FactorModel
 from tastegrid.operators.errors import error_summary, pool_summaries
 from tastegrid.sources.versioned import VersionedTable
-from tastegrid.streaming.batches import for_each_batch
+from tastegrid.streaming.batches import first_arrivals, for_each_batch
 
 
 def start(events: DataFrame, model: FactorModel, folder: str, interval: str | None = None) -> StreamingQuery:
@@ -19,12 +20,13 @@ def start(events: DataFrame, model: FactorModel, folder: str, interval: str | No
 
     def update(fresh: DataFrame, batch: int) -> None:
         scored = model.for_users(fresh).predict(fresh, keep_unscored=True)
-        days = error_summary(scored, utc_date("event_at").alias("event_date"))
+        days = error_summary(scored, "event_date")
         if batch:
             days = pool_summaries(days.unionByName(table.read(batch - 1)), "event_date")
         table.replace(days, batch)
 
-    return for_each_batch(rate_events(events).dropDuplicates(["event_id"]), update, folder, interval)
+    rated = rate_events(events).select("event_id", utc_date("event_at").alias("event_date"), *TRIPLE)
+    return for_each_batch(first_arrivals(rated), update, folder, interval)
 
 
 def read(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,8 +11,8 @@ from tastegrid.functions.calendar import utc_date
 from tastegrid.functions.ratings import rate_events
 from tastegrid.operators.history import LIST_LENGTH, with_titles
 from tastegrid.operators.relational import top_per_group
-from tastegrid.sources.versioned import VersionedTable
-from tastegrid.streaming.batches import for_each_batch
+from tastegrid.sources.versioned import KeyedTable, VersionedTable
+from tastegrid.streaming.batches import first_arrivals, for_each_batch
 
 DAY_ITEM = ["event_date", "item_id"]
 
@@ -20,22 +20,21 @@ DAY_ITEM = ["event_date", "item_id"]
 def start(
     events: DataFrame, catalog: DataFrame, folder: str, k: int = LIST_LENGTH, interval: str | None = None
 ) -> StreamingQuery:
-    """Count distinct raters per UTC day and item, and keep each day's first ``k`` items with their titles.
-
-    Counts only grow. So the new lists follow exactly from the previous lists and the counts that changed.
-    """
+    """Count distinct raters per UTC day and item, and keep each day's first ``k`` items with their titles."""
     lists = _table(events.sparkSession, folder)
-    raters = rate_events(events).select(utc_date("event_at").alias("event_date"), *PAIR).dropDuplicates()
-    counts = raters.groupBy(*DAY_ITEM).agg(F.count("*").alias("n_users"))
+    totals = KeyedTable(events.sparkSession, f"{folder}/counts", DAY_ITEM)
 
-    def update(changed: DataFrame, batch: int) -> None:
+    def update(new_raters: DataFrame, batch: int) -> None:
+        counts = new_raters.groupBy(*DAY_ITEM).agg(F.count("*").alias("n_users"))
         if batch:
-            known = changed.unionByName(lists.read(batch - 1).select(*changed.columns))
-            changed = known.groupBy(*DAY_ITEM).agg(F.max("n_users").alias("n_users"))
-        leaders = top_per_group(changed, ["event_date"], [F.desc("n_users"), "item_id"], k)
+            earlier = totals.read(batch - 1).join(counts, DAY_ITEM, "left_semi")
+            counts = counts.unionByName(earlier).groupBy(*DAY_ITEM).agg(F.sum("n_users").alias("n_users"))
+        totals.upsert(counts, batch)
+        leaders = top_per_group(totals.read(batch), ["event_date"], [F.desc("n_users"), "item_id"], k)
         lists.replace(with_titles(leaders.select("event_date", "place", "item_id", "n_users"), catalog), batch)
 
-    return for_each_batch(counts, update, folder, interval)
+    raters = rate_events(events).select(utc_date("event_at").alias("event_date"), *PAIR)
+    return for_each_batch(first_arrivals(raters), update, folder, interval)
 
 
 def read(spark: SparkSession, folder: str) -> DataFrame:
