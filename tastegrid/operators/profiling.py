@@ -131,6 +131,7 @@ def monthly_growth(ratings: DataFrame) -> DataFrame:
         .groupBy(F.trunc(utc_date("rated_at"), "month").alias("month_start"))
         .agg(F.count("*").alias("n_ratings"), *(F.hll_sketch_agg(f"{s}_id", SKETCH_BITS).alias(s) for s in SIDES))
     )
+    # The window has one row per month, so a single partition is enough.
     so_far = Window.orderBy("month_start")
     return months.select(
         "month_start",

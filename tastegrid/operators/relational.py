@@ -13,6 +13,8 @@ from tastegrid.sources.workspace import checkpoint
 # monotonically_increasing_id() holds the row's number within its partition in this many low bits.
 ROW_BITS = 33
 
+MAX_BROADCAST_KEYS = 2_000_000
+
 
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int, place: str = "place"
@@ -41,6 +43,12 @@ def lookup(facts: DataFrame, summary: DataFrame, on: str | list[str], how: str =
     return facts.join(summary.hint("rebalance"), on, how)
 
 
+def key_set(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The distinct keys of ``rows``, to filter a large table by. Broadcast if ``rows`` are counted to be few."""
+    distinct = rows.select(*keys).distinct()
+    return F.broadcast(distinct) if rows.count() <= MAX_BROADCAST_KEYS else distinct.hint("rebalance")
+
+
 def cogroup(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> PandasCogroupedOps:
     """Cogroup two tables that may descend from the same one, which Spark rejects unless one gets new aliases."""
     return left.groupBy(*keys).cogroup(right.toDF(*right.columns).groupBy(*keys))

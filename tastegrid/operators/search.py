@@ -88,7 +88,9 @@ class ExactSearch:
         def reducer(some: pa.Table, targets: Targets):
             for first, strip in _strips(some, targets):
                 order = scores.full_order(strip)
-                ranked = [targets.ids[order], *([np.take_along_axis(-strip, order, axis=1)] if sharded else [])]
+                ranked = [targets.ids[order]]
+                if sharded:
+                    ranked.append(np.take_along_axis(-strip, order, axis=1))
                 yield _query_ids(some)[first : first + len(strip)], *map(arrays.from_matrix, ranked)
 
         schema = "query_id bigint, target_ids array<bigint>"
@@ -102,7 +104,7 @@ class ExactSearch:
 
         def reducer(some: pa.Table, targets: Targets):
             for first, strip in _strips(some, targets):
-                ids, n_targets = _query_ids(some)[first : first + len(strip)], np.full(*strip.shape)
+                ids, n_targets = _query_ids(some)[first : first + len(strip)], np.full(len(strip), len(targets.ids))
                 yield ids, n_targets, strip.min(axis=1), strip.sum(axis=1), strip.max(axis=1)
 
         parts = self._reduce(queries, reducer, "query_id bigint, n bigint, low double, total double, high double")
@@ -169,31 +171,39 @@ class ExactSearch:
         details: DataFrame | None = None,
     ) -> DataFrame:
         """Run ``reducer`` so that each query meets each target once, or once per row it has in ``details``."""
-        n_tasks = task_count(queries.sparkSession)
-        n_blocks = max(ceil(n_tasks / self._n_shards), ceil(queries.count() / MAX_QUERIES)) if self._sharded else 0
-        queries = queries.repartition(n_tasks, "query_id")
+        rows = queries.repartition(task_count(queries.sparkSession), "query_id")
         if details is not None:
-            queries = queries.join(details, "query_id")
+            rows = rows.join(details, "query_id")
+        lists = None if excluded is None else self._lists(excluded, "target_id", "excluded")
         if self._sharded:
-            queries = queries.withColumn("shard", F.expr(f"explode(sequence(0L, {self._n_shards - 1}))"))
-        if excluded is not None:
-            lists = self._lists(excluded, "target_id", "excluded")
-            queries = queries.join(lists, lists.columns[:-1], "left")
-
-        if self._sharded:
-            queries = queries.withColumn("block", F.expr(f"pmod(xxhash64(query_id), {n_blocks})"))
-            every_block = F.expr(f"explode(sequence(0L, {n_blocks - 1})) AS block")
-            targets = self._targets.select("*", self._shard(), every_block)
-            return reduce_within(queries, targets, ["shard", "block"], reducer, schema)
+            return self._reduce_by_shard(rows, queries.count(), lists, reducer, schema)
+        return self._reduce_by_broadcast(rows, lists, reducer, schema)
 
+    def _reduce_by_broadcast(
+        self, rows: DataFrame, lists: DataFrame | None, reducer: Reducer, schema: str
+    ) -> DataFrame:
         broadcast, arrow_schema = self._broadcast, to_arrow_schema(StructType.fromDDL(schema))
 
         def reduce_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             targets = Targets(*broadcast.value)
-            for batch in batches:
-                yield from _results(reducer, pa.Table.from_batches([batch]), targets, arrow_schema)
+            for chunk in arrays.chunks(batches):
+                for first in range(0, len(chunk), MAX_QUERIES):
+                    yield from _results(reducer, chunk.slice(first, MAX_QUERIES), targets, arrow_schema)
 
-        return queries.mapInArrow(reduce_partition, schema)
+        if lists is not None:
+            rows = rows.join(lists, "query_id", "left")
+        return rows.mapInArrow(reduce_partition, schema)
+
+    def _reduce_by_shard(
+        self, rows: DataFrame, n_queries: int, lists: DataFrame | None, reducer: Reducer, schema: str
+    ) -> DataFrame:
+        n_blocks = max(ceil(task_count(rows.sparkSession) / self._n_shards), ceil(n_queries / MAX_QUERIES))
+        every_shard = f"explode(sequence(0L, {self._n_shards - 1})) AS shard"
+        rows = rows.selectExpr("*", every_shard, f"pmod(xxhash64(query_id), {n_blocks}) AS block")
+        if lists is not None:
+            rows = rows.join(lists, ["query_id", "shard"], "left")
+        targets = self._targets.select("*", self._shard(), F.expr(f"explode(sequence(0L, {n_blocks - 1})) AS block"))
+        return reduce_within(rows, targets, ["shard", "block"], reducer, schema)
 
 
 def reduce_within(
@@ -203,7 +213,7 @@ def reduce_within(
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def reduce_group(some: pa.Table, candidates: pa.Table) -> pa.Table:
-        batches = _results(reducer, some.combine_chunks(), Targets.of(candidates), arrow_schema)
+        batches = _results(reducer, some, Targets.of(candidates), arrow_schema)
         return pa.Table.from_batches(batches, arrow_schema)
 
     return cogroup(queries, targets, keys).applyInArrow(reduce_group, schema)
@@ -231,7 +241,7 @@ def merge_matches(matches: DataFrame, k: int, decimals: int | None = None) -> Da
 
 def _results(reducer: Reducer, some: pa.Table, targets: Targets, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     if len(some) and len(targets.ids):
-        for columns in reducer(some, targets):
+        for columns in reducer(some.combine_chunks(), targets):
             yield pa.record_batch(list(columns), schema)
 
 

@@ -109,14 +109,21 @@ class KeyedTable(VersionedTable):
             return self.replace(self._apply(self.read(previous), changes), version)
         return self.append(changes, version)
 
-    def read(self, as_of: int | None = None) -> DataFrame:
-        """The current row of every key at version ``as_of``, by default the latest."""
+    def read(self, as_of: int | None = None, among: DataFrame | None = None) -> DataFrame:
+        """The current row of every key at version ``as_of``, by default the latest.
+
+        ``among`` has some of the key columns, and drops all other keys straight after the scan.
+        """
+
+        def scan(some: Sequence[_Version]) -> DataFrame:
+            return self._scan(some) if among is None else self._scan(some).join(among, among.columns, "left_semi")
+
         versions = self._versions(as_of)
-        base = self._scan(versions[:1]).drop("table_version")
+        base = scan(versions[:1]).drop("table_version")
         if len(versions) == 1:
             return base
         newest = F.max_by(F.struct(*base.columns, "deleted"), "table_version").alias("newest")
-        return self._apply(base, self._scan(versions[1:]).groupBy(*self.keys).agg(newest).select("newest.*"))
+        return self._apply(base, scan(versions[1:]).groupBy(*self.keys).agg(newest).select("newest.*"))
 
     def _apply(self, base: DataFrame, changes: DataFrame) -> DataFrame:
         return base.join(changes, self.keys, "left_anti").unionByName(_survivors(changes)).select(*base.columns)

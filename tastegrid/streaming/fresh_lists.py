@@ -11,7 +11,7 @@ from tastegrid.model import AlsSettings, FactorModel
 from tastegrid.operators import als
 from tastegrid.operators.history import LIST_LENGTH
 from tastegrid.operators.recommendations import top_items
-from tastegrid.operators.relational import lookup
+from tastegrid.operators.relational import key_set
 from tastegrid.sources.versioned import KeyedTable
 from tastegrid.streaming import current_ratings
 from tastegrid.streaming.batches import for_each_batch
@@ -33,11 +33,12 @@ def start(
 
     def update(changes: DataFrame, batch: int) -> None:
         changes = changes.join(items, "item_id", "left_semi")
-        affected = changes.select("user_id").distinct()
-        rated = lookup(ratings.read(ratings.upsert(changes, batch)), affected, "user_id", "left_semi")
+        ratings.upsert(changes, batch)
+        rated = ratings.read(batch, among=key_set(changes, ["user_id"]))
         model = FactorModel(als.fold_in(rated, items, "user", reg_param), items)
         entries = F.expr("collect_list(struct(place, item_id, score)) AS entries")
         fresh = top_items(model, k, seen=rated, decimals=TIE_DECIMALS).groupBy("user_id").agg(entries)
+        affected = changes.select("user_id").distinct()
         lists.upsert(affected.join(fresh, "user_id", "left").withColumn("deleted", F.isnull("entries")), batch)
 
     return for_each_batch(current_ratings.latest_events(events), update, folder, interval)

@@ -17,7 +17,7 @@ from tastegrid.functions.vectors import dot
 from tastegrid.model import AlsSettings, FactorModel
 from tastegrid.operators.errors import SQUARED_ERROR
 from tastegrid.operators.least_squares import packed, ridge_per_key
-from tastegrid.operators.relational import lookup
+from tastegrid.operators.relational import key_set, lookup
 from tastegrid.sources.versioned import KeyedTable, VersionedTable
 from tastegrid.streaming import current_ratings
 from tastegrid.streaming.batches import for_each_batch
@@ -50,10 +50,11 @@ def start(
         return anchors.where("anchor IS NOT NULL").join(shifts, key, "left").selectExpr(key, shifted)
 
     def update(changes: DataFrame, batch: int) -> None:
-        current = ratings.read(ratings.upsert(changes, batch))
+        ratings.upsert(changes, batch)
         before = _model_at(base, folder, batch - 1)
         fixed = before.items
         for side in SIDES:
+            current = ratings.read(batch, among=key_set(changes, [f"{side}_id"]))
             _changes(spark, folder, side).upsert(solve(side, changes, current, fixed), batch)
             fixed = _side_at(base, folder, side, batch)
         history.append(_summary(changes, before, base, batch), batch)

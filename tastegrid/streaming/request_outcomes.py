@@ -17,7 +17,7 @@ from tastegrid.functions.ratings import rate_events
 from tastegrid.model import FactorModel
 from tastegrid.operators.errors import with_residual
 from tastegrid.operators.outcomes import HORIZON, with_outcomes
-from tastegrid.operators.relational import lookup
+from tastegrid.operators.relational import key_set
 from tastegrid.sources.versioned import KeyedTable, VersionedTable
 from tastegrid.streaming.batches import for_each_batch
 
@@ -42,7 +42,9 @@ def start(
         scored = model.predict(arrivals.where("request_id IS NOT NULL").select(*REQUEST_COLUMNS))
         rated = event_log.read(batch)
         if batch:
-            earlier, rated = _within_reach(arrivals, outcomes.read(batch - 1), rated, horizon)
+            pairs = key_set(arrivals, PAIR)
+            earlier, rated = outcomes.read(batch - 1, among=pairs), rated.join(pairs, PAIR, "left_semi")
+            earlier, rated = _within_reach(arrivals, earlier, rated, horizon)
             scored = scored.unionByName(earlier.select(*scored.columns))
         outcomes.upsert(with_residual(with_outcomes(scored.dropDuplicates(), rated, horizon)), batch)
 
@@ -60,7 +62,7 @@ def read(spark: SparkSession, folder: str) -> DataFrame:
 def _within_reach(
     arrivals: DataFrame, requests: DataFrame, events: DataFrame, horizon: timedelta
 ) -> tuple[DataFrame, DataFrame]:
-    """The requests whose outcome a batch can change, and the events that can answer them.
+    """The requests close enough in time for a batch to change their outcome, and the events that can answer them.
 
     The bounds on time reach the scans, which skip the files of older batches.
     """
@@ -68,9 +70,7 @@ def _within_reach(
     first, last = arrivals.selectExpr(f"zeroifnull(min({at}))", f"zeroifnull(max({at}))").first()
     span = f"BETWEEN timestamp_micros({first - micros(horizon)}) AND timestamp_micros({last + micros(horizon)})"
     requests = requests.where(f"requested_at {span} AND requested_at <= timestamp_micros({last})")
-    events = events.where(f"event_at {span}")
-    pairs = arrivals.select(*PAIR).distinct()
-    return lookup(requests, pairs, PAIR, "left_semi"), lookup(events, pairs, PAIR, "left_semi")
+    return requests, events.where(f"event_at {span}")
 
 
 def _table(spark: SparkSession, folder: str) -> KeyedTable:

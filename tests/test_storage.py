@@ -57,6 +57,7 @@ def test_upserts_and_deletions_survive_compaction(spark, tmp_path):
         expected = {key: value for key, value in (expected | changes).items() if value}
         assert rows_of(table.read()) == sorted(expected.items())
     assert len(list(tmp_path.glob("*/*-full"))) == 2
+    assert rows_of(table.read(among=inline_rows(spark, [(1,), (4,)], "key int"))) == [(4, 5)]
 
 
 def test_rolling_checkpoint_keeps_one_table_and_cleans_up(spark):
