@@ -120,14 +120,14 @@ def replace_columns(table: pa.Table, columns: dict[str, pa.Array]) -> pa.Table:
     return pa.table({name: columns.get(name, table[name]) for name in table.column_names})
 
 
-def chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Gather a partition's batches into non-empty tables of about ``CHUNK_BYTES``."""
+def chunks(batches: Iterable[pa.RecordBatch], n_bytes: int | None = None) -> Iterator[pa.Table]:
+    """Gather a partition's batches into non-empty tables of about ``n_bytes``, by default ``CHUNK_BYTES``."""
     held, held_bytes = [], 0
     for batch in batches:
         if batch.num_rows:
             held.append(batch)
             held_bytes += batch.nbytes
-        if held_bytes >= CHUNK_BYTES:
+        if held_bytes >= (n_bytes or CHUNK_BYTES):
             yield pa.Table.from_batches(held)
             held, held_bytes = [], 0
     if held:

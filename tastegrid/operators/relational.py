@@ -59,9 +59,28 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
 
     A range sort numbers the rows within each partition; only the partitions' sizes are collected.
     """
-    ordered = checkpoint(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
-    partition = f"int(shiftright({name}, {ROW_BITS}))"
-    sizes = dict(ordered.groupBy(F.expr(partition)).count().collect())
-    firsts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
-    first = f"CAST(split('{','.join(map(str, firsts))}', ',') AS array<bigint>)[{partition}]"
-    return ordered.withColumn(name, F.expr(f"{first} + {name} % {1 << ROW_BITS}"))
+    ordered = _in_ranges(rows, order, name)
+    before = _total_before_partition(ordered, name, F.count("*"))
+    return ordered.withColumn(name, before + F.col(name) % (1 << ROW_BITS) + 1)
+
+
+def with_offsets(rows: DataFrame, order: Sequence[Column | str], size: str, name: str) -> DataFrame:
+    """Give each row the sum of ``size`` over all rows before it in the given order, as :func:`number_rows` does."""
+    ordered = _in_ranges(rows, order, name)
+    before = _total_before_partition(ordered, name, F.sum(size))
+    within = F.sum(size).over(Window.partitionBy(_partition_of(name)).orderBy(name))
+    return ordered.withColumn(name, before + within - F.col(size))
+
+
+def _in_ranges(rows: DataFrame, order: Sequence[Column | str], row_id: str) -> DataFrame:
+    return checkpoint(rows.orderBy(*order).withColumn(row_id, F.monotonically_increasing_id()))
+
+
+def _partition_of(row_id: str) -> Column:
+    return F.shiftright(row_id, ROW_BITS).cast("int")
+
+
+def _total_before_partition(ordered: DataFrame, row_id: str, total: Column) -> Column:
+    totals = dict(ordered.groupBy(_partition_of(row_id)).agg(total).collect())
+    before = accumulate((totals.get(index, 0) for index in range(max(totals, default=0))), initial=0)
+    return F.split(F.lit(",".join(map(str, before))), ",").cast("array<bigint>")[_partition_of(row_id)]

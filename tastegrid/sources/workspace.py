@@ -9,13 +9,16 @@ import logging
 import re
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tastegrid.sources import folders
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # The elements of vectors hardly ever repeat, so building a dictionary of them would only cost time.
 PARQUET_OPTIONS = {"parquet.enable.dictionary#features.list.element": "false"}
@@ -68,38 +71,65 @@ def checkpoint_table(rows: DataFrame, label: str, partition_by: Sequence[str] =
     The table is removed when the application ends.
     """
     spark, path = rows.sparkSession, new_work_folder(rows.sparkSession, label)
-    rows.write.options(**PARQUET_OPTIONS).partitionBy(*partition_by).parquet(path)
+    table = _written(rows, path, PARQUET_OPTIONS, partition_by)
     file_system, location = folders.locate(spark, path)
     file_system.deleteOnExit(location)
-    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    return table
 
 
-class RollingCheckpoint:
-    """Cuts the lineage of an iterative job with written tables, keeping only the newest.
+def _written(rows: DataFrame, path: str, options: Mapping[str, str], partition_by: Sequence[str] = ()) -> DataFrame:
+    rows.write.options(**options).partitionBy(*partition_by).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
-    The tables lie in a new work folder, which goes when the ``with`` block ends.
-    """
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within this block Spark frees a write's shuffle files when it ends, not at a later garbage collection."""
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        if before != "true":
+            spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+
+
+class Scratch:
+    """The intermediate tables of one job. They lie in a new work folder, which goes when the ``with`` block ends."""
 
     def __init__(self, spark: SparkSession, label: str):
         self._spark = spark
         self._folder = new_work_folder(spark, label)
-        self._written = 0
 
-    def __call__(self, rows: DataFrame) -> DataFrame:
-        """Write ``rows`` and read them back. The result of the previous call can no longer be used."""
-        path = f"{self._folder}/{self._written}"
-        rows.write.options(**LARGE_ROW_OPTIONS).parquet(path)
-        if self._written:
-            self._remove(f"/{self._written - 1}")
-        self._written += 1
-        return self._spark.read.schema(rows.schema).parquet(path)
-
-    def __enter__(self) -> RollingCheckpoint:
+    def new_path(self) -> str:
+        """A path inside the folder that is not used yet."""
+        return f"{self._folder}/{uuid.uuid4().hex}"
+
+    def table(self, rows: DataFrame, options: Mapping[str, str] = PARQUET_OPTIONS) -> DataFrame:
+        """Write ``rows``, free the shuffles that made them, and read them back."""
+        with releasing_shuffles(self._spark):
+            return _written(rows, self.new_path(), options)
+
+    def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *error: object) -> None:
-        self._remove()
+        self._remove(self._folder)
 
-    def _remove(self, subfolder: str = "") -> None:
-        file_system, location = folders.locate(self._spark, self._folder + subfolder)
+    def _remove(self, path: str) -> None:
+        file_system, location = folders.locate(self._spark, path)
         file_system.delete(location, True)
+
+
+class RollingCheckpoint(Scratch):
+    """Cuts the lineage of an iterative job with written tables, keeping only the newest."""
+
+    _newest: str | None = None
+
+    def __call__(self, rows: DataFrame) -> DataFrame:
+        """Write ``rows`` and read them back. The result of the previous call can no longer be used."""
+        previous, self._newest = self._newest, self.new_path()
+        table = _written(rows, self._newest, LARGE_ROW_OPTIONS)
+        if previous:
+            self._remove(previous)
+        return table
