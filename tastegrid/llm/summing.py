@@ -1,0 +1,51 @@
+"""Add up one fixed-size array per partition without sending each of them to one place."""
+
+from __future__ import annotations
+
+import math
+from collections import defaultdict
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from tastegrid.kernels import arrays
+
+STRIP_CELLS = 4096
+STRIP_SCHEMA = "strip bigint, cells binary"
+
+
+def sum_over_partitions(
+    rows: DataFrame, shape: tuple[int, ...], add: Callable[[np.ndarray, pa.RecordBatch], None]
+) -> np.ndarray:
+    """The array that results from calling ``add(total, batch)`` on every batch of ``rows``, starting from zeros.
+
+    Each partition's total is cut into strips, which are shuffled and summed; only the final array is collected.
+    """
+    n_cells = math.prod(shape)
+    n_strips = -(-n_cells // STRIP_CELLS)
+
+    def as_batch(numbers: np.ndarray, strips: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch({"strip": numbers, "cells": arrays.pack(strips, np.ones(len(strips), np.int64))})
+
+    def total_of_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        strips = np.zeros((n_strips, STRIP_CELLS))
+        for batch in batches:
+            add(strips.ravel()[:n_cells].reshape(shape), batch)
+        used = np.flatnonzero(strips.any(axis=1))
+        yield as_batch(used, strips[used])
+
+    def total_of_strips(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = defaultdict(float)
+        for batch in batches:
+            for number, cells in zip(batch["strip"].to_pylist(), batch["cells"]):
+                sums[number] += np.frombuffer(cells.as_buffer())
+        if sums:
+            yield as_batch(np.array(list(sums)), np.stack(list(sums.values())))
+
+    partial = rows.mapInArrow(total_of_partition, STRIP_SCHEMA)
+    total = np.zeros((n_strips, STRIP_CELLS))
+    for number, cells in partial.repartition("strip").mapInArrow(total_of_strips, STRIP_SCHEMA).collect():
+        total[number] = np.frombuffer(cells)
+    return total.ravel()[:n_cells].reshape(shape)
