@@ -16,11 +16,11 @@ from tastegrid.sources.tables import SCHEMAS
 from tests.naive import Vectors
 
 
-def run_sql(sql: str, data_dir: str) -> pa.Table:
+def run_sql(sql: str, data_dir: str, tables: Collection[str] = tuple(SCHEMAS)) -> pa.Table:
     """The result of a statement over the tables in a folder."""
     with duckdb.connect() as connection:
         connection.sql("SET TimeZone = 'UTC'")
-        for name in SCHEMAS:
+        for name in tables:
             path = Path(data_dir, f"{name}.parquet")
             connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
         return connection.sql(sql).to_arrow_table()
