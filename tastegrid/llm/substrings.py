@@ -30,7 +30,9 @@ WINDOW_WORDS = 20
 CHUNK_BYTES = 24 << 20
 
 # ``n_windows`` windows from word ``start`` of a document on, with the 96-bit ``(name, check)`` of their content.
-OCCURRENCE_SCHEMA = "name bigint, check int, doc_id bigint, text_hash bigint, start int, n_windows int, settled boolean"
+OCCURRENCE_SCHEMA = (
+    "name bigint, check int, doc_id bigint, text_hash bigint, start int, n_windows int, settled boolean, recurs boolean"
+)
 SAME_CONTENT = ("name", "check", "settled")
 
 
@@ -81,7 +83,7 @@ def _windows_with_shared_anchors(corpus: DataFrame, window: int) -> DataFrame:
         return _as_occurrences(batch, words, names, np.zeros_like(names), starts[first], last - first + 1)
 
     n_equal = F.count("*").over(Window.partitionBy(*SAME_CONTENT))
-    return _windows_by_document(_occurrences(corpus, anchors), n_equal > 1)
+    return _windows_by_document(_occurrences(corpus, anchors), F.col("recurs") | (n_equal > 1))
 
 
 def _repeated_windows(suspects: DataFrame, window: int) -> DataFrame:
@@ -106,8 +108,8 @@ def _occurrences(corpus: DataFrame, find: Callable[[pa.RecordBatch], pa.RecordBa
 def settle_local_repeats(found: pa.Table) -> pa.Table:
     """Mark as ``settled`` the occurrences that have an earlier equal in this table, and salt their names.
 
-    They need no comparison any more, so they spread evenly over the shuffle. A passage that a third of all documents
-    share thus sends its group one row per chunk, as a partial aggregate would.
+    They need no comparison any more, so they spread evenly over the shuffle; the earliest notes that it ``recurs``.
+    A passage that a third of all documents share thus sends its group one row per chunk, like a partial aggregate.
     """
     names = arrays.numbers(found["name"]).copy()
     order = np.argsort(names)
@@ -121,14 +123,17 @@ def settle_local_repeats(found: pa.Table) -> pa.Table:
     order = np.lexsort(keys[::-1])
     shared, keys = shared[order], [key[order] for key in keys]
     distinct, _ = arrays.runs(*keys)
-    earliest, _ = arrays.runs(*keys[: len(content)])
-
-    kept, settled = np.ones(len(names), bool), np.zeros(len(names), bool)
-    kept[shared], settled[shared] = False, True
-    kept[shared[distinct]], settled[shared[earliest]] = True, False
-    names[settled] = arrays.numbers(found["text_hash"])[settled] + arrays.numbers(found["doc_id"].fill_null(0))[settled]
-    salted = arrays.replace_columns(found, {"name": names, "check": pc.if_else(settled, np.int32(0), found["check"])})
-    return salted.append_column("settled", pa.array(settled)).filter(kept)
+    earliest, n_places = arrays.runs(*(key[distinct] for key in keys[: len(content)]))
+
+    # Repeated rows find each occurrence several times; it is kept once.
+    kept, settled, recurs = np.ones(len(names), bool), np.zeros(len(names), bool), np.zeros(len(names), bool)
+    kept[shared], shared = False, shared[distinct]
+    kept[shared], settled[shared] = True, True
+    settled[shared[earliest]], recurs[shared[earliest]] = False, n_places > 1
+    salts = arrays.numbers(found["text_hash"]) + arrays.numbers(found["doc_id"].fill_null(0))
+    salted = {"name": np.where(settled, salts, names), "check": pc.if_else(settled, np.int32(0), found["check"])}
+    found = arrays.replace_columns(found, salted).append_column("settled", [settled]).append_column("recurs", [recurs])
+    return found.filter(kept)
 
 
 def _as_occurrences(
