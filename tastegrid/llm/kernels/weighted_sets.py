@@ -30,7 +30,7 @@ def consistent_samples(
             t = np.floor(log_weights[strip] / r + beta)
             log_a = np.log(c) - r * (t - beta + 1)
             best = log_a.argmin(axis=1)
-            drawn = elements[strip][best] + arrays.scramble(t[every, best].astype(np.int64))
+            drawn = arrays.scramble(elements[strip][best].view(np.int64) + t[every, best].astype(np.int64))
             better = log_a[every, best] < lowest
             row[better], lowest[better] = drawn[better], log_a[every, best][better]
     return samples
