@@ -21,7 +21,7 @@ from tastegrid.llm.expressions import hash_of, marked_grams, position_of, slidin
 from tastegrid.sources.workspace import Scratch, checkpoint_table
 
 # Accepts both cases, so words can be counted without lower-casing the text.
-WORD_PATTERN = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+WORD_PATTERN = r"[\p{Alnum}\P{ASCII}]+"
 
 WINDOW_WORDS = 13
 

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 DOCUMENT_KEY = ("doc_id", "text_hash")
 
-# A word is a run of anything but ASCII white space.
-WORD_PATTERN = r"[^\x20\x09-\x0D]+"
+# A word is a run of anything but ASCII white space, which is all that Spark's regular expressions count as such.
+WORD_PATTERN = r"\S+"
 
 # Rows of a few numbers each; this many make a hash table of some tens of megabytes.
 MAX_BROADCAST_ROWS = 500_000

@@ -19,7 +19,7 @@ from tastegrid.llm.documents import whole_text
 from tastegrid.llm.expressions import POSITION_BITS, hash_of, let, mark, marked_grams, position_of
 
 # Words, but single characters in the East Asian scripts that are written without spaces.
-WORDS = r"[^\x20\x09-\x0D⺀-鿿]+|[⺀-鿿]"
+WORDS = r"[^\s\x{2E80}-\x{9FFF}]+|\S"
 CHARACTERS = r"(?s)."
 
 
