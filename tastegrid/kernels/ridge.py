@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 
-from tastegrid.kernels.arrays import ranges, starts_of
+from tastegrid.kernels.arrays import factorize, ranges, starts_of
 
 # Doubles per stack of problems; small enough to stay in the processor's cache.
 STACK_ELEMENTS = 1 << 16
 LONG_KEY_EQUATIONS = 4096
 
+# Normal equations lose a penalty that is this many times smaller than their entries in rounding.
+MAX_GRAM_RATIO = 1e9
+
 BLOCK_PIVOT_ATTEMPTS = 12
 PIVOT_TOLERANCE = 1e-9
 
@@ -26,7 +30,7 @@ class Equations(NamedTuple):
     weights: np.ndarray
     vectors: np.ndarray
 
-    def select(self, sizes: np.ndarray, index: np.ndarray) -> Equations:
+    def select(self, sizes: np.ndarray, index: np.ndarray | slice) -> Equations:
         """The equations at ``index``, in new runs."""
         return Equations(sizes, self.rows[index], self.targets[index], self.weights[index], self.vectors)
 
@@ -40,15 +44,19 @@ def solve(equations: Equations, penalties: np.ndarray, nonnegative: bool = False
     return solutions
 
 
-def solve_implicit(equations: Equations, background: np.ndarray, confidence: float) -> np.ndarray:
+def solve_implicit(equations: Equations, gram: np.ndarray, penalties: np.ndarray, confidence: float) -> np.ndarray:
     """Per key, the vector for implicit feedback (Hu, Koren and Volinsky, 2008).
 
-    ``background`` is the regularised Gram matrix of all fixed vectors, which pulls every score towards 0;
-    the equations pull with the weight ``1 + confidence``. Whitening by it leaves a plain ridge problem.
+    ``gram`` is the Gram matrix of all fixed vectors, which pulls every score towards 0; the equations pull with
+    the weight ``1 + confidence``. Whitening by it and the key's penalty leaves a plain ridge problem.
     """
-    whiten = np.linalg.inv(np.linalg.cholesky(background))
-    whitened = equations._replace(vectors=equations.vectors @ whiten.T.astype(equations.vectors.dtype))
-    return (1 + 1 / confidence) * solve(whitened, np.full(len(equations.sizes), 1 / confidence)) @ whiten
+    values, axes = np.linalg.eigh(gram)
+    solutions = np.empty((len(equations.sizes), len(gram)))
+    for keys, design, targets in _stacks(equations._replace(vectors=equations.vectors @ axes)):
+        scale = (np.maximum(values, 0) + penalties[keys, None]) ** -0.5
+        whitened = _solve_free(design * scale[:, None], targets, np.full(len(keys), 1 / confidence))
+        solutions[keys] = scale * whitened[..., 0]
+    return (1 + 1 / confidence) * solutions @ axes.T
 
 
 def condense(equations: Equations) -> tuple[np.ndarray, np.ndarray]:
@@ -69,6 +77,32 @@ def condense(equations: Equations) -> tuple[np.ndarray, np.ndarray]:
     return condensed, sizes
 
 
+def compact(equations: Equations) -> Equations:
+    """Equivalent equations that take little space: long keys are condensed, and unused vectors dropped."""
+    is_long = equations.sizes > equations.vectors.shape[1] + 1
+    of_long = np.repeat(is_long, equations.sizes)
+    condensed, _ = condense(equations.select(equations.sizes[is_long], of_long))
+    used, places = factorize(equations.rows[~of_long])
+
+    sizes = np.minimum(equations.sizes, condensed.shape[1])
+    new = np.repeat(is_long, sizes)
+    rows, targets, weights = np.empty(len(new), np.int64), np.empty(len(new)), np.ones(len(new))
+    rows[~new], targets[~new], weights[~new] = places, equations.targets[~of_long], equations.weights[~of_long]
+    rows[new], targets[new] = len(used) + np.arange(len(condensed)), condensed[:, -1]
+    vectors = np.concatenate([equations.vectors.take(used, axis=0), condensed[:, :-1]], dtype=equations.vectors.dtype)
+    return Equations(sizes, rows, targets, weights, vectors)
+
+
+def normal_equations(equations: Equations) -> np.ndarray:
+    """Per key, the Gram matrix of its rows ``[vector, target]``. Unlike condensed rows, these can be subtracted."""
+    width = equations.vectors.shape[1] + 1
+    grams = np.empty((len(equations.sizes), width, width))
+    for keys, design, targets in _stacks(equations):
+        stack = np.concatenate([design, targets], axis=2)
+        grams[keys] = stack.mT @ stack
+    return grams
+
+
 def squared_errors(equations: Equations, solutions: np.ndarray) -> np.ndarray:
     """Per key, the sum of squared residuals under its solution."""
     errors = np.empty(len(equations.sizes))
@@ -116,24 +150,49 @@ def _gather(equations: Equations, starts: np.ndarray, sizes: np.ndarray, height:
 
 
 def _shortened(equations: Equations, start: int, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """A square root of one key's normal equations, which are summed a piece at a time to stay in the cache."""
-    height, gram = max(1, STACK_ELEMENTS // equations.vectors.shape[1]), 0
-    for done in range(0, size, height):
-        (piece,) = np.concatenate(_gather(equations, np.array([start + done]), np.array([size - done]), height), axis=2)
-        gram = gram + piece.T @ piece
-    values, axes = np.linalg.eigh(gram)
-    root = (axes * np.sqrt(np.maximum(values, 0))).T[None]
-    return root[..., :-1], root[..., -1:]
+    """A square root of one key's normal equations, which are summed a piece at a time to stay in the cache.
+
+    Where huge values would drown the others in that sum, the slower QR decomposition takes over.
+    """
+    height = max(1, STACK_ELEMENTS // equations.vectors.shape[1])
+
+    def pieces() -> Iterator[np.ndarray]:
+        for done in range(0, size, height):
+            yield np.concatenate(_gather(equations, np.array([start + done]), np.array([size - done]), height), 2)[0]
+
+    with np.errstate(over="ignore", invalid="ignore"):
+        gram = sum(piece.T @ piece for piece in pieces())
+    if gram.trace() <= size * MAX_GRAM_RATIO**0.5:
+        values, axes = np.linalg.eigh(gram)
+        root = (axes * np.sqrt(np.maximum(values, 0))).T
+    else:
+        root = reduce(lambda done, piece: np.linalg.qr(np.vstack([piece, done]), "r"), pieces(), np.zeros(gram.shape))
+    return root[None, :, :-1], root[None, :, -1:]
 
 
 def _solve_free(design: np.ndarray, targets: np.ndarray, penalties: np.ndarray) -> np.ndarray:
     """Most users have far fewer ratings than the model has dimensions; the dual form is then much smaller."""
     dual = design.shape[1] < design.shape[2]
-    gram = design @ design.mT if dual else design.mT @ design
-    np.einsum("kii->ki", gram)[...] += penalties[:, None]
+    with np.errstate(over="ignore", invalid="ignore"):
+        gram = design @ design.mT if dual else design.mT @ design
+    diagonals = np.einsum("kii->ki", gram)
+    if not (safe := diagonals.max(axis=1) <= MAX_GRAM_RATIO * penalties).all():
+        solutions = np.empty((len(design), design.shape[2], 1))
+        for chosen, method in ((safe, _solve_free), (~safe, _solve_by_singular_values)):
+            solutions[chosen] = method(design[chosen], targets[chosen], penalties[chosen])
+        return solutions
+    diagonals += penalties[:, None]
     return design.mT @ np.linalg.solve(gram, targets) if dual else np.linalg.solve(gram, design.mT @ targets)
 
 
+def _solve_by_singular_values(design: np.ndarray, targets: np.ndarray, penalties: np.ndarray) -> np.ndarray:
+    """Never squares the design, so it keeps the penalty beside values of any size."""
+    left, values, right = np.linalg.svd(design, full_matrices=False)
+    length = np.hypot(values, np.sqrt(penalties)[:, None])
+    is_noise = values <= values[:, :1] * np.finfo(float).eps * max(design.shape[1:])
+    return right.mT @ (np.where(is_noise, 0, values / length / length)[..., None] * (left.mT @ targets))
+
+
 def _solve_nonnegative(design: np.ndarray, targets: np.ndarray, penalties: np.ndarray) -> np.ndarray:
     """Block principal pivoting (Kim and Park, 2011): guess which elements are positive, solve, correct the guess.
 

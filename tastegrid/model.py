@@ -17,7 +17,7 @@ class AlsSettings:
     """How to train. The defaults are the settings that cross-validation favours on movie ratings.
 
     With ``implicit_confidence`` the stars are ignored: every rated pair is a positive example with that
-    much extra weight, and ``reg_param`` is not scaled by the number of ratings.
+    much extra weight, and every other pair a negative one with weight 1.
     """
 
     rank: int = 75

@@ -3,27 +3,41 @@
 The loss sums, over all ratings, the squared error plus ``reg_param`` times the squared lengths of that
 rating's two vectors (Zhou et al., 2008). This is the model of ``pyspark.ml.recommendation.ALS``, which
 :mod:`tastegrid.operators.spark_ml` offers too. Unlike that estimator, these functions split hot users and
-items over many tasks, take 64-bit ids, start from given vectors and train many models in one pass.
+items over many tasks, take 64-bit ids, start from given vectors and train many models on one copy of the ratings.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import replace
-from itertools import pairwise
-from math import sqrt
+from collections.abc import Callable, Iterator, Sequence
 
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastegrid.columns import OTHER_SIDE, PAIR
+from tastegrid.columns import OTHER_SIDE
 from tastegrid.functions.ratings import usable
-from tastegrid.kernels.tiles import MODEL_KEYS
+from tastegrid.kernels import arrays
 from tastegrid.model import AlsSettings, FactorModel
-from tastegrid.operators.alternation import Alternation
+from tastegrid.operators.alternation import MAX_FLOAT_RATING, Alternation, JoinedAlternation, Run, rated_pairs
+from tastegrid.operators.blocked import BlockedAlternation, BlockedMatrix
 from tastegrid.operators.least_squares import packed, ridge_per_key
+from tastegrid.session import core_count
 from tastegrid.sources.tables import inline_rows
-from tastegrid.sources.workspace import RollingCheckpoint, checkpoint_table
+from tastegrid.sources.workspace import Scratch, checkpoint_table
+
+# For learning which pairs get rated at all. The penalty scales with the weights in the loss (Rendle et al., 2022), so
+# twice the users leave the item vectors as they are, and the same values serve tables of any size.
+IMPLICIT_SETTINGS = AlsSettings(reg_param=0.04, implicit_confidence=100.0)
+
+# The most that the item vectors of the runs in one pass may take, as doubles: 400,000 items at rank 75.
+MAX_ITEM_BYTES = 256 << 20
+ITEM_OVERHEAD_BYTES = 64
+
+# Ratings per core, summed over its runs, that one pass takes on. More would only pile up shuffle files.
+PASS_RATINGS_PER_CORE = 3_500_000
+
+# A pair's squared errors, given the mean and the scatter of its ratings.
+PAIR_SQUARED_ERROR = "n_ratings * pow(rating - prediction, 2) + spread"
 
 # Writes the vectors reached after some number of iterations, and returns them as written.
 Saver = Callable[[DataFrame, int], DataFrame]
@@ -40,45 +54,51 @@ def fit(
     save: Saver = _save_in_work_folder,
     save_every: int | None = None,
 ) -> FactorModel:
-    """Train on the usable ratings. Both sides of the model also carry ``n_ratings``.
+    """Train on the usable ratings, however far off the scale. Both sides of the model also carry ``n_ratings``.
 
-    Items start at random, and vectors are floats. Given ``start(item_id, features)``, items start there,
-    or at zero if it lacks them; nothing is random then, and vectors are doubles. The vectors go to ``save``
-    at the end, and also every ``save_every`` iterations.
+    Items start at random, and vectors are floats unless a rating exceeds ``MAX_FLOAT_RATING``. Given
+    ``start(item_id, features)``, items start there, or at zero if it lacks them; nothing is random then, and vectors
+    are doubles. The vectors go to ``save`` at the end, and also every ``save_every`` iterations.
     """
-    with RollingCheckpoint(ratings.sparkSession, "als") as cut_lineage:
-        training = _begin(ratings, settings, start, cut_lineage)
-        for done, stop in pairwise([*range(0, settings.max_iter, save_every or settings.max_iter), settings.max_iter]):
-            training.iterate(stop - done)
-            if stop < settings.max_iter:
-                training.cut_lineage()
-            vectors = save(training.vectors().drop(*MODEL_KEYS), stop)
+    with Scratch(ratings.sparkSession, "als") as scratch:
+        training = _begin(ratings, settings, start, scratch)
+        for done in range(1, settings.max_iter + 1):
+            training.iterate()
+            if done == settings.max_iter or (save_every and done % save_every == 0):
+                vectors = save(training.vectors().drop("run"), done)
     return FactorModel.from_vectors(vectors, settings)
 
 
-def fit_grid(
-    ratings: DataFrame, grid: Sequence[AlsSettings], n_samples: int, cut_lineage: RollingCheckpoint
-) -> DataFrame:
-    """Train every setting on every sample in one pass: ``(side, sample, point, id, n_ratings, features)``.
+def passes(
+    ratings: DataFrame, runs: Sequence[Run], scratch: Scratch, start: DataFrame | None = None
+) -> Iterator[tuple[list[int], Alternation]]:
+    """Prepare ``ratings(user_id, item_id, rating, part)`` once, and start the runs in groups that train together.
 
-    Each rating lists the ``samples`` it is part of. ``point`` is the position in ``grid``, whose settings
-    must agree in ``max_iter``. The result lasts as long as ``cut_lineage`` keeps it.
+    Yields each group's positions in ``runs``, which agree in ``max_iter``. Finish with one before taking the next.
     """
-    (max_iter,) = {settings.max_iter for settings in grid}
-    training = Alternation(usable(ratings), grid, cut_lineage, n_samples)
-    training.start_at_random()
-    training.iterate(max_iter)
-    return cut_lineage(training.vectors())
-
-
-def implicit_settings(ratings: DataFrame, base: AlsSettings = AlsSettings(max_iter=5)) -> AlsSettings:
-    """Settings for implicit feedback that suit the size of the data.
-
-    The penalty works as a threshold on the matrix's singular values, which grow with the root of the
-    number of pairs. A fixed one would let a large model spend each dimension on a single popular item.
-    """
-    n_pairs = usable(ratings).select(*PAIR).distinct().count()
-    return replace(base, reg_param=0.8 * sqrt(max(1, n_pairs)), implicit_confidence=20.0)
+    ratings = usable(ratings)
+    (implicit,) = {run.settings.implicit_confidence is not None for run in runs}
+    item_bytes = [8 * run.settings.rank + ITEM_OVERHEAD_BYTES for run in runs]
+    max_items = MAX_ITEM_BYTES // max(item_bytes)
+    largest = F.expr("double(max(abs(rating))) AS largest")
+    items = ratings.groupBy(F.col("item_id").cast("bigint")).agg(F.count("*").alias("n"), largest)
+    items = items.limit(max_items + 1).toArrow()
+
+    def dtype(largest_rating: float | None) -> str:
+        return "float32" if start is None and (largest_rating or 0) <= MAX_FLOAT_RATING else "float64"
+
+    if len(items) > max_items:
+        pairs = scratch.table(rated_pairs(ratings, implicit))
+        precision = dtype(pairs.agg(largest).first()[0])
+        yield from (([n], JoinedAlternation(pairs, run, start, precision, scratch)) for n, run in enumerate(runs))
+        return
+
+    n_ratings, work_per_pass = pc.sum(items["n"]).as_py() or 0, PASS_RATINGS_PER_CORE * core_count(ratings.sparkSession)
+    groups = _grouped(runs, [max(len(items) * size / MAX_ITEM_BYTES, n_ratings / work_per_pass) for size in item_bytes])
+    item_ids, precision = arrays.numbers(items["item_id"]), dtype(pc.max(items["largest"]).as_py())
+    matrix = BlockedMatrix(rated_pairs(ratings, implicit), item_ids, n_ratings, max(map(len, groups)), scratch)
+    for group in groups:
+        yield group, BlockedAlternation(matrix, [runs[n] for n in group], start, precision)
 
 
 def fold_in(ratings: DataFrame, fixed: DataFrame, side: str, reg_param: float = AlsSettings.reg_param) -> DataFrame:
@@ -95,39 +115,34 @@ def learning_curve(
 ) -> DataFrame:
     """``(iteration, loss, rmse, converged)`` until the loss falls by at most the share ``min_gain``.
 
-    ``loss`` and ``rmse`` are means over the training ratings; ``settings.max_iter`` ends the curve at the
-    latest. The loss is read only where the lineage is cut, so a few iterations may run and be discarded.
+    ``loss`` and ``rmse`` are means over the training ratings; ``settings.max_iter`` ends the curve at the latest.
     """
-    spark = ratings.sparkSession
-    pairs = usable(ratings).groupBy(*PAIR).agg(F.expr("count(*) AS n"), F.expr("var_pop(rating) AS variance"))
-    # Tiles hold each pair's mean rating; the spread around it is error that no model can remove.
-    n_ratings, spread = pairs.selectExpr("sum(n)", "sum(n * variance)").first()
-
-    curve, converged = [], False
-    with RollingCheckpoint(spark, "als") as cut_lineage:
-        training = _begin(ratings, settings, start, cut_lineage)
-        while n_ratings and not converged and len(curve) < settings.max_iter:
-            for _ in range(min(training.iterations_per_cut, settings.max_iter - len(curve))):
-                training.iterate()
-                training.record_fit()
-            training.cut_lineage()
-            for sums in sorted(training.recorded_fits().collect())[len(curve) :]:
-                mse = (sums.squared_error + spread) / n_ratings
-                loss = mse + settings.reg_param * sums.squared_length / n_ratings
-                converged = bool(curve) and loss >= (1 - min_gain) * curve[-1][1]
-                curve.append((len(curve) + 1, loss, mse**0.5, converged))
-                if converged:
-                    break
-    return inline_rows(spark, curve, "iteration int, loss double, rmse double, converged boolean")
-
-
-def _begin(
-    ratings: DataFrame, settings: AlsSettings, start: DataFrame | None, cut_lineage: RollingCheckpoint
-) -> Alternation:
-    one_sample = usable(ratings).withColumn("samples", F.array(F.lit(0)))
-    training = Alternation(one_sample, [settings], cut_lineage, dtype="float32" if start is None else "float64")
-    if start is None:
-        training.start_at_random()
-    else:
-        training.start_from(start)
+    means = (f"sum({term}) / sum(n_ratings)" for term in (PAIR_SQUARED_ERROR, "n_ratings * squared_lengths"))
+    means, curve, converged = list(means), [], False
+    with Scratch(ratings.sparkSession, "als") as scratch:
+        training = _begin(ratings, settings, start, scratch)
+        while not converged and len(curve) < settings.max_iter:
+            training.iterate()
+            mse, squared_lengths = training.tested_pairs().selectExpr(*means).first()
+            if mse is None:
+                break
+            loss = mse + settings.reg_param * squared_lengths
+            converged = bool(curve) and loss >= (1 - min_gain) * curve[-1][1]
+            curve.append((len(curve) + 1, loss, mse**0.5, converged))
+    return inline_rows(ratings.sparkSession, curve, "iteration int, loss double, rmse double, converged boolean")
+
+
+def _begin(ratings: DataFrame, settings: AlsSettings, start: DataFrame | None, scratch: Scratch) -> Alternation:
+    ((_, training),) = passes(ratings.withColumn("part", F.lit(0)), [Run(settings)], scratch, start)
     return training
+
+
+def _grouped(runs: Sequence[Run], loads: Sequence[float]) -> list[list[int]]:
+    """Groups of runs with the same number of iterations, whose loads sum to at most 1 unless a run is alone."""
+    groups = []
+    for number in sorted(range(len(runs)), key=lambda n: runs[n].settings.max_iter):
+        alike = groups and runs[groups[-1][0]].settings.max_iter == runs[number].settings.max_iter
+        if not alike or sum(loads[n] for n in [*groups[-1], number]) > 1:
+            groups.append([])
+        groups[-1].append(number)
+    return groups

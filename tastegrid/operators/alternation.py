@@ -1,243 +1,132 @@
-"""The steps of alternating least squares, as regroupings of a tiled rating matrix.
+"""What the two ways to run alternating least squares share, and the one that works for any shape of matrix.
 
-Each tile carries the vectors of its users or of its items. A half-step groups the tiles by the block of
-the side to solve, solves that block, and leaves the new vectors in the same tiles. That is one shuffle
-and no join, and a vector travels once per tile instead of once per rating.
-
-Any number of models advance through the same shuffles: one per training ``sample`` and grid ``point``.
+:mod:`tastegrid.operators.blocked` is much faster, and is used whenever the item vectors are small enough to broadcast.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Callable, Iterator, Sequence
-from functools import partial
-from math import ceil, isqrt
+from collections.abc import Collection
+from typing import NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastegrid.columns import OTHER_SIDE, PAIR, SIDES
-from tastegrid.kernels import arrays, ridge, tiles
-from tastegrid.kernels.tiles import MODEL_KEYS, Model
-from tastegrid.model import AlsSettings
-from tastegrid.operators.least_squares import CONDENSED_COLUMNS, reduce_condensed, with_condensed
-from tastegrid.operators.tiling import attach_vectors, tile_ratings
-from tastegrid.session import core_count, tasks_for
-from tastegrid.sources.workspace import checkpoint
+from tastegrid.columns import OTHER_SIDE, PAIR
+from tastegrid.functions.vectors import dot
+from tastegrid.kernels import arrays, ridge
+from tastegrid.kernels.blocks import random_vectors
+from tastegrid.model import AlsSettings, FactorModel
+from tastegrid.operators.least_squares import condense_rows, packed, reduce_condensed
+from tastegrid.operators.summing import sum_over_partitions
+from tastegrid.sources.workspace import Scratch
+
+# With larger ratings than this, vectors could leave the range of floats and are kept as doubles.
+MAX_FLOAT_RATING = 1e30
+
+FEATURE_TYPES = {"float32": "array<float>", "float64": "array<double>"}
+
+
+class Run(NamedTuple):
+    """One model to train: its settings, the parts of the ratings that it learns from, and the one it is tested on."""
 
-# A task holds one block at a time: about this many rated pairs at most, and this many bytes of vectors.
-PAIRS_PER_BLOCK = 1_000_000
-VECTOR_BYTES_PER_BLOCK = 300_000_000
+    settings: AlsSettings
+    parts: Collection[int] = (0,)
+    tested_part: int = 0
 
-# Less work than this is not worth a task of its own.
-MIN_RATINGS_PER_TASK = 10_000
 
-# The lineage is cut once each core has taken this many blocks through an iteration. That bounds both the
-# shuffle files that pile up and the work that a lost executor undoes.
-BLOCKS_PER_CUT = 6
+class Alternation(Protocol):
+    """Some runs in training; the column ``run`` numbers them from 0. A table is valid until the next iteration."""
 
-KEY_SCHEMA = "sample int, point int, id bigint"
+    def iterate(self) -> None:
+        """Solve the users and then the items."""
 
-# Gives one vector per key of a model, from the keys' equations and numbers of ratings.
-Solver = Callable[[Model, ridge.Equations, np.ndarray], np.ndarray]
+    def vectors(self) -> DataFrame:
+        """``(run, side, id, n_ratings, features)``."""
 
+    def tested_pairs(self) -> DataFrame:
+        """``(run, n_ratings, rating, spread, prediction, squared_lengths)`` for the pairs that a run can score."""
 
-class Alternation:
-    """Models in training. The methods extend a lazy plan, which runs when its lineage is cut or it is read.
 
-    ``ratings`` has ``user_id``, ``item_id``, ``rating`` and ``samples``, which lists those of the ``n_samples``
-    training samples that the row is part of. ``dtype`` is the precision in which tiles hold numbers.
-    The settings of a grid are either all explicit or all implicit.
+def rated_pairs(ratings: DataFrame, implicit: bool) -> DataFrame:
+    """``(user_id, item_id, part, n_ratings, rating, spread)``: a pair's ratings as their count, mean and scatter.
+
+    That leaves the minimiser unchanged. Implicit feedback counts each pair once, with the value 1.
     """
+    typed = ratings.selectExpr(*(f"bigint({key}) AS {key}" for key in PAIR), "int(part)", "double(rating)")
+    if implicit:
+        return typed.drop("rating").distinct().selectExpr("*", "1L AS n_ratings", "1d AS rating", "0d AS spread")
+    summaries = ("count(*) AS n_ratings", "avg(rating) AS rating", "count(*) * var_pop(rating) AS spread")
+    return typed.groupBy(*PAIR, "part").agg(*map(F.expr, summaries))
+
+
+def background_of(vectors: np.ndarray) -> np.ndarray:
+    """What implicit feedback must know of the fixed side: its Gram matrix, and below that its size. These add up."""
+    vectors = vectors.astype(np.float64, copy=False)
+    return np.vstack([vectors.T @ vectors, np.full(vectors.shape[1], len(vectors))])
+
+
+def solve_side(
+    settings: AlsSettings, equations: ridge.Equations, n_ratings: np.ndarray, background: np.ndarray | None
+) -> np.ndarray:
+    """One vector per key. The penalty is ``reg_param`` times the total weight of the key's terms in the loss."""
+    if (confidence := settings.implicit_confidence) is None:
+        return ridge.solve(equations, settings.reg_param * n_ratings, settings.nonnegative)
+    penalties = settings.reg_param * (confidence * n_ratings + background[-1, 0])
+    return ridge.solve_implicit(equations, background[:-1], penalties, confidence)
 
-    def __init__(
-        self,
-        ratings: DataFrame,
-        grid: Sequence[AlsSettings],
-        cut_lineage: Callable[[DataFrame], DataFrame],
-        n_samples: int = 1,
-        dtype: str = "float32",
-    ):
-        self._grid, self._dtype, self._cut = list(grid), dtype, cut_lineage
-        self._ranks = [settings.rank for settings in grid]
-        (self._implicit,) = {settings.implicit_confidence is not None for settings in grid}
-        self._hot_vectors: dict[str, DataFrame] = {}
-        self._written: DataFrame | None = None
-        self._solved: set[str] = set()
-        self._uncut_half_steps = 0
-
-        spark, n_ratings, n_models = ratings.sparkSession, ratings.count(), n_samples * len(grid)
-        block_size = min(PAIRS_PER_BLOCK, VECTOR_BYTES_PER_BLOCK // (max(self._ranks) * np.dtype(dtype).itemsize))
-        busy_cores = min(core_count(spark), 2 + n_models * n_ratings // MIN_RATINGS_PER_TASK)
-        n_waves = max(1, ceil(n_models * n_ratings / block_size / busy_cores))
-        n_blocks = max(2, ceil(n_waves * busy_cores / n_models))
-        self._n_tasks = tasks_for(spark, n_waves * busy_cores)
-        self.iterations_per_cut = ceil(BLOCKS_PER_CUT / n_waves)
-
-        hot_limit = block_size // 2 if n_ratings > block_size // 2 else None
-        examples = _positives(ratings) if self._implicit else ratings
-        matrix = tile_ratings(examples, n_samples, n_blocks, hot_limit, dtype)
-        self._hot_sides = matrix.hot_sides
-        # Blocks are dealt out to the tasks in turn; hashing so few keys would leave some tasks idle.
-        first_block = f"(sample * {len(grid)}L + point) * {n_blocks}"
-        tasks = (f"int(pmod({first_block} + {side}_block, {self._n_tasks})) AS {side}_task" for side in SIDES)
-        per_point = matrix.tiles.selectExpr("*", f"explode(sequence(0, {len(grid) - 1})) AS point")
-        self._tiles = per_point.selectExpr("*", *tasks)
-
-    def start_at_random(self) -> None:
-        """Give every item a random vector, which does not depend on how the matrix is cut."""
-        grid, dtype = self._grid, self._dtype
-
-        def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for (_, point), model_tiles in tiles.by_model(batches):
-                vectors_of = partial(tiles.random_vectors, rank=grid[point].rank, seed=grid[point].seed)
-                yield from tiles.with_vectors(model_tiles, "item", vectors_of, dtype).to_batches()
-
-        self._tiles = self._tiles.mapInArrow(draw, self._tiles.schema)
-
-    def start_from(self, items: DataFrame) -> None:
-        """Give every item its vector in ``items(item_id, features)``, or zeros if it has none."""
-        vectors = items.selectExpr("item_id AS id", "features")
-        self._tiles = attach_vectors(self._tiles, "item", vectors, self._ranks, self._dtype)
-
-    def iterate(self, count: int = 1) -> None:
-        """Solve the users and then the items, ``count`` times. Afterwards the tiles hold both sides' vectors."""
-        for remaining in reversed(range(count)):
-            if self._uncut_half_steps >= 2 * self.iterations_per_cut:
-                self.cut_lineage()
-            self._half_step("user", keep_fixed=False)
-            self._half_step("item", keep_fixed=remaining == 0)
-
-    def cut_lineage(self) -> None:
-        """Run the steps planned so far and go on from the written result."""
-        if self._tiles is not self._written:
-            self._tiles = self._written = self._cut(self._tiles)
-            self._uncut_half_steps = 0
-
-    def vectors(self, sides: Sequence[str] = SIDES) -> DataFrame:
-        """``(side, sample, point, id, n_ratings, features)``, once for every id of every model."""
-        dtype = self._dtype
-
-        def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for model, model_tiles in tiles.by_model(batches):
-                for side in sides:
-                    ids, n_ratings, vectors = tiles.reported_vectors(model_tiles, side, dtype)
-                    rows = model.table(id=ids, n_ratings=n_ratings, features=arrays.from_matrix(vectors))
-                    yield from rows.add_column(0, "side", pa.repeat(side, len(ids))).to_batches()
-
-        features = "array<float>" if dtype == "float32" else "array<double>"
-        schema = f"side string, {KEY_SCHEMA}, n_ratings bigint, features {features}"
-        needed = [f"{side}_{part}" for side in sides for part in ("ids", "totals", "vectors")]
-        vectors = self._tiles.select(*MODEL_KEYS, *needed).mapInArrow(report, schema)
-        for side in sorted(self._hot_vectors.keys() & sides):
-            labels = {"side": F.lit(side), "features": F.col("features").cast(features)}
-            vectors = vectors.unionByName(self._hot_vectors[side].withColumns(labels))
-        return vectors
-
-    def record_fit(self) -> None:
-        """Note in each tile how well its vectors fit now, without running anything yet."""
-        dtype = self._dtype
-
-        @F.arrow_udf("squared_error double, squared_length double")
-        def fit_sums(tile: pa.Array) -> pa.Array:
-            sums = tiles.fit_sums(pa.Table.from_struct_array(tile), dtype)
-            return pa.StructArray.from_arrays(sums, ["squared_error", "squared_length"])
-
-        earlier = F.col("fits") if "fits" in self._tiles.columns else F.array()
-        current = F.array(fit_sums(F.struct(*tiles.PACKED_COLUMNS)))
-        self._tiles = self._tiles.withColumn("fits", F.concat(earlier, current))
-
-    def recorded_fits(self) -> DataFrame:
-        """Per model and call of :meth:`record_fit` (``step``, from 0), the sums over all ratings."""
-        return (
-            self._tiles.selectExpr(*MODEL_KEYS, "posexplode(fits) AS (step, fit)")
-            .groupBy(*MODEL_KEYS, "step")
-            .agg(*(F.sum(f"fit.{name}").alias(name) for name in ("squared_error", "squared_length")))
-        )
-
-    def _half_step(self, side: str, keep_fixed: bool) -> None:
-        fixed_side, dtype = OTHER_SIDE[side], self._dtype
-        solver = self._solver(fixed_side)
-
-        def solve_block(block_tiles: pa.Table) -> pa.Table:
-            block = tiles.Block(block_tiles, side, dtype)
-            solved = block.with_solutions(solver(tiles.model_of(block_tiles), block.equations, block.n_ratings))
-            return solved if keep_fixed else tiles.without_vectors(solved, fixed_side)
-
-        def solve_blocks(plain: DataFrame) -> DataFrame:
-            dealt = plain.repartitionById(self._n_tasks, f"{side}_task")
-            return dealt.groupBy(f"{side}_task", *MODEL_KEYS, f"{side}_block").applyInArrow(solve_block, plain.schema)
-
-        if side in self._hot_sides:
-            self.cut_lineage()
-            plain, hot = self._tiles.where(f"{side}_block >= 0"), self._tiles.where(f"{side}_block < 0")
-            self._hot_vectors[side] = checkpoint(self._solve_hot(hot, side, solver))
-            if not keep_fixed:
-                hot = hot.withColumn(f"{fixed_side}_vectors", F.lit(None).cast("binary"))
-            hot = attach_vectors(hot, side, self._hot_vectors[side], self._ranks, dtype)
-            self._tiles = solve_blocks(plain).unionByName(hot)
+
+class JoinedAlternation:
+    """Trains one run with both sides as tables. A half-step joins the fixed vectors to the pairs and solves per key.
+
+    Adaptive execution splits a hot key's join, its equations are condensed before they meet, and only vectors are
+    ever written.
+    """
+
+    def __init__(self, pairs: DataFrame, run: Run, start: DataFrame | None, dtype: str, scratch: Scratch):
+        self._pairs, self._run, self._type, self._scratch = pairs, run, FEATURE_TYPES[dtype], scratch
+        self._learnt = pairs.where(F.col("part").isin(*run.parts))
+        items = self._learnt.select("item_id").distinct()
+        if start is None:
+
+            @F.arrow_udf("array<double>")
+            def drawn(ids: pa.Array) -> pa.Array:
+                return arrays.from_matrix(random_vectors(arrays.numbers(ids), run.settings.rank, run.settings.seed))
+
+            features = drawn("item_id")
         else:
-            self._tiles = solve_blocks(self._tiles)
-        self._solved.add(side)
-        self._uncut_half_steps += 1
+            items = items.join(start, "item_id", "left")
+            features = F.coalesce("features", F.array_repeat(F.lit(0.0), run.settings.rank))
+        self._sides = {"item": scratch.table(items.select("item_id", features.cast(self._type).alias("features")))}
+
+    def iterate(self) -> None:
+        for side in ("user", "item"):
+            self._sides[side] = self._scratch.table(self._solved(side), replacing=side)
+
+    def vectors(self) -> DataFrame:
+        return FactorModel(self._sides["user"], self._sides["item"]).vectors().selectExpr("0 AS run", "*")
+
+    def tested_pairs(self) -> DataFrame:
+        users, items = (self._sides[side].selectExpr(f"{side}_id", f"features AS {side}_vector") for side in OTHER_SIDE)
+        pairs = self._pairs.where(F.col("part") == self._run.tested_part).join(users, "user_id").join(items, "item_id")
+        lengths = dot("user_vector", "user_vector") + dot("item_vector", "item_vector")
+        scores = dot("user_vector", "item_vector").alias("prediction"), lengths.alias("squared_lengths")
+        return pairs.select(F.lit(0).alias("run"), "n_ratings", "rating", "spread", *scores)
 
-    def _solve_hot(self, hot_tiles: DataFrame, side: str, solver: Solver) -> DataFrame:
-        """Vectors of the hot ids, from equations that are condensed where the tiles lie."""
-        dtype = self._dtype
+    def _solved(self, side: str) -> DataFrame:
+        key, other, settings = f"{side}_id", f"{OTHER_SIDE[side]}_id", self._run.settings
+        fixed, background = self._sides[OTHER_SIDE[side]], None
 
-        def condense(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for model, model_tiles in tiles.by_model(batches):
-                block = tiles.Block(model_tiles, side, dtype)
-                keys = model.table(id=block.ids, n_ratings=block.n_ratings)
-                yield from with_condensed(keys, block.equations).to_batches()
+        def add_background(total: np.ndarray, batch: pa.RecordBatch) -> None:
+            total += background_of(arrays.to_matrix(batch["features"]))
 
         def solve(keys: pa.Table, equations: ridge.Equations) -> pa.Table:
-            solutions = solver(tiles.model_of(keys), equations, arrays.numbers(keys["n_ratings"]))
+            solutions = solve_side(settings, equations, arrays.numbers(keys["n_ratings"]), background)
             return keys.append_column("features", arrays.from_matrix(solutions))
 
-        parts = hot_tiles.mapInArrow(condense, f"{KEY_SCHEMA}, {CONDENSED_COLUMNS}")
-        schema = f"{KEY_SCHEMA}, n_ratings bigint, features array<double>"
-        return reduce_condensed(parts, [*MODEL_KEYS, "id"], solve, schema, apart=MODEL_KEYS)
-
-    def _solver(self, fixed_side: str) -> Solver:
-        grid = self._grid
-        # Start vectors are arbitrary, so the first half-step can do without their Gram matrix.
-        grams = self._gram_matrices(fixed_side) if self._implicit and fixed_side in self._solved else {}
-
-        def solver(model: Model, equations: ridge.Equations, n_ratings: np.ndarray) -> np.ndarray:
-            settings = grid[model.point]
-            if settings.implicit_confidence is None:
-                return ridge.solve(equations, settings.reg_param * n_ratings, settings.nonnegative)
-            background = grams.get(model, 0) + settings.reg_param * np.eye(settings.rank)
-            return ridge.solve_implicit(equations, background, settings.implicit_confidence)
-
-        return solver
-
-    def _gram_matrices(self, side: str) -> dict[Model, np.ndarray]:
-        """Per model, the rank-by-rank sum of the outer products of one side's vectors."""
-
-        def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            sums = defaultdict(float)
-            for model, rows in tiles.by_model(batches):
-                vectors = arrays.to_matrix(rows["features"])
-                sums[model] += vectors.T @ vectors
-            for model, gram in sums.items():
-                yield from model.table(element=np.arange(gram.size), value=gram.ravel()).to_batches()
-
-        self.cut_lineage()
-        parts = self.vectors([side]).mapInArrow(partial_sums, "sample int, point int, element bigint, value double")
-        elements = parts.groupBy(*MODEL_KEYS, "element").agg(F.sum("value").alias("value")).toArrow()
-        elements = elements.sort_by([(name, "ascending") for name in (*MODEL_KEYS, "element")])
-        return {
-            tiles.model_of(gram): arrays.numbers(gram["value"]).reshape(isqrt(len(gram)), -1)
-            for gram in arrays.split_runs(elements, MODEL_KEYS)
-        }
-
-
-def _positives(ratings: DataFrame) -> DataFrame:
-    """Implicit feedback: each rated pair once per sample, with the value 1."""
-    listed = ratings.select(*PAIR, F.explode("samples").alias("sample")).distinct()
-    return listed.selectExpr(*PAIR, "1d AS rating", "array(sample) AS samples")
+        if settings.implicit_confidence:
+            background = sum_over_partitions(fixed, (settings.rank + 1, settings.rank), add_background)
+        parts = condense_rows(self._learnt.join(packed(fixed, other), other), [key], repeats="n_ratings")
+        solved = reduce_condensed(parts, [key], solve, f"{key} bigint, n_ratings bigint, features array<double>")
+        return solved.withColumn("features", F.col("features").cast(self._type))

@@ -47,7 +47,20 @@ def ridge_per_key(rows: DataFrame, keys: Sequence[str], reg_param: float, base_p
         return counted.append_column("features", arrays.from_matrix(ridge.solve(equations, penalties)))
 
     schema = f"{rows.select(*keys).schema.toDDL()}, n_ratings bigint, features array<double>"
-    return reduce_condensed(_condense_rows(rows, keys), keys, solve, schema)
+    return reduce_condensed(condense_rows(rows, keys), keys, solve, schema)
+
+
+def signed_normal_equations(rows: DataFrame, key: str) -> DataFrame:
+    """Per key, ``n_ratings`` and the flattened ``gram`` of ``[vector, rating]``; each row counts with its ``sign``."""
+
+    def signed_sums(parts: pa.Table, equations: ridge.Equations) -> pa.Table:
+        (starts, _), signs = arrays.runs(arrays.numbers(parts[key])), arrays.numbers(parts["sign"])
+        grams = np.add.reduceat(ridge.normal_equations(equations).reshape(len(parts), -1) * signs[:, None], starts)
+        n_ratings = np.add.reduceat(arrays.numbers(parts["n_ratings"]) * signs, starts)
+        return pa.table({key: parts[key].take(starts), "n_ratings": n_ratings, "gram": arrays.from_matrix(grams)})
+
+    schema = f"{key} bigint, n_ratings bigint, gram array<double>"
+    return reduce_condensed(condense_rows(rows, [key, "sign"]), [key], signed_sums, schema, within=["sign"])
 
 
 def leave_fold_out_errors(rows: DataFrame, key: str, reg_params: Sequence[float]) -> DataFrame:
@@ -77,7 +90,7 @@ def leave_fold_out_errors(rows: DataFrame, key: str, reg_params: Sequence[float]
 
     schema = "grid_index int, fold int, n bigint, squared_error double"
     return (
-        reduce_condensed(_condense_rows(rows, [key, "fold"]), [key], errors, schema, within=["fold"])
+        reduce_condensed(condense_rows(rows, [key, "fold"]), [key], errors, schema, within=["fold"])
         .groupBy("grid_index", "fold")
         .agg(F.expr("sum(n) AS n_scored"), F.expr("sqrt(sum(squared_error) / sum(n)) AS rmse"))
     )
@@ -132,17 +145,20 @@ def reduce_condensed(
     return by_key.mapInArrow(reduce_partition, schema)
 
 
-def _condense_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def condense_rows(rows: DataFrame, keys: Sequence[str], repeats: str = "1L") -> DataFrame:
+    """Each task's condensed part of every key. A row stands for ``repeats`` ratings."""
+
     def condense(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in arrays.chunks(batches):
             key_values = [arrays.numbers(chunk[key]) for key in keys]
             order = np.lexsort(key_values)
             starts, sizes = arrays.runs(*(values[order] for values in key_values))
             vectors = arrays.unpack(chunk["packed"], np.float64)[0].reshape(len(chunk), -1)
-            ratings = arrays.numbers(chunk["rating"])[order]
-            equations = ridge.Equations(sizes, order, ratings, np.ones(len(order)), vectors)
-            counted = chunk.select(keys).take(order[starts]).append_column("n_ratings", [sizes])
+            ratings, counts = (arrays.numbers(chunk[name])[order] for name in ("rating", "repeats"))
+            equations = ridge.Equations(sizes, order, ratings, np.sqrt(counts), vectors)
+            n_ratings = np.add.reduceat(counts, starts)
+            counted = chunk.select(keys).take(order[starts]).append_column("n_ratings", [n_ratings])
             yield from with_condensed(counted, equations).to_batches()
 
     schema = f"{rows.select(*keys).schema.toDDL()}, {CONDENSED_COLUMNS}"
-    return rows.select(*keys, "packed", "rating").mapInArrow(condense, schema)
+    return rows.selectExpr(*keys, "packed", "rating", f"{repeats} AS repeats").mapInArrow(condense, schema)

@@ -13,6 +13,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import Self
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tastegrid.sources import folders
@@ -23,7 +24,7 @@ SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabl
 # The elements of vectors hardly ever repeat, so building a dictionary of them would only cost time.
 PARQUET_OPTIONS = {"parquet.enable.dictionary#features.list.element": "false"}
 
-# Rows of iterative jobs can be megabytes each, so the writer must check its buffers after every row.
+# For rows that can be megabytes each: the writer must check its buffers after every one.
 LARGE_ROW_OPTIONS = {
     "parquet.enable.dictionary": "false",
     "parquet.page.size.row.check.min": "1",
@@ -71,15 +72,10 @@ def checkpoint_table(rows: DataFrame, label: str, partition_by: Sequence[str] =
     The table is removed when the application ends.
     """
     spark, path = rows.sparkSession, new_work_folder(rows.sparkSession, label)
-    table = _written(rows, path, PARQUET_OPTIONS, partition_by)
+    rows.write.options(**PARQUET_OPTIONS).partitionBy(*partition_by).parquet(path)
     file_system, location = folders.locate(spark, path)
     file_system.deleteOnExit(location)
-    return table
-
-
-def _written(rows: DataFrame, path: str, options: Mapping[str, str], partition_by: Sequence[str] = ()) -> DataFrame:
-    rows.write.options(**options).partitionBy(*partition_by).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
 @contextmanager
@@ -94,21 +90,38 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
             spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
 
 
+def collect_and_release(rows: DataFrame) -> pa.Table:
+    """Collect a result of bounded size, and free the shuffle files that made it."""
+    with releasing_shuffles(rows.sparkSession):
+        # Spark reads that setting when it plans a query, so the last step is planned here.
+        return rows.select("*").toArrow()
+
+
 class Scratch:
     """The intermediate tables of one job. They lie in a new work folder, which goes when the ``with`` block ends."""
 
     def __init__(self, spark: SparkSession, label: str):
         self._spark = spark
         self._folder = new_work_folder(spark, label)
+        self._named: dict[str, str] = {}
 
     def new_path(self) -> str:
         """A path inside the folder that is not used yet."""
         return f"{self._folder}/{uuid.uuid4().hex}"
 
-    def table(self, rows: DataFrame, options: Mapping[str, str] = PARQUET_OPTIONS) -> DataFrame:
-        """Write ``rows``, free the shuffles that made them, and read them back."""
+    def table(self, rows: DataFrame, options: Mapping[str, str] = PARQUET_OPTIONS, replacing: str = "") -> DataFrame:
+        """Write ``rows``, free the shuffles that made them, and read them back.
+
+        The last table that was written ``replacing`` the same name is then removed.
+        """
+        path = self.new_path()
         with releasing_shuffles(self._spark):
-            return _written(rows, self.new_path(), options)
+            rows.write.options(**options).parquet(path)
+        if replacing in self._named:
+            self._remove(self._named[replacing])
+        if replacing:
+            self._named[replacing] = path
+        return self._spark.read.schema(rows.schema).parquet(path)
 
     def __enter__(self) -> Self:
         return self
@@ -124,12 +137,6 @@ class Scratch:
 class RollingCheckpoint(Scratch):
     """Cuts the lineage of an iterative job with written tables, keeping only the newest."""
 
-    _newest: str | None = None
-
     def __call__(self, rows: DataFrame) -> DataFrame:
         """Write ``rows`` and read them back. The result of the previous call can no longer be used."""
-        previous, self._newest = self._newest, self.new_path()
-        table = _written(rows, self._newest, LARGE_ROW_OPTIONS)
-        if previous:
-            self._remove(previous)
-        return table
+        return self.table(rows, replacing="newest")

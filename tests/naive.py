@@ -10,7 +10,7 @@ from math import isfinite
 
 import numpy as np
 
-from tastegrid.kernels.tiles import random_vectors
+from tastegrid.kernels.blocks import random_vectors
 from tastegrid.model import AlsSettings
 
 Vectors = dict[int, np.ndarray]

@@ -8,14 +8,15 @@ import numpy as np
 import pytest
 
 from tastegrid.kernels import arrays
+from tastegrid.kernels.blocks import random_vectors
 from tastegrid.model import AlsSettings
-from tastegrid.operators import als, alternation, spark_ml, tiling
-from tastegrid.operators.tiling import block_part, tile_ratings
+from tastegrid.operators import als, blocked, recommendations, spark_ml
 from tastegrid.queries import training
 from tastegrid.sources.tables import inline_rows, read_table
+from tastegrid.sources.workspace import Scratch
 from tests import naive
 from tests.compare import assert_same_vectors, sql_settings, vectors_of
-from tests.made_up import TRIPLE_SCHEMA, planted_ratings, read_rows
+from tests.made_up import TRIPLE_SCHEMA, planted_ratings, read_rows, write_tables
 
 
 @pytest.fixture
@@ -28,10 +29,17 @@ def rows(awkward_dir):
     return naive.usable(read_rows(awkward_dir, "ratings"))
 
 
-@pytest.fixture(params=["whole keys", "hot keys"])
+LAYOUTS = {
+    "one block": [],
+    "many blocks": [(blocked, "PAIRS_PER_BLOCK", 56), (arrays, "CHUNK_BYTES", 1)],
+    "too many items to broadcast": [(als, "MAX_ITEM_BYTES", 0)],
+}
+
+
+@pytest.fixture(params=LAYOUTS)
 def any_layout(request, monkeypatch):
-    if request.param == "hot keys":
-        monkeypatch.setattr(alternation, "PAIRS_PER_BLOCK", 56)
+    for limit in LAYOUTS[request.param]:
+        monkeypatch.setattr(*limit)
 
 
 def test_fit_equals_the_textbook_iteration(ratings, rows, any_layout):
@@ -44,25 +52,51 @@ def test_fit_equals_the_textbook_iteration(ratings, rows, any_layout):
     assert counts == Counter(key for user, item, _ in rows for key in (("user", user), ("item", item)))
 
 
-def test_vectors_too_many_to_broadcast_are_joined_to_their_tiles(spark, awkward_dir, ratings, rows, monkeypatch):
-    monkeypatch.setattr(alternation, "PAIRS_PER_BLOCK", 56)
-    monkeypatch.setattr(tiling, "MAX_BROADCAST_VECTORS", 0)
+def test_training_starts_from_given_vectors(spark, awkward_dir, ratings, rows, any_layout):
     start, settings = read_table(spark, awkward_dir, "item_vectors"), AlsSettings(rank=16, max_iter=1)
     model, (users, items) = als.fit(ratings, settings, start), naive.fit(rows, settings, vectors_of(start))
     assert_same_vectors(vectors_of(model.users), users)
     assert_same_vectors(vectors_of(model.items), items)
 
 
-def test_no_group_of_tiles_holds_a_hot_key_whole(spark):
-    hot_pair, hot_item, hot_user = "0L, 0L", "id, 0L", "0L, id"
-    ratings = spark.range(6000).selectExpr(f"stack(4, {hot_pair}, {hot_item}, {hot_user}, id, id)")
-    ratings = ratings.selectExpr("col0 AS user_id", "col1 AS item_id", "3d AS rating", "array(0) AS samples")
-    matrix = tile_ratings(ratings, n_samples=1, n_blocks=24, hot_limit=500, dtype="float64")
-    assert matrix.hot_sides == {"user", "item"}
-    sizes = matrix.tiles.selectExpr("user_block", "item_block", "length(ratings) / 8 AS pairs")
-    for side in ("user", "item"):
-        groups = [row[-1] for row in sizes.groupBy(f"{side}_block", block_part(side)).sum("pairs").collect()]
-        assert max(groups) <= 1000 and sum(groups) == 3 * 5999 + 1
+def test_no_block_holds_a_hot_item_whole_or_a_hot_users_repeats(spark, monkeypatch):
+    monkeypatch.setattr(blocked, "PAIRS_PER_BLOCK", 1000)
+    hot_pair, hot_item, hot_user = "0L, 0L", "id, 0L", "0L, id % 100"
+    ratings = spark.range(6000).selectExpr(f"stack(3, {hot_pair}, {hot_item}, {hot_user}) AS (user_id, item_id)")
+    pairs = als.rated_pairs(ratings.selectExpr("*", "3d AS rating", "0 AS part"), implicit=False)
+    with Scratch(spark, "test") as scratch:
+        matrix = blocked.BlockedMatrix(pairs, np.arange(100), ratings.count(), 1, scratch)
+        sizes = [size for (size,) in matrix.blocks.selectExpr("length(rating) / 8").collect()]
+    assert max(sizes) <= 1000 and sum(sizes) == 6000 + 99
+
+
+def test_iterating_writes_no_ratings(ratings, any_layout, monkeypatch):
+    written, write = [], Scratch.table
+    monkeypatch.setattr(Scratch, "table", lambda *given, **named: written.append(given[1]) or write(*given, **named))
+    als.fit(ratings, AlsSettings(rank=2, max_iter=2))
+    assert ["rating" in table.columns for table in written] == [True] + [False] * (len(written) - 1)
+
+
+def test_a_timestamp_in_the_rating_field_is_fitted_like_any_rating(spark, awkward_dir, rows, tmp_path):
+    rows.append((1, 123, 1.7e12))
+    data_dir = write_tables(tmp_path, {"ratings": [(*row, None) for row in rows]})
+    trained = training.train_als(spark, data_dir)
+    users, items = (vectors_of(trained.where(trained.side == side).drop("side")) for side in ("user", "item"))
+    assert trained.groupBy().sum("n_ratings").first()[0] == 2 * len(rows)
+    for item, vector in items.items():
+        # Repeats enter by their mean; as separate rows, their huge residuals would ruin this check's own precision.
+        raters, stars = map(np.array, zip(*((user, stars) for user, rated, stars in rows if rated == item)))
+        raters, which, counts = np.unique(raters, return_inverse=True, return_counts=True)
+        design, targets = np.sqrt(counts)[:, None] * [users[user] for user in raters], np.bincount(which, stars)
+        augmented = np.vstack([design, np.sqrt(0.1 * len(stars)) * np.eye(75)])
+        best = np.linalg.lstsq(augmented, np.append(targets / np.sqrt(counts), np.zeros(75)))[0]
+        assert np.linalg.norm(vector - best) <= 0.01 * np.linalg.norm(best)
+    assert np.isfinite([row.score for row in training.publish_recommendations(spark, data_dir).collect()]).all()
+
+
+def test_ratings_beyond_the_range_of_floats_give_finite_vectors(spark, rows, any_layout):
+    model = als.fit(inline_rows(spark, [*rows, (1, 10, -1e60)], TRIPLE_SCHEMA), AlsSettings(rank=4, max_iter=2))
+    assert np.isfinite([row.features for row in model.vectors().collect()]).all()
 
 
 def test_nonnegative_fit_is_optimal_for_the_side_solved_last(ratings, rows, any_layout):
@@ -74,22 +108,37 @@ def test_nonnegative_fit_is_optimal_for_the_side_solved_last(ratings, rows, any_
         assert (gradient > -1e-4).all() and (abs(gradient[vector > 0]) < 1e-4).all()
 
 
-def test_implicit_fit_solves_the_weighted_problem_over_all_pairs(ratings, rows, any_layout):
-    model = als.fit(ratings, AlsSettings(rank=5, max_iter=1, reg_param=2.0, implicit_confidence=4.0))
-    users, rated = vectors_of(model.users), naive.items_by_user(rows)
-    design, expected = np.array(list(users.values())), {}
-    for item in {item for _, item, _ in rows}:
-        positive = np.array([item in rated[user] for user in users])
-        weighted = design.T * (1 + 4.0 * positive)
-        expected[item] = np.linalg.solve(weighted @ design + 2.0 * np.eye(5), weighted @ positive)
-    assert_same_vectors(vectors_of(model.items), expected, 1e-5)
+def test_implicit_fit_solves_the_weighted_problem_over_all_pairs_from_the_first_step_on(ratings, rows, any_layout):
+    model = als.fit(ratings, AlsSettings(rank=5, max_iter=1, reg_param=0.05, implicit_confidence=4.0))
+    user_ids, item_ids = (sorted({row[side] for row in rows}) for side in (naive.USER, naive.ITEM))
+    rated = naive.items_by_user(rows)
+    positives = np.array([[item in rated[user] for item in item_ids] for user in user_ids])
+
+    def solve(fixed, positive):
+        weights = 1 + 4.0 * positive
+        weighted = fixed.T * weights
+        return np.linalg.solve(weighted @ fixed + 0.05 * weights.sum() * np.eye(5), weighted @ positive)
+
+    users = np.array([solve(random_vectors(np.array(item_ids), 5, 42), positive) for positive in positives])
+    assert_same_vectors(vectors_of(model.users), dict(zip(user_ids, users)), 1e-5)
+    assert_same_vectors(vectors_of(model.items), {i: solve(users, p) for i, p in zip(item_ids, positives.T)}, 1e-5)
+
+
+def test_implicit_settings_clearly_beat_popularity_on_planted_taste_groups(spark):
+    chance, odds = np.random.default_rng(0), 1 / np.arange(3, 33)
+    chosen = {user: 30 * (user % 10) + chance.choice(30, 9, False, odds / odds.sum()) for user in range(600)}
+    train = inline_rows(spark, [(user, item, 1.0) for user, own in chosen.items() for item in own[1:]], TRIPLE_SCHEMA)
+    personal = recommendations.top_items(als.fit(train, als.IMPLICIT_SETTINGS), seen=train)
+    popular = recommendations.popular_unseen(train.select("user_id").distinct(), train)
+    hits = [sum(row.item_id == chosen[row.user_id][0] for row in lists.collect()) for lists in (personal, popular)]
+    assert hits[0] > 3 * hits[1] > 0
 
 
-@pytest.mark.parametrize("pairs_per_block, max_iter", [(alternation.PAIRS_PER_BLOCK, 50), (56, 2)])
+@pytest.mark.parametrize("item_bytes, max_iter", [(als.MAX_ITEM_BYTES, 50), (0, 2)])
 def test_learning_curve_ends_at_convergence_or_the_limit(
-    spark, awkward_dir, ratings, rows, monkeypatch, pairs_per_block, max_iter
+    spark, awkward_dir, ratings, rows, monkeypatch, item_bytes, max_iter
 ):
-    monkeypatch.setattr(alternation, "PAIRS_PER_BLOCK", pairs_per_block)
+    monkeypatch.setattr(als, "MAX_ITEM_BYTES", item_bytes)
     expected = []
     for users, items in islice(naive.alternate(rows, naive.vectors(read_rows(awkward_dir, "item_vectors"))), max_iter):
         rmse = naive.root_mean_square(naive.residuals(rows, users, items))

@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tastegrid.kernels import arrays, clusters, ridge, scores, tiles
+from tastegrid.kernels import arrays, blocks, clusters, ridge, scores
 
 drawn = settings(max_examples=40, deadline=None, database=None, derandomize=True)
 seeds = st.integers(0, 2**32)
@@ -100,21 +100,38 @@ def test_vectors_of_unequal_length_are_refused():
 
 def test_random_vectors_depend_on_id_and_seed_only():
     ids = np.array([5, -1, 2**40])
-    vectors = tiles.random_vectors(ids, 200, seed=1)
-    np.testing.assert_array_equal(tiles.random_vectors(ids[::-1].copy(), 200, seed=1), vectors[::-1])
-    assert len(np.unique([vectors, tiles.random_vectors(ids, 200, seed=2)])) == 1200
+    vectors = blocks.random_vectors(ids, 200, seed=1)
+    np.testing.assert_array_equal(blocks.random_vectors(ids[::-1].copy(), 200, seed=1), vectors[::-1])
+    assert len(np.unique([vectors, blocks.random_vectors(ids, 200, seed=2)])) == 1200
     np.testing.assert_allclose(np.linalg.norm(vectors, axis=1), 1, atol=0.1)
 
 
-def test_a_solved_block_does_not_depend_on_the_order_of_its_tiles():
-    pairs = {"sample": [0] * 4, "user_block": [0] * 4, "item_block": [-1, 0, 0, 1], "count": [1, 2, 1, 1]}
-    pairs |= {"user_id": [7, 7, 8, 8], "item_id": [1, 2, 2, 3], "rating": [1.0, 2.0, 3.0, 4.0]}
-    cut = tiles.cut(pa.table(pairs), "float64")
-    cut = tiles.with_vectors(cut, "item", lambda ids: np.ones((len(ids), 2)), "float64")
-    solved = [tiles.Block(block, "user", "float64").with_solutions(np.eye(2)) for block in (cut, cut[::-1])]
-    assert solved[0] == solved[1][::-1]
-    ids, n_ratings, _ = tiles.reported_vectors(solved[0], "user", "float64")
-    assert (ids.tolist(), n_ratings.tolist()) == ([7, 8], [3, 2])
+@drawn
+@given(equation_sets())
+def test_equations_compacted_in_parts_give_the_same_solutions_in_any_order(equations):
+    keys, rank = np.arange(len(equations.sizes)), equations.vectors.shape[1]
+    whole = blocks.KeyedEquations(keys, equations.sizes, equations)
+    parts = whole.between(0, 2), whole.between(2, 9), whole
+    parts = [part._replace(equations=ridge.compact(part.equations)) for part in parts]
+    assert all((part.equations.sizes <= rank + 1).all() for part in parts)
+    for order in (parts, parts[::-1]):
+        twice = blocks.KeyedEquations.stack([whole.from_bytes(part.to_bytes(), rank, "float64") for part in order])
+        solutions = ridge.solve(twice.equations, 0.1 * twice.n_ratings)
+        np.testing.assert_allclose(solutions, ridge.solve(equations, 0.1 * equations.sizes), atol=1e-9)
+
+
+@pytest.mark.parametrize("n_equations", [3, 40, 9000])
+def test_one_huge_equation_does_not_drown_the_others(n_equations):
+    chance = np.random.default_rng(n_equations)
+    vectors, targets = chance.normal(size=(n_equations, 5)), chance.normal(size=n_equations)
+
+    def solution(weight):
+        weights = np.append(weight, np.ones(n_equations - 1))
+        equations = ridge.Equations(np.array([n_equations]), np.arange(n_equations), targets, weights, vectors)
+        return ridge.solve(equations, np.ones(1))
+
+    # From some weight on, the first equation simply holds, and the others settle the rest.
+    np.testing.assert_allclose(solution(1e10), solution(1e4), atol=1e-3)
 
 
 def test_every_cluster_has_a_member():
