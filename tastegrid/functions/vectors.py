@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from itertools import batched
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Longer sums make a generated method too large for the JVM to compile.
-MAX_UNROLLED_RANK = 20
+# More terms than this would make a whole stage's generated method too large for the JVM to compile.
+TERMS_PER_METHOD = 20
 
 # Similarities are compared at this many decimals, so that floating-point noise cannot break a tie.
 TIE_DECIMALS = 9
@@ -18,13 +20,23 @@ def comparable(name: str, decimals: int = TIE_DECIMALS) -> Column:
 
 
 def dot(left: str, right: str, rank: int | None = None) -> Column:
-    """The inner product of two array columns.
+    """The inner product of two array columns, over all their elements. Fails if their lengths differ.
 
-    A known, short ``rank`` is written out term by term, which keeps it in whole-stage code generation.
+    Given the ``rank`` that both must have, the sum is written out term by term and so runs as generated code.
     """
-    if rank and rank <= MAX_UNROLLED_RANK:
-        return F.expr(" + ".join(f"double({left}[{i}]) * double({right}[{i}])" for i in range(rank)))
-    return F.expr(f"aggregate(zip_with({left}, {right}, (a, b) -> double(a) * double(b)), 0d, (s, x) -> s + x)")
+    lengths = f"array_size({left}), ' and ', array_size({right})"
+    mismatch = f"raise_error(concat('Vector lengths disagree: ', {lengths}{f", ' at rank {rank}'" if rank else ''}))"
+    looped = f"aggregate(zip_with({left}, {right}, (a, b) -> double(a) * double(b)), 0d, (s, x) -> s + x)"
+    if not rank:
+        return F.expr(f"IF(array_size({left}) != array_size({right}), {mismatch}, {looped})")
+    terms = (f"double({left}[{i}]) * double({right}[{i}])" for i in range(rank))
+    written_out = " + ".join(f"({' + '.join(some)})" for some in batched(terms, TERMS_PER_METHOD))
+    # Only nulls reach the last branch. A lambda there takes a long sum out of its stage's method, to be split up.
+    return F.expr(
+        f"""CASE WHEN array_size({left}) = {rank} AND array_size({right}) = {rank} THEN {written_out}
+                 WHEN array_size({left}) != {rank} OR array_size({right}) != {rank} THEN {mismatch}
+                 ELSE {looped if rank > TERMS_PER_METHOD else "NULL"} END"""
+    )
 
 
 def norm(name: str, rank: int | None = None) -> Column:

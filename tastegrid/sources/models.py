@@ -11,16 +11,15 @@ from dataclasses import astuple
 from pyspark.sql import DataFrame, SparkSession
 
 from tastegrid.model import AlsSettings, FactorModel
-from tastegrid.sources.tables import STORED_VECTOR_LENGTH, inline_rows, read_table
+from tastegrid.sources.tables import inline_rows, read_table
 from tastegrid.sources.versioned import VersionedTable
 
 SETTINGS_SCHEMA = "rank int, max_iter int, reg_param double, nonnegative boolean, implicit_confidence double, seed long"
 
 
 def stored_model(spark: SparkSession, data_dir: str) -> FactorModel:
-    """The model held in the tables ``user_vectors`` and ``item_vectors``."""
-    users, items = read_table(spark, data_dir, "user_vectors"), read_table(spark, data_dir, "item_vectors")
-    return FactorModel(users, items, AlsSettings(rank=STORED_VECTOR_LENGTH))
+    """The model held in the tables ``user_vectors`` and ``item_vectors``, of whatever rank they have."""
+    return FactorModel(read_table(spark, data_dir, "user_vectors"), read_table(spark, data_dir, "item_vectors"))
 
 
 def save_model(model: FactorModel, folder: str) -> None:

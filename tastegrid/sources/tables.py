@@ -25,9 +25,6 @@ SCHEMAS = {
     "item_vectors": "item_id bigint, features array<float>",
 }
 
-# Part of the schema of both vector tables that an array type cannot state.
-STORED_VECTOR_LENGTH = 16
-
 # A backlog is worked off in micro-batches of about this many input bytes per core.
 STREAM_BYTES_PER_CORE = 128 << 20
 
