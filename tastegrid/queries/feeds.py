@@ -8,16 +8,7 @@ from tastegrid.queries.common_sql import DOT, RATING_LINES
 from tastegrid.sources.models import stored_model
 from tastegrid.sources.tables import read_table, stream_table
 from tastegrid.sources.workspace import output_folder
-from tastegrid.streaming import (
-    backfill,
-    current_ratings,
-    daily_error,
-    fresh_lists,
-    learning,
-    loading,
-    request_outcomes,
-    trending,
-)
+from tastegrid.streaming import current_ratings, daily_error, fresh_lists, learning, loading, request_outcomes, trending
 
 _EVENTS = """valid AS (
     SELECT DISTINCT * FROM rating_events
@@ -104,9 +95,9 @@ def stream_refresh_recommendations(spark: SparkSession, data_dir: str, folder: s
     return fresh_lists.read(spark, folder)
 
 
-def stream_retrain_model(spark: SparkSession, data_dir: str, n_periods: int = 3) -> DataFrame:
+def stream_retrain_model(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The versions that the stored model goes through while it learns from the feed in order of receipt."""
-    folder, base = output_folder(spark, None, "learning"), stored_model(spark, data_dir)
-    events = read_table(spark, data_dir, "rating_events")
-    backfill.replay(events, n_periods, lambda stream: learning.start(stream, base, folder))
+    folder = output_folder(spark, folder, "learning")
+    events = stream_table(spark, data_dir, "rating_events")
+    learning.start(events, stored_model(spark, data_dir), folder).awaitTermination()
     return learning.read_history(spark, folder)

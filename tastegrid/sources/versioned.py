@@ -3,7 +3,7 @@
 Every write goes to a new folder, ``<table>/table_version=<n>/attempt=<unique>``, and ends by creating a
 marker file there. Readers see only marked folders, so a job that stops midway leaves the table as it
 was, and writing a version number a second time supersedes the first attempt instead of adding to it.
-Nothing is overwritten or deleted. A table has one writer at a time.
+Nothing is overwritten, and a table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -11,7 +11,8 @@ from __future__ import annotations
 import json
 import time
 from collections.abc import Iterator, Sequence
-from typing import NamedTuple
+from math import inf
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,18 +22,35 @@ from tastegrid.sources import folders
 from tastegrid.sources.workspace import PARQUET_OPTIONS
 
 MARKER = "_schema.json"
+EMPTY_VERSION = -1
+
+# Up to this many values of a lookup's leading key are named to the Parquet reader, which skips what lacks them.
+MAX_LISTED_KEYS = 1000
 
 
 class _Version(NamedTuple):
     number: int
     folder: str
 
+    @property
+    def since(self) -> float:
+        """The first version whose rows or changes this one holds."""
+        return -inf if self.folder.endswith("-full") else int(self.folder.rpartition("-since")[2])
+
 
 class VersionedTable:
     """A table that is replaced or appended to. Versions count from 0 unless the caller numbers them."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path.rstrip("/")
+        self._made: list[_Version] = []
+
+    def created(self, schema: str) -> Self:
+        """This table, which reads as empty with these columns if nothing has been written yet."""
+        if self.latest_version() is None:
+            marker = f"{self._new_attempt(EMPTY_VERSION, 'full')}/{MARKER}"
+            folders.write_text(self.spark, marker, StructType.fromDDL(schema).json())
+        return self
 
     def latest_version(self, as_of: int | None = None) -> int | None:
         """The highest complete version up to ``as_of``, or None if there is none."""
@@ -45,31 +63,38 @@ class VersionedTable:
 
     def replace(self, rows: DataFrame, version: int | None = None, partition_by: Sequence[str] = ()) -> int:
         """Make ``rows`` the table's content, and return the new version."""
-        return self._write(rows, "full", version, partition_by)
+        return self._write(rows, self.next_version() if version is None else version, "full", partition_by)
 
     def append(self, rows: DataFrame, version: int | None = None, partition_by: Sequence[str] = ()) -> int:
         """Add ``rows`` to the table's content, and return the new version."""
-        return self._write(rows, "delta", version, partition_by)
+        version = self.next_version() if version is None else version
+        return self._write(rows, version, f"since{version}", partition_by)
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The content at version ``as_of``, by default the latest."""
         return self._scan(self._versions(as_of)).drop("table_version")
 
+    def expire(self, oldest_needed: int) -> None:
+        """Remove what this object has written and neither that version nor any later one is made of."""
+        needed = {version.number for version in self._versions(oldest_needed)}
+        for made in [made for made in self._made if made.number < oldest_needed and made.number not in needed]:
+            file_system, location = folders.locate(self.spark, made.folder)
+            file_system.delete(location, True)
+            self._made.remove(made)
+
     def _versions(self, as_of: int | None) -> list[_Version]:
-        """The versions that make up the content: the last full one and those after it."""
-        versions = []
-        for version in self._newest_first(as_of):
-            versions.insert(0, version)
-            if version.folder.endswith("-full"):
-                break
-        return versions
+        """The versions that make up the content, oldest first."""
+        return list(self._newest_first(as_of))[::-1]
 
     def _newest_first(self, as_of: int | None) -> Iterator[_Version]:
-        """The last complete attempt at each version."""
+        """The last complete attempt at each version that no later one has absorbed."""
         begun = (int(name.rpartition("=")[2]) for name in folders.matching(self.spark, f"{self.path}/table_version=*"))
-        for number in sorted((number for number in begun if as_of is None or number <= as_of), reverse=True):
-            if markers := folders.matching(self.spark, f"{self.path}/table_version={number}/attempt=*/{MARKER}"):
-                yield _Version(number, markers[-1].removesuffix(f"/{MARKER}"))
+        limit = inf if as_of is None else as_of
+        for number in sorted(begun, reverse=True):
+            attempts = f"{self.path}/table_version={number}/attempt=*/{MARKER}"
+            if number <= limit and (markers := folders.matching(self.spark, attempts)):
+                yield (version := _Version(number, markers[-1].removesuffix(f"/{MARKER}")))
+                limit = version.since - 1
 
     def _scan(self, versions: Sequence[_Version]) -> DataFrame:
         if not versions:
@@ -78,22 +103,27 @@ class VersionedTable:
         reader = self.spark.read.schema(schema.add("table_version", "long")).option("basePath", self.path)
         return reader.parquet(*(version.folder for version in versions)).select(*schema.names)
 
-    def _write(self, rows: DataFrame, kind: str, version: int | None, partition_by: Sequence[str]) -> int:
-        if version is None:
-            version = self.next_version()
-        folder = f"{self.path}/table_version={version}/attempt={time.time_ns()}-{kind}"
+    def _new_attempt(self, version: int, kind: str) -> str:
+        parent = f"{self.path}/table_version={version}"
+        attempt = f"{parent}/attempt={time.time_ns()}-{kind}"
+        self._made.append(_Version(version, attempt if folders.exists(self.spark, parent) else parent))
+        return attempt
+
+    def _write(self, rows: DataFrame, version: int, kind: str, partition_by: Sequence[str] = ()) -> int:
+        folder = self._new_attempt(version, kind)
         rows.write.options(**PARQUET_OPTIONS).partitionBy(*partition_by).parquet(folder)
         folders.write_text(self.spark, f"{folder}/{MARKER}", rows.schema.json())
         return version
 
 
 class KeyedTable(VersionedTable):
-    """A table with one row per key. An upsert writes only the changed rows, and reading applies them.
+    """A table with one row per key. An upsert writes only the changed rows, sorted by key, and reading applies them.
 
-    Every ``compact_every`` upserts the whole content is written again, which bounds the work of a read.
+    Once ``compact_every`` versions of similar size have piled up, the next upsert absorbs them. So both the versions
+    that a read opens and the times that a row is written again grow only with the logarithm of the table's size.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], compact_every: int = 20):
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], compact_every: int = 4):
         super().__init__(spark, path)
         self.keys, self.compact_every = list(keys), compact_every
 
@@ -101,32 +131,58 @@ class KeyedTable(VersionedTable):
         """Apply one change per key. A true ``deleted`` column, if there is one, removes the key."""
         if "deleted" not in changes.columns:
             changes = changes.withColumn("deleted", F.lit(False))
-        previous = None if version is None else version - 1
-        n_layers = len(self._versions(previous))
-        if n_layers == 0:
+        version = self.next_version() if version is None else version
+        layers = [layer for layer in self._versions(version - 1) if layer.number != EMPTY_VERSION]
+        if absorbed := self._piled_up(layers):
+            changes = self._overlaid(self._changes(absorbed), changes).repartitionByRange(*self.keys)
+        changes = changes.sortWithinPartitions(*self.keys)
+        if absorbed == layers:
             return self.replace(_survivors(changes), version)
-        if n_layers >= self.compact_every:
-            return self.replace(self._apply(self.read(previous), changes), version)
-        return self.append(changes, version)
+        return self._write(changes, version, f"since{absorbed[0].since if absorbed else version}")
 
     def read(self, as_of: int | None = None, among: DataFrame | None = None) -> DataFrame:
         """The current row of every key at version ``as_of``, by default the latest.
 
-        ``among`` has some of the key columns, and drops all other keys straight after the scan.
+        ``among`` has the first or more of the key columns, and drops all other keys in or straight after the scan.
         """
+        return _survivors(self._changes(self._versions(as_of), among))
+
+    def _changes(self, layers: Sequence[_Version], among: DataFrame | None = None) -> DataFrame:
+        """The last that these versions say about each key, with the column ``deleted``."""
+        wanted = "true" if among is None else _listed(among, self.keys[0])
 
         def scan(some: Sequence[_Version]) -> DataFrame:
-            return self._scan(some) if among is None else self._scan(some).join(among, among.columns, "left_semi")
+            rows = self._scan(some).where(wanted)
+            return rows if among is None else rows.join(among, among.columns, "left_semi").select(*rows.columns)
+
+        def newest(deltas: DataFrame) -> DataFrame:
+            row = F.struct(*deltas.drop("table_version").columns)
+            return deltas.groupBy(*self.keys).agg(F.max_by(row, "table_version").alias("newest")).select("newest.*")
+
+        if layers and layers[0].since > -inf:
+            return newest(scan(layers))
+        base = scan(layers[:1]).drop("table_version").withColumn("deleted", F.lit(False))
+        return self._overlaid(base, newest(scan(layers[1:]))) if layers[1:] else base
+
+    def _overlaid(self, older: DataFrame, newer: DataFrame) -> DataFrame:
+        return older.join(newer, self.keys, "left_anti").unionByName(newer).select(*older.columns)
+
+    def _piled_up(self, layers: list[_Version]) -> list[_Version]:
+        """The newest versions, as far back as each is at most twice the size of those after it, if there are enough."""
+        pile, pile_bytes = [], 0
+        for layer in reversed(layers if len(layers) >= self.compact_every else []):
+            n_bytes = folders.size(self.spark, layer.folder)
+            if pile and n_bytes > 2 * pile_bytes:
+                break
+            pile, pile_bytes = [layer, *pile], pile_bytes + n_bytes
+        return pile if len(pile) >= self.compact_every else []
 
-        versions = self._versions(as_of)
-        base = scan(versions[:1]).drop("table_version")
-        if len(versions) == 1:
-            return base
-        newest = F.max_by(F.struct(*base.columns, "deleted"), "table_version").alias("newest")
-        return self._apply(base, scan(versions[1:]).groupBy(*self.keys).agg(newest).select("newest.*"))
 
-    def _apply(self, base: DataFrame, changes: DataFrame) -> DataFrame:
-        return base.join(changes, self.keys, "left_anti").unionByName(_survivors(changes)).select(*base.columns)
+def _listed(keys: DataFrame, name: str) -> str:
+    """A condition that names the values of a column, if they are few."""
+    values = keys.select(F.col(name).cast("string")).na.drop().distinct().limit(MAX_LISTED_KEYS + 1).collect()
+    literals = (f"CAST(string(X'{value.encode().hex()}') AS {dict(keys.dtypes)[name]})" for (value,) in values)
+    return f"{name} IN ({', '.join(literals)})" if 0 < len(values) <= MAX_LISTED_KEYS else "true"
 
 
 def _survivors(changes: DataFrame) -> DataFrame:

@@ -10,28 +10,28 @@ distinct keys, and belongs in RocksDB (see :data:`tastegrid.session.RECOMMENDED_
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tastegrid.sources.workspace import RollingCheckpoint
+from tastegrid.kernels import arrays
+from tastegrid.sources.versioned import VersionedTable
+from tastegrid.sources.workspace import Scratch
 
 
 def first_arrivals(stream: DataFrame) -> DataFrame:
     """Each distinct row, in the batch in which it first arrives.
 
-    ``dropDuplicates`` would send all copies of a row to one task; an aggregate combines them before the shuffle.
-    On a stream, ``current_timestamp`` is the time of the batch, and stays the same when the batch is replayed.
+    Every task first drops its own repeats, so the copies of one row do not all travel to one partition of the state.
     """
-    return (
-        stream.withColumn("batch_time", F.current_timestamp())
-        .groupBy(*stream.columns)
-        .agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
-        .where("is_new")
-        .drop("is_new")
-    )
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in arrays.chunks(batches):
+            yield from chunk.group_by(chunk.column_names, use_threads=False).aggregate([]).to_batches()
+
+    return stream.mapInArrow(distinct, stream.schema).dropDuplicates()
 
 
 def writer(stream: DataFrame, folder: str, interval: str | None) -> DataStreamWriter:
@@ -41,17 +41,24 @@ def writer(stream: DataFrame, folder: str, interval: str | None) -> DataStreamWr
 
 
 def for_each_batch(
-    stream: DataFrame, handle: Callable[[DataFrame, int], None], folder: str, interval: str | None
+    stream: DataFrame,
+    handle: Callable[[DataFrame, int], None],
+    tables: Sequence[VersionedTable],
+    folder: str,
+    interval: str | None,
 ) -> StreamingQuery:
     """Pass each micro-batch's new or changed rows to ``handle``, with the batch's number.
 
     The rows are written out first. So state is updated once however often ``handle`` reads them, and they
-    belong to the caller's session, where adaptive execution is on.
+    belong to the caller's session, where adaptive execution is on. Afterwards the versions of ``tables`` go that
+    this run has written and that even a replay of the batch would not read.
     """
     spark = stream.sparkSession
 
     def staged(batch: DataFrame, number: int) -> None:
-        with RollingCheckpoint(spark, "batch") as write_out:
-            handle(write_out(batch), number)
+        with Scratch(spark, "batch") as scratch:
+            handle(scratch.table(batch), number)
+        for table in tables:
+            table.expire(number - 1)
 
     return writer(stream, folder, interval).outputMode("update").foreachBatch(staged).start()

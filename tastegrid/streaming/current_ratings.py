@@ -11,15 +11,17 @@ from tastegrid.functions.ratings import valid_events
 from tastegrid.sources.versioned import KeyedTable
 from tastegrid.streaming.batches import for_each_batch
 
+SCHEMA = "user_id bigint, item_id bigint, rating double, event_at timestamp, event_id bigint"
 
-def latest_events(events: DataFrame) -> DataFrame:
+
+def latest_events(events: DataFrame, *carried: str) -> DataFrame:
     """Each pair's latest valid event, ties to the higher ``event_id``; ``deleted`` marks a retraction.
 
     A retraction stays in the state, so an older rating that arrives after it cannot revive the pair.
     """
-    latest = F.expr("max(struct(event_at, event_id, rating, event_kind = 'retract' AS deleted)) AS latest")
-    fields = (f"latest.{name}" for name in ("rating", "event_at", "event_id", "deleted"))
-    return valid_events(events).groupBy(*PAIR).agg(latest).select(*PAIR, *fields)
+    event = F.struct("event_at", "event_id", "rating", F.expr("event_kind = 'retract' AS deleted"), *carried)
+    fields = (f"latest.{name}" for name in ("rating", "event_at", "event_id", "deleted", *carried))
+    return valid_events(events).groupBy(*PAIR).agg(F.max(event).alias("latest")).select(*PAIR, *fields)
 
 
 def table(spark: SparkSession, folder: str) -> KeyedTable:
@@ -29,7 +31,8 @@ def table(spark: SparkSession, folder: str) -> KeyedTable:
 
 def start(events: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
     """Upsert and delete in :func:`table` as events arrive."""
-    return for_each_batch(latest_events(events), table(events.sparkSession, folder).upsert, folder, interval)
+    ratings = table(events.sparkSession, folder).created(SCHEMA)
+    return for_each_batch(latest_events(events), ratings.upsert, [ratings], folder, interval)
 
 
 def read(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,10 +13,12 @@ from tastegrid.operators.errors import error_summary, pool_summaries
 from tastegrid.sources.versioned import VersionedTable
 from tastegrid.streaming.batches import first_arrivals, for_each_batch
 
+SCHEMA = "event_date date, n_ratings bigint, n_scored bigint, mse double, rmse double"
+
 
 def start(events: DataFrame, model: FactorModel, folder: str, interval: str | None = None) -> StreamingQuery:
     """Score each rating event once, and add its error to its UTC day."""
-    table = _table(events.sparkSession, folder)
+    table = _table(events.sparkSession, folder).created(SCHEMA)
 
     def update(fresh: DataFrame, batch: int) -> None:
         scored = model.for_users(fresh).predict(fresh, keep_unscored=True)
@@ -26,7 +28,7 @@ def start(events: DataFrame, model: FactorModel, folder: str, interval: str | No
         table.replace(days, batch)
 
     rated = rate_events(events).select("event_id", utc_date("event_at").alias("event_date"), *TRIPLE)
-    return for_each_batch(first_arrivals(rated), update, folder, interval)
+    return for_each_batch(first_arrivals(rated), update, [table], folder, interval)
 
 
 def read(spark: SparkSession, folder: str) -> DataFrame:

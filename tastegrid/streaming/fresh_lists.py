@@ -16,6 +16,8 @@ from tastegrid.sources.versioned import KeyedTable
 from tastegrid.streaming import current_ratings
 from tastegrid.streaming.batches import for_each_batch
 
+SCHEMA = "user_id bigint, entries array<struct<place: int, item_id: bigint, score: double>>"
+
 
 def start(
     events: DataFrame,
@@ -29,7 +31,8 @@ def start(
 
     A list is one row, so it is replaced whole, and it is removed when its user has no rating left.
     """
-    ratings, lists = current_ratings.table(events.sparkSession, folder), _table(events.sparkSession, folder)
+    ratings = current_ratings.table(events.sparkSession, folder).created(current_ratings.SCHEMA)
+    lists = _table(events.sparkSession, folder).created(SCHEMA)
 
     def update(changes: DataFrame, batch: int) -> None:
         changes = changes.join(items, "item_id", "left_semi")
@@ -41,7 +44,7 @@ def start(
         affected = changes.select("user_id").distinct()
         lists.upsert(affected.join(fresh, "user_id", "left").withColumn("deleted", F.isnull("entries")), batch)
 
-    return for_each_batch(current_ratings.latest_events(events), update, folder, interval)
+    return for_each_batch(current_ratings.latest_events(events), update, [ratings, lists], folder, interval)
 
 
 def read(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,30 +1,49 @@
-"""Keep both sides of a model learning from the rating feed, and publish a version per micro-batch.
+"""Keep both sides of a model learning from the rating feed, and publish versions as it goes.
 
-A batch solves again the users it touches and then the items, each from all their current ratings in the
+A step solves again the users it touches and then the items, each from all their current ratings in the
 feed. A vector is pulled towards its *anchor*: its value in the base model, which stands for the ratings
 before the feed, or that side's mean vector for a new id. So a few ratings adjust a taste instead of
 replacing it, and retracting them all restores it.
+
+Only the touched users' ratings are ever read. Every item keeps running normal equations, from which a step
+takes out what those users used to contribute and to which it adds what they contribute now.
 """
 
 from __future__ import annotations
 
+from datetime import timedelta
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tastegrid.columns import OTHER_SIDE, SIDES
+from tastegrid.columns import PAIR, SIDES, TRIPLE
+from tastegrid.functions.calendar import period_number
 from tastegrid.functions.vectors import dot
+from tastegrid.kernels import arrays
 from tastegrid.model import AlsSettings, FactorModel
 from tastegrid.operators.errors import SQUARED_ERROR
-from tastegrid.operators.least_squares import packed, ridge_per_key
+from tastegrid.operators.least_squares import packed, ridge_per_key, signed_normal_equations
 from tastegrid.operators.relational import key_set, lookup
-from tastegrid.sources.versioned import KeyedTable, VersionedTable
+from tastegrid.sources.tables import inline_rows
+from tastegrid.sources.versioned import EMPTY_VERSION, KeyedTable, VersionedTable
+from tastegrid.sources.workspace import Scratch
 from tastegrid.streaming import current_ratings
 from tastegrid.streaming.batches import for_each_batch
 
 # The penalty on a vector's squared distance from its anchor, before the part that grows with its ratings.
 ANCHOR_WEIGHT = 5.0
 
+# A backlog is learnt in order of receipt, with a version for every such span that holds any event.
+STEP = timedelta(days=10)
+
+HISTORY_SCHEMA = (
+    "version int, n_rated bigint, n_retracted bigint, n_users_solved bigint, n_items_solved bigint, "
+    "n_scored bigint, rmse double, n_compared bigint, compared_rmse double, base_rmse double"
+)
+
 
 def start(
     events: DataFrame,
@@ -32,44 +51,33 @@ def start(
     folder: str,
     reg_param: float = AlsSettings.reg_param,
     anchor_weight: float = ANCHOR_WEIGHT,
+    step: timedelta = STEP,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Write only the vectors that change. A version is published by its row in :func:`read_history`."""
-    spark = events.sparkSession
-    ratings, history = current_ratings.table(spark, folder), _history(spark, folder)
-    means = {side: _mean_vector(base.side(side)) for side in SIDES}
-
-    def solve(side: str, touched: DataFrame, current: DataFrame, fixed: DataFrame) -> DataFrame:
-        key, other = f"{side}_id", f"{OTHER_SIDE[side]}_id"
-        anchor = F.coalesce(F.col("features").cast("array<double>"), means[side]).alias("anchor")
-        anchors = touched.select(key).distinct().join(base.side(side), key, "left").select(key, anchor)
-        rows = lookup(current, anchors, key).join(packed(fixed, other, "features"), other)
-        unexplained = rows.withColumn("rating", F.col("rating") - dot("anchor", "features", base.rank))
-        shifts = ridge_per_key(unexplained.where("rating IS NOT NULL"), [key], reg_param, anchor_weight)
-        shifted = "coalesce(zip_with(anchor, features, (a, b) -> a + b), anchor) AS features"
-        return anchors.where("anchor IS NOT NULL").join(shifts, key, "left").selectExpr(key, shifted)
+    """Publish at least one version per micro-batch, by its row in :func:`read_history`. Only changes are written."""
+    spark, learner = events.sparkSession, _Learner(base, folder, reg_param, anchor_weight)
+    reached = VersionedTable(spark, f"{folder}/reached")
 
     def update(changes: DataFrame, batch: int) -> None:
-        ratings.upsert(changes, batch)
-        before = _model_at(base, folder, batch - 1)
-        fixed = before.items
-        for side in SIDES:
-            current = ratings.read(batch, among=key_set(changes, [f"{side}_id"]))
-            _changes(spark, folder, side).upsert(solve(side, changes, current, fixed), batch)
-            fixed = _side_at(base, folder, side, batch)
-        history.append(_summary(changes, before, base, batch), batch)
+        version = reached.read(batch - 1).first().version if batch else EMPTY_VERSION
+        learner.expire(version)
+        period = period_number("received_at", step)
+        for (number,) in sorted(changes.select(period).distinct().collect()) or [(0,)]:
+            version += 1
+            learner.learn(changes.where(period == number).drop("received_at"), version)
+        reached.replace(inline_rows(spark, [(version,)], "version int"), batch)
 
-    return for_each_batch(current_ratings.latest_events(events), update, folder, interval)
+    return for_each_batch(current_ratings.latest_events(events, "received_at"), update, [reached], folder, interval)
 
 
 def read_model(base: FactorModel, folder: str, as_of: int | None = None) -> FactorModel:
     """The published model at version ``as_of``, by default the latest; the base model before the first."""
     version = _history(base.users.sparkSession, folder).latest_version(as_of)
-    return _model_at(base, folder, -1 if version is None else version)
+    return base if version is None else FactorModel(*(_side_at(base, folder, side, version) for side in SIDES))
 
 
 def read_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Per version: what its batch changed, and how well the version before predicted those ratings.
+    """Per version: what its step changed, and how well the version before predicted those ratings.
 
     ``n_scored`` and ``rmse`` describe that previous version. Over the ``n_compared`` ratings that the base
     model can score too, ``compared_rmse`` against ``base_rmse`` shows what learning has gained.
@@ -77,10 +85,83 @@ def read_history(spark: SparkSession, folder: str) -> DataFrame:
     return _history(spark, folder).read()
 
 
+class _Learner:
+    """The job's tables, and one step from a version of them to the next."""
+
+    def __init__(self, base: FactorModel, folder: str, reg_param: float, anchor_weight: float):
+        self._base, self._folder, self._reg_param, self._anchor_weight = base, folder, reg_param, anchor_weight
+        self._spark = spark = base.users.sparkSession
+        self._means = {side: _mean_vector(base.side(side)) for side in SIDES}
+        self._vectors = {s: _changes(spark, folder, s).created(f"{s}_id bigint, features array<double>") for s in SIDES}
+        self._ratings = current_ratings.table(spark, folder).created(current_ratings.SCHEMA)
+        self._history = _history(spark, folder).created(HISTORY_SCHEMA)
+        equations = KeyedTable(spark, f"{folder}/item_equations", ["item_id"])
+        self._equations = equations.created("item_id bigint, n_ratings bigint, gram array<double>")
+
+    def expire(self, oldest_needed: int) -> None:
+        """Drop superseded working tables. Those of the published versions stay."""
+        self._ratings.expire(oldest_needed)
+        self._equations.expire(oldest_needed)
+
+    def learn(self, changes: DataFrame, version: int) -> None:
+        with Scratch(self._spark, "learning") as scratch:
+            touched = key_set(changes, ["user_id"])
+            rated_before = scratch.table(self._ratings.read(version - 1, among=touched).select(*TRIPLE))
+            users_before = scratch.table(_side_at(self._base, self._folder, "user", version - 1, touched))
+            before = FactorModel(users_before, _side_at(self._base, self._folder, "item", version - 1))
+            rated = rated_before.join(changes, PAIR, "left_anti").union(changes.where("NOT deleted").select(*TRIPLE))
+            users = scratch.table(self._solved_users(changes, rated, before.items))
+
+            withdrawn = rated_before.join(packed(users_before, "user_id"), "user_id").withColumn("sign", F.lit(-1))
+            added = rated.join(packed(users, "user_id"), "user_id").withColumn("sign", F.lit(1))
+            equations = scratch.table(self._equations_with(withdrawn.union(added), version - 1))
+            self._ratings.upsert(changes, version)
+            self._equations.upsert(equations, version)
+            self._vectors["user"].upsert(users, version)
+            self._vectors["item"].upsert(self._solved_items(changes, self._equations.read(version)), version)
+            self._history.upsert(scratch.table(_summary(changes, before, self._base, version)), version)
+
+    def _anchors(self, changes: DataFrame, side: str) -> DataFrame:
+        key, anchor = f"{side}_id", F.coalesce(F.col("features").cast("array<double>"), self._means[side])
+        anchors = changes.select(key).distinct().join(self._base.side(side), key, "left")
+        return anchors.select(key, anchor.alias("anchor")).where("anchor IS NOT NULL")
+
+    def _solved_users(self, changes: DataFrame, rated: DataFrame, items: DataFrame) -> DataFrame:
+        anchors = self._anchors(changes, "user")
+        rows = lookup(rated, anchors, "user_id").join(packed(items, "item_id", "features"), "item_id")
+        unexplained = rows.withColumn("rating", F.col("rating") - dot("anchor", "features", self._base.rank))
+        shifts = ridge_per_key(unexplained, ["user_id"], self._reg_param, self._anchor_weight)
+        shifted = "coalesce(zip_with(anchor, features, (a, b) -> a + b), anchor) AS features"
+        return anchors.join(shifts, "user_id", "left").selectExpr("user_id", shifted)
+
+    def _equations_with(self, signed_rows: DataFrame, version: int) -> DataFrame:
+        stored = self._equations.read(version).toDF("item_id", "n_stored", "stored")
+        return signed_normal_equations(signed_rows, "item_id").join(stored, "item_id", "left").selectExpr(
+            "item_id",
+            "n_ratings + zeroifnull(n_stored) AS n_ratings",
+            "coalesce(zip_with(gram, stored, (a, b) -> a + b), gram) AS gram",
+        )
+
+    def _solved_items(self, changes: DataFrame, equations: DataFrame) -> DataFrame:
+        @F.arrow_udf("array<double>")
+        def solve(anchor: pa.Array, gram: pa.Array, weight: pa.Array) -> pa.Array:
+            vectors, rated = arrays.to_matrix(anchor).copy(), arrays.numbers(gram.is_valid())
+            grams = arrays.to_matrix(gram.drop_null()).reshape(-1, vectors.shape[1] + 1, vectors.shape[1] + 1)
+            # Rounding can leave a running sum slightly indefinite, so its eigenvalues are kept from going negative.
+            values, axes = np.linalg.eigh(grams[:, :-1, :-1])
+            pulls = np.vecmat(grams[:, :-1, -1] - np.matvec(grams[:, :-1, :-1], vectors[rated]), axes)
+            vectors[rated] += np.matvec(axes, pulls / (values.clip(0) + arrays.numbers(weight)[rated, None]))
+            return arrays.from_matrix(vectors)
+
+        items = self._anchors(changes, "item").join(equations.where("n_ratings > 0"), "item_id", "left")
+        weight = self._anchor_weight + self._reg_param * F.col("n_ratings")
+        return items.select("item_id", solve("anchor", "gram", weight).alias("features"))
+
+
 def _summary(changes: DataFrame, previous: FactorModel, base: FactorModel, version: int) -> DataFrame:
     rows = changes
-    for name, model in (("error", previous), ("base_error", base)):
-        rows = model.for_users(changes).predict(rows, keep_unscored=True)
+    for name, model in (("error", previous), ("base_error", base.for_users(changes))):
+        rows = model.predict(rows, keep_unscored=True)
         rows = rows.withColumn(name, F.expr(f"if(deleted, NULL, {SQUARED_ERROR})")).drop("prediction")
     return rows.selectExpr(
         f"{version} AS version",
@@ -100,17 +181,12 @@ def _mean_vector(vectors: DataFrame) -> Column:
     return F.lit([mean for _, mean in means] or None).cast("array<double>")
 
 
-def _model_at(base: FactorModel, folder: str, version: int) -> FactorModel:
-    return FactorModel(*(_side_at(base, folder, side, version) for side in SIDES), base.settings)
-
-
-def _side_at(base: FactorModel, folder: str, side: str, version: int) -> DataFrame:
+def _side_at(base: FactorModel, folder: str, side: str, version: int, among: DataFrame | None = None) -> DataFrame:
     key = f"{side}_id"
     vectors = base.side(side).select(key, F.col("features").cast("array<double>"))
-    table = _changes(vectors.sparkSession, folder, side)
-    if table.latest_version(version) is None:
-        return vectors
-    changed = table.read(version)
+    if among is not None:
+        vectors = vectors.join(among, key, "left_semi")
+    changed = _changes(vectors.sparkSession, folder, side).read(version, among)
     return vectors.join(changed, key, "left_anti").unionByName(changed)
 
 
@@ -118,5 +194,5 @@ def _changes(spark: SparkSession, folder: str, side: str) -> KeyedTable:
     return KeyedTable(spark, f"{folder}/{side}_vectors", [f"{side}_id"])
 
 
-def _history(spark: SparkSession, folder: str) -> VersionedTable:
-    return VersionedTable(spark, f"{folder}/history")
+def _history(spark: SparkSession, folder: str) -> KeyedTable:
+    return KeyedTable(spark, f"{folder}/history", ["version"])

@@ -2,6 +2,8 @@
 
 An outer stream-stream join would need watermarks, drop late events, and hold a request back until its day
 is over. Here a request is written at once, and written again when its outcome arrives or changes.
+
+Requests and events are stored by period, each as long as the horizon, and a batch reads only those next to its own.
 """
 
 from __future__ import annotations
@@ -12,18 +14,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tastegrid.columns import PAIR, TRIPLE
-from tastegrid.functions.calendar import micros
+from tastegrid.functions.calendar import period_number
 from tastegrid.functions.ratings import rate_events
 from tastegrid.model import FactorModel
 from tastegrid.operators.errors import with_residual
 from tastegrid.operators.outcomes import HORIZON, with_outcomes
 from tastegrid.operators.relational import key_set
-from tastegrid.sources.versioned import KeyedTable, VersionedTable
+from tastegrid.sources.versioned import KeyedTable
 from tastegrid.streaming.batches import for_each_batch
 
 REQUEST_COLUMNS = ["request_id", *PAIR, "requested_at"]
 EVENT_COLUMNS = ["event_id", *TRIPLE, "event_at"]
 
+EVENT_SCHEMA = "period bigint, event_id bigint, user_id bigint, item_id bigint, rating double, event_at timestamp"
+OUTCOME_SCHEMA = (
+    "period bigint, request_id bigint, user_id bigint, item_id bigint, requested_at timestamp, prediction double, "
+    "event_id bigint, rating double, residual double"
+)
+
 
 def start(
     requests: DataFrame,
@@ -34,44 +42,37 @@ def start(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Read both streams into one table with a row for each request that the model can score."""
-    outcomes = _table(requests.sparkSession, folder)
-    event_log = VersionedTable(requests.sparkSession, f"{folder}/events")
+    spark = requests.sparkSession
+    outcomes = _table(spark, folder).created(OUTCOME_SCHEMA)
+    event_log = KeyedTable(spark, f"{folder}/events", ["period", *PAIR, "event_id"]).created(EVENT_SCHEMA)
 
     def update(arrivals: DataFrame, batch: int) -> None:
-        event_log.append(arrivals.where("request_id IS NULL").select(*EVENT_COLUMNS), batch)
-        scored = model.predict(arrivals.where("request_id IS NOT NULL").select(*REQUEST_COLUMNS))
-        rated = event_log.read(batch)
+        arrivals = arrivals.withColumn("period", period_number("coalesce(requested_at, event_at)", horizon))
+        rated = arrivals.where("request_id IS NULL").select("period", *EVENT_COLUMNS).distinct()
+        scored = model.predict(arrivals.where("request_id IS NOT NULL").select("period", *REQUEST_COLUMNS))
+        event_log.upsert(rated, batch)
         if batch:
-            pairs = key_set(arrivals, PAIR)
-            earlier, rated = outcomes.read(batch - 1, among=pairs), rated.join(pairs, PAIR, "left_semi")
-            earlier, rated = _within_reach(arrivals, earlier, rated, horizon)
-            scored = scored.unionByName(earlier.select(*scored.columns))
+            answered = outcomes.read(batch - 1, among=_nearby(rated, -1, 0))
+            scored = scored.unionByName(answered.select(*scored.columns))
+            rated = event_log.read(batch, among=_nearby(arrivals, -1, 1))
         outcomes.upsert(with_residual(with_outcomes(scored.dropDuplicates(), rated, horizon)), batch)
 
     both = requests.select(*REQUEST_COLUMNS).unionByName(
         rate_events(events).select(*EVENT_COLUMNS), allowMissingColumns=True
     )
-    return for_each_batch(both, update, folder, interval)
+    return for_each_batch(both, update, [outcomes, event_log], folder, interval)
 
 
 def read(spark: SparkSession, folder: str) -> DataFrame:
     """``(request_id, user_id, item_id, prediction, event_id, rating, residual)``."""
-    return _table(spark, folder).read().drop("requested_at")
-
+    return _table(spark, folder).read().drop("period", "requested_at")
 
-def _within_reach(
-    arrivals: DataFrame, requests: DataFrame, events: DataFrame, horizon: timedelta
-) -> tuple[DataFrame, DataFrame]:
-    """The requests close enough in time for a batch to change their outcome, and the events that can answer them.
 
-    The bounds on time reach the scans, which skip the files of older batches.
-    """
-    at = "unix_micros(coalesce(requested_at, event_at))"
-    first, last = arrivals.selectExpr(f"zeroifnull(min({at}))", f"zeroifnull(max({at}))").first()
-    span = f"BETWEEN timestamp_micros({first - micros(horizon)}) AND timestamp_micros({last + micros(horizon)})"
-    requests = requests.where(f"requested_at {span} AND requested_at <= timestamp_micros({last})")
-    return requests, events.where(f"event_at {span}")
+def _nearby(rows: DataFrame, first: int, last: int) -> DataFrame:
+    """The rows' pairs, each with the periods from ``first`` to ``last`` after its own."""
+    keys = rows.selectExpr(f"explode(sequence(period + {first}, period + {last})) AS period", *PAIR)
+    return key_set(keys, keys.columns)
 
 
 def _table(spark: SparkSession, folder: str) -> KeyedTable:
-    return KeyedTable(spark, f"{folder}/outcomes", ["request_id"])
+    return KeyedTable(spark, f"{folder}/outcomes", ["period", *PAIR, "request_id"])

@@ -10,31 +10,33 @@ from tastegrid.columns import PAIR
 from tastegrid.functions.calendar import utc_date
 from tastegrid.functions.ratings import rate_events
 from tastegrid.operators.history import LIST_LENGTH, with_titles
-from tastegrid.operators.relational import top_per_group
-from tastegrid.sources.versioned import KeyedTable, VersionedTable
+from tastegrid.operators.relational import key_set, top_per_group
+from tastegrid.sources.versioned import KeyedTable
 from tastegrid.streaming.batches import first_arrivals, for_each_batch
 
 DAY_ITEM = ["event_date", "item_id"]
+SCHEMA = "event_date date, place int, item_id bigint, title string, n_users bigint"
 
 
 def start(
     events: DataFrame, catalog: DataFrame, folder: str, k: int = LIST_LENGTH, interval: str | None = None
 ) -> StreamingQuery:
-    """Count distinct raters per UTC day and item, and keep each day's first ``k`` items with their titles."""
-    lists = _table(events.sparkSession, folder)
-    totals = KeyedTable(events.sparkSession, f"{folder}/counts", DAY_ITEM)
-
-    def update(new_raters: DataFrame, batch: int) -> None:
-        counts = new_raters.groupBy(*DAY_ITEM).agg(F.count("*").alias("n_users"))
-        if batch:
-            earlier = totals.read(batch - 1).join(counts, DAY_ITEM, "left_semi")
-            counts = counts.unionByName(earlier).groupBy(*DAY_ITEM).agg(F.sum("n_users").alias("n_users"))
-        totals.upsert(counts, batch)
-        leaders = top_per_group(totals.read(batch), ["event_date"], [F.desc("n_users"), "item_id"], k)
-        lists.replace(with_titles(leaders.select("event_date", "place", "item_id", "n_users"), catalog), batch)
+    """Count distinct raters per UTC day and item, and keep each day's first ``k`` items with their titles.
+
+    The counts live in the stream's state. They only grow, so a day's new leaders are among its old ones and the
+    items that a batch has changed; no other day is read or written.
+    """
+    lists = _table(events.sparkSession, folder).created(SCHEMA)
+
+    def update(counts: DataFrame, batch: int) -> None:
+        earlier = lists.read(batch - 1, among=key_set(counts, ["event_date"])).select(*counts.columns)
+        rivals = counts.union(earlier).groupBy(*DAY_ITEM).agg(F.max("n_users").alias("n_users"))
+        leaders = top_per_group(rivals, ["event_date"], [F.desc("n_users"), "item_id"], k)
+        lists.upsert(with_titles(leaders.select("event_date", "place", "item_id", "n_users"), catalog), batch)
 
     raters = rate_events(events).select(utc_date("event_at").alias("event_date"), *PAIR)
-    return for_each_batch(first_arrivals(raters), update, folder, interval)
+    counts = first_arrivals(raters).groupBy(*DAY_ITEM).agg(F.count("*").alias("n_users"))
+    return for_each_batch(counts, update, [lists], folder, interval)
 
 
 def read(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,5 +44,5 @@ def read(spark: SparkSession, folder: str) -> DataFrame:
     return _table(spark, folder).read()
 
 
-def _table(spark: SparkSession, folder: str) -> VersionedTable:
-    return VersionedTable(spark, f"{folder}/lists")
+def _table(spark: SparkSession, folder: str) -> KeyedTable:
+    return KeyedTable(spark, f"{folder}/lists", ["event_date", "place"])

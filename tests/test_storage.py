@@ -60,6 +60,28 @@ def test_upserts_and_deletions_survive_compaction(spark, tmp_path):
     assert rows_of(table.read(among=inline_rows(spark, [(1,), (4,)], "key int"))) == [(4, 5)]
 
 
+def test_small_upserts_never_rewrite_a_large_table_and_lookups_reach_the_scan(spark, tmp_path):
+    KeyedTable(spark, str(tmp_path), ["key"]).upsert(spark.range(0, 50_000, 1, 1).selectExpr("id AS key", "0 AS value"))
+    table = KeyedTable(spark, str(tmp_path), ["key"])
+    for version in range(1, 10):
+        changes = [(version, version, False), (version - 1, None, True)]
+        table.upsert(inline_rows(spark, changes, "key bigint, value int, deleted boolean"))
+        table.expire(version)
+    assert sorted(path.name.partition("-")[2] for path in tmp_path.glob("*/attempt=*")) == ["full", "since1"]
+    found = table.read(among=inline_rows(spark, [(0,), (5,), (9,), (10,)], "key bigint"))
+    assert rows_of(found) == [(9, 9), (10, 0)] and table.read().count() == 50_000 - 9
+    assert "In(key, [" in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_run_removes_no_version_that_another_has_written(spark, tmp_path):
+    VersionedTable(spark, str(tmp_path)).replace(spark.range(1))
+    table = VersionedTable(spark, str(tmp_path))
+    for _ in range(3):
+        table.replace(spark.range(2))
+    table.expire(2)
+    assert sorted(os.listdir(tmp_path)) == [f"table_version={version}" for version in (0, 2, 3)]
+
+
 def test_rolling_checkpoint_keeps_one_table_and_cleans_up(spark):
     with RollingCheckpoint(spark, "test") as cut:
         first = cut(spark.range(3))

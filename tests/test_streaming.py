@@ -1,6 +1,7 @@
 """Streaming jobs get their input out of order, in several batches, and are stopped between their writes."""
 
 import random
+from collections import Counter
 from datetime import timedelta
 from functools import partial
 
@@ -10,11 +11,20 @@ import pytest
 from tastegrid.queries import feeds
 from tastegrid.sources.models import stored_model
 from tastegrid.sources.tables import read_table, stream_folder
+from tastegrid.sources.versioned import VersionedTable
 from tastegrid.streaming import current_ratings, daily_error, fresh_lists, learning, loading, request_outcomes, trending
 from tests import naive
-from tests.compare import assert_same_table, assert_same_vectors, rows_of, run_sql, vectors_of
+from tests.compare import (
+    assert_same_table,
+    assert_same_vectors,
+    rows_of,
+    run_sql,
+    side_by_side,
+    sql_settings,
+    vectors_of,
+)
 from tests.faults import stop_before_commit
-from tests.made_up import NEW_YEAR, RATING_HEADER, read_rows, write_rows
+from tests.made_up import NEW_YEAR, RATING_HEADER, read_rows, write_rows, write_tables
 
 
 class Feed:
@@ -147,3 +157,57 @@ def test_each_learnt_version_is_the_anchored_solution_for_what_its_batch_touched
 def test_learning_scores_more_of_the_ratings_to_come_and_better(spark, medium_dir):
     last = max(feeds.stream_retrain_model(spark, medium_dir).collect())
     assert last.n_scored > 1.5 * last.n_compared and last.compared_rmse < last.base_rmse
+
+
+def test_learning_goes_on_from_its_folder(spark, awkward_dir, tmp_path, folder):
+    vectors = {name: read_rows(awkward_dir, name) for name in ("user_vectors", "item_vectors")}
+    data_dir = write_tables(tmp_path / "tables", vectors | {"rating_events": [event(1, 1, 10, 5.0)]})
+    feeds.stream_retrain_model(spark, data_dir, folder)
+    write_rows(tmp_path / "tables/rating_events.parquet/later.parquet", "rating_events", [event(2, 1, 10)])
+    assert [row[:3] for row in rows_of(feeds.stream_retrain_model(spark, data_dir, folder))] == [(0, 1, 0), (1, 0, 1)]
+
+
+def test_an_empty_inbox_gives_empty_tables_with_the_usual_columns(spark, awkward_dir, empty_dir, events, tmp_path):
+    requests, model = Feed(spark, awkward_dir, "score_requests", tmp_path), stored_model(spark, awkward_dir)
+    jobs = {
+        feeds.stream_current_ratings: (current_ratings, [events.stream]),
+        feeds.stream_daily_error: (daily_error, [events.stream, model]),
+        feeds.stream_trending_items: (trending, [events.stream, read_table(spark, awkward_dir, "movies")]),
+        feeds.stream_request_outcomes: (request_outcomes, [requests.stream, events.stream, model]),
+        feeds.stream_refresh_recommendations: (fresh_lists, [events.stream, model.items]),
+        feeds.stream_retrain_model: (learning, [events.stream, model]),
+    }
+
+    def compare(query):
+        (job, inputs), folder = jobs[query], f"{tmp_path}/{query.__name__}"
+        job.start(*inputs, folder).awaitTermination()
+        table = (learning.read_history if job is learning else job.read)(spark, folder)
+        assert table.isEmpty() and table.dtypes == query(spark, empty_dir).dtypes
+
+    side_by_side(compare, jobs)
+
+
+def test_late_batches_open_no_more_files_than_early_ones(spark, awkward_dir, events, tmp_path, folder, monkeypatch):
+    for part in range(28):
+        write_rows(events.inbox / f"{part}.parquet", events.name, events.rows[part::28])
+    opened, scan = Counter(), VersionedTable._scan
+
+    def counting_scan(table, versions):
+        opened[table.next_version()] += len((rows := scan(table, versions)).inputFiles())
+        return rows
+
+    monkeypatch.setattr(VersionedTable, "_scan", counting_scan)
+    with sql_settings(spark, {"spark.sql.shuffle.partitions": 1}):
+        current_ratings.start(stream_folder(spark, str(events.inbox), events.name, 1), folder).awaitTermination()
+    assert 0 < max(opened[batch] for batch in range(14, 28)) <= max(opened[batch] for batch in range(14))
+    assert len(list(tmp_path.glob("job/ratings/table_version=*"))) <= 6, "superseded versions must go"
+    assert_same_table(current_ratings.read(spark, folder).toArrow(), run_sql(feeds.CURRENT_RATINGS_SQL, awkward_dir))
+
+
+def test_a_batch_ranks_and_writes_only_the_days_that_it_touches(spark, awkward_dir, events, tmp_path, folder):
+    write_rows(events.inbox / "0.parquet", events.name, events.rows)
+    for part in range(2):
+        trending.start(events.stream, read_table(spark, awkward_dir, "movies"), folder).awaitTermination()
+        write_rows(events.inbox / f"{part + 1}.parquet", events.name, [event(30, 77, 10, 4.0)])
+    written = spark.read.parquet(f"{folder}/lists/table_version=1")
+    assert rows_of(written.select("event_date").distinct()) == [((NEW_YEAR + timedelta(days=1)).date(),)]
