@@ -1,4 +1,4 @@
-"""Clusters of directions: k-means for a bounded sample, and the nearest centres of any vector."""
+"""The nearest centres of vectors, and a first choice of centres among a few candidates."""
 
 from __future__ import annotations
 
@@ -34,3 +34,11 @@ def kmeans(points: np.ndarray, count: int, seed: int) -> np.ndarray:
         _, member = np.unique(nearest(points, centres).ravel(), return_inverse=True)
         centres = np.column_stack([np.bincount(member, values) for values in points.T]) / np.bincount(member)[:, None]
     return centres[np.unique(nearest(points, centres))]
+
+
+def with_farthest(centres: np.ndarray, points: np.ndarray, count: int) -> np.ndarray:
+    """Keep adding the farthest of the distinct ``points`` to ``centres``, up to ``count`` or one per point."""
+    while len(centres) < min(count, len(points)):
+        distances = ((points - centres[nearest(points, centres).ravel()]) ** 2).sum(axis=1)
+        centres = np.vstack([centres, points[distances.argmax()]])
+    return centres

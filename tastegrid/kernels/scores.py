@@ -42,11 +42,11 @@ class Targets(NamedTuple):
         vectors = arrays.to_matrix(table["features"])
         return cls(arrays.numbers(table[id_column]), vectors, arrays.first_equal_rows(vectors))
 
-    def excluded_by(self, queries: pa.Table) -> Cells:
-        """The cells named by the queries' ``excluded`` lists, which hold only ids of these targets."""
-        if "excluded" not in queries.column_names:
+    def named_by(self, queries: pa.Table, lists: str) -> Cells:
+        """The cells named by the queries' column ``lists``, if they have it. It holds only ids of these targets."""
+        if lists not in queries.column_names:
             return Cells()
-        ids, sizes = arrays.from_lists(queries["excluded"])
+        ids, sizes = arrays.from_lists(queries[lists])
         return Cells(arrays.owners_of(sizes), np.searchsorted(self.ids, ids))
 
 
@@ -86,6 +86,25 @@ def best(
     return Cells(rows[places <= k], columns[order[places <= k]]), places[places <= k]
 
 
+def most_alike(directions: np.ndarray, cells: Cells, offered: Cells, decimals: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each cell, the column ``offered`` to its row that has the highest cosine with its own, and that cosine.
+
+    Cosines are compared at ``decimals``. A zero vector has none; where that leaves no column, it is -1.
+    """
+    starts, ends = (np.searchsorted(offered.rows, cells.rows, side) for side in ("left", "right"))
+    columns, cosines = np.full(len(starts), -1), np.zeros(len(starts))
+    rounds = arrays.starts_of(ends - starts) * directions.shape[1] // STRIP_SCORES
+    for first, count in zip(*arrays.runs(rounds)):
+        sizes = (ends - starts)[first : first + count]
+        owners, rivals = first + arrays.owners_of(sizes), offered.columns[arrays.ranges(starts[first:][:count], sizes)]
+        own, other = directions[cells.columns[owners]], directions[rivals]
+        valid = own.any(axis=1) & other.any(axis=1)
+        owners, rivals, values = owners[valid], rivals[valid], np.vecdot(own, other)[valid]
+        winners = np.lexsort((rivals, -values.round(decimals), owners))[arrays.runs(owners)[0]]
+        columns[owners[winners]], cosines[owners[winners]] = rivals[winners], values[winners]
+    return columns, cosines
+
+
 def full_order(scores: np.ndarray) -> np.ndarray:
     """Each row's columns by descending score. Sorts with the fast unstable method, then orders the ties."""
     order = np.argsort(-scores, axis=1)

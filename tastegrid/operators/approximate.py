@@ -1,7 +1,7 @@
 """Approximate search: users are clustered by taste, and each looks only at what lies near their cluster.
 
 Scores are always exact; only the choice of candidates is approximate. How widely to look is not a fixed
-setting: it is measured on a sample, so as to reach the ``recall`` asked for on the data at hand.
+setting: it is measured against exact answers for a sample, so as to reach the ``recall`` asked for on the data at hand.
 """
 
 from __future__ import annotations
@@ -11,95 +11,31 @@ from math import ceil, sqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.functions.hashing import draw
-from tastegrid.functions.vectors import is_nonzero
+from tastegrid.functions.vectors import is_nonzero, unit_vectors
 from tastegrid.kernels import arrays, clusters
+from tastegrid.kernels.scores import Targets
 from tastegrid.model import FactorModel
-from tastegrid.operators import search
+from tastegrid.operators import clustering, search
 from tastegrid.operators.history import LIST_LENGTH
 from tastegrid.operators.recommendations import LIST_COLUMNS, item_search
+from tastegrid.operators.relational import number_array
 from tastegrid.session import task_count
 from tastegrid.sources.tables import inline_rows
 from tastegrid.sources.workspace import checkpoint
 
-# The sample from which clusters are learnt holds at most MAX_CELLS * SAMPLE_PER_CELL vectors.
-MAX_CELLS = 2048
+# A cell should hold this many times the root of the number of users. Cells of a fixed size would instead make finding
+# each user's cell the quadratic step.
+CELL_SIZE_FACTOR = 4
+
 SAMPLE_PER_CELL = 64
-N_CALIBRATION_USERS = 1000
-
-
-class _Cells:
-    """About ``sqrt(n) / 4`` clusters for the ``n`` rows of ``queries(query_id, features)``."""
-
-    def __init__(self, queries: DataFrame, n_queries: int, seed: int):
-        self._n_queries = n_queries
-        n_cells = min(MAX_CELLS, ceil(sqrt(n_queries) / 4))
-        size = n_cells * SAMPLE_PER_CELL
-        drawn = queries.withColumn("draw", draw("query_id", seed))
-        sample = drawn.where(F.col("draw") <= 2 * size / n_queries).orderBy("draw").limit(size).toArrow()
-        self.sample = clusters.directions(arrays.to_matrix(sample["features"]))
-        self.distinct = np.unique(self.sample, axis=0)
-        self.centres = clusters.kmeans(self.distinct, n_cells, seed)
-
-    def home(self) -> Column:
-        """The nearest cell of a row's ``features``."""
-        centres = self.centres
-
-        @F.arrow_udf("int")
-        def nearest_cell(features: pa.Array) -> pa.Array:
-            return pa.array(clusters.nearest(clusters.directions(arrays.to_matrix(features)), centres).ravel())
-
-        return nearest_cell("features")
-
-    def itineraries(self, queries: DataFrame, count: int) -> DataFrame:
-        """``query_id``, unit-length ``features``, the ``count`` nearest ``cells`` in order, and ``n_earlier``:
-        a lower bound on how many queries with a lower id have the same direction.
-        """
-        centres = self.centres
-
-        def plan_visits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for chunk in arrays.chunks(batches):
-                chunk = chunk.sort_by("query_id")
-                directions = clusters.directions(arrays.to_matrix(chunk["features"]))
-                originals = arrays.first_equal_rows(directions)
-                n_earlier = np.empty(len(chunk), np.int64)
-                n_earlier[np.argsort(originals, kind="stable")] = arrays.ranges(0, np.bincount(originals))
-                columns = {
-                    "query_id": chunk["query_id"],
-                    "features": arrays.from_matrix(directions),
-                    "cells": arrays.from_matrix(clusters.nearest(directions, centres, count)),
-                    "n_earlier": n_earlier,
-                }
-                yield from pa.table(columns).to_batches()
-
-        schema = "query_id bigint, features array<double>, cells array<int>, n_earlier bigint"
-        return queries.mapInArrow(plan_visits, schema)
-
-    def search(self, visits: DataFrame, targets: DataFrame, k: int, cells_per_query: int = 1) -> DataFrame:
-        """The best targets of each visit in its ``cell``. A crowded cell's visits are shared among tasks."""
-        sampled = clusters.nearest(self.sample, self.centres, cells_per_query).ravel()
-        expected = np.bincount(sampled) * self._n_queries / len(self.sample)
-        n_parts = f"array({', '.join(str(ceil(n / search.MAX_QUERIES)) for n in expected)})[cell]"
-        visits = visits.withColumn("part", F.expr(f"pmod(xxhash64(query_id), {n_parts})"))
-        targets = targets.withColumn("part", F.expr(f"explode(sequence(0L, {n_parts} - 1))"))
-        return search.reduce_within(visits, targets, ["cell", "part"], search.best_reducer(k), search.MATCH_SCHEMA)
-
-    def cells_to_visit(self, k: int, recall: float) -> int:
-        """How many cells hold that share of a user's neighbours, and are sure to hold ``k`` other users.
-
-        Neighbours within the sample lie farther away than those among all users, so this errs on the safe side.
-        """
-        homes = clusters.nearest(self.distinct, self.centres).ravel()
-        enough = np.searchsorted(np.cumsum(np.sort(np.bincount(homes))), k + 1) + 1
-        users = self.distinct[:: ceil(len(self.distinct) / N_CALIBRATION_USERS)]
-        n_near = min(ceil(k * len(self.sample) / self._n_queries) + 1, len(self.distinct))
-        neighbours = clusters.nearest(users, self.distinct, n_near)[:, min(1, n_near - 1) :]
-        turn_of_cell = clusters.nearest(users, self.centres, len(self.centres)).argsort(axis=1)
-        turns = np.take_along_axis(turn_of_cell, homes[neighbours], axis=1)
-        return int(min(len(self.centres), max(enough, np.quantile(turns, recall, method="higher") + 1)))
+KMEANS_PASSES = 4
+
+# Users whose true neighbours are found, to measure how many cells a search must visit.
+N_CALIBRATION_USERS = 300
 
 
 def nearest_users(users: DataFrame, k: int = LIST_LENGTH, recall: float = 0.9, seed: int = 42) -> DataFrame:
@@ -110,50 +46,139 @@ def nearest_users(users: DataFrame, k: int = LIST_LENGTH, recall: float = 0.9, s
     """
     columns = ["user_id", "place", "neighbour_id", "similarity"]
     queries = search.as_queries(users, "user_id").where(is_nonzero("features"))
-    if not (n_users := queries.count()):
+    sample, cells = _fit_cells(queries, seed)
+    if cells is None:
         return inline_rows(users.sparkSession, [], search.MATCH_SCHEMA).toDF(*columns)
-    cells = _Cells(queries, n_users, seed)
-    n_visits = cells.cells_to_visit(k, recall)
-    assigned = checkpoint(cells.itineraries(queries.repartition(task_count(users.sparkSession), "query_id"), n_visits))
+    n_visits = _cells_to_visit(queries, sample, cells, k, recall)
+    queries = queries.repartition(task_count(users.sparkSession), "query_id")
+    assigned = checkpoint(_itineraries(queries, cells.centres, n_visits))
 
     # Ties go to the lower id, so of the users who share a vector only the first k + 1 can be chosen.
     homes = assigned.selectExpr("query_id", "features", "cells[0] AS cell", "n_earlier")
     targets = homes.where(f"n_earlier <= {k}").withColumnRenamed("query_id", "target_id")
-    at_home = checkpoint(cells.search(homes, targets, k + 1))
-    floors = at_home.where(f"place = {k + 1}").selectExpr("query_id", "score AS floor")
+    at_home = checkpoint(_search_cells(homes, targets, cells, k + 1))
+    floors = at_home.where(f"place = {k + 1}").groupBy("query_id").agg(F.max("score").alias("floor"))
     visits = assigned.join(floors, "query_id", "left").selectExpr(
         "query_id", "features", "floor", f"explode(slice(cells, 2, {n_visits})) AS cell"
     )
-    found = at_home.where("query_id != target_id").unionByName(cells.search(visits, targets, k, n_visits))
+    found = at_home.where("query_id != target_id").unionByName(_search_cells(visits, targets, cells, k))
     return search.merge_matches(found, k).toDF(*columns)
 
 
 def top_items(model: FactorModel, k: int = LIST_LENGTH, recall: float = 0.97, seed: int = 42) -> DataFrame:
     """``(user_id, place, item_id, score)`` from a shortlist per cell: what its sampled users rank highly.
 
-    The shortlists are deepened until that share of a sampled user's true best items would be on the list
-    even without that user's own contribution.
+    The shortlists are deepened until that share of a sampled user's true best items would be on the list even without
+    that user's own contribution. If they are small enough to broadcast, no user is ever shuffled.
     """
-    spark = model.users.sparkSession
     exact, queries = item_search(model)
-    if not (n_users := queries.count()):
-        return inline_rows(spark, [], search.MATCH_SCHEMA).toDF(*LIST_COLUMNS)
-    cells = _Cells(queries, n_users, seed)
-    size = len(cells.distinct)
-    numbers = clusters.nearest(cells.distinct, cells.centres).ravel().astype(np.int64) * size + np.arange(size)
-    sample = spark.createDataFrame(pa.table({"query_id": numbers, "features": arrays.from_matrix(cells.distinct)}))
-
-    depth = 3 * k
+    sample, cells = _fit_cells(queries, seed)
+    if cells is None:
+        return exact.best_targets(queries, k).toDF(*LIST_COLUMNS)
+    homes, depth = sample.select("query_id", clustering.nearest_centre(cells.centres).alias("cell")), 4 * k
     while True:
         shortlists = checkpoint(
             exact.best_targets(sample, depth)
-            .groupBy(F.expr(f"int(query_id div {size}) AS cell"), "target_id")
+            .join(homes, "query_id")
+            .groupBy("cell", "target_id")
             .agg(F.expr("count(*) AS n"), F.expr(f"count_if(place <= {k}) AS n_top"), F.expr("max(place) AS last"))
         )
-        covered, deepest = shortlists.selectExpr("sum(if(n > 1, n_top, 0)) / sum(n_top)", "max(last)").first()
+        measures = "sum(if(n > 1, n_top, 0)) / sum(n_top)", "max(last)", "count(*)", "count(DISTINCT target_id)"
+        covered, deepest, n_entries, n_items = shortlists.selectExpr(*measures).first()
         if deepest != depth or covered >= recall:
             break
         depth *= 3
 
-    targets = shortlists.select("cell", "target_id").join(search.as_targets(model.items, "item_id"), "target_id")
-    return cells.search(queries.withColumn("cell", cells.home()), targets, k).toDF(*LIST_COLUMNS)
+    shortlists, items = shortlists.select("cell", "target_id"), search.as_targets(model.items, "item_id")
+    if n_items * search.vector_bytes(cells.centres.shape[1]) + 4 * n_entries <= search.MAX_TARGET_BYTES:
+        listed = shortlists.groupBy("target_id").agg(F.collect_list("cell").alias("cells")).join(items, "target_id")
+        return _search_in_place(queries, listed.toArrow(), cells.centres, k).toDF(*LIST_COLUMNS)
+    visits = queries.withColumn("cell", clustering.nearest_centre(cells.centres, by_direction=True))
+    matches = _search_cells(visits, shortlists.join(items, "target_id"), cells, k)
+    return search.merge_matches(matches, k).toDF(*LIST_COLUMNS)
+
+
+def _fit_cells(queries: DataFrame, seed: int) -> tuple[DataFrame, clustering.Clusters | None]:
+    """A table of sampled, distinct directions, and their clusters; none if no vector has a direction."""
+    if not (n_queries := queries.where(is_nonzero("features")).count()):
+        return queries, None
+    n_cells = ceil(sqrt(n_queries) / CELL_SIZE_FACTOR)
+    drawn = unit_vectors(queries.where(draw("query_id", seed) <= n_cells * SAMPLE_PER_CELL / n_queries))
+    sample = checkpoint(drawn.groupBy("features").agg(F.min("query_id").alias("query_id")))
+    return sample, clustering.kmeans(sample, clustering.distinct_vectors(sample, n_cells, seed), KMEANS_PASSES)
+
+
+def _cells_to_visit(queries: DataFrame, sample: DataFrame, cells: clustering.Clusters, k: int, recall: float) -> int:
+    """How many cells hold that share of a user's true neighbours, and are sure to hold ``k`` other users."""
+    probes = search.as_targets(sample.orderBy(F.xxhash64("query_id")).limit(N_CALIBRATION_USERS), "query_id")
+    true = search.ExactSearch(probes).best_queries(unit_vectors(queries), k + 1).where("query_id != target_id")
+    pairs = true.join(probes.toDF("target_id", "own"), "target_id").join(queries, "query_id").toArrow()
+    if not len(pairs):
+        return 1
+    own, neighbours = (clusters.directions(arrays.to_matrix(pairs[name])) for name in ("own", "features"))
+    itineraries = clusters.nearest(own, cells.centres, len(cells.centres))
+    turns = (itineraries == clusters.nearest(neighbours, cells.centres)).argmax(axis=1)
+    enough = np.searchsorted(np.cumsum(np.sort(cells.sizes)), k + 1) + 1
+    return int(min(len(cells.centres), max(enough, np.quantile(turns, recall, method="higher") + 1)))
+
+
+def _itineraries(queries: DataFrame, centres: np.ndarray, count: int) -> DataFrame:
+    """``query_id``, unit-length ``features``, the ``count`` nearest ``cells`` in order, and ``n_earlier``:
+    a lower bound on how many queries with a lower id have the same direction.
+    """
+
+    def plan_visits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in arrays.chunks(batches):
+            chunk = chunk.sort_by("query_id")
+            directions = clusters.directions(arrays.to_matrix(chunk["features"]))
+            originals = arrays.first_equal_rows(directions)
+            n_earlier = np.empty(len(chunk), np.int64)
+            n_earlier[np.argsort(originals, kind="stable")] = arrays.ranges(0, np.bincount(originals))
+            columns = {
+                "query_id": chunk["query_id"],
+                "features": arrays.from_matrix(directions),
+                "cells": arrays.from_matrix(clusters.nearest(directions, centres, count)),
+                "n_earlier": n_earlier,
+            }
+            yield from pa.table(columns).to_batches()
+
+    schema = "query_id bigint, features array<double>, cells array<int>, n_earlier bigint"
+    return queries.mapInArrow(plan_visits, schema)
+
+
+def _search_cells(visits: DataFrame, targets: DataFrame, cells: clustering.Clusters, k: int) -> DataFrame:
+    """The ``k`` best targets of each visit in every shard of its ``cell``.
+
+    A crowded cell's visits are cut into parts and its targets into shards, so a task holds a bounded number of each.
+    """
+    both = visits.selectExpr("cell", "1 AS visit", "0 AS target").union(targets.selectExpr("cell", "0", "1"))
+    counts = np.ones((len(cells.centres), 2), np.int64)
+    for cell, *sizes in both.groupBy("cell").sum("visit", "target").collect():
+        counts[cell] = np.maximum(sizes, 1)
+    pieces = -(-counts // [search.MAX_QUERIES, search.max_targets(cells.centres.shape[1])])
+    n_parts, n_shards = (number_array(column)[F.col("cell")] for column in pieces.T)
+
+    visits = visits.withColumn("part", F.pmod(F.xxhash64("query_id"), n_parts))
+    visits = visits.withColumn("shard", F.explode(F.sequence(F.lit(0), n_shards - 1)))
+    targets = targets.withColumn("shard", F.pmod(F.xxhash64("target_id"), n_shards))
+    targets = targets.withColumn("part", F.explode(F.sequence(F.lit(0), n_parts - 1)))
+    return search.reduce_within(visits, targets, ["cell", "part", "shard"], search.best_reducer(k), search.MATCH_SCHEMA)
+
+
+def _search_in_place(queries: DataFrame, listed: pa.Table, centres: np.ndarray, k: int) -> DataFrame:
+    """Find each query's cell and its best among the ``listed(target_id, features, cells)`` that name that cell."""
+    broadcast = queries.sparkSession.sparkContext.broadcast(listed.combine_chunks())
+    reducer, schema = search.best_reducer(k), search.arrow_schema(search.MATCH_SCHEMA)
+
+    def assign_and_score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        items, (cells, sizes) = broadcast.value.drop_columns("cells"), arrays.from_lists(broadcast.value["cells"])
+        order = np.argsort(cells)
+        shortlists = np.split(arrays.owners_of(sizes)[order], np.searchsorted(cells[order], range(1, len(centres))))
+        for chunk in arrays.chunks(batches):
+            homes = clusters.nearest(clusters.directions(arrays.to_matrix(chunk["features"])), centres).ravel()
+            chunk, homes = chunk.take(np.argsort(homes)), np.sort(homes)
+            for first, size in zip(*arrays.runs(homes)):
+                targets = Targets.of(items.take(shortlists[homes[first]]))
+                yield from search.results(reducer, chunk.slice(first, size), targets, schema)
+
+    return queries.mapInArrow(assign_and_score, search.MATCH_SCHEMA)

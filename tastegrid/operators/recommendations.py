@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tastegrid.columns import PAIR
 from tastegrid.functions.ratings import usable
-from tastegrid.functions.vectors import comparable, dot, unit_vectors
+from tastegrid.functions.vectors import dot
 from tastegrid.model import FactorModel
 from tastegrid.operators.history import LIST_LENGTH
 from tastegrid.operators.profiling import audiences
@@ -94,24 +94,14 @@ def with_fallback(model: FactorModel, requests: DataFrame, ratings: DataFrame, k
     return personal.withColumn("origin", F.lit("model")).unionByName(popular.withColumn("origin", F.lit("popular")))
 
 
-def with_reasons(lists: DataFrame, model: FactorModel, ratings: DataFrame) -> DataFrame:
-    """For each recommendation, the most similar item that the user liked: ``because_item_id``, ``similarity``.
+def explained_items(model: FactorModel, ratings: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
+    """Each user's ``k`` best unrated items, with the most similar one they liked: ``because_item_id``, ``similarity``.
 
-    Each liked item meets only the few entries of its user's list, so the work is linear in the ratings.
+    Each liked item meets only the few entries of its user's list, in the task that has just chosen them.
     """
-    directions = unit_vectors(model.items.select("item_id", "features"))
-    liked = usable(ratings).where(F.col("rating") >= LIKED_RATING).selectExpr("user_id", "item_id AS liked_id")
-    compared = (
-        lists.select("user_id", "place", "item_id")
-        .join(liked.distinct(), "user_id", "left")
-        .join(directions, "item_id", "left")
-        .join(directions.toDF("liked_id", "liked_features"), "liked_id", "left")
-        .withColumn("similarity", dot("features", "liked_features", model.rank))
-    )
-    most_similar = [comparable("similarity").desc(), "liked_id"]
-    return top_per_group(compared, ["user_id", "place"], most_similar, 1, "choice").selectExpr(
-        "user_id", "place", "item_id", "if(similarity IS NULL, NULL, liked_id) AS because_item_id", "similarity"
-    )
+    (search, users), liked = item_search(model), ratings.where(F.col("rating") >= LIKED_RATING)
+    explained = search.best_with_reasons(users, k, search_pairs(ratings), search_pairs(liked))
+    return explained.toDF("user_id", "place", "item_id", "because_item_id", "similarity")
 
 
 def exposure(lists: DataFrame, items: DataFrame, ratings: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, PandasCogroupedOps, Window
@@ -72,6 +72,11 @@ def with_offsets(rows: DataFrame, order: Sequence[Column | str], size: str, name
     return ordered.withColumn(name, before + within - F.col(size))
 
 
+def number_array(values: Iterable[int]) -> Column:
+    """A literal array of integers, sent to the JVM in one call instead of one per element."""
+    return F.split(F.lit(",".join(map(str, values))), ",").cast("array<bigint>")
+
+
 def _in_ranges(rows: DataFrame, order: Sequence[Column | str], row_id: str) -> DataFrame:
     return checkpoint(rows.orderBy(*order).withColumn(row_id, F.monotonically_increasing_id()))
 
@@ -83,4 +88,4 @@ def _partition_of(row_id: str) -> Column:
 def _total_before_partition(ordered: DataFrame, row_id: str, total: Column) -> Column:
     totals = dict(ordered.groupBy(_partition_of(row_id)).agg(total).collect())
     before = accumulate((totals.get(index, 0) for index in range(max(totals, default=0))), initial=0)
-    return F.split(F.lit(",".join(map(str, before))), ",").cast("array<bigint>")[_partition_of(row_id)]
+    return number_array(before)[_partition_of(row_id)]

@@ -1,8 +1,8 @@
 """Exact search by inner product, without ever turning the queries-by-targets scores into rows.
 
 ``queries(query_id, features)`` meet ``targets(target_id, features)`` inside tasks, which emit only a
-reduction of their scores: the best few, an order, or the places of some targets. Up to a checked number
-of targets are broadcast. More are hashed into shards, each of which meets each block of queries in a
+reduction of their scores: the best few, an order, or the places of some targets. Targets up to a checked
+size are broadcast. More are hashed into shards, each of which meets each block of queries in a
 cogroup, and the shards' answers are merged.
 """
 
@@ -18,14 +18,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tastegrid.functions.vectors import comparable, dot
-from tastegrid.kernels import arrays, scores
+from tastegrid.functions.vectors import TIE_DECIMALS, comparable, dot, unit_vectors
+from tastegrid.kernels import arrays, clusters, scores
 from tastegrid.kernels.scores import Cells, Targets
-from tastegrid.operators.relational import cogroup, top_per_group
+from tastegrid.operators.relational import cogroup, first_per_group, top_per_group
 from tastegrid.session import task_count
+from tastegrid.sources.workspace import checkpoint
 
-# The most vectors of either kind that a task holds: 60 MB each at rank 75.
-MAX_TARGETS = 100_000
+# The most that a task holds of either kind of vector; both come to 100,000 vectors at rank 75.
+MAX_TARGET_BYTES = 64 << 20
 MAX_QUERIES = 100_000
 
 MATCH_SCHEMA = "query_id bigint, place int, target_id bigint, score double"
@@ -34,6 +35,21 @@ MATCH_SCHEMA = "query_id bigint, place int, target_id bigint, score double"
 Reducer = Callable[[pa.Table, Targets], Iterator[Sequence[np.ndarray | pa.Array]]]
 
 
+def vector_bytes(rank: int) -> int:
+    """What a task needs for one target: its vector as doubles, its id and some scores."""
+    return 8 * rank + 64
+
+
+def max_targets(rank: int) -> int:
+    """How many targets of this rank a task can hold."""
+    return max(1, MAX_TARGET_BYTES // vector_bytes(rank))
+
+
+def arrow_schema(schema: str) -> pa.Schema:
+    """A Spark schema as Arrow states it."""
+    return to_arrow_schema(StructType.fromDDL(schema))
+
+
 def as_queries(vectors: DataFrame, id_column: str) -> DataFrame:
     """A table of vectors under the names that a search expects of its queries."""
     return vectors.selectExpr(f"bigint({id_column}) AS query_id", "features")
@@ -52,10 +68,12 @@ class ExactSearch:
 
     def __init__(self, targets: DataFrame):
         self._targets, self._ids = targets, targets.select("target_id")
-        head = targets.limit(MAX_TARGETS + 1).toArrow()
-        self._sharded = len(head) > MAX_TARGETS
+        first = targets.selectExpr("size(features)").first()
+        limit = max_targets(first[0] if first else 0)
+        head = targets.limit(limit + 1).toArrow()
+        self._sharded = len(head) > limit
         if self._sharded:
-            self._n_shards = ceil(targets.count() / MAX_TARGETS)
+            self._n_shards = ceil(targets.count() / limit)
         else:
             self._ids = F.broadcast(self._ids)
             self._broadcast = targets.sparkSession.sparkContext.broadcast(tuple(Targets.of(head)))
@@ -67,13 +85,34 @@ class ExactSearch:
         matches = self._reduce(queries, best_reducer(k, decimals), MATCH_SCHEMA, excluded)
         return merge_matches(matches, k, decimals) if self._sharded else matches
 
+    def best_with_reasons(self, queries: DataFrame, k: int, excluded: DataFrame, liked: DataFrame) -> DataFrame:
+        """``(query_id, place, target_id, reason_id, similarity)``: the best targets, each with the one that has the
+        highest cosine to it among those its query ``liked``. Both are null where no cosine exists.
+
+        Likes of unknown targets are dropped first, so a query has no more of them than there are targets.
+        """
+        if self._sharded:
+            return self._joined_reasons(self.best_targets(queries, k, excluded), liked)
+
+        def reducer(some: pa.Table, targets: Targets):
+            directions, liked_cells = clusters.directions(targets.vectors), targets.named_by(some, "liked")
+            for first, strip in _strips(some, targets):
+                cells, places = scores.best(strip, k)
+                chosen = Cells(first + cells.rows, cells.columns)
+                reasons, cosines = scores.most_alike(directions, chosen, liked_cells, TIE_DECIMALS)
+                found = (pa.array(values, mask=reasons < 0) for values in (targets.ids[reasons], cosines))
+                yield _query_ids(some)[chosen.rows], places, targets.ids[chosen.columns], *found
+
+        schema = "query_id bigint, place int, target_id bigint, reason_id bigint, similarity double"
+        return self._reduce(queries, reducer, schema, excluded, self._lists(liked, "target_id", "liked"), "left")
+
     def best_queries(self, queries: DataFrame, k: int, excluded: DataFrame | None = None) -> DataFrame:
         """``(target_id, place, query_id, score)`` for each target's ``k`` best queries."""
 
         def reducer(some: pa.Table, targets: Targets):
             some = some.sort_by("query_id")
             rivals = Targets.of(some, "query_id")
-            for first, strip in scores.strips(targets.vectors, rivals, targets.excluded_by(some).transposed()):
+            for first, strip in scores.strips(targets.vectors, rivals, targets.named_by(some, "excluded").transposed()):
                 cells, _ = scores.best(strip, k)
                 yield targets.ids[first + cells.rows], rivals.ids[cells.columns], strip[cells]
 
@@ -152,6 +191,14 @@ class ExactSearch:
         ranked = counts.selectExpr("query_id", "target_id", "ahead + 1 AS place")
         return ranked.unionByName(unknown, allowMissingColumns=True)
 
+    def _joined_reasons(self, matches: DataFrame, liked: DataFrame) -> DataFrame:
+        matches, directions = checkpoint(matches.drop("score")), unit_vectors(self._targets)
+        liked = liked.distinct().join(directions, "target_id").toDF("reason_id", "query_id", "other")
+        compared = liked.join(matches, "query_id").join(directions, "target_id")
+        compared = compared.select("query_id", "place", "reason_id", dot("features", "other").alias("similarity"))
+        reasons = first_per_group(compared, ["query_id", "place"], [comparable("similarity").desc(), "reason_id"])
+        return matches.join(reasons, ["query_id", "place"], "left")
+
     def _shard(self) -> Column:
         return F.expr(f"pmod(xxhash64(target_id), {self._n_shards}) AS shard")
 
@@ -169,11 +216,12 @@ class ExactSearch:
         schema: str,
         excluded: DataFrame | None = None,
         details: DataFrame | None = None,
+        how: str = "inner",
     ) -> DataFrame:
-        """Run ``reducer`` so that each query meets each target once, or once per row it has in ``details``."""
+        """Run ``reducer`` so that each query meets each target once, or once per row of its join with ``details``."""
         rows = queries.repartition(task_count(queries.sparkSession), "query_id")
         if details is not None:
-            rows = rows.join(details, "query_id")
+            rows = rows.join(details, "query_id", how)
         lists = None if excluded is None else self._lists(excluded, "target_id", "excluded")
         if self._sharded:
             return self._reduce_by_shard(rows, queries.count(), lists, reducer, schema)
@@ -182,13 +230,13 @@ class ExactSearch:
     def _reduce_by_broadcast(
         self, rows: DataFrame, lists: DataFrame | None, reducer: Reducer, schema: str
     ) -> DataFrame:
-        broadcast, arrow_schema = self._broadcast, to_arrow_schema(StructType.fromDDL(schema))
+        broadcast, fields = self._broadcast, arrow_schema(schema)
 
         def reduce_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             targets = Targets(*broadcast.value)
             for chunk in arrays.chunks(batches):
                 for first in range(0, len(chunk), MAX_QUERIES):
-                    yield from _results(reducer, chunk.slice(first, MAX_QUERIES), targets, arrow_schema)
+                    yield from results(reducer, chunk.slice(first, MAX_QUERIES), targets, fields)
 
         if lists is not None:
             rows = rows.join(lists, "query_id", "left")
@@ -210,11 +258,11 @@ def reduce_within(
     queries: DataFrame, targets: DataFrame, keys: Sequence[str], reducer: Reducer, schema: str
 ) -> DataFrame:
     """Run ``reducer`` on the queries and targets that agree in ``keys``. The caller bounds the groups."""
-    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+    fields = arrow_schema(schema)
 
     def reduce_group(some: pa.Table, candidates: pa.Table) -> pa.Table:
-        batches = _results(reducer, some, Targets.of(candidates), arrow_schema)
-        return pa.Table.from_batches(batches, arrow_schema)
+        batches = results(reducer, some, Targets.of(candidates), fields)
+        return pa.Table.from_batches(batches, fields)
 
     return cogroup(queries, targets, keys).applyInArrow(reduce_group, schema)
 
@@ -239,14 +287,15 @@ def merge_matches(matches: DataFrame, k: int, decimals: int | None = None) -> Da
     return top_per_group(matches, ["query_id"], [compared.desc(), "target_id"], k)
 
 
-def _results(reducer: Reducer, some: pa.Table, targets: Targets, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+def results(reducer: Reducer, some: pa.Table, targets: Targets, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """What ``reducer`` makes of some queries and targets, as batches."""
     if len(some) and len(targets.ids):
         for columns in reducer(some.combine_chunks(), targets):
             yield pa.record_batch(list(columns), schema)
 
 
 def _strips(some: pa.Table, targets: Targets) -> Iterator[tuple[int, np.ndarray]]:
-    return scores.strips(arrays.to_matrix(some["features"]), targets, targets.excluded_by(some))
+    return scores.strips(arrays.to_matrix(some["features"]), targets, targets.named_by(some, "excluded"))
 
 
 def _query_ids(some: pa.Table) -> np.ndarray:

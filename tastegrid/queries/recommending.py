@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tastegrid.columns import PAIR
-from tastegrid.operators import approximate, co_rating, neighbours, recommendations
+from tastegrid.operators import approximate, clustering, co_rating, neighbours, recommendations
 from tastegrid.operators.history import with_titles
 from tastegrid.plans.recommend import OWN_USER_ID
 from tastegrid.queries.common_sql import COSINE, DIRECTIONS, DOT, PLACE, SCORES, USABLE
@@ -117,8 +117,7 @@ SELECT user_id, place, item_id, because_item_id, similarity FROM lists LEFT JOIN
 
 def explain_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each unseen recommendation with a 'because you liked' item from the user's own history."""
-    model, ratings = stored_model(spark, data_dir), read_table(spark, data_dir, "ratings")
-    return recommendations.with_reasons(recommendations.top_items(model, seen=ratings), model, ratings)
+    return recommendations.explained_items(stored_model(spark, data_dir), read_table(spark, data_dir, "ratings"))
 
 
 NEAREST_ITEMS_SQL = f"""WITH {DIRECTIONS},
@@ -197,3 +196,8 @@ def recommend_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_users_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten users of similar taste for every user, without comparing all pairs of users."""
     return approximate.nearest_users(read_table(spark, data_dir, "user_vectors"))
+
+
+def taste_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every user's place among ten segments of similar taste, each described by its ten best items."""
+    return clustering.taste_segments(stored_model(spark, data_dir))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tastegrid.model import AlsSettings, FactorModel
 from tastegrid.operators import errors
-from tastegrid.operators.relational import lookup, number_rows
+from tastegrid.operators.relational import lookup, number_rows, with_offsets
 from tastegrid.queries import exploration, measuring, preparation, recommending
 from tastegrid.sources import workspace
 from tests.compare import rows_of, sql_settings
@@ -93,6 +93,12 @@ def test_rows_are_numbered_across_partitions(spark):
     assert rows_of(numbered) == [(value, 1000 - value) for value in range(1000)]
 
 
+def test_offsets_run_across_partitions(spark):
+    with sql_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        placed = with_offsets(spark.range(1000), ["id"], "id", "offset")
+    assert rows_of(placed) == [(value, sum(range(value))) for value in range(1000)]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

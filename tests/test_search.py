@@ -4,18 +4,19 @@ import numpy as np
 import pytest
 
 from tastegrid.model import FactorModel
-from tastegrid.operators import approximate, ranking_metrics, recommendations, search
+from tastegrid.operators import approximate, clustering, ranking_metrics, recommendations, search
 from tastegrid.queries import measuring, recommending
 from tastegrid.sources.tables import inline_rows
 from tests import naive
 from tests.compare import assert_same_table, rows_of, run_sql
-from tests.made_up import TRIPLE_SCHEMA, read_rows
+from tests.made_up import TRIPLE_SCHEMA, read_rows, write_tables
 
 SEARCHES = {
     recommending.recommend_unseen: recommending.TOP_UNSEEN_ITEMS_SQL,
     recommending.recommend_users_for_items: recommending.TOP_USERS_SQL,
     recommending.rank_items_per_user: recommending.FULL_RANKINGS_SQL,
     recommending.score_all_items: recommending.SCORE_RANGES_SQL,
+    recommending.explain_recommendations: recommending.REASONS_SQL,
     recommending.similar_items: recommending.NEAREST_ITEMS_SQL,
     measuring.rated_item_places: measuring.TRUTH_PLACES_SQL,
     measuring.holdout_ranking_metrics: measuring.HOLDOUT_RANKING_SQL,
@@ -53,7 +54,7 @@ def share_of_true_neighbours(rows, users: naive.Vectors) -> float:
 
 @pytest.mark.parametrize("query", SEARCHES)
 def test_targets_too_many_to_broadcast_give_the_same_results(spark, awkward_dir, monkeypatch, query):
-    monkeypatch.setattr(search, "MAX_TARGETS", 7)
+    monkeypatch.setattr(search, "MAX_TARGET_BYTES", 7 * search.vector_bytes(16))
     monkeypatch.setattr(search, "MAX_QUERIES", 15)
     assert_same_table(query(spark, awkward_dir).toArrow(), run_sql(SEARCHES[query], awkward_dir))
 
@@ -79,8 +80,10 @@ def test_approximate_queries_find_most_of_the_true_best(spark, request, tables):
     assert share_of_true_neighbours(rows_of(recommending.similar_users_approx(spark, data_dir)), users) >= 0.85
 
 
-def test_approximate_search_copes_with_no_structure_and_a_crowd_of_copies(spark, monkeypatch):
+@pytest.mark.parametrize("n_targets", [10_000, 120], ids=["whole cells", "cells cut on both sides"])
+def test_approximate_search_copes_with_no_structure_and_a_crowd_of_copies(spark, monkeypatch, n_targets):
     monkeypatch.setattr(search, "MAX_QUERIES", 300)
+    monkeypatch.setattr(search, "MAX_TARGET_BYTES", n_targets * search.vector_bytes(16))
     chance = np.random.default_rng(2)
     users, items = (dict(enumerate(chance.normal(size=(n, 16)))) for n in (3000, 2000))
     users |= dict.fromkeys(range(0, 3000, 3), users[0])
@@ -96,3 +99,60 @@ def test_approximate_lists_hold_everyone_when_there_are_few(spark):
     assert share_of_true_neighbours(rows_of(approximate.nearest_users(model.users)), users) == 1
     assert approximate.nearest_users(model.users.where("user_id > 2")).isEmpty()
     assert approximate.top_items(FactorModel(model.users, model.items.limit(0))).isEmpty()
+
+
+@pytest.mark.parametrize("rank", [20, 75])
+def test_stored_vectors_of_any_length_are_scored_in_full(spark, tmp_path, rank):
+    vectors = {"user_vectors": [(1, [1.0] * rank)], "item_vectors": [(2, list(range(rank)))]}
+    data_dir = write_tables(tmp_path, vectors | {"ratings": [(1, 2, 3.0, None)]})
+    predicted = measuring.join_actual_predicted(spark, data_dir).first().prediction
+    assert predicted == recommending.score_all_items(spark, data_dir).first().max_score == sum(range(rank))
+
+
+@pytest.mark.parametrize("user_rank, item_rank", [(17, 16), (16, 17), (76, 75)])
+def test_vectors_of_different_lengths_are_refused(spark, user_rank, item_rank):
+    model = model_of(spark, {1: np.ones(user_rank)}, {2: np.ones(item_rank)})
+    pair = inline_rows(spark, [(1, 2, 3.0)], TRIPLE_SCHEMA)
+    for scores in (model.predict(pair), recommendations.top_items_for(model, 1)):
+        with pytest.raises(Exception, match="lengths disagree"):
+            scores.collect()
+
+
+def test_a_hot_users_likes_are_cut_down_to_the_models_items_before_they_are_compared(spark):
+    items = {1: np.array([1.0, 0]), 2: np.array([0.0, 1]), 3: np.array([3.0, 4]), 4: np.zeros(2)}
+    model = model_of(spark, {7: np.array([1.0, 1])}, items)
+    ratings = spark.range(300_000).selectExpr("7L AS user_id", "id % 100000 AS item_id", "5d AS rating")
+    ratings = ratings.where("item_id != 3")
+    assert rows_of(recommendations.explained_items(model, ratings)) == [(7, 1, 3, 2, pytest.approx(0.8))]
+    likes = recommendations.item_search(model)[0]._lists(recommendations.search_pairs(ratings), "target_id", "liked")
+    assert [sorted(row.liked) for row in likes.collect()] == [[1, 2, 4]]
+
+
+def assert_sound_segments(rows, users: naive.Vectors, items: naive.Vectors) -> None:
+    users = {user: vector for user, vector in users.items() if vector.any()}
+    assert [row[0] for row in rows] == sorted(users)
+    vectors, segments = np.array([users[row[0]] for row in rows]), np.array([row[1] for row in rows]) - 1
+    assert set(segments) == set(range(min(10, len(np.unique(vectors, axis=0)))))
+    centres = np.array([vectors[segments == segment].mean(axis=0) for segment in range(segments.max() + 1)])
+    distances, sizes = np.linalg.norm(vectors[:, None] - centres, axis=2), np.bincount(segments)
+    best = [naive.ranking(centre, items, decimals=9)[:10] for centre in centres]
+    assert [row[2:] for row in rows] == [(sizes[s], pytest.approx(d[s]), best[s]) for s, d in zip(segments, distances)]
+    assert (distances.argmin(axis=1) == segments).mean() >= 0.99
+    order = [(-size, list(segments).index(segment)) for segment, size in enumerate(sizes)]
+    assert order == sorted(order)
+
+
+@pytest.mark.parametrize("tables, largest_share", [("medium_dir", 0.5), ("awkward_dir", 1)])
+def test_segments_are_settled_clusters_with_their_best_items(spark, request, tables, largest_share):
+    data_dir = request.getfixturevalue(tables)
+    users, items = (naive.vectors(read_rows(data_dir, name)) for name in ("user_vectors", "item_vectors"))
+    rows = rows_of(recommending.taste_segments(spark, data_dir))
+    assert_sound_segments(rows, users, items)
+    scatter = np.var([users[row[0]] for row in rows], axis=0).sum()
+    assert np.mean([row[3] ** 2 for row in rows]) < largest_share * scatter
+
+
+@pytest.mark.parametrize("n_distinct", [1, 4, 12])
+def test_a_crowd_of_copies_leaves_no_segment_empty(spark, n_distinct):
+    users = {user: np.array([1.0, min(user, n_distinct - 1) ** 3]) for user in range(500)}
+    assert_sound_segments(rows_of(clustering.taste_segments(model_of(spark, users, {}))), users, {})
