@@ -13,10 +13,11 @@ from tastegrid.model import AlsSettings
 from tastegrid.operators import tuning
 from tastegrid.operators.history import LIST_LENGTH
 from tastegrid.operators.splits import N_FOLDS
-from tastegrid.plans import evaluate, holdout, ingest, recommend, serving, tune
+from tastegrid.plans import evaluate, holdout, ingest, own_ratings, recommend, serving, tune, tune_and_serve
 from tastegrid.queries import exploration, feeds, loading, measuring, preparation, recommending, training
 from tastegrid.session import build_session
 from tastegrid.sources.lines import read_lines
+from tastegrid.sources.models import load_model
 from tastegrid.sources.tables import read_table
 
 
@@ -39,33 +40,61 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _tune(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Choose rank and regularisation by cross-validation, and write the tuning report."""
-    grid = tuning.param_grid(args.ranks, args.max_iters, args.reg_params)
-    results = tune.run(spark, args.ratings, args.report_dir, grid=grid, n_folds=args.folds, **_screening(args))
-    results.drop("fold_rmse").orderBy("grid_index").show(len(grid))
+    """Choose rank and regularisation by cross-validation, save the winner and write the tuning report."""
+    results = tune.run(spark, args.ratings, args.report_dir, model_dir=args.model, **_search(args), **_reading(args))
+    results.drop("fold_rmse").orderBy("grid_index").show(len(_search(args)["grid"]))
 
 
 def _evaluate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Measure MSE, RMSE and mean average precision, and write the evaluation report."""
-    evaluate.run(spark, args.ratings, args.report_dir, **_training(args), **_screening(args)).show()
+    evaluate.run(spark, args.ratings, args.report_dir, **_training(spark, args), **_reading(args)).show()
 
 
 def _recommend(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show one user's best-rated and recommended titles."""
-    options = _training(args) | _screening(args)
+    options = _training(spark, args) | _reading(args)
     result = recommend.run(spark, args.ratings, args.catalog, args.user, tuple(args.pair), args.length, **options)
     facts = result.select("n_rated", "sample_title", "sample_prediction", "n_scored", "mse", "rmse")
     facts.limit(1).show(truncate=False)
 
 
+def _tune_and_serve(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Tune, then evaluate and recommend with the saved winner."""
+    paths, options = (args.ratings, args.catalog, args.folder), _search(args) | _screening(args)
+    tune_and_serve.run(spark, *paths, args.user, k=args.length, **options).show(truncate=False, vertical=True)
+
+
+def _train(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Train on all ratings in CSV files, and save the model."""
+    ratings = ingest.screened_ratings(read_lines(spark, args.ratings), **_reading(args))
+    serving.train_and_save(ratings, args.model, _settings(spark, args))
+
+
+def _predict(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Answer a Parquet table of requests from a saved model."""
+    answers = serving.answer_requests(args.model, spark.read.parquet(args.requests), _catalog(spark, args))
+    answers.write.parquet(args.output)
+
+
+def _show(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show one user's recommended titles from a saved model."""
+    serving.recommended_titles(args.model, _catalog(spark, args), args.user, args.length).show(args.length, False)
+
+
+def _add_own(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Append people's own rating files to an archive, and recommend to each of them from a saved model."""
+    model, catalog = load_model(spark, args.model), _catalog(spark, args)
+    _deliver(own_ratings.run(spark, args.ratings, model, catalog, args.table, k=args.length, **_reading(args)), args)
+
+
 def _load_ratings(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Replace a table with the ratings in headed CSV files."""
-    ingest.load_rating_files(spark, args.ratings, args.table, **_screening(args))
+    """Replace a table with the ratings in CSV files."""
+    ingest.load_rating_files(spark, args.ratings, args.table, **_reading(args))
 
 
 def _append_ratings(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Append the headed CSV files that an archive has not loaded yet."""
-    ingest.RatingArchive(spark, args.table).append_lines(read_lines(spark, args.ratings), **_screening(args))
+    """Append the CSV files that an archive has not loaded yet."""
+    ingest.RatingArchive(spark, args.table).append_lines(read_lines(spark, args.ratings), **_reading(args))
 
 
 def _load_catalog(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -76,7 +105,7 @@ def _load_catalog(spark: SparkSession, args: argparse.Namespace) -> None:
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Train on all stored ratings and publish unseen recommendations for every user."""
     ratings, catalog = read_table(spark, args.data_dir, "ratings"), read_table(spark, args.data_dir, "movies")
-    serving.publish_lists(ratings, catalog, args.folder, _settings(args), args.length)
+    serving.publish_lists(ratings, catalog, args.folder, _settings(spark, args), args.length)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -85,36 +114,63 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     options = {name: value for name in ("folder", "user_id") if (value := getattr(args, name)) is not None}
     if unknown := options.keys() - inspect.signature(query).parameters.keys():
         raise SystemExit(f"{args.name} takes no {' or '.join(sorted(unknown))}")
-    result = query(spark, args.data_dir, **options)
+    _deliver(query(spark, args.data_dir, **options), args)
+
+
+def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
     if args.output:
         result.write.parquet(args.output)
     else:
         result.show()
 
 
+def _catalog(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return ingest.screened_catalog(read_lines(spark, args.catalog))
+
+
 def _screening(args: argparse.Namespace) -> dict[str, object]:
     return {"strict": args.strict, "quarantine": args.quarantine}
 
 
-def _settings(args: argparse.Namespace) -> AlsSettings:
-    return AlsSettings(args.rank, args.max_iter, args.reg_param, args.nonnegative, seed=args.seed)
+def _reading(args: argparse.Namespace) -> dict[str, object]:
+    return _screening(args) | {"header": not args.no_header}
+
+
+def _search(args: argparse.Namespace) -> dict[str, object]:
+    return {"grid": tuning.param_grid(args.ranks, args.max_iters, args.reg_params), "n_folds": args.folds}
+
+
+def _settings(spark: SparkSession, args: argparse.Namespace) -> AlsSettings:
+    given = AlsSettings(args.rank, args.max_iter, args.reg_param, args.nonnegative, seed=args.seed)
+    return tune.settings_from_report(spark, args.settings_from, given) if args.settings_from else given
 
 
-def _training(args: argparse.Namespace) -> dict[str, object]:
-    return {"settings": _settings(args), "trainer": args.trainer}
+def _training(spark: SparkSession, args: argparse.Namespace) -> dict[str, object]:
+    return {"settings": _settings(spark, args), "trainer": args.trainer, "model_dir": args.model}
 
 
 def _parser() -> argparse.ArgumentParser:
-    screening, settings, trainer, length = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    option_groups = (argparse.ArgumentParser(add_help=False) for _ in range(7))
+    screening, settings, trainer, search, length, user, output = option_groups
     screening.add_argument("--strict", action="store_true", help="fail on the first malformed line")
     screening.add_argument("--quarantine", help="table for malformed lines (default: a new work folder)")
+    reading = argparse.ArgumentParser(add_help=False, parents=[screening])
+    reading.add_argument("--no-header", action="store_true", help="the rating files start with a rating")
     settings.add_argument("--rank", type=int, default=AlsSettings.rank)
     settings.add_argument("--max-iter", type=int, default=AlsSettings.max_iter)
     settings.add_argument("--reg-param", type=float, default=AlsSettings.reg_param)
+    settings.add_argument("--settings-from", metavar="REPORT", help="take those three from a tuning report instead")
     settings.add_argument("--nonnegative", action="store_true")
     settings.add_argument("--seed", type=int, default=AlsSettings.seed)
-    trainer.add_argument("--trainer", choices=holdout.TRAINERS, default="tiled")
+    trainer.add_argument("--trainer", choices=holdout.TRAINERS, default="builtin")
+    trainer.add_argument("--model", help="use the model saved in this folder instead of training one")
+    search.add_argument("--ranks", type=int, nargs="+", default=tuning.RANKS)
+    search.add_argument("--max-iters", type=int, nargs="+", default=tuning.MAX_ITERS)
+    search.add_argument("--reg-params", type=float, nargs="+", default=tuning.REG_PARAMS)
+    search.add_argument("--folds", type=int, default=N_FOLDS)
     length.add_argument("--length", type=int, default=LIST_LENGTH, help="entries per list")
+    user.add_argument("--user", type=int, default=recommend.OWN_USER_ID)
+    output.add_argument("--output", help="new folder for the result as Parquet (default: show its first rows)")
 
     parser = argparse.ArgumentParser(prog="tastegrid", description="Collaborative filtering on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -127,23 +183,23 @@ def _parser() -> argparse.ArgumentParser:
             subparser.add_argument(path)
         return subparser
 
-    tuner = add(_tune, ["ratings", "report_dir"], screening)
-    tuner.add_argument("--ranks", type=int, nargs="+", default=tuning.RANKS)
-    tuner.add_argument("--max-iters", type=int, nargs="+", default=tuning.MAX_ITERS)
-    tuner.add_argument("--reg-params", type=float, nargs="+", default=tuning.REG_PARAMS)
-    tuner.add_argument("--folds", type=int, default=N_FOLDS)
-    add(_evaluate, ["ratings", "report_dir"], screening, settings, trainer)
-    recommender = add(_recommend, ["ratings", "catalog"], screening, settings, trainer, length)
-    recommender.add_argument("--user", type=int, default=recommend.OWN_USER_ID)
+    tuner = add(_tune, ["ratings", "report_dir"], reading, search)
+    tuner.add_argument("--model", help="folder in which to save the winner (default: a new work folder)")
+    add(_evaluate, ["ratings", "report_dir"], reading, settings, trainer)
+    recommender = add(_recommend, ["ratings", "catalog"], reading, settings, trainer, length, user)
     recommender.add_argument("--pair", type=int, nargs=2, default=recommend.SAMPLE_PAIR, metavar=("USER", "ITEM"))
-    add(_load_ratings, ["ratings", "table"], screening)
-    add(_append_ratings, ["ratings", "table"], screening)
+    add(_tune_and_serve, ["ratings", "catalog", "folder"], screening, search, length, user)
+    add(_train, ["ratings", "model"], reading, settings)
+    add(_predict, ["model", "requests", "catalog", "output"])
+    add(_show, ["model", "catalog"], length, user)
+    add(_add_own, ["ratings", "table", "model", "catalog"], reading, length, output)
+    add(_load_ratings, ["ratings", "table"], reading)
+    add(_append_ratings, ["ratings", "table"], reading)
     add(_load_catalog, ["catalog", "table"], screening)
     add(_publish, ["data_dir", "folder"], settings, length)
-    query = add(_query, [])
+    query = add(_query, [], output)
     query.add_argument("name", choices=named_queries(), metavar="name", help="one of: %(choices)s")
     query.add_argument("data_dir")
-    query.add_argument("--output", help="new folder for the result as Parquet (default: show its first rows)")
     query.add_argument("--folder", help="where a query that writes keeps its tables (default: a new work folder)")
     query.add_argument("--user-id", type=int, help="for a query about one user")
     return parser

@@ -1,6 +1,6 @@
 """Queries that train, validate and tune models.
 
-The three jobs take delivered files as tables of lines. Their ``run`` functions in :mod:`tastegrid.plans`
+The whole jobs take delivered files as tables of lines. Their ``run`` functions in :mod:`tastegrid.plans`
 take CSV files.
 """
 
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tastegrid.columns import TRIPLE
 from tastegrid.model import AlsSettings
 from tastegrid.operators import als, recommendations, splits, tuning, validation
-from tastegrid.plans import evaluate, holdout, recommend, serving, tune
+from tastegrid.plans import evaluate, holdout, promote, recommend, serving, tune, tune_and_serve
 from tastegrid.sources.models import stored_model
 from tastegrid.sources.tables import read_table
 from tastegrid.sources.workspace import checkpoint, checkpoint_table, output_folder
@@ -34,6 +34,26 @@ def recommend_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommend.recommend(read_table(spark, data_dir, "rating_lines"), read_table(spark, data_dir, "movie_lines"))
 
 
+def tune_and_serve_job(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Tune on the delivered lines, then evaluate and recommend with the saved winner."""
+    lines = read_table(spark, data_dir, "rating_lines"), read_table(spark, data_dir, "movie_lines")
+    return tune_and_serve.tune_and_serve(*lines, output_folder(spark, folder, "tuned"))
+
+
+def serve_saved_model(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Train and save a model of all ratings, then answer the prediction requests from its folder alone."""
+    folder = output_folder(spark, folder, "model")
+    serving.train_and_save(read_table(spark, data_dir, "ratings"), folder)
+    requests, catalog = read_table(spark, data_dir, "score_requests"), read_table(spark, data_dir, "movies")
+    return serving.answer_requests(folder, requests, catalog)
+
+
+def promote_model(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Test a newly trained model against the stored one on the feed's ratings, and put the better into service."""
+    ratings, events = read_table(spark, data_dir, "ratings"), read_table(spark, data_dir, "rating_events")
+    return promote.promote(ratings, events, output_folder(spark, folder, "in-service"), stored_model(spark, data_dir))
+
+
 def train_als(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """User and item vectors for all ratings, saved as a model."""
     ratings = read_table(spark, data_dir, "ratings")
@@ -52,14 +72,15 @@ def predict_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def evaluate_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The test errors of the default settings as Spark ML's own estimator trains them."""
-    return holdout.fit_and_test(_split(spark, data_dir), trainer="spark_ml").errors
+    """The test errors of the default settings, and how many test ratings they can score."""
+    split = _split(spark, data_dir)
+    return holdout.holdout_errors(als.fit(splits.training_rows(split)), split)
 
 
 def recommend_implicit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten items that each user is likely to rate at all, learnt from which pairs are in the training ratings."""
     train = splits.training_rows(_split(spark, data_dir))
-    return recommendations.top_items(als.fit(train, als.implicit_settings(train)), seen=train)
+    return recommendations.top_items(als.fit(train, als.IMPLICIT_SETTINGS), seen=train)
 
 
 def publish_recommendations(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -108,13 +129,14 @@ def tune_fold_in(spark: SparkSession, data_dir: str) -> DataFrame:
 def warm_start_als(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The stored model after ten more iterations on all ratings, as a restartable job."""
     stored, ratings = stored_model(spark, data_dir), read_table(spark, data_dir, "ratings")
-    return serving.retrain_from(ratings, stored.items, output_folder(spark, folder, "model"), stored.settings).vectors()
+    settings = AlsSettings(rank=stored.rank or 1)
+    return serving.retrain_from(ratings, stored.items, output_folder(spark, folder, "model"), settings).vectors()
 
 
 def als_until_converged(spark: SparkSession, data_dir: str) -> DataFrame:
     """The learning curve from the stored item vectors, to see how many iterations are worth running."""
     stored, ratings = stored_model(spark, data_dir), read_table(spark, data_dir, "ratings")
-    return als.learning_curve(ratings, AlsSettings(rank=stored.rank, max_iter=50), stored.items)
+    return als.learning_curve(ratings, AlsSettings(rank=stored.rank or 1, max_iter=50), stored.items)
 
 
 def _split(spark: SparkSession, data_dir: str) -> DataFrame:
