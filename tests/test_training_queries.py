@@ -1,11 +1,15 @@
 """The queries that train with the default settings: held-out accuracy on the sample tables, and empty input."""
 
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pytest
 
+from tastegrid.operators import splits
+from tastegrid.plans import holdout
 from tastegrid.queries import exploration, feeds, loading, measuring, preparation, recommending, training
+from tastegrid.sources.tables import read_table
 from tests import naive
 from tests.compare import run_sql, side_by_side
 from tests.made_up import read_rows
@@ -13,6 +17,9 @@ from tests.made_up import read_rows
 QUERIES = [
     training.tune_job,
     training.tune_adaptive,
+    training.serve_saved_model,
+    training.promote_model,
+    training.als_until_converged,
     training.evaluate_job,
     training.recommend_job,
     training.train_als,
@@ -64,12 +71,53 @@ def test_trained_vectors_fit_the_ratings(results, ratings, query):
     assert (elements.min() >= 0) == (query is training.train_nonnegative)
 
 
-def test_held_out_predictions_beat_the_mean_as_well_as_spark_ml_does(results, ratings):
+def test_the_side_solved_last_is_the_minimiser_at_full_rank(results, ratings):
+    rows = results[training.train_als]
+    users, items = (naive.vectors(row[1:] for row in rows if row.side == side) for side in ("user", "item"))
+    best = naive.solve_side(ratings, users, naive.ITEM)
+    assert all(np.linalg.norm(items[item] - vector) < 1e-4 * np.linalg.norm(vector) for item, vector in best.items())
+
+
+def test_held_out_predictions_beat_the_mean_as_well_as_spark_ml_does(spark, small_dir, results, ratings):
     rows, baseline = scorable(ratings)
-    predicted, (spark_ml,) = results[training.predict_holdout], results[training.evaluate_holdout]
+    predicted, (summary,) = results[training.predict_holdout], results[training.evaluate_holdout]
     assert [row[:3] for row in predicted] == sorted(rows)
     rmse = naive.root_mean_square([stars - prediction for *_, stars, prediction in predicted])
-    assert spark_ml.n_scored == len(rows) and rmse < 1.02 * spark_ml.rmse < baseline
+    split = splits.with_split(read_table(spark, small_dir, "ratings"))
+    spark_ml = holdout.holdout_errors(holdout.trained_or_loaded(split, trainer="spark_ml"), split).first()
+    assert summary.n_scored == spark_ml.n_scored == len(rows)
+    assert summary.rmse == pytest.approx(rmse) and rmse < 1.02 * spark_ml.rmse < baseline
+
+
+def test_with_enough_ratings_held_out_predictions_beat_the_mean_by_a_fifth(spark, medium_dir):
+    usable = naive.usable(read_rows(medium_dir, "ratings"))
+    *_, stars, predictions = np.array(training.predict_holdout(spark, medium_dir).collect()).T
+    baseline = naive.root_mean_square(stars - np.mean([row[2] for row in naive.split(usable)[0]]))
+    assert len(usable) >= 40_000 and naive.root_mean_square(stars - predictions) < 0.8 * baseline
+
+
+def test_the_learning_curve_ends_at_the_first_gain_below_a_ten_thousandth(results):
+    curve = results[training.als_until_converged]
+    ratios = [after.loss / before.loss for before, after in pairwise(curve)]
+    assert [row.converged for row in curve] == [False] * len(ratios) + [True]
+    assert max(ratios[:-1]) < 0.9999 <= ratios[-1] <= 1
+
+
+def test_mean_average_precision_beats_random_rankings(results, delivered):
+    train, chance = naive.split(delivered)[0], np.random.default_rng(0)
+    items, truth = sorted({row[1] for row in train}), naive.items_by_user(delivered)
+    users = [*naive.items_by_user(train)] * 20
+    by_chance = np.mean([naive.average_precision(chance.permutation(items), truth[user]) for user in users])
+    assert results[training.evaluate_job][0].mean_avg_precision > by_chance
+
+
+def test_a_saved_model_fits_the_requested_pairs_and_a_candidate_beats_the_mean(results, ratings):
+    answers = {(row.user_id, row.item_id): row.prediction for row in results[training.serve_saved_model]}
+    stars, predictions = np.array([(row[2], answers[row[:2]]) for row in ratings if row[:2] in answers]).T
+    baseline = naive.root_mean_square(stars - np.mean([row[2] for row in ratings]))
+    assert naive.root_mean_square(stars - predictions) < 0.6 * baseline
+    (verdict,) = results[training.promote_model]
+    assert verdict.candidate_rmse < verdict.baseline_rmse
 
 
 def test_published_lists_are_unseen_and_ordered(results, ratings):
@@ -117,7 +165,11 @@ ROWS_WITHOUT_INPUT = {
     recommending.similar_users_approx: 0,
     measuring.error_quantiles_approx: 4,
     measuring.estimate_map: 1,
+    recommending.taste_segments: 0,
     training.tune_job: 25,
+    training.tune_and_serve_job: 0,
+    training.serve_saved_model: 0,
+    training.promote_model: 1,
     training.evaluate_job: 1,
     training.recommend_job: 10,
     training.recommend_implicit: 0,
