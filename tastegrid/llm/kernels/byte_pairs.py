@@ -28,7 +28,7 @@ NO_MERGE = np.iinfo(np.int32).max
 
 
 class Encoded(NamedTuple):
-    """Pre-token ``i`` of a batch is ``symbols[starts[i]:starts[i] + sizes[i]]``; text ``t`` has ``counts[t]`` tokens."""
+    """Pre-token ``i`` is ``symbols[starts[i]:starts[i] + sizes[i]]``; text ``t`` has ``counts[t]`` tokens."""
 
     symbols: np.ndarray
     starts: np.ndarray

@@ -20,7 +20,7 @@ IMPOSSIBLE = -1e9
 
 
 class Segments(NamedTuple):
-    """Candidates of ``sizes`` tokens from token ``starts`` of line ``lines``, in order, with a row of feature numbers."""
+    """Ordered candidates of ``sizes`` tokens from token ``starts`` of line ``lines``, with rows of feature numbers."""
 
     lines: np.ndarray
     starts: np.ndarray

@@ -61,7 +61,8 @@ class TokenisedLines:
             starts = np.repeat(starts, MAX_ENTITY_TOKENS)
             valid = (self._line[starts] == self._line[lasts]) & (self._clues[lasts + 1] > self._clues[starts])
             starts, lasts = starts[valid], lasts[valid]
-            segments = Segments(self._line[starts], self._place[starts], lasts - starts + 1, self._features(starts, lasts))
+            features = self._features(starts, lasts)
+            segments = Segments(self._line[starts], self._place[starts], lasts - starts + 1, features)
             yield segments, self._start[starts], self._end[lasts]
 
     def _features(self, first: np.ndarray, last: np.ndarray) -> np.ndarray:

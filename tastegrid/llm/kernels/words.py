@@ -42,7 +42,7 @@ def covered(starts: np.ndarray, sizes: np.ndarray | int, length: int) -> np.ndar
 
 
 class Words:
-    """The words of some texts, end to end: word ``i`` is ``data[starts[i]:ends[i]]``, and text ``t`` has ``counts[t]``."""
+    """The words of some texts in a row: word ``i`` is ``data[starts[i]:ends[i]]``; text ``t`` has ``counts[t]``."""
 
     def __init__(self, texts: pa.Array):
         self.data, sizes = arrays.unpack(pc.binary_join_element_wise(texts.cast(pa.string()), PADDING, ""), np.uint8)

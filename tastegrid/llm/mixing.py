@@ -115,7 +115,7 @@ def _duels(members: Column, salt: Column) -> Column:
         held, mass = state["held"], state["held"]["mass"] + rival["mass"]
 
         def outcome(undecided: Column, left_over: Column, won: Column) -> Column:
-            unit = F.struct(undecided["size"].alias("size"), undecided["doc_id"].alias("doc_id"), left_over.alias("mass"))
+            unit = F.struct(*(undecided[name].alias(name) for name in ("size", "doc_id")), left_over.alias("mass"))
             return F.struct(unit.alias("held"), won.alias("won"))
 
         def favouring(taker: Column, giver: Column) -> Column:

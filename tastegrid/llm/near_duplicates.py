@@ -106,7 +106,8 @@ def _connect(vectors: DataFrame, similarity: Similarity, scratch: Scratch) -> Da
     members = scratch.table(_around_centres(scratch.table(_bucket_members(vectors, similarity)), similarity))
     links = scratch.table(_verified_links(_centre_tasks(members), vectors, similarity))
     roots = scratch.table(label_nodes(links))
-    more = scratch.table(_verified_links(_remaining_tasks(_with_roots(members, roots), similarity), vectors, similarity))
+    remaining = _remaining_tasks(_with_roots(members, roots), similarity)
+    more = scratch.table(_verified_links(remaining, vectors, similarity))
     return roots if more.isEmpty() else scratch.table(label_nodes(roots.union(more)))
 
 
@@ -144,7 +145,8 @@ def _around_centres(members: DataFrame, similarity: Similarity) -> DataFrame:
         F.bit_xor(F.xxhash64("node")).alias("line_up"),
         F.count("*").alias("n_members"),
     )
-    buckets = buckets.where("n_members > 1").groupBy("line_up", "centre", "n_tiles").agg(F.min("bucket").alias("bucket"))
+    line_ups = buckets.where("n_members > 1").groupBy("line_up", "centre", "n_tiles")
+    buckets = line_ups.agg(F.min("bucket").alias("bucket"))
     members = lookup(members, buckets.drop("line_up"), "bucket").where("node != centre.node")
     return members.where(similarity.may_link(F.col("bulk"), F.col("centre.bulk")))
 

@@ -70,16 +70,19 @@ ENTITIES = {
 }
 
 # Text with digits or capitals that identifies nobody.
-LOOK_ALIKES = (
-    *("{number}", "{number} {number} {number}", "#####", "########", "{year}", "{year}-{year}", "{number}%", "[{number}]"),
-    *("{date}", "on {date}", "updated: {date}", "am {date}", "le {date}", "el {date}", "##:##", "##:##:##"),
-    *("#.#", "Version #.#", "version #", "v#.#.#", "#.##.#", "CC BY-SA #.#", "{number}.##", "${number}.##", "#,###,###"),
-    *("{large}.{byte}.{large}.{byte}", "ISBN 978-#-###-#####-#", "order ######", "commit {digest}", 'sha = "{digest}"'),
-    *("{word}#", "@{word}", "{Name}", "{Name} {Name}", "the {Name} {Name}", "{Name} {Name} {Name} {Name} {Name}"),
-    *("{word}: {Name}", "{Name}. {Name} {Name}", "is {Name} {Name}", "{number} {Name}", "{Name} {number}"),
-    *("{number} {Name} {Name}", "{Name} {Name}, {Name} #.#", "(c) {year} {Name} {Name}", "{word}. {Name} {Name}"),
-    *("{Name}. {Name}. {Name} {Name} {Name} {Name}", "{Name}. {Name} {Name} {Name}", "{Name}: {Name} {Name}"),
-)
+LOOK_ALIKES = {
+    "counts": ("{number}", "{number} {number} {number}", "#####", "########", "#,###,###", "{number}%", "[{number}]"),
+    "prices": ("{number}.##", "${number}.##"),
+    "times": ("{year}", "{year}-{year}", "##:##", "##:##:##"),
+    "dates": ("{date}", "on {date}", "updated: {date}", "am {date}", "le {date}", "el {date}"),
+    "versions": ("#.#", "Version #.#", "version #", "v#.#.#", "#.##.#", "CC BY-SA #.#", "{large}.{byte}.{large}.#"),
+    "references": ("ISBN 978-#-###-#####-#", "order ######", "commit {digest}", 'sha = "{digest}"'),
+    "handles": ("{word}#", "@{word}"),
+    "titles": ("{Name}", "{Name} {Name}", "the {Name} {Name}", "is {Name} {Name}", "{Name} {Name} {Name} {Name}"),
+    "numbered titles": ("{number} {Name}", "{Name} {number}", "{number} {Name} {Name}", "{Name} {Name}, {Name} #.#"),
+    "headings": ("{word}: {Name}", "{Name}: {Name} {Name}", "(c) {year} {Name} {Name}"),
+    "sentence starts": ("{word}. {Name} {Name}", "{Name}. {Name} {Name}", "{Name}. {Name}. {Name} {Name} {Name}"),
+}
 
 CHOICES = {
     "tld": ("com", "org", "net", "de", "fr", "es", "io"),
@@ -99,12 +102,13 @@ PLAIN_WORDS = tuple("the of and to in is was for with that it as on be at this f
 def made_up_examples(words: Sequence[str], n_examples: int, seed: int = 0) -> list[Example]:
     """Lines of ``words`` with one or two entities or look-alikes each, some of them touching or before punctuation."""
     random, words, examples = Random(seed), [*words, *PLAIN_WORDS], []
+    look_alikes = [form for forms in LOOK_ALIKES.values() for form in forms]
     for _ in range(n_examples):
         line, spans = "", []
         for _ in range(random.randint(1, 2)):
             line += "".join(f"{word} " for word in random.choices(words, k=random.randint(0, 4)))
             if random.random() < 0.45:
-                line += _fill(random.choice(LOOK_ALIKES), random)
+                line += _fill(random.choice(look_alikes), random)
             else:
                 kind = random.choice(list(ENTITIES))
                 form, cue = map(random.choice, ENTITIES[kind])

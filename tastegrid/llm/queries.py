@@ -48,11 +48,13 @@ WITH worded AS (
     SELECT is_item, id, regexp_extract_all(
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
         '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
-    FROM (SELECT false AS is_item, doc_id AS id, text FROM documents UNION ALL SELECT true, item_id, text FROM benchmark)
+    FROM (SELECT false AS is_item, doc_id AS id, text FROM documents
+          UNION ALL SELECT true, item_id, text FROM benchmark)
 ), placed AS (
     SELECT is_item, id, len(words) AS n, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM worded
 ), ahead AS (
-    SELECT *, list(word) OVER (PARTITION BY is_item, id ORDER BY place ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING) AS next
+    SELECT *, list(word) OVER (
+        PARTITION BY is_item, id ORDER BY place ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING) AS next
     FROM placed
 ), windows AS (
     SELECT id AS item_id, len(next) AS length, array_to_string(next, ' ') AS phrase
@@ -75,7 +77,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's personal data as ``kind:start:end``, with counts and a digest of what the rules found."""
 
     def listed(spans: str) -> Column:
-        return F.expr(f"array_join(transform({spans}, s -> concat_ws(':', s.kind, string(s.start), string(s.end))), ',')")
+        return F.expr(f"array_join(transform({spans}, s -> printf('%s:%d:%d', s.kind, s.start, s.end)), ',')")
 
     docs = read_corpus_table(spark, data_dir)
     found = personal_data.find_personal_data(docs, personal_data.fit_to_corpus(docs))

@@ -67,7 +67,8 @@ def tf_idf_vectors(corpus: DataFrame, nodes: DataFrame, shingle_words: int, min_
         frequencies = _look_up(bags.shingles >> dropped_bits, notes.filter(notes["node"].is_null()))
         weights = ((1 + np.log(bags.counts)) * (1 + np.log((1 + n_texts) / (1 + frequencies)))).astype(np.float32)
         owners = arrays.owners_of(bags.sizes)
-        total, shared = (np.bincount(owners, w, len(wanted)).astype(float) for w in (weights, weights * (frequencies > 1)))
+        total = np.bincount(owners, weights, len(wanted)).astype(float)
+        shared = np.bincount(owners, weights * (frequencies > 1), len(wanted)).astype(float)
         vectors = {
             "node": wanted["node"],
             "shingles": arrays.pack(bags.shingles, bags.sizes),

@@ -41,7 +41,8 @@ def test_likeness_estimates_the_exact_collision_probability(spark, n_words):
 
 
 def test_character_kmers_and_unspaced_scripts(spark):
-    first, second = signatures(spark, ["abcdefghijklmnop", "abcdefghijklmnoX"], OrderMinHash(3, token_pattern=CHARACTERS))
+    by_character = OrderMinHash(k=3, token_pattern=CHARACTERS)
+    first, second = signatures(spark, ["abcdefghijklmnop", "abcdefghijklmnoX"], by_character)
     assert 0.2 < (first == second).mean() < 1
     unspaced = "".join(map(chr, range(0x4E00, 0x4E64)))
     first, second = signatures(spark, [unspaced, unspaced[:-10]], OrderMinHash())

@@ -30,7 +30,8 @@ def test_query_agrees_with_its_sql(spark, small_dir, query, sql):
 
 
 def test_the_mix_takes_about_all_words(spark, small_dir):
-    taken, size, longest = queries.source_mix(spark, small_dir).selectExpr("sum(taken)", "sum(size)", "max(size)").first()
+    mix = queries.source_mix(spark, small_dir)
+    taken, size, longest = mix.selectExpr("sum(taken)", "sum(size)", "max(size)").first()
     assert abs(taken - size) < 2 * longest
 
 

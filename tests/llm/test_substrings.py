@@ -30,8 +30,8 @@ def patchwork(seed, alphabet, n_texts):
     source = random.choices(alphabet, k=1500)
 
     def piece():
-        start = random.randrange(len(source))
-        return source[start : start + random.randint(1, 40)] if random.random() < 0.8 else source[start : start + 2] * 14
+        rest = source[random.randrange(len(source)) :]
+        return rest[: random.randint(1, 40)] if random.random() < 0.8 else rest[:2] * 14
 
     return [" ".join(word for _ in range(random.randint(0, 5)) for word in piece()) for _ in range(n_texts)]
 
