@@ -8,16 +8,30 @@ from pyspark.sql import functions as F
 from tastegrid.llm import decontamination, language, mixing, near_duplicates, personal_data, quality, shards, tokens
 from tastegrid.llm.personal_rules import RULES
 from tastegrid.llm.substrings import remove_repeats
+from tastegrid.session import core_count
+from tastegrid.sources import folders
 from tastegrid.sources.workspace import output_folder
 
 TOKEN_LIMIT = 512
 
+# By default Spark cuts files into no smaller pieces than this.
+MIN_SPLIT_BYTES = 4 << 20
 
-def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
+
+def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``<data_dir>/<name>.parquet``, which may be one file or a folder."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table ``documents``. One that is too small for the reader to split is dealt out over the cores."""
+    docs, n_cores = read_corpus_table(spark, data_dir, "documents"), core_count(spark)
+    has_few_files = len(docs.inputFiles()) < n_cores
+    if has_few_files and folders.size(spark, f"{data_dir}/documents.parquet") < n_cores * MIN_SPLIT_BYTES:
+        return docs.repartition(n_cores, "doc_id")
+    return docs
+
+
 def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality labels without the fifth that is held out for testing."""
     return read_corpus_table(spark, data_dir, "labels").where(~_held_out(5, 0))
@@ -29,16 +43,15 @@ def _held_out(n_parts: int, part: int) -> Column:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix takes in which the sources weigh 1, 2, 3, 1, 2, 3, ..."""
-    docs = read_corpus_table(spark, data_dir)
+    docs = read_documents(spark, data_dir)
     plan = mixing.plan_mix(docs, mixing.cyclic_weights(docs))
     return plan.selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken", "source", "copies")
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document consists of benchmark passages, and of which items."""
-    report = decontamination.contamination(
-        read_corpus_table(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark")
-    )
+    benchmark = read_corpus_table(spark, data_dir, "benchmark")
+    report = decontamination.contamination(read_documents(spark, data_dir), benchmark)
     digest = "sha2(array_join(item_ids, ','), 256) AS items_sha256"
     return report.selectExpr("doc_id", "n_words", "n_hit", "bigint(size(item_ids)) AS n_items", digest, "contaminated")
 
@@ -79,7 +92,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     def listed(spans: str) -> Column:
         return F.expr(f"array_join(transform({spans}, s -> printf('%s:%d:%d', s.kind, s.start, s.end)), ',')")
 
-    docs = read_corpus_table(spark, data_dir)
+    docs = read_documents(spark, data_dir)
     found = personal_data.find_personal_data(docs, personal_data.fit_to_corpus(docs))
     counts = [F.expr(f"bigint(size(filter(base, s -> s.kind = '{kind}'))) AS n_{kind}") for kind in RULES]
     return found.withColumn("base", F.expr("filter(spans, s -> s.by_rule)")).select(
@@ -89,14 +102,14 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of being good, and whether its label was held out from training."""
-    scores = quality.score_quality(read_corpus_table(spark, data_dir), training_labels(spark, data_dir))
+    scores = quality.score_quality(read_documents(spark, data_dir), training_labels(spark, data_dir))
     predicted = (F.col("score") >= quality.MIN_SCORE).cast("int").alias("predicted")
     return scores.select("doc_id", _held_out(5, 0), "score", predicted)
 
 
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language according to a model that has not seen the held-out quarter."""
-    docs, held_out = read_corpus_table(spark, data_dir), _held_out(4, 2)
+    docs, held_out = read_documents(spark, data_dir), _held_out(4, 2)
     return language.fit(docs.where(~held_out)).predict(docs).select("doc_id", held_out, "lang_pred", "score")
 
 
@@ -104,7 +117,7 @@ def training_shards(
     spark: SparkSession, data_dir: str, folder: str | None = None, vocabulary: str | None = None
 ) -> DataFrame:
     """Write all documents as token shards in training order; one row per sequence says where it lies."""
-    return write_training_shards(read_corpus_table(spark, data_dir), folder, vocabulary)
+    return write_training_shards(read_documents(spark, data_dir), folder, vocabulary)
 
 
 def write_training_shards(docs: DataFrame, folder: str | None = None, vocabulary: str | None = None) -> DataFrame:
@@ -115,7 +128,7 @@ def write_training_shards(docs: DataFrame, folder: str | None = None, vocabulary
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to earlier occurrences of twenty words, and a digest of the rest."""
-    kept = remove_repeats(read_corpus_table(spark, data_dir), separator=" ")
+    kept = remove_repeats(read_documents(spark, data_dir), separator=" ")
     return kept.selectExpr("doc_id", "n_words", "n_removed", "sha2(text, 256) AS kept_sha256")
 
 
@@ -142,11 +155,11 @@ GROUP BY doc_id
 
 def token_counts(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
     """Each document's bytes and tokens, and whether it exceeds ``TOKEN_LIMIT``."""
-    counts = tokens.count_tokens(read_corpus_table(spark, data_dir), tokens.load_encoder(vocabulary))
+    counts = tokens.count_tokens(read_documents(spark, data_dir), tokens.load_encoder(vocabulary))
     return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of exact and near copies, named after its lowest id, and whether it is the one to keep."""
-    classes = near_duplicates.duplicate_classes(read_corpus_table(spark, data_dir))
+    classes = near_duplicates.duplicate_classes(read_documents(spark, data_dir))
     return classes.selectExpr("doc_id", "class_id", "class_size", "is_first AS keep")

@@ -36,7 +36,7 @@ def test_the_mix_takes_about_all_words(spark, small_dir):
 
 
 def test_personal_data_digests_list_the_spans_of_the_rules(spark, small_dir):
-    rows = queries.personal_data_spans(spark, small_dir).join(queries.read_corpus_table(spark, small_dir), "doc_id")
+    rows = queries.personal_data_spans(spark, small_dir).join(queries.read_documents(spark, small_dir), "doc_id")
     for row in rows.collect():
         spans = sorted(plain_rule_spans(row.text), key=lambda span: span[1])
         listed = [":".join(map(str, span)) for span in spans]
@@ -52,7 +52,7 @@ def test_held_out_quality_labels_are_predicted(spark, medium_dir):
 
 
 def test_held_out_languages_are_predicted(spark, medium_dir):
-    rows = queries.predicted_languages(spark, medium_dir).join(queries.read_corpus_table(spark, medium_dir), "doc_id")
+    rows = queries.predicted_languages(spark, medium_dir).join(queries.read_documents(spark, medium_dir), "doc_id")
     assert rows.where("held_out").agg(F.expr("avg(int(lang = lang_pred))")).first()[0] > 0.98
 
 
@@ -68,7 +68,7 @@ def test_each_stage_of_the_pipeline_catches_its_planted_cases(spark, tmp_path, v
     rows = [(n, text, n and f"s{n % 3}") for n, text in [*enumerate(texts), *planted.items(), *odd_rows()]]
     write_corpus(spark, tmp_path, rows, enumerate(marks), [(1, prose("item", 20))])
 
-    docs, left = queries.read_corpus_table(spark, str(tmp_path)), []
+    docs, left = queries.read_documents(spark, str(tmp_path)), []
     for _, stage in corpus_pipeline.STAGES[:-1]:
         columns, docs = docs.dtypes, checkpoint_table(stage(spark, docs, str(tmp_path)), "stage")
         assert docs.dtypes == columns
