@@ -14,7 +14,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 
 from tastegrid.llm import decontamination, mixing, near_duplicates, quality
-from tastegrid.llm.queries import read_corpus_table, training_labels, write_training_shards
+from tastegrid.llm.queries import read_corpus_table, read_documents, training_labels, write_training_shards
 from tastegrid.session import build_session
 from tastegrid.sources.workspace import RollingCheckpoint, releasing_shuffles
 
@@ -56,7 +56,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
     """Apply the stages to the table ``documents``; each result is written as Parquet and read by the next stage."""
     *filters, (_, write) = STAGES
-    docs = read_corpus_table(spark, sf_dir)
+    docs = read_documents(spark, sf_dir)
     with RollingCheckpoint(spark, "corpus") as hand_on, releasing_shuffles(spark):
         for _, stage in filters:
             docs = hand_on(stage(spark, docs, sf_dir))
