@@ -29,6 +29,10 @@ RANGE_BYTES = 8 << 20
 # one in a million is taken for another, whatever the size of the corpus.
 KEY_BYTES = 5
 
+# Added to both counts of an inverse document frequency. Near copies raise the frequency of the very shingles that
+# they share; with this, a shingle loses weight only once it is in far more texts than a few copies explain.
+SMOOTHING = 50
+
 COUNT_SCHEMA = "range bigint, block bigint, keys binary, counts binary"
 VECTOR_SCHEMA = "node bigint, shingles binary, weights binary, total double, shared double"
 
@@ -45,8 +49,8 @@ class _Bags:
 def tf_idf_vectors(corpus: DataFrame, nodes: DataFrame, shingle_words: int, min_shared: float) -> DataFrame:
     """``(node, shingles, weights, total, shared)`` for the texts of ``nodes(node, doc_id, text_hash, n_bytes)``.
 
-    A weight is ``(1 + ln count) * (1 + ln((1 + texts) / (1 + texts with the shingle)))``. ``total`` sums a text's
-    weights and ``shared`` those of the shingles that another text has too. Texts whose shared part is below
+    A weight is ``(1 + ln count) * (1 + ln(texts / texts with the shingle))``, with ``SMOOTHING``. ``total`` sums a
+    text's weights and ``shared`` those of the shingles that another text has too. Texts whose shared part is below
     ``min_shared`` of the total are left out, as are those without words.
     """
     n_texts, n_bytes = nodes.agg(F.count("*"), F.coalesce(F.sum("n_bytes"), F.lit(0))).first()
@@ -65,7 +69,8 @@ def tf_idf_vectors(corpus: DataFrame, nodes: DataFrame, shingle_words: int, min_
         wanted = notes.filter(notes["node"].is_valid())
         bags = _bags(rows, wanted, shingle_words)
         frequencies = _look_up(bags.shingles >> dropped_bits, notes.filter(notes["node"].is_null()))
-        weights = ((1 + np.log(bags.counts)) * (1 + np.log((1 + n_texts) / (1 + frequencies)))).astype(np.float32)
+        idf = 1 + np.log((SMOOTHING + n_texts) / (SMOOTHING + frequencies))
+        weights = ((1 + np.log(bags.counts)) * idf).astype(np.float32)
         owners = arrays.owners_of(bags.sizes)
         total = np.bincount(owners, weights, len(wanted)).astype(float)
         shared = np.bincount(owners, weights * (frequencies > 1), len(wanted)).astype(float)

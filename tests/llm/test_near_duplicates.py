@@ -21,7 +21,7 @@ def tf_idf(texts):
         if words := re.findall(r"[^\x20\x09-\x0D]+", text.lower()):
             counts[text] = Counter(tuple(words[n : n + 5]) for n in range(max(1, len(words) - 4)))
     frequency = Counter(shingle for own in counts.values() for shingle in own)
-    idf = {shingle: 1 + log((1 + len(counts)) / (1 + n)) for shingle, n in frequency.items()}
+    idf = {shingle: 1 + log((50 + len(counts)) / (50 + n)) for shingle, n in frequency.items()}
     return {text: {shingle: (1 + log(n)) * idf[shingle] for shingle, n in own.items()} for text, own in counts.items()}
 
 
