@@ -49,6 +49,14 @@ def key_set(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return F.broadcast(distinct) if rows.count() <= MAX_BROADCAST_KEYS else distinct.hint("rebalance")
 
 
+def dealt_out(rows: DataFrame, number: str, n_tasks: int) -> DataFrame:
+    """Deal consecutively numbered groups to tasks in turn; hashing so few keys would load the tasks unevenly.
+
+    Grouping by the new column ``task`` and by ``number`` then needs no further shuffle.
+    """
+    return rows.withColumn("task", F.pmod(number, F.lit(n_tasks)).cast("int")).repartitionById(n_tasks, "task")
+
+
 def cogroup(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> PandasCogroupedOps:
     """Cogroup two tables that may descend from the same one, which Spark rejects unless one gets new aliases."""
     return left.groupBy(*keys).cogroup(right.toDF(*right.columns).groupBy(*keys))
