@@ -17,6 +17,9 @@ LONG_KEY_EQUATIONS = 4096
 # Normal equations lose a penalty that is this many times smaller than their entries in rounding.
 MAX_GRAM_RATIO = 1e9
 
+# Where the penalty is not known yet, equations are squared only up to this size.
+MAX_SQUARED_VALUE = 1e4
+
 BLOCK_PIVOT_ATTEMPTS = 12
 PIVOT_TOLERANCE = 1e-9
 
@@ -72,7 +75,7 @@ def condense(equations: Equations) -> tuple[np.ndarray, np.ndarray]:
     for keys, design, targets in _stacks(equations):
         stack = np.concatenate([design, targets], axis=2)
         if stack.shape[1] > width:
-            stack = np.linalg.qr(stack, mode="r")
+            stack = _triangles(stack, rough=equations.vectors.dtype == np.float32)
         condensed[ranges(starts[keys], sizes[keys])] = stack[np.arange(stack.shape[1]) < sizes[keys, None]]
     return condensed, sizes
 
@@ -122,6 +125,16 @@ def leave_one_out(equations: Equations, family_sizes: np.ndarray) -> tuple[np.nd
     return keys, equations.select(size, ranges(start, size)), equations.select(total - size, others)
 
 
+def _triangles(stack: np.ndarray, rough: bool) -> np.ndarray:
+    """The R of each QR decomposition. Where floats will do and no value is huge, Cholesky gives it much faster."""
+    if not rough or np.abs(stack).max() > MAX_SQUARED_VALUE**0.5:
+        return np.linalg.qr(stack, mode="r")
+    gram = stack.mT @ stack
+    diagonals = np.einsum("kii->ki", gram)
+    diagonals += 1e-10 * diagonals + 1e-30
+    return np.linalg.cholesky(gram).mT
+
+
 def _stacks(equations: Equations) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Keys with about as many equations each, and those equations as zero-padded three-dimensional stacks."""
     sizes, rank = equations.sizes, equations.vectors.shape[1]
@@ -162,7 +175,7 @@ def _shortened(equations: Equations, start: int, size: int) -> tuple[np.ndarray,
 
     with np.errstate(over="ignore", invalid="ignore"):
         gram = sum(piece.T @ piece for piece in pieces())
-    if gram.trace() <= size * MAX_GRAM_RATIO**0.5:
+    if gram.trace() <= size * MAX_SQUARED_VALUE:
         values, axes = np.linalg.eigh(gram)
         root = (axes * np.sqrt(np.maximum(values, 0))).T
     else:
