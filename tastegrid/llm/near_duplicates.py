@@ -27,7 +27,7 @@ from tastegrid.operators.relational import lookup
 from tastegrid.sources.workspace import LARGE_ROW_OPTIONS, Scratch, checkpoint_table
 
 # The shingles of the texts on one side of a comparison task.
-TILE_SHINGLES = 50_000
+TILE_SHINGLES = 16_000
 
 # Absorbs the rounding of weights, so that a pair exactly at the threshold is linked.
 TOLERANCE = 1e-7

@@ -13,17 +13,19 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 
 from tastegrid.kernels import arrays
 from tastegrid.llm.documents import DOCUMENT_KEY
 from tastegrid.llm.kernels.words import StretchNames, Words, slices
-from tastegrid.operators.relational import cogroup
+from tastegrid.operators.relational import cogroup, dealt_out
+from tastegrid.session import task_count
 
 # Bytes of text behind one block, and at most behind one range of shingles.
 BLOCK_BYTES = 3 << 20
 RANGE_BYTES = 8 << 20
+MAX_BLOCKS_PER_TASK = 256
 
 # Within its range a shingle is counted by this many more bytes of its hash. With about a million shingles in a range,
 # one in a million is taken for another, whatever the size of the corpus.
@@ -55,7 +57,9 @@ def tf_idf_vectors(corpus: DataFrame, nodes: DataFrame, shingle_words: int, min_
     """
     n_texts, n_bytes = nodes.agg(F.count("*"), F.coalesce(F.sum("n_bytes"), F.lit(0))).first()
     dropped_bits = max(0, 64 - 8 * KEY_BYTES - (n_bytes // RANGE_BYTES).bit_length())
-    block = F.pmod(F.xxhash64(*DOCUMENT_KEY), F.lit(n_bytes // BLOCK_BYTES + 1)).alias("block")
+    n_blocks = n_bytes // BLOCK_BYTES + 1
+    n_tasks = max(min(n_blocks, task_count(corpus.sparkSession)), n_blocks // MAX_BLOCKS_PER_TASK)
+    block = F.pmod(F.xxhash64(*DOCUMENT_KEY), F.lit(n_blocks)).alias("block")
     blocks, nodes = corpus.select(block, "text_hash", "text"), nodes.select(block, "text_hash", "node")
 
     def count_block(rows: pa.Table, wanted: pa.Table) -> pa.Table:
@@ -83,10 +87,12 @@ def tf_idf_vectors(corpus: DataFrame, nodes: DataFrame, shingle_words: int, min_
         }
         return pa.table(vectors).filter((shared >= min_shared * total) & (shared > 0))
 
-    counts = cogroup(blocks, nodes, ["block"]).applyInArrow(count_block, COUNT_SCHEMA)
-    answers = counts.groupBy("range").applyInArrow(_sum_range, COUNT_SCHEMA)
-    notes = nodes.unionByName(answers, allowMissingColumns=True)
-    return cogroup(blocks, notes, ["block"]).applyInArrow(weigh_block, VECTOR_SCHEMA)
+    def with_blocks(notes: DataFrame) -> PandasCogroupedOps:
+        return cogroup(dealt_out(blocks, "block", n_tasks), dealt_out(notes, "block", n_tasks), ["task", "block"])
+
+    counts = dealt_out(with_blocks(nodes).applyInArrow(count_block, COUNT_SCHEMA), "range", n_tasks)
+    answers = counts.groupBy("task", "range").applyInArrow(_sum_range, COUNT_SCHEMA)
+    return with_blocks(nodes.unionByName(answers, allowMissingColumns=True)).applyInArrow(weigh_block, VECTOR_SCHEMA)
 
 
 def _bags(rows: pa.Table, wanted: pa.Table, shingle_words: int) -> _Bags:
