@@ -30,7 +30,8 @@ from tastegrid.operators.alternation import FEATURE_TYPES, Run, background_of, s
 from tastegrid.session import core_count, tasks_for
 from tastegrid.sources.workspace import LARGE_ROW_OPTIONS, Scratch, collect_and_release
 
-PAIRS_PER_BLOCK = 2_000_000
+# Even if each of them has a user of its own, a block's vectors take 300 MB at rank 75.
+PAIRS_PER_BLOCK = 1_000_000
 
 # Less work than this is not worth a task of its own.
 MIN_RATINGS_PER_TASK = 10_000
@@ -177,8 +178,8 @@ class BlockedAlternation:
                         ids, n_ratings, equations = learnt.user_equations(items.vectors)
                         background = items.background() if settings.implicit_confidence else None
                         vectors = solve_side(settings, equations, n_ratings, background).astype(dtype)
-                        users = SolvedUsers(number, block, learnt, ids, n_ratings, vectors)
-                        yield from map(pa.record_batch, emit(users))
+                        for columns in emit(SolvedUsers(number, block, learnt, ids, n_ratings, vectors)):
+                            yield from pa.table(columns).to_batches(1 << 16)
 
         teams = (matrix.blocks.withColumn("team", F.lit(team)) for team in range(n_teams))
         return reduce(DataFrame.union, teams).mapInArrow(solve_users, schema)
