@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastegrid.llm import decontamination, language, mixing, near_duplicates, personal_data, quality, shards, tokens
+from tastegrid.llm.fingerprints import fingerprint_documents
 from tastegrid.llm.personal_rules import RULES
 from tastegrid.llm.substrings import remove_repeats
 from tastegrid.session import core_count
@@ -86,6 +87,11 @@ GROUP BY id, n_words
 """
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's order-sensitive signature."""
+    return fingerprint_documents(read_documents(spark, data_dir)).select("doc_id", "signature")
+
+
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's personal data as ``kind:start:end``, with counts and a digest of what the rules found."""
 

@@ -8,10 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tastegrid.llm import queries, shards
+from tastegrid.llm import __main__ as command_line
+from tastegrid.llm import documents, queries, shards
 from tastegrid.sources.tables import inline_rows
 from tastegrid.sources.workspace import checkpoint_table
-from tests.compare import assert_same_table, run_sql
+from tests.compare import assert_same_table, run_sql, sql_settings
 from tests.llm.corpora import odd_rows, prose, table
 from tests.llm.test_personal_data import plain_rule_spans
 from tests.llm.test_quality import labelled_text
@@ -56,16 +57,27 @@ def test_held_out_languages_are_predicted(spark, medium_dir):
     assert rows.where("held_out").agg(F.expr("avg(int(lang = lang_pred))")).first()[0] > 0.98
 
 
+@pytest.mark.parametrize("query", ["document_fingerprints", "near_duplicate_classes", "token_counts"])
+def test_the_command_line_gives_copies_of_a_text_the_same_result(
+    spark, small_dir, tmp_path, vocabulary, monkeypatch, query
+):
+    monkeypatch.setattr(command_line, "build_session", lambda name: spark)
+    command_line.main([query, small_dir, "--output", f"{tmp_path}/result"])
+    docs = queries.read_documents(spark, small_dir)
+    rows = spark.read.parquet(f"{tmp_path}/result").join(docs, "doc_id").collect()
+    assert len({(row.text, str(row[1])) for row in rows}) == len({row.text for row in rows}) < len(rows) == docs.count()
+
+
 def write_corpus(spark, folder, rows, labels, items):
     table(spark, rows, "source string").write.parquet(f"{folder}/documents.parquet")
     inline_rows(spark, labels, "doc_id bigint, quality int").write.parquet(f"{folder}/labels.parquet")
     inline_rows(spark, items, "item_id bigint, text string").write.parquet(f"{folder}/benchmark.parquet")
 
 
-def test_each_stage_of_the_pipeline_catches_its_planted_cases(spark, tmp_path, vocabulary):
+def test_each_stage_of_the_pipeline_catches_its_planted_cases(spark, tmp_path, vocabulary, monkeypatch):
     texts, marks = zip(*map(labelled_text, range(300)))
     planted = {300: texts[150], 301: texts[149] + " Ka lo.", 302: f"{prose('own', 60)} {prose('item', 20)}"}
-    rows = [(n, text, n and f"s{n % 3}") for n, text in [*enumerate(texts), *planted.items(), *odd_rows()]]
+    rows = [(n, text, f"s{n % 3}" if n else None) for n, text in [*enumerate(texts), *planted.items(), *odd_rows()]]
     write_corpus(spark, tmp_path, rows, enumerate(marks), [(1, prose("item", 20))])
 
     docs, left = queries.read_documents(spark, str(tmp_path)), []
@@ -77,7 +89,10 @@ def test_each_stage_of_the_pipeline_catches_its_planted_cases(spark, tmp_path, v
     assert [ids.keys() & known for ids in left[:3]] == [good | {300, 301, 302}, good | {302}, good]
     assert left[3].keys() <= left[2].keys() and max(left[3].values()) > 1
 
-    index = corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/shards").collect()
+    # The whole run must agree, also when nothing that grows with the corpus is small enough to broadcast.
+    monkeypatch.setattr(documents, "MAX_BROADCAST_ROWS", -1)
+    with sql_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        index = corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/shards").collect()
     assert {doc_id for row in index for doc_id in row.doc_ids} == left[3].keys()
     assert len(list(shards.read_sequences(f"{tmp_path}/shards"))) == len(index)
 
