@@ -28,8 +28,8 @@ from tastegrid.llm.documents import DOCUMENT_KEY
 from tastegrid.llm.kernels.byte_pairs import BytePairEncoder
 from tastegrid.llm.kernels.feistel import FeistelPermutation
 from tastegrid.llm.tokens import encode_documents, id_type
-from tastegrid.operators.relational import number_rows, with_offsets
-from tastegrid.session import task_count
+from tastegrid.operators.relational import dealt_out, number_rows, with_offsets
+from tastegrid.session import task_count, tasks_for
 from tastegrid.sources import folders
 from tastegrid.sources.workspace import LARGE_ROW_OPTIONS, Scratch, releasing_shuffles
 
@@ -107,9 +107,10 @@ def write_shards(
         layout = Layout(n_tokens, sequence_length, sequences_per_shard, id_type(encoder).str, end_id, key)
 
         n_waves = max(1, min(n_waves, layout.n_shards))
+        n_tasks = tasks_for(spark, layout.n_shards // n_waves + 1)
         for wave in range(n_waves):
             shards = range(layout.n_shards * wave // n_waves, layout.n_shards * (wave + 1) // n_waves)
-            pieces = _pieces(starts, folders.uri(spark, encoded), layout, shards)
+            pieces = dealt_out(_pieces(starts, folders.uri(spark, encoded), layout, shards), "shard", n_tasks)
             _assemble(pieces, folders.uri(spark, folder), layout).write.mode("append").parquet(f"{folder}/index")
     folders.write_text(spark, f"{folder}/{MANIFEST}", json.dumps(asdict(layout), indent=2))
     return spark.read.schema(INDEX_SCHEMA).parquet(f"{folder}/index")
@@ -204,7 +205,7 @@ def _assemble(pieces: DataFrame, folder: str, layout: Layout) -> DataFrame:
         }
         return pa.table(index)
 
-    return pieces.groupBy("shard").applyInArrow(assemble, INDEX_SCHEMA)
+    return pieces.groupBy("task", "shard").applyInArrow(assemble, INDEX_SCHEMA)
 
 
 def _publish(records: np.ndarray, folder: str, name: str) -> None:
