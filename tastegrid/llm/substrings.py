@@ -133,7 +133,15 @@ def settle_local_repeats(found: pa.Table) -> pa.Table:
     salts = arrays.numbers(found["text_hash"]) + arrays.numbers(found["doc_id"].fill_null(0))
     salted = {"name": np.where(settled, salts, names), "check": pc.if_else(settled, np.int32(0), found["check"])}
     found = arrays.replace_columns(found, salted).append_column("settled", [settled]).append_column("recurs", [recurs])
-    return found.filter(kept)
+    return _adjoining_merged(found.filter(kept))
+
+
+def _adjoining_merged(found: pa.Table) -> pa.Table:
+    """One row for each unbroken stretch of a document's settled windows."""
+    starts, sizes, settled = (arrays.numbers(found[name]) for name in ("start", "n_windows", "settled"))
+    apart = np.where(settled, -1, np.arange(len(found)))
+    firsts, _ = arrays.runs(apart, arrays.numbers(found["name"]), starts - arrays.starts_of(sizes))
+    return arrays.replace_columns(found.take(firsts), {"n_windows": np.add.reduceat(sizes, firsts, dtype=np.int32)})
 
 
 def _as_occurrences(

@@ -77,7 +77,8 @@ def test_kept_words_keep_their_white_space_and_one_of_two_tied_texts_keeps_the_p
 
 def test_a_hot_passage_leaves_a_task_once_under_its_own_name():
     numbers, zeros = np.arange(1000), np.zeros(1000, np.int32)
-    found = pa.table({"name": 0 * numbers - 5, "check": zeros, "doc_id": numbers, "text_hash": numbers, "start": zeros})
+    places = {"doc_id": numbers, "text_hash": numbers, "start": zeros, "n_windows": zeros + 1}
+    found = pa.table({"name": 0 * numbers - 5, "check": zeros, **places})
     sent = substrings.settle_local_repeats(found).to_pylist()
     assert [(row["doc_id"], row["recurs"]) for row in sent if not row["settled"]] == [(0, True)]
     assert len(sent) == 1000 and max(Counter(row["name"] for row in sent).values()) == 1
