@@ -102,7 +102,8 @@ def _occurrences(corpus: DataFrame, find: Callable[[pa.RecordBatch], pa.RecordBa
         for chunk in arrays.chunks(map(find, slices(batches)), CHUNK_BYTES):
             yield from settle_local_repeats(chunk).to_batches(1 << 16)
 
-    return corpus.mapInArrow(scan, OCCURRENCE_SCHEMA)
+    # Where a row is sent depends on its chunk, so a task that runs again must see its documents in the same order.
+    return corpus.sortWithinPartitions(*DOCUMENT_KEY).mapInArrow(scan, OCCURRENCE_SCHEMA)
 
 
 def settle_local_repeats(found: pa.Table) -> pa.Table:
