@@ -14,7 +14,7 @@ from tastegrid.sources.models import load_model, save_model, saved_version
 from tastegrid.sources.tables import inline_rows
 from tastegrid.streaming.current_ratings import latest_events
 
-VERDICT_SCHEMA = (
+OUTCOME_SCHEMA = (
     "n_train bigint, n_test bigint, n_stored bigint, n_candidate bigint, n_common bigint, "
     "baseline_rmse double, stored_rmse double, candidate_rmse double, promoted boolean"
 )
@@ -50,4 +50,4 @@ def promote(
     promoted = result.candidate is not None and result.candidate < result.stored
     if promoted:
         save_model(models["candidate"], model_dir)
-    return inline_rows(spark, [(n_train, *result, promoted)], VERDICT_SCHEMA)
+    return inline_rows(spark, [(n_train, *result, promoted)], OUTCOME_SCHEMA)

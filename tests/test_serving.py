@@ -95,12 +95,12 @@ def test_only_a_better_and_completely_saved_candidate_goes_into_service(spark, t
         promote(train, events, folder, stored, good)
     assert load_model(spark, folder).settings == rough
 
-    verdict = promote(train, events, folder, stored, good).first()
+    outcome = promote(train, events, folder, stored, good).first()
     common = [row for row in TEST[1:] if row[0] != 1]
     errors = [[stars - np.mean(TRAIN, axis=0)[2] for *_, stars in common]]
     errors += [naive.residuals(common, *naive.fit(TRAIN, settings)) for settings in (rough, good)]
     sizes = len(TRAIN), len(TEST) - 1, len(common), len(TEST) - 1, len(common)
-    assert tuple(verdict) == pytest.approx((*sizes, *map(naive.root_mean_square, errors), True), rel=1e-4)
+    assert tuple(outcome) == pytest.approx((*sizes, *map(naive.root_mean_square, errors), True), rel=1e-4)
     assert load_model(spark, folder).settings == good
 
 

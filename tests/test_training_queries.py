@@ -116,8 +116,8 @@ def test_a_saved_model_fits_the_requested_pairs_and_a_candidate_beats_the_mean(r
     stars, predictions = np.array([(row[2], answers[row[:2]]) for row in ratings if row[:2] in answers]).T
     baseline = naive.root_mean_square(stars - np.mean([row[2] for row in ratings]))
     assert naive.root_mean_square(stars - predictions) < 0.6 * baseline
-    (verdict,) = results[training.promote_model]
-    assert verdict.candidate_rmse < verdict.baseline_rmse
+    (outcome,) = results[training.promote_model]
+    assert outcome.candidate_rmse < outcome.baseline_rmse
 
 
 def test_published_lists_are_unseen_and_ordered(results, ratings):
