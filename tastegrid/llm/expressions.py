@@ -1,4 +1,4 @@
-"""Column expressions over a document's array of words. Each takes time in proportion to the array's length."""
+"""Column expressions: linear-time passes over a document's array of words, and draws that are hashes."""
 
 from __future__ import annotations
 
@@ -47,3 +47,8 @@ def position_of(marked: Column) -> Column:
 def uniform(*values: Column | str) -> Column:
     """A number in [0, 1) that looks random but depends only on the values."""
     return F.shiftrightunsigned(F.xxhash64(*values), 11) / float(1 << 53)
+
+
+def odds_for(n_wanted: int, n_rows: int) -> float:
+    """A bound on :func:`uniform` that keeps about twice the rows wanted, so that only those need to be sorted."""
+    return (2 * n_wanted + 20) / max(n_rows, 1)

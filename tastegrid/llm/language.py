@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tastegrid.kernels import arrays
 from tastegrid.llm.documents import texts
-from tastegrid.llm.expressions import uniform
+from tastegrid.llm.expressions import odds_for, uniform
 from tastegrid.llm.kernels.logistic import Ftrl, SparseRows, SparseWeights, best_temperature, softmax
 from tastegrid.llm.kernels.words import code_points, slices
 from tastegrid.operators.relational import top_per_group
@@ -132,8 +132,7 @@ def _sample_vectors(docs: DataFrame, sizes: dict[str, int], per_language: int, i
             columns = [batch["lang"], batch["place"], arrays.pack(grams, counts), arrays.pack(weights, counts)]
             yield pa.record_batch(columns, ["lang", "place", "grams", "weights"])
 
-    # A generous first cut keeps all but about twice the sample out of the shuffle.
-    odds = F.create_map(*(F.lit(x) for lang, n in sizes.items() for x in (lang, (2 * per_language + 20) / n)))
+    odds = F.create_map(*(F.lit(x) for lang, n in sizes.items() for x in (lang, odds_for(per_language, n))))
     drawn = docs.withColumn("draw", uniform("doc_id", "text"))
     likely = drawn.where(F.col("draw") < odds.cast("map<string, double>")[F.col("lang")])
     sample = top_per_group(likely, ["lang"], ["draw"], per_language).select("lang", "place", "text")

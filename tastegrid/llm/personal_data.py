@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tastegrid.kernels import arrays
 from tastegrid.llm.documents import texts
+from tastegrid.llm.expressions import odds_for, uniform
 from tastegrid.llm.kernels.semi_markov import Segments, SemiMarkovCrf
 from tastegrid.llm.kernels.span_features import CLUE_PATTERN, N_FEATURES, TokenisedLines
 from tastegrid.llm.kernels.words import covered, slices
@@ -55,8 +56,9 @@ def fit_to_corpus(docs: DataFrame, max_documents: int = 500, n_examples: int = 4
     Their ordinary words come from short excerpts of at most ``max_documents`` documents, chosen by hash.
     """
     excerpt = F.substring("text", (F.length("text") / 2).cast("int"), EXCERPT_CHARACTERS).alias("excerpt")
-    drawn = texts(docs).select(F.xxhash64("doc_id", "text", F.lit(seed)).alias("draw"), excerpt)
-    sample = drawn.orderBy("draw").limit(max_documents).collect()
+    drawn = texts(docs).select(uniform("doc_id", "text", F.lit(seed)).alias("draw"), excerpt)
+    likely = drawn.where(F.col("draw") < odds_for(max_documents, docs.count()))
+    sample = likely.orderBy("draw").limit(max_documents).collect()
     words = [word for row in sample for word in row.excerpt.split()[1:-1] if word.rstrip(".,").isalpha()]
     return fit(made_up_examples(words, n_examples, seed))
 
