@@ -76,7 +76,7 @@ LOOK_ALIKES = {
     "times": ("{year}", "{year}-{year}", "##:##", "##:##:##"),
     "dates": ("{date}", "on {date}", "updated: {date}", "am {date}", "le {date}", "el {date}"),
     "versions": ("#.#", "Version #.#", "version #", "v#.#.#", "#.##.#", "CC BY-SA #.#", "{large}.{byte}.{large}.#"),
-    "references": ("ISBN 978-#-###-#####-#", "order ######", "commit {digest}", 'sha = "{digest}"'),
+    "identifiers": ("ISBN 978-#-###-#####-#", "order ######", "commit {digest}", 'sha = "{digest}"'),
     "handles": ("{word}#", "@{word}"),
     "titles": ("{Name}", "{Name} {Name}", "the {Name} {Name}", "is {Name} {Name}", "{Name} {Name} {Name} {Name}"),
     "numbered titles": ("{number} {Name}", "{Name} {number}", "{number} {Name} {Name}", "{Name} {Name}, {Name} #.#"),
