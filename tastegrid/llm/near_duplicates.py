@@ -134,27 +134,27 @@ def _bucket_members(vectors: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _around_centres(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members other than each bucket's centre, with that centre and the bucket's number of tiles.
+    """The members other than each bucket's centre, with that centre.
 
     The centre has the least bulk, so whatever is too bulky to link with it can link with no member at all.
     Of several buckets with the same members only one is kept.
     """
     buckets = members.groupBy("bucket").agg(
         F.min(F.struct("bulk", "node")).alias("centre"),
-        F.ceil(F.sum("n_shingles") / TILE_SHINGLES).alias("n_tiles"),
         F.bit_xor(F.xxhash64("node")).alias("line_up"),
         F.count("*").alias("n_members"),
     )
-    line_ups = buckets.where("n_members > 1").groupBy("line_up", "centre", "n_tiles")
-    buckets = line_ups.agg(F.min("bucket").alias("bucket"))
+    buckets = buckets.where("n_members > 1").groupBy("line_up", "centre").agg(F.min("bucket").alias("bucket"))
     members = lookup(members, buckets.drop("line_up"), "bucket").where("node != centre.node")
     return members.where(similarity.may_link(F.col("bulk"), F.col("centre.bulk")))
 
 
 def _centre_tasks(members: DataFrame) -> DataFrame:
-    """Tasks that compare each centre with its members, once however many buckets they share."""
-    pairs = members.groupBy("node", F.col("centre.node").alias("centre")).agg(F.max("n_tiles").alias("n_tiles"))
-    task = F.xxhash64("centre", "n_tiles", F.pmod(F.xxhash64("node"), "n_tiles")).alias("task")
+    """Tasks that compare each centre with a tile of its members, once however many buckets they share."""
+    pairs = members.select("node", F.col("centre.node").alias("centre"), "n_shingles").distinct()
+    n_tiles = F.ceil(F.sum("n_shingles") / TILE_SHINGLES).alias("n_tiles")
+    pairs = lookup(pairs, pairs.groupBy("centre").agg(n_tiles), "centre")
+    task = F.xxhash64("centre", F.pmod(F.xxhash64("node"), "n_tiles")).alias("task")
     sides = pairs.select(task, F.expr("stack(2, centre, true, node, false) AS (node, is_probe)")).distinct()
     return sides.selectExpr("task", "node", "node AS root", "is_probe", "NOT is_probe AS is_target")
 
