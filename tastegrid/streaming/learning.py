@@ -105,21 +105,26 @@ class _Learner:
 
     def learn(self, changes: DataFrame, version: int) -> None:
         with Scratch(self._spark, "learning") as scratch:
+
+            def written(rows: DataFrame) -> DataFrame:
+                return scratch.table(rows.hint("rebalance"))
+
+            changes = written(changes)
             touched = key_set(changes, ["user_id"])
-            rated_before = scratch.table(self._ratings.read(version - 1, among=touched).select(*TRIPLE))
-            users_before = scratch.table(_side_at(self._base, self._folder, "user", version - 1, touched))
+            rated_before = written(self._ratings.read(version - 1, among=touched).select(*TRIPLE))
+            users_before = written(_side_at(self._base, self._folder, "user", version - 1, touched))
             before = FactorModel(users_before, _side_at(self._base, self._folder, "item", version - 1))
             rated = rated_before.join(changes, PAIR, "left_anti").union(changes.where("NOT deleted").select(*TRIPLE))
-            users = scratch.table(self._solved_users(changes, rated, before.items))
+            users = written(self._solved_users(changes, rated, before.items))
 
             withdrawn = rated_before.join(packed(users_before, "user_id"), "user_id").withColumn("sign", F.lit(-1))
             added = rated.join(packed(users, "user_id"), "user_id").withColumn("sign", F.lit(1))
-            equations = scratch.table(self._equations_with(withdrawn.union(added), version - 1))
+            equations = written(self._equations_with(withdrawn.union(added), version - 1))
             self._ratings.upsert(changes, version)
             self._equations.upsert(equations, version)
             self._vectors["user"].upsert(users, version)
             self._vectors["item"].upsert(self._solved_items(changes, self._equations.read(version)), version)
-            self._history.upsert(scratch.table(_summary(changes, before, self._base, version)), version)
+            self._history.upsert(written(_summary(changes, before, self._base, version)), version)
 
     def _anchors(self, changes: DataFrame, side: str) -> DataFrame:
         key, anchor = f"{side}_id", F.coalesce(F.col("features").cast("array<double>"), self._means[side])
