@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tastegrid.kernels import arrays
 from tastegrid.llm.documents import DOCUMENT_KEY, WORD_PATTERN, keyed_texts, only, whole_text, without
 from tastegrid.llm.kernels.weighted_sets import WeightedSets, consistent_samples
-from tastegrid.llm.shingles import tf_idf_vectors
+from tastegrid.llm.shingles import BLOCK_BYTES, tf_idf_vectors
 from tastegrid.operators.graph import LINK_SCHEMA, label_nodes
 from tastegrid.operators.relational import lookup
 from tastegrid.sources.workspace import LARGE_ROW_OPTIONS, Scratch, checkpoint_table
@@ -71,8 +71,8 @@ def duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) ->
         nodes = rows.groupBy(*TEXT_KEY, "n_bytes").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n_rows"))
         nodes = scratch.table(nodes.withColumn("node", F.expr("IF(n_bytes > 0, monotonically_increasing_id(), -1)")))
 
-        min_shared = similarity.threshold - TOLERANCE
-        vectors = tf_idf_vectors(corpus, nodes.where("node >= 0"), similarity.shingle_words, min_shared)
+        worded, min_shared = _thinned(corpus, rows, scratch), similarity.threshold - TOLERANCE
+        vectors = tf_idf_vectors(worded, nodes.where("node >= 0"), similarity.shingle_words, min_shared)
         roots = _connect(scratch.table(vectors, LARGE_ROW_OPTIONS), similarity, scratch)
 
         nodes = _with_roots(nodes, roots)
@@ -101,6 +101,14 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return without(docs, later.union(repeated)).union(one_each.select("row.*"))
 
 
+def _thinned(corpus: DataFrame, rows: DataFrame, scratch: Scratch) -> DataFrame:
+    """The documents that have words. One whose repeated rows would overfill its block is cut to a single row."""
+    worded = corpus.where(F.col("text").rlike(WORD_PATTERN))
+    surplus = rows.groupBy(*DOCUMENT_KEY).agg((F.sum("n_bytes") - F.max("n_bytes")).alias("n_bytes"))
+    hot = scratch.table(surplus.where(F.col("n_bytes") > BLOCK_BYTES))
+    return worded if hot.isEmpty() else without(worded, hot).union(only(worded, hot).distinct())
+
+
 def _connect(vectors: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
     """``(node, root)`` for every linked text, with a root that it shares with exactly its class."""
     members = scratch.table(_around_centres(scratch.table(_bucket_members(vectors, similarity)), similarity))

@@ -3,7 +3,8 @@
 Nearly every shingle of a corpus is unique, so a row per shingle would cost many times the text. Texts are dealt into
 blocks and shingles into ranges, both of bounded size. Each block counts its own shingles and sends every range one
 packed row; a range adds them up and answers each block with only those that occur in more than one text. A shingle in
-a third of all texts thus costs one entry per block.
+a third of all texts thus costs one entry per block, and where even those would be too many for a task, teams of blocks
+add theirs up first.
 """
 
 from __future__ import annotations
@@ -27,6 +28,9 @@ BLOCK_BYTES = 3 << 20
 RANGE_BYTES = 8 << 20
 MAX_BLOCKS_PER_TASK = 256
 
+# The counts of at most this many blocks, or teams of blocks, meet in one group.
+TEAM_SIZE = 1 << 20
+
 # Within its range a shingle is counted by this many more bytes of its hash. With about a million shingles in a range,
 # one in a million is taken for another, whatever the size of the corpus.
 KEY_BYTES = 5
@@ -90,8 +94,7 @@ def tf_idf_vectors(corpus: DataFrame, nodes: DataFrame, shingle_words: int, min_
     def with_blocks(notes: DataFrame) -> PandasCogroupedOps:
         return cogroup(dealt_out(blocks, "block", n_tasks), dealt_out(notes, "block", n_tasks), ["task", "block"])
 
-    counts = dealt_out(with_blocks(nodes).applyInArrow(count_block, COUNT_SCHEMA), "range", n_tasks)
-    answers = counts.groupBy("task", "range").applyInArrow(_sum_range, COUNT_SCHEMA)
+    answers = _shared_counts(with_blocks(nodes).applyInArrow(count_block, COUNT_SCHEMA), n_blocks, n_tasks)
     return with_blocks(nodes.unionByName(answers, allowMissingColumns=True)).applyInArrow(weigh_block, VECTOR_SCHEMA)
 
 
@@ -111,13 +114,38 @@ def _bags(rows: pa.Table, wanted: pa.Table, shingle_words: int) -> _Bags:
     return _Bags(shingles[firsts], counts, np.bincount(owners[firsts], minlength=len(wanted)))
 
 
-def _sum_range(rows: pa.Table) -> pa.Table:
+def _shared_counts(counts: DataFrame, n_blocks: int, n_tasks: int) -> DataFrame:
     """The same rows with the counts of all blocks, and without the shingles that only one text has."""
+    if n_blocks <= TEAM_SIZE:
+        return dealt_out(counts, "range", n_tasks).groupBy("task", "range").applyInArrow(_sum_range, COUNT_SCHEMA)
+    counts = counts.withColumn("team", F.expr(f"block DIV {TEAM_SIZE}"))
+    teams = counts.groupBy("range", "team").applyInArrow(_as_one_block, COUNT_SCHEMA)
+    answers = _shared_counts(teams, -(-n_blocks // TEAM_SIZE), n_tasks).withColumnRenamed("block", "team")
+    return cogroup(counts, answers, ["range", "team"]).applyInArrow(_answer_team, COUNT_SCHEMA)
+
+
+def _as_one_block(rows: pa.Table) -> pa.Table:
+    keys, counts, _ = _entries(rows)
+    distinct, places = np.unique(keys, return_inverse=True)
+    totals = np.bincount(places, counts).astype(np.int64)
+    return _count_rows(rows["range"][:1], rows["team"][:1], distinct, totals, np.array([len(distinct)]))
+
+
+def _answer_team(rows: pa.Table, answers: pa.Table) -> pa.Table:
+    keys, _, sizes = _entries(rows)
+    return _shared_rows(rows, keys, _look_up(keys, answers), sizes)
+
+
+def _sum_range(rows: pa.Table) -> pa.Table:
     keys, counts, sizes = _entries(rows)
     order = np.argsort(keys)
     starts, n_blocks = arrays.runs(keys[order])
     totals = np.empty_like(counts)
     totals[order] = np.repeat(np.add.reduceat(counts[order], starts), n_blocks)
+    return _shared_rows(rows, keys, totals, sizes)
+
+
+def _shared_rows(rows: pa.Table, keys: np.ndarray, totals: np.ndarray, sizes: np.ndarray) -> pa.Table:
     shared = totals > 1
     sizes = np.bincount(arrays.owners_of(sizes)[shared], minlength=len(rows))
     return _count_rows(rows["range"], rows["block"], keys[shared], totals[shared], sizes).filter(sizes > 0)

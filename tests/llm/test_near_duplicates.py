@@ -60,7 +60,9 @@ def test_samples_agree_as_often_as_the_weighted_jaccard_similarity_says(size):
     assert (samples[0] == samples[1]).mean() == pytest.approx(expected, abs=0.03)
 
 
-def test_weights_counted_over_many_blocks_and_ranges_are_exact(spark, monkeypatch):
+@pytest.mark.parametrize("team_size", [shingles.TEAM_SIZE, 3], ids=["no teams", "teams of teams"])
+def test_weights_counted_over_many_blocks_and_ranges_are_exact(spark, monkeypatch, team_size):
+    monkeypatch.setattr(shingles, "TEAM_SIZE", team_size)
     monkeypatch.setattr(shingles, "BLOCK_BYTES", 20_000)
     monkeypatch.setattr(shingles, "RANGE_BYTES", 30_000)
     expected = tf_idf([*families(), "too short", "echo " * 30])
@@ -104,5 +106,20 @@ def test_one_row_of_each_class_of_odd_rows_stays(spark):
     assert sorted(row.doc_id for row in kept.select("doc_id").collect()) == [-(2**63), -5, -4, -3, -2, -2, -1, 5, 7]
 
 
+def test_a_row_that_fills_a_third_of_the_table_is_shingled_once(spark, monkeypatch):
+    shingled = []
+
+    def record(corpus, *arguments):
+        shingled.extend(corpus.select("doc_id", "text").collect())
+        return shingles.tf_idf_vectors(corpus, *arguments)
+
+    monkeypatch.setattr(near_duplicates, "tf_idf_vectors", record)
+    monkeypatch.setattr(near_duplicates, "BLOCK_BYTES", 20_000)
+    hot, others = (None, prose("hot", 100)), [(0, prose("hot", 99)), *((n, prose(n, 20)) for n in range(1, 100))]
+    found = near_duplicates.duplicate_classes(table(spark, [hot, (None, None)] * 100 + others))
+    assert bag(shingled) == bag([hot, *others])
+    assert Counter(row.class_size for row in found.collect()) == {101: 101, 100: 100, 1: 99}
+
+
 def test_no_documents(spark):
     assert near_duplicates.drop_near_duplicates(table(spark, [])).collect() == []
