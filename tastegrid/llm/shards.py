@@ -15,12 +15,13 @@ import uuid
 import zlib
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame
+from pyarrow.fs import FileSystem, FileType
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastegrid.kernels import arrays
@@ -113,20 +114,45 @@ def write_shards(
             pieces = dealt_out(_pieces(starts, folders.uri(spark, encoded), layout, shards), "shard", n_tasks)
             _assemble(pieces, folders.uri(spark, folder), layout).write.mode("append").parquet(f"{folder}/index")
     folders.write_text(spark, f"{folder}/{MANIFEST}", json.dumps(asdict(layout), indent=2))
+    return read_index(spark, folder)
+
+
+def read_index(spark: SparkSession, folder: str) -> DataFrame:
+    """The index of a folder of shards."""
     return spark.read.schema(INDEX_SCHEMA).parquet(f"{folder}/index")
 
 
-def read_sequences(folder: str, first_slot: int = 0) -> Iterator[np.ndarray]:
-    """The sequences at a URI or absolute path in training order, from ``first_slot`` on. Needs no Spark session."""
+def read_sequences(folder: str, first_slot: int = 0, step: int = 1) -> Iterator[np.ndarray]:
+    """Every ``step``-th sequence at a URI or absolute path, in training order from ``first_slot`` on.
+
+    Of ``n`` data-parallel trainers that have used ``done`` sequences between them, number ``i`` resumes with
+    ``read_sequences(folder, done + i, n)``. Needs no Spark session. A truncated shard raises ``EOFError``.
+    """
     file_system, path = FileSystem.from_uri(folder)
     with file_system.open_input_stream(f"{path}/{MANIFEST}") as manifest:
         layout = Layout(**json.loads(manifest.read()))
-    first_shard, skipped = divmod(min(first_slot, layout.n_sequences), layout.sequences_per_shard)
-    for shard in range(first_shard, layout.n_shards):
+    wanted = range(first_slot, layout.n_sequences, step)
+    for shard, slots in groupby(wanted, lambda slot: slot // layout.sequences_per_shard):
         with file_system.open_input_file(f"{path}/{shard_name(shard)}") as file:
-            file.seek(skipped * layout.stride if shard == first_shard else 0)
-            while record := file.read(layout.stride):
-                yield np.frombuffer(record, layout.dtype)
+            for slot in slots:
+                offset = slot % layout.sequences_per_shard * layout.stride
+                if offset + layout.stride > file.size():
+                    raise EOFError(f"{shard_name(shard)} ends before slot {slot}.")
+                yield np.frombuffer(file.read_at(layout.stride, offset), layout.dtype)
+
+
+def damaged_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """``(shard, slot)`` of the sequences that are missing or fail their checksum, say after the folder was copied."""
+    stride = Layout(**json.loads(folders.read_text(spark, f"{folder}/{MANIFEST}"))).stride
+    location = folders.uri(spark, folder)
+
+    def check(index: pa.Table) -> pa.Table:
+        content = _content(location, shard_name(index["shard"][0].as_py()))
+        found = np.int64([zlib.crc32(content[at : at + stride]) for at in index["byte_offset"].to_pylist()])
+        return index.select(["shard", "slot"]).filter(found != arrays.numbers(index["crc32"]))
+
+    index = read_index(spark, folder).select("shard", "slot", "byte_offset", "crc32")
+    return index.repartition(task_count(spark), "shard").groupBy("shard").applyInArrow(check, "shard long, slot long")
 
 
 def shard_name(shard: int) -> str:
@@ -215,3 +241,12 @@ def _publish(records: np.ndarray, folder: str, name: str) -> None:
     with file_system.open_output_stream(draft, compression=None) as file:
         file.write(records)
     file_system.move(draft, f"{path}/{name}")
+
+
+def _content(folder: str, name: str) -> bytes:
+    """The bytes of a file, or none if it is missing."""
+    file_system, path = FileSystem.from_uri(folder)
+    if file_system.get_file_info(f"{path}/{name}").type == FileType.NotFound:
+        return b""
+    with file_system.open_input_file(f"{path}/{name}") as file:
+        return file.read()

@@ -1,3 +1,4 @@
+import shutil
 import zlib
 from itertools import pairwise
 
@@ -8,7 +9,7 @@ from tokenizers import Tokenizer
 from tastegrid.llm import shards
 from tastegrid.llm.kernels.feistel import FeistelPermutation
 from tests.faults import stop_before_commit
-from tests.llm.corpora import odd_rows, prose, table
+from tests.llm.corpora import bag, odd_rows, prose, table
 
 ROWS = [(n, prose(n, 20 + n)) for n in range(60)] * 3 + [*odd_rows(), (99, "forged <|endoftext|> end")]
 LAYOUT = {"sequence_length": 128, "sequences_per_shard": 300}
@@ -59,11 +60,25 @@ def test_the_index_locates_fixed_stride_records(written):
     assert sum(row.n_tokens < 128 for row in index) <= 1
 
 
+@pytest.mark.parametrize("step", [1, 7, 700])
 @pytest.mark.parametrize("first_slot", [1, 300, 451, 10**9])
-def test_reading_resumes_at_any_slot(written, first_slot):
+def test_reading_resumes_at_any_slot_with_any_number_of_readers(written, first_slot, step):
     folder, index = written
-    resumed = shards.read_sequences(str(folder), first_slot)
-    assert [zlib.crc32(sequence) for sequence in resumed] == [row.crc32 for row in index[first_slot:]]
+    resumed = shards.read_sequences(str(folder), first_slot, step)
+    assert [zlib.crc32(sequence) for sequence in resumed] == [row.crc32 for row in index[first_slot::step]]
+
+
+def test_changed_truncated_and_missing_shards_are_noticed(spark, written, tmp_path):
+    assert shards.damaged_sequences(spark, str(written[0])).collect() == []
+    changed, truncated, missing = map(shards.shard_name, range(3))
+    files, copy = contents(written[0]), tmp_path / "copy"
+    shutil.copytree(written[0], copy, ignore=shutil.ignore_patterns(missing))
+    (copy / changed).write_bytes(files[changed][:256] + bytes(8) + files[changed][264:])
+    (copy / truncated).write_bytes(files[truncated][:-256])
+    damaged = shards.damaged_sequences(spark, str(copy))
+    assert bag(damaged) == bag([(0, 1), (1, 599), *((2, slot) for slot in range(600, 900))])
+    with pytest.raises(EOFError, match="slot 599"):
+        list(shards.read_sequences(str(copy)))
 
 
 def test_files_do_not_depend_on_partitions_or_waves(spark, encoder, written, tmp_path):
