@@ -9,7 +9,7 @@ import logging
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import Self
 
@@ -78,6 +78,18 @@ def checkpoint_table(rows: DataFrame, label: str, partition_by: Sequence[str] =
     return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
+def written_once(spark: SparkSession, folder: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """The table that an earlier run completed below ``folder``, or else the result of ``compute``, written there.
+
+    Every attempt has a folder of its own, so what a stopped one left behind is neither read nor removed.
+    """
+    if markers := folders.matching(spark, f"{folder}/*/_SUCCESS"):
+        return spark.read.parquet(markers[0].removesuffix("/_SUCCESS"))
+    path = f"{folder}/{uuid.uuid4().hex}"
+    compute().write.parquet(path)
+    return spark.read.parquet(path)
+
+
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Within this block Spark frees a write's shuffle files when it ends, not at a later garbage collection."""
