@@ -4,19 +4,20 @@ Every stage takes the documents that the one before it kept, and all but the las
 unchanged. Nulls, empty or very long texts, repeated rows, extra columns and empty tables have the results that each
 stage's operator states.
 
-Run it with ``spark-submit corpus_pipeline.py DATA_DIR OUTPUT_FOLDER``.
+Run it with ``spark-submit corpus_pipeline.py DATA_DIR OUTPUT_FOLDER [--stage-folder FOLDER]``.
 """
 
 from __future__ import annotations
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tastegrid.llm import decontamination, mixing, near_duplicates, quality
 from tastegrid.llm.queries import read_corpus_table, read_documents, training_labels, write_training_shards
 from tastegrid.session import build_session
-from tastegrid.sources.workspace import RollingCheckpoint, releasing_shuffles
+from tastegrid.sources.workspace import RollingCheckpoint, releasing_shuffles, written_once
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,13 +54,18 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
-    """Apply the stages to the table ``documents``; each result is written as Parquet and read by the next stage."""
+def run(spark: SparkSession, sf_dir: str, folder: str | None = None, stage_folder: str | None = None) -> DataFrame:
+    """Apply the stages to the table ``documents``; each result is written as Parquet and read by the next stage.
+
+    With a ``stage_folder`` those results are kept there, and a later run on the same tables skips the stages that
+    are complete. Without one, each is removed as soon as the next is written.
+    """
     *filters, (_, write) = STAGES
     docs = read_documents(spark, sf_dir)
     with RollingCheckpoint(spark, "corpus") as hand_on, releasing_shuffles(spark):
-        for _, stage in filters:
-            docs = hand_on(stage(spark, docs, sf_dir))
+        for name, stage in filters:
+            compute = partial(stage, spark, docs, sf_dir)
+            docs = written_once(spark, f"{stage_folder}/{name}", compute) if stage_folder else hand_on(compute())
         return write(spark, docs, sf_dir, folder)
 
 
@@ -67,6 +73,7 @@ if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Turn a corpus into token shards in training order.")
     parser.add_argument("data_dir", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
     parser.add_argument("folder", help="new folder for the shards")
+    parser.add_argument("--stage-folder", help="keep each stage's documents here, and resume from those already there")
     arguments = parser.parse_args()
-    index = run(build_session("corpus-pipeline"), arguments.data_dir, arguments.folder)
+    index = run(build_session("corpus-pipeline"), arguments.data_dir, arguments.folder, arguments.stage_folder)
     print(f"Wrote {index.count()} sequences to {arguments.folder}")
