@@ -97,6 +97,21 @@ def test_each_stage_of_the_pipeline_catches_its_planted_cases(spark, tmp_path, v
     assert len(list(shards.read_sequences(f"{tmp_path}/shards"))) == len(index)
 
 
+def test_a_stopped_pipeline_resumes_after_its_last_complete_stage(spark, tmp_path, monkeypatch):
+    table(spark, enumerate("abcd")).write.parquet(f"{tmp_path}/documents.parquet")
+
+    def run_with(**conditions):
+        stages = [(name, lambda _, docs, *__, kept=kept: docs.where(kept)) for name, kept in conditions.items()]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        return corpus_pipeline.run(spark, str(tmp_path), stage_folder=f"{tmp_path}/stages")
+
+    stop = "isnull(assert_true(doc_id < 0, 'stopped by the test'))"
+    with pytest.raises(Exception, match="stopped by the test"):
+        run_with(first="doc_id > 0", second=stop, last="true")
+    resumed = run_with(first=stop, second="doc_id < 3", last="true")
+    assert sorted(row.text for row in resumed.collect()) == ["b", "c"]
+
+
 def test_the_pipeline_takes_empty_tables(spark, tmp_path, vocabulary):
     write_corpus(spark, tmp_path, [], [], [])
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
