@@ -4,7 +4,8 @@ Random Fourier features (Rahimi and Recht, 2007) turn a Gaussian kernel into a l
 that sums normal equations per partition fits it to any number of labelled documents. The equations are kept per fold.
 That gives out-of-fold scores for free, which choose the penalty and feed an isotonic regression.
 
-The texts are read once; everything after that works on a table of sixteen numbers per document.
+Fitting and scoring read the texts once, and then work on a table of sixteen numbers per document. Filtering reads them
+again and decides where they lie, since joining the scores back would shuffle the corpus.
 """
 
 from __future__ import annotations
@@ -18,11 +19,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.kernels import arrays
-from tastegrid.llm.documents import DOCUMENT_KEY, keyed_texts, without
+from tastegrid.llm.documents import DOCUMENT_KEY, keyed_texts, whole_text
 from tastegrid.llm.kernels.statistics import STATISTICS, text_statistics
 from tastegrid.llm.kernels.words import slices
 from tastegrid.operators.summing import sum_over_partitions
-from tastegrid.sources.workspace import checkpoint_table
+from tastegrid.sources.workspace import Scratch, checkpoint_table
 
 # Below one half, because losing a good document costs more than keeping a doubtful one.
 MIN_SCORE = 0.3
@@ -73,12 +74,25 @@ class QualityModel:
 
         def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                raw = self.features(arrays.to_matrix(batch["statistics"])) @ self.weights
-                calibrated = np.interp(raw, self.ridge_scores, self.probabilities).clip(0, 1).round(6)
+                calibrated = self._probability(arrays.to_matrix(batch["statistics"]))
                 yield batch.select(DOCUMENT_KEY).append_column("score", pa.array(calibrated))
 
         return statistics.mapInArrow(scores, "doc_id bigint, text_hash bigint, score double")
 
+    def accepted(self, docs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
+        """The rows of a table or stream, with all their columns, whose text scores at least ``min_score``."""
+
+        @F.arrow_udf("double")
+        def scores(texts: pa.Array) -> pa.Array:
+            parts = slices([pa.record_batch({"text": texts})])
+            return pa.array(np.concatenate([self._probability(_measured(part)) for part in parts]))
+
+        return docs.where(scores(whole_text(docs["text"])) >= min_score)
+
+    def _probability(self, statistics: np.ndarray) -> np.ndarray:
+        raw = self.features(statistics) @ self.weights
+        return np.interp(raw, self.ridge_scores, self.probabilities).clip(0, 1).round(6)
+
 
 def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``(doc_id, text_hash, score)`` for every row: the probability of quality 1, learnt from ``labels``.
@@ -94,7 +108,8 @@ def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
     """The rows of ``docs``, with all their columns, to which :func:`score_quality` gives at least ``min_score``."""
-    return without(docs, checkpoint_table(score_quality(docs, labels).where(F.col("score") < min_score), "rejected"))
+    with Scratch(docs.sparkSession, "quality") as scratch:
+        return fit(scratch.table(document_statistics(docs)), labels).accepted(docs, min_score)
 
 
 def document_statistics(docs: DataFrame) -> DataFrame:
@@ -102,8 +117,7 @@ def document_statistics(docs: DataFrame) -> DataFrame:
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            statistics = text_statistics(batch["text"]).astype(np.float32)
-            yield batch.select(DOCUMENT_KEY).append_column("statistics", arrays.from_matrix(statistics))
+            yield batch.select(DOCUMENT_KEY).append_column("statistics", arrays.from_matrix(_measured(batch)))
 
     return keyed_texts(docs).mapInArrow(measure, "doc_id bigint, text_hash bigint, statistics array<float>")
 
@@ -146,6 +160,10 @@ def isotonic(scores: np.ndarray, rates: np.ndarray, counts: np.ndarray) -> tuple
     return score_sums / sizes, rate_sums / sizes
 
 
+def _measured(batch: pa.RecordBatch) -> np.ndarray:
+    return text_statistics(batch["text"]).astype(np.float32)
+
+
 def _moments(statistics: DataFrame) -> np.ndarray:
     columns = [F.col("statistics")[index] for index in range(len(STATISTICS))]
     moments = statistics.agg(F.array(*map(F.avg, columns)), F.array(*map(F.stddev_pop, columns))).first()

@@ -5,7 +5,7 @@ import pytest
 from tastegrid.llm import quality
 from tastegrid.llm.kernels.statistics import STATISTICS, text_statistics
 from tastegrid.sources.tables import inline_rows
-from tests.llm.corpora import bag, odd_rows, prose, table
+from tests.llm.corpora import bag, odd_rows, plan_of, prose, table
 
 
 def labelled_text(n):
@@ -56,6 +56,15 @@ def test_held_out_junk_goes_and_clean_documents_stay(spark):
     assert {row.doc_id for row in kept.collect()} == {n for n, mark in enumerate(marks) if mark}
 
 
+def test_the_filter_agrees_with_the_scores_and_moves_no_text(spark, tmp_path):
+    texts, marks = zip(*map(labelled_text, range(100)))
+    table(spark, [*enumerate(texts), *odd_rows()]).write.parquet(f"{tmp_path}/docs")
+    docs, labels = spark.read.parquet(f"{tmp_path}/docs"), labels_of(spark, enumerate(marks))
+    kept = quality.drop_low_quality(docs, labels)
+    assert bag(kept.select("doc_id")) == bag(quality.score_quality(docs, labels).where("score >= 0.3").select("doc_id"))
+    assert "Exchange" not in plan_of(kept)
+
+
 def test_scores_are_calibrated_when_labels_are_noisy(spark):
     texts, marks = zip(*map(labelled_text, range(2400)))
     noisy = [(n, mark ^ (n % 5 == 0)) for n, mark in enumerate(marks[:2000])]
