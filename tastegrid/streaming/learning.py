@@ -5,8 +5,9 @@ feed. A vector is pulled towards its *anchor*: its value in the base model, whic
 before the feed, or that side's mean vector for a new id. So a few ratings adjust a taste instead of
 replacing it, and retracting them all restores it.
 
-Only the touched users' ratings are ever read. Every item keeps running normal equations, from which a step
-takes out what those users used to contribute and to which it adds what they contribute now.
+A step reads only the touched users' ratings. Every item keeps running normal equations, from which a step
+takes out what those users used to contribute and to which it adds what they contribute now. Where that leaves
+little but rounding noise, as when an extreme rating is retracted, the item's equations are summed afresh.
 """
 
 from __future__ import annotations
@@ -39,6 +40,9 @@ ANCHOR_WEIGHT = 5.0
 # A backlog is learnt in order of receipt, with a version for every such span that holds any event.
 STEP = timedelta(days=10)
 
+# Running equations that have fallen this far below their peak have lost six of their sixteen digits.
+MAX_SHRINKAGE = 1e6
+
 HISTORY_SCHEMA = (
     "version int, n_rated bigint, n_retracted bigint, n_users_solved bigint, n_items_solved bigint, "
     "n_scored bigint, rmse double, n_compared bigint, compared_rmse double, base_rmse double"
@@ -96,7 +100,7 @@ class _Learner:
         self._ratings = current_ratings.table(spark, folder).created(current_ratings.SCHEMA)
         self._history = _history(spark, folder).created(HISTORY_SCHEMA)
         equations = KeyedTable(spark, f"{folder}/item_equations", ["item_id"])
-        self._equations = equations.created("item_id bigint, n_ratings bigint, gram array<double>")
+        self._equations = equations.created("item_id bigint, n_ratings bigint, gram array<double>, peak double")
 
     def expire(self, oldest_needed: int) -> None:
         """Drop superseded working tables. Those of the published versions stay."""
@@ -121,8 +125,8 @@ class _Learner:
             added = rated.join(packed(users, "user_id"), "user_id").withColumn("sign", F.lit(1))
             equations = written(self._equations_with(withdrawn.union(added), version - 1))
             self._ratings.upsert(changes, version)
-            self._equations.upsert(equations, version)
             self._vectors["user"].upsert(users, version)
+            self._equations.upsert(self._without_noise(equations, version), version)
             self._vectors["item"].upsert(self._solved_items(changes, self._equations.read(version)), version)
             self._history.upsert(written(_summary(changes, before, self._base, version)), version)
 
@@ -140,12 +144,24 @@ class _Learner:
         return anchors.join(shifts, "user_id", "left").selectExpr("user_id", shifted)
 
     def _equations_with(self, signed_rows: DataFrame, version: int) -> DataFrame:
-        stored = self._equations.read(version).toDF("item_id", "n_stored", "stored")
-        return signed_normal_equations(signed_rows, "item_id").join(stored, "item_id", "left").selectExpr(
+        stored = self._equations.read(version).toDF("item_id", "n_stored", "stored", "peak")
+        summed = signed_normal_equations(signed_rows, "item_id").join(stored, "item_id", "left").selectExpr(
             "item_id",
             "n_ratings + zeroifnull(n_stored) AS n_ratings",
             "coalesce(zip_with(gram, stored, (a, b) -> a + b), gram) AS gram",
+            "peak",
         )
+        return summed.withColumn("peak", F.greatest("peak", F.array_max("gram")))
+
+    def _without_noise(self, equations: DataFrame, version: int) -> DataFrame:
+        """Replace the equations that have shrunk too far by sums over their ratings, or by nulls if none is left."""
+        has_shrunk = F.col("peak") > MAX_SHRINKAGE * F.greatest(F.array_max("gram"), F.lit(1.0))
+        if (shrunk := equations.where(has_shrunk).select("item_id")).isEmpty():
+            return equations
+        rated = self._ratings.read(version).join(key_set(shrunk, ["item_id"]), "item_id", "left_semi")
+        rows = rated.join(packed(self._vectors["user"].read(version), "user_id"), "user_id")
+        fresh = shrunk.join(signed_normal_equations(rows.withColumn("sign", F.lit(1)), "item_id"), "item_id", "left")
+        return equations.where(~has_shrunk).unionByName(fresh.withColumn("peak", F.array_max("gram")))
 
     def _solved_items(self, changes: DataFrame, equations: DataFrame) -> DataFrame:
         @F.arrow_udf("array<double>")

@@ -154,6 +154,23 @@ def test_each_learnt_version_is_the_anchored_solution_for_what_its_batch_touched
     assert [row[:3] for row in rows_of(learning.read_history(spark, folder))] == [(0, 2, 0), (1, 2, 0), (2, 0, 2)]
 
 
+def test_a_retracted_extreme_rating_leaves_no_trace_in_the_items_equations(spark, awkward_dir, events, folder):
+    base = stored_model(spark, awkward_dir)
+    # Made up for the test: millisecond timestamps that ended up in the rating field.
+    mistakes = [event(1, 1, 10, 1.7e12), event(2, 1, 11, 1.7e12), event(3, 77, 10, 4.5)]
+    for part, rows in enumerate([mistakes, [event(4, 1, 10), event(5, 1, 11)], [event(6, 78, 11, 2.0)]]):
+        write_rows(events.inbox / f"{part}.parquet", events.name, rows)
+        learning.start(events.stream, base, folder).awaitTermination()
+
+    model = learning.read_model(base, folder)
+    anchors, users, items = map(vectors_of, (base.items, model.users, model.items))
+    weight = learning.ANCHOR_WEIGHT + 0.1
+    for user, item, stars in [(77, 10, 4.5), (78, 11, 2.0)]:
+        gram = weight * np.eye(16) + np.outer(users[user], users[user])
+        expected = np.linalg.solve(gram, weight * anchors[item] + stars * users[user])
+        np.testing.assert_allclose(items[item], expected, atol=1e-6)
+
+
 def test_learning_scores_more_of_the_ratings_to_come_and_better(spark, medium_dir):
     last = max(feeds.stream_retrain_model(spark, medium_dir).collect())
     assert last.n_scored > 1.5 * last.n_compared and last.compared_rmse < last.base_rmse
