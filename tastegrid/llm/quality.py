@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -80,14 +81,22 @@ class QualityModel:
         return statistics.mapInArrow(scores, "doc_id bigint, text_hash bigint, score double")
 
     def accepted(self, docs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
-        """The rows of a table or stream, with all their columns, whose text scores at least ``min_score``."""
+        """The rows of a table or stream, with all their columns, whose text scores at least ``min_score``.
 
-        @F.arrow_udf("double")
-        def scores(texts: pa.Array) -> pa.Array:
-            parts = slices([pa.record_batch({"text": texts})])
-            return pa.array(np.concatenate([self._probability(_measured(part)) for part in parts]))
+        Whole rows pass through Python; if only their scores came back, Spark would queue the rows in its heap.
+        """
 
-        return docs.where(scores(whole_text(docs["text"])) >= min_score)
+        def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                row, mended = batch.columns
+                text = pc.coalesce(mended, row.field("text").cast(mended.type, safe=False))
+                for part in slices([pa.record_batch({"row": row, "text": text})]):
+                    yield part.select(["row"]).filter(self._probability(_measured(part)) >= min_score)
+
+        # Only a null or malformed text is sent a second time.
+        mended = F.nullif(whole_text(F.col("text")), F.col("text").cast("string")).alias("mended")
+        rows = docs.select(F.struct("*").alias("row"), mended)
+        return rows.mapInArrow(keep, rows.select("row").schema).select("row.*")
 
     def _probability(self, statistics: np.ndarray) -> np.ndarray:
         raw = self.features(statistics) @ self.weights

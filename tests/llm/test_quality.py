@@ -65,6 +65,21 @@ def test_the_filter_agrees_with_the_scores_and_moves_no_text(spark, tmp_path):
     assert "Exchange" not in plan_of(kept)
 
 
+def test_the_filter_hands_on_malformed_texts_and_columns_of_any_type_unchanged(spark):
+    features = quality.FourierFeatures.draw(np.zeros(len(STATISTICS)), np.ones(len(STATISTICS)), 2, seed=0)
+    accepts_all = quality.QualityModel(features, np.zeros(3), np.zeros(1), np.ones(1))
+    docs = table(spark, odd_rows()).selectExpr(
+        # The text of this document is deliberately corrupted for the test.
+        "IF(doc_id = -5, string(X'61FF62'), text) AS text",
+        "map('id', array(doc_id)) AS mended",
+        "timestamp_micros(doc_id % 1000) AS `seen.at`",
+        "NULL AS row",
+        "1.25BD AS price",
+    )
+    kept, shown = accepts_all.accepted(docs), ["md5(text)", "mended", "`seen.at`", "row", "price"]
+    assert kept.dtypes == docs.dtypes and bag(kept.selectExpr(*shown)) == bag(docs.selectExpr(*shown))
+
+
 def test_scores_are_calibrated_when_labels_are_noisy(spark):
     texts, marks = zip(*map(labelled_text, range(2400)))
     noisy = [(n, mark ^ (n % 5 == 0)) for n, mark in enumerate(marks[:2000])]
