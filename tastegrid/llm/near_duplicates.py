@@ -1,7 +1,8 @@
 """Near duplicates by weighted MinHash: consistent weighted samples of TF-IDF shingles, banded and then verified.
 
-TF-IDF keeps boilerplate from making unrelated documents look alike. Two texts are linked if they share a band of
-samples and their exact weighted Jaccard similarity reaches the threshold; a class is all that links connect.
+TF-IDF gives boilerplate less weight than the body of a text. It is taken relative to that body, so near copies are
+as alike in a group of millions as in a group of two. Two texts are linked if they share a band of samples and their
+exact weighted Jaccard similarity reaches the threshold; a class is all that links connect.
 
 Exact copies are collapsed first, and a text whose unique shingles alone rule out the threshold is never sampled.
 No bucket is capped, and none is expanded into pairs: its members are compared with its most central one, and only
@@ -72,7 +73,8 @@ def duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) ->
         nodes = scratch.table(nodes.withColumn("node", F.expr("IF(n_bytes > 0, monotonically_increasing_id(), -1)")))
 
         worded, min_shared = _thinned(corpus, rows, scratch), similarity.threshold - TOLERANCE
-        vectors = tf_idf_vectors(worded, nodes.where("node >= 0"), similarity.shingle_words, min_shared)
+        wanted = nodes.where("node >= 0")
+        vectors = tf_idf_vectors(worded, wanted, similarity.shingle_words, min_shared, similarity.threshold)
         roots = _connect(scratch.table(vectors, LARGE_ROW_OPTIONS), similarity, scratch)
 
         nodes = _with_roots(nodes, roots)

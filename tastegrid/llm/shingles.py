@@ -52,12 +52,17 @@ class _Bags:
     sizes: np.ndarray
 
 
-def tf_idf_vectors(corpus: DataFrame, nodes: DataFrame, shingle_words: int, min_shared: float) -> DataFrame:
+def tf_idf_vectors(
+    corpus: DataFrame, nodes: DataFrame, shingle_words: int, min_shared: float, core_share: float = 0.8
+) -> DataFrame:
     """``(node, shingles, weights, total, shared)`` for the texts of ``nodes(node, doc_id, text_hash, n_bytes)``.
 
-    A weight is ``(1 + ln count) * (1 + ln(texts / texts with the shingle))``, with ``SMOOTHING``. ``total`` sums a
-    text's weights and ``shared`` those of the shingles that another text has too. Texts whose shared part is below
-    ``min_shared`` of the total are left out, as are those without words.
+    A weight is ``(1 + ln count) * min(1, idf / core idf)``. The idf is ``1 + ln(texts / texts with the shingle)``, with
+    ``SMOOTHING``, and the core idf is its mean over the commonest ``core_share`` of the text's shingles. Many near
+    copies make their common wording frequent; measured against that core, their edits still weigh no more than it does.
+
+    ``total`` sums a text's weights and ``shared`` those of the shingles that another text has too. Texts whose shared
+    part is below ``min_shared`` of the total are left out, as are those without words.
     """
     n_texts, n_bytes = nodes.agg(F.count("*"), F.coalesce(F.sum("n_bytes"), F.lit(0))).first()
     dropped_bits = max(0, 64 - 8 * KEY_BYTES - (n_bytes // RANGE_BYTES).bit_length())
@@ -78,7 +83,7 @@ def tf_idf_vectors(corpus: DataFrame, nodes: DataFrame, shingle_words: int, min_
         bags = _bags(rows, wanted, shingle_words)
         frequencies = _look_up(bags.shingles >> dropped_bits, notes.filter(notes["node"].is_null()))
         idf = 1 + np.log((SMOOTHING + n_texts) / (SMOOTHING + frequencies))
-        weights = ((1 + np.log(bags.counts)) * idf).astype(np.float32)
+        weights = ((1 + np.log(bags.counts)) * _relative_to_core(idf, bags.sizes, core_share)).astype(np.float32)
         owners = arrays.owners_of(bags.sizes)
         total = np.bincount(owners, weights, len(wanted)).astype(float)
         shared = np.bincount(owners, weights * (frequencies > 1), len(wanted)).astype(float)
@@ -114,6 +119,14 @@ def _bags(rows: pa.Table, wanted: pa.Table, shingle_words: int) -> _Bags:
     return _Bags(shingles[firsts], counts, np.bincount(owners[firsts], minlength=len(wanted)))
 
 
+def _relative_to_core(idf: np.ndarray, sizes: np.ndarray, core_share: float) -> np.ndarray:
+    """Each idf over the mean of the lowest ``core_share`` of its text's, and at most 1."""
+    owners, n_core = arrays.owners_of(sizes), np.maximum(1, (core_share * sizes).astype(np.int64))
+    in_core = arrays.ranges(0, sizes) < n_core[owners]
+    core = np.bincount(owners, idf[np.lexsort((idf, owners))] * in_core, len(sizes)) / n_core
+    return np.minimum(1, idf / core[owners])
+
+
 def _shared_counts(counts: DataFrame, n_blocks: int, n_tasks: int) -> DataFrame:
     """The same rows with the counts of all blocks, and without the shingles that only one text has."""
     if n_blocks <= TEAM_SIZE:

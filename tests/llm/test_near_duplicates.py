@@ -3,6 +3,7 @@ from collections import Counter
 from itertools import combinations
 from math import log
 from random import Random
+from statistics import fmean
 
 import numpy as np
 import pytest
@@ -22,7 +23,11 @@ def tf_idf(texts):
             counts[text] = Counter(tuple(words[n : n + 5]) for n in range(max(1, len(words) - 4)))
     frequency = Counter(shingle for own in counts.values() for shingle in own)
     idf = {shingle: 1 + log((50 + len(counts)) / (50 + n)) for shingle, n in frequency.items()}
-    return {text: {shingle: (1 + log(n)) * idf[shingle] for shingle, n in own.items()} for text, own in counts.items()}
+    cores = {text: fmean(sorted(map(idf.get, own))[: max(1, int(0.8 * len(own)))]) for text, own in counts.items()}
+    return {
+        text: {shingle: (1 + log(n)) * min(1, idf[shingle] / cores[text]) for shingle, n in own.items()}
+        for text, own in counts.items()
+    }
 
 
 def brute_force(texts):
@@ -85,6 +90,19 @@ def test_classes_agree_with_comparing_all_pairs(spark, monkeypatch, tile_shingle
     assert 40 in Counter(expected).values(), "the chain must be one class, although its ends share nothing"
 
 
+def test_near_copies_share_a_class_however_many_they_are(spark):
+    # Made-up copies, each with four words of its own: 20 of its 196 shingles differ from the original's.
+    random, texts = Random(2), [prose("original", 200)]
+    for copy in range(600):
+        words = texts[0].split()
+        for place in random.sample(range(5, 195, 5), 4):
+            words[place] = f"edit{copy}"
+        texts.append(" ".join(words))
+    texts += [f"{prose('boilerplate', 100)} {prose(n, 40)}" for n in range(300)]
+    found = near_duplicates.duplicate_classes(table(spark, enumerate(texts)))
+    assert bag(found.select("doc_id", "class_id")) == bag((n, 0 if n <= 600 else n) for n in range(len(texts)))
+
+
 def test_members_that_only_link_with_each_other_are_found_behind_an_unlike_centre(spark, monkeypatch):
     one_bucket = near_duplicates._bucket_members
 
