@@ -70,6 +70,16 @@ def test_no_block_holds_a_hot_item_whole_or_a_hot_users_repeats(spark, monkeypat
     assert max(sizes) <= 1000 and sum(sizes) == 6000 + 99
 
 
+def test_many_blocks_are_summed_up_in_one_task_per_core(spark, monkeypatch):
+    monkeypatch.setattr(blocked, "PAIRS_PER_BLOCK", 100)
+    monkeypatch.setattr(blocked.BlockedMatrix, "busy_cores", lambda *_: 3)
+    ratings = spark.range(1200).selectExpr("id AS user_id", "id % 7 AS item_id", "3d AS rating", "0 AS part")
+    with Scratch(spark, "test") as scratch:
+        matrix = blocked.BlockedMatrix(als.rated_pairs(ratings, implicit=False), np.arange(7), 1200, 1, scratch)
+        tasks = matrix.work([als.Run(AlsSettings())]).selectExpr("spark_partition_id()").collect()
+    assert list(Counter(tasks).values()) == [4, 4, 4]
+
+
 def test_iterating_writes_no_ratings(ratings, any_layout, monkeypatch):
     written, write = [], Scratch.table
     monkeypatch.setattr(Scratch, "table", lambda *given, **named: written.append(given[1]) or write(*given, **named))

@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tastegrid.kernels import arrays, blocks, clusters, ridge, scores
+from tastegrid.kernels import arrays, blocks, clusters, ridge, scores, sums
 
 drawn = settings(max_examples=40, deadline=None, database=None, derandomize=True)
 seeds = st.integers(0, 2**32)
@@ -138,3 +138,40 @@ def test_every_cluster_has_a_member():
     points = np.random.default_rng(0).normal(size=(60, 3))
     centres = clusters.kmeans(points, 40, seed=0)
     assert set(clusters.nearest(points, centres).ravel()) == set(range(len(centres)))
+
+
+def packed_sums(part, n_blocks, dtype):
+    total = sums.EquationSums(len(part.keys), part.equations.vectors.shape[1], 0.1, dtype)
+    for _ in range(n_blocks):
+        total.add(part)
+    return list(total.packed_sections([(0, 2), (2, len(part.keys))]))
+
+
+@pytest.mark.parametrize("nonnegative", [False, True])
+@pytest.mark.parametrize("dtype, tolerance", [("float64", 1e-9), ("float32", 1e-5)])
+def test_sums_over_blocks_and_tasks_give_the_solutions_of_all_equations(monkeypatch, dtype, tolerance, nonnegative):
+    monkeypatch.setattr(sums, "MAX_DOUBLE_BYTES", 0)
+    monkeypatch.setattr(arrays, "CHUNK_BYTES", 1)
+    chance, sizes = np.random.default_rng(0), np.array([1, 3, 9, 40, 500, 9000])
+    vectors, rows = chance.normal(0, 0.4, (300, 30)).astype(dtype), chance.integers(1, 300, sizes.sum())
+    vectors[0], rows[20] = 80 * vectors[0], 0
+    targets, repeats = chance.normal(3, 1, len(rows)), chance.choice([1, 6], len(rows))
+    equations = ridge.Equations(sizes, rows, targets, np.sqrt(repeats), vectors)
+    counts = np.add.reduceat(repeats, arrays.starts_of(sizes))
+    total, found = sums.EquationSums(6, 30, 0.1, dtype), np.full((6, 30), np.nan)
+    for section in 2 * packed_sums(blocks.KeyedEquations(np.arange(6), counts, equations), 3, dtype):
+        total.add_packed(section)
+    *summed, others = total.problems()
+    for keys, n_ratings, grams in summed:
+        found[keys] = ridge.solve_normal(grams[:, :-1, :-1], grams[:, :-1, -1:], 0.1 * n_ratings, nonnegative)
+    found[others.keys] = ridge.solve(others.equations, 0.1 * others.n_ratings, nonnegative)
+    assert others.keys.tolist() == [0, 3]
+    np.testing.assert_allclose(found, ridge.solve(equations, 0.1 * counts, nonnegative), atol=tolerance)
+
+
+def test_sums_stop_growing_with_the_number_of_blocks():
+    chance, sizes = np.random.default_rng(0), np.full(50, 4)
+    equations = ridge.Equations(sizes, np.arange(200), chance.random(200), np.ones(200), chance.random((200, 10)))
+    part = blocks.KeyedEquations(np.arange(50), sizes, equations)
+    few, many = (sum(len(value) for section in packed_sums(part, n, "float64") for value in section) for n in (3, 60))
+    assert many < 1.1 * few
