@@ -80,6 +80,14 @@ def test_many_blocks_are_summed_up_in_one_task_per_core(spark, monkeypatch):
     assert list(Counter(tasks).values()) == [4, 4, 4]
 
 
+def test_a_single_block_is_iterated_without_a_shuffle(ratings, monkeypatch, capsys):
+    collect = blocked.collect_and_release
+    monkeypatch.setattr(blocked, "collect_and_release", lambda solved: solved.explain() or collect(solved))
+    als.fit(ratings, AlsSettings(rank=2, max_iter=1))
+    plan = capsys.readouterr().out
+    assert "MapInArrow" in plan and "Exchange" not in plan
+
+
 def test_iterating_writes_no_ratings(ratings, any_layout, monkeypatch):
     written, write = [], Scratch.table
     monkeypatch.setattr(Scratch, "table", lambda *given, **named: written.append(given[1]) or write(*given, **named))
