@@ -9,6 +9,7 @@ items over many tasks, take 64-bit ids, start from given vectors and train many
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from fractions import Fraction
 
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -33,9 +34,13 @@ IMPLICIT_SETTINGS = AlsSettings(reg_param=0.04, implicit_confidence=100.0)
 MAX_ITEM_BYTES = 256 << 20
 ITEM_OVERHEAD_BYTES = 64
 
-# Ratings per core, summed over its runs, that one pass takes on. More would only pile up shuffle files.
+# Ratings per core, summed over its runs, that one pass takes on.
 PASS_RATINGS_PER_CORE = 3_500_000
 
+# However large they are, runs share a pass if each gets this many cores. Every task ships one set of item sums, so
+# four runs side by side shuffle no more than one that has all the cores.
+CORES_PER_RUN = 3
+
 # A pair's squared errors, given the mean and the scatter of its ratings.
 PAIR_SQUARED_ERROR = "n_ratings * pow(rating - prediction, 2) + spread"
 
@@ -93,8 +98,9 @@ def passes(
         yield from (([n], JoinedAlternation(pairs, run, start, precision, scratch)) for n, run in enumerate(runs))
         return
 
-    n_ratings, work_per_pass = pc.sum(items["n"]).as_py() or 0, PASS_RATINGS_PER_CORE * core_count(ratings.sparkSession)
-    groups = _grouped(runs, [max(len(items) * size / MAX_ITEM_BYTES, n_ratings / work_per_pass) for size in item_bytes])
+    n_ratings, cores = pc.sum(items["n"]).as_py() or 0, core_count(ratings.sparkSession)
+    work = min(Fraction(n_ratings, PASS_RATINGS_PER_CORE), Fraction(CORES_PER_RUN)) / cores
+    groups = _grouped(runs, [max(len(items) * size / MAX_ITEM_BYTES, work) for size in item_bytes])
     item_ids, precision = arrays.numbers(items["item_id"]), dtype(pc.max(items["largest"]).as_py())
     matrix = BlockedMatrix(rated_pairs(ratings, implicit), item_ids, n_ratings, max(map(len, groups)), scratch)
     for group in groups:
@@ -137,7 +143,7 @@ def _begin(ratings: DataFrame, settings: AlsSettings, start: DataFrame | None, s
     return training
 
 
-def _grouped(runs: Sequence[Run], loads: Sequence[float]) -> list[list[int]]:
+def _grouped(runs: Sequence[Run], loads: Sequence[float | Fraction]) -> list[list[int]]:
     """Groups of runs with the same number of iterations, whose loads sum to at most 1 unless a run is alone."""
     groups = []
     for number in sorted(range(len(runs)), key=lambda n: runs[n].settings.max_iter):

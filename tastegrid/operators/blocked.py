@@ -12,7 +12,7 @@ Any number of runs, with different settings and on different parts of the rating
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import reduce
+from functools import cached_property, reduce
 from itertools import chain, groupby, pairwise
 from math import ceil
 from typing import NamedTuple
@@ -104,11 +104,30 @@ class BlockedMatrix:
             files = sorted(path.rpartition("/")[2] for path in self.blocks.inputFiles())
             # Spark would fuse a union of nothing but single partitions into one task; the empty scan prevents that.
             shares = [(self._stored_in([""]), [0])]
-            n_slices = min(len(files), ceil(n_tasks / len(runs)))
-            for number in range(len(runs)):
+            for number, n_slices in enumerate(np.minimum(self._tasks_per_run(runs, n_tasks), len(files))):
                 shares += [(self._stored_in(files[n::n_slices]).coalesce(1), [number]) for n in range(n_slices)]
         return reduce(DataFrame.union, (blocks.withColumn("runs", number_array(own)) for blocks, own in shares))
 
+    def _tasks_per_run(self, runs: Sequence[Run], n_tasks: int) -> np.ndarray:
+        """Share out the tasks so that the busiest has as few ratings as possible."""
+        if len(runs) == 1:
+            return np.array([n_tasks])
+        sizes = np.array([sum(self._part_sizes.get(part, 0) for part in run.parts) for run in runs])
+        counts = np.ones(len(runs), int)
+        for _ in range(n_tasks - len(runs)):
+            counts[np.argmax(sizes / counts)] += 1
+        return counts
+
+    @cached_property
+    def _part_sizes(self) -> dict[int, int]:
+        def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                parts, _ = arrays.unpack(batch["part"], BLOCK_TYPES.part)
+                yield pa.record_batch(list(np.unique(parts, return_counts=True)), ["part", "n"])
+
+        counts = self.blocks.select("part").mapInArrow(count_pairs, "part int, n bigint")
+        return dict(counts.groupBy("part").sum("n").collect())
+
     def _stored_in(self, files: list[str]) -> DataFrame:
         return self.blocks.where(F.col("_metadata.file_name").isin(files))
 

@@ -88,6 +88,19 @@ def test_a_single_block_is_iterated_without_a_shuffle(ratings, monkeypatch, caps
     assert "MapInArrow" in plan and "Exchange" not in plan
 
 
+def test_large_runs_share_a_pass_and_its_cores_by_their_ratings(spark, monkeypatch):
+    monkeypatch.setattr(als, "PASS_RATINGS_PER_CORE", 1)
+    monkeypatch.setattr(als, "core_count", lambda _: 6)
+    monkeypatch.setattr(blocked, "PAIRS_PER_BLOCK", 100)
+    monkeypatch.setattr(blocked.BlockedMatrix, "busy_cores", lambda *_: 6)
+    ratings = spark.range(1200).selectExpr("id AS user_id", "id % 7 AS item_id", "3d AS rating", "id % 2 AS part")
+    with Scratch(spark, "test") as scratch:
+        ((numbers, together),) = als.passes(ratings, [als.Run(AlsSettings(), own) for own in ([0], [0, 1])], scratch)
+        tasks = together._work.selectExpr("runs[0]", "spark_partition_id()").collect()
+    assert numbers == [0, 1] and Counter(run for run, _ in tasks) == {0: 12, 1: 12}
+    assert Counter(run for run, _ in set(tasks)) == {0: 2, 1: 4}
+
+
 def test_iterating_writes_no_ratings(ratings, any_layout, monkeypatch):
     written, write = [], Scratch.table
     monkeypatch.setattr(Scratch, "table", lambda *given, **named: written.append(given[1]) or write(*given, **named))
