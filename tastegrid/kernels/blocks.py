@@ -23,6 +23,17 @@ class Block(NamedTuple):
     rating: np.ndarray
     spread: np.ndarray
 
+    def merged(self) -> Block:
+        """From pairs in any order, which may repeat: a sorted block that has each pair and part once."""
+        order = np.lexsort([self.part, self.item, self.user_id])
+        user_id, item, part, n_ratings, rating, spread = (column[order] for column in self)
+        starts, sizes = arrays.runs(user_id, item, part)
+        counts = np.add.reduceat(n_ratings, starts)
+        with np.errstate(over="ignore"):
+            means = np.add.reduceat(n_ratings * rating, starts) / counts
+            spreads = np.add.reduceat(spread + n_ratings * (rating - np.repeat(means, sizes)) ** 2, starts)
+        return Block(user_id[starts], item[starts], part[starts], counts, means, spreads)
+
     def of_parts(self, parts: Collection[int]) -> Block:
         """The pairs that belong to these parts."""
         chosen = np.isin(self.part, list(parts))

@@ -19,7 +19,14 @@ from tastegrid.columns import OTHER_SIDE
 from tastegrid.functions.ratings import usable
 from tastegrid.kernels import arrays
 from tastegrid.model import AlsSettings, FactorModel
-from tastegrid.operators.alternation import MAX_FLOAT_RATING, Alternation, JoinedAlternation, Run, rated_pairs
+from tastegrid.operators.alternation import (
+    MAX_FLOAT_RATING,
+    Alternation,
+    JoinedAlternation,
+    Run,
+    rated_pairs,
+    single_pairs,
+)
 from tastegrid.operators.blocked import BlockedAlternation, BlockedMatrix
 from tastegrid.operators.least_squares import packed, ridge_per_key
 from tastegrid.session import core_count
@@ -102,7 +109,8 @@ def passes(
     work = min(Fraction(n_ratings, PASS_RATINGS_PER_CORE), Fraction(CORES_PER_RUN)) / cores
     groups = _grouped(runs, [max(len(items) * size / MAX_ITEM_BYTES, work) for size in item_bytes])
     item_ids, precision = arrays.numbers(items["item_id"]), dtype(pc.max(items["largest"]).as_py())
-    matrix = BlockedMatrix(rated_pairs(ratings, implicit), item_ids, n_ratings, max(map(len, groups)), scratch)
+    pairs = single_pairs(ratings, implicit)
+    matrix = BlockedMatrix(pairs, item_ids, n_ratings, max(map(len, groups)), scratch, count_once=implicit)
     for group in groups:
         yield group, BlockedAlternation(matrix, [runs[n] for n in group], start, precision)
 

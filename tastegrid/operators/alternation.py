@@ -49,14 +49,20 @@ class Alternation(Protocol):
         """``(run, n_ratings, rating, spread, prediction, squared_lengths)`` for the pairs that a run can score."""
 
 
+def single_pairs(ratings: DataFrame, implicit: bool) -> DataFrame:
+    """Every rating in the form of :func:`rated_pairs`, before the repeats of a pair are merged."""
+    keys, rating = (f"bigint({key}) AS {key}" for key in PAIR), "1d" if implicit else "double(rating)"
+    return ratings.selectExpr(*keys, "int(part)", "1L AS n_ratings", f"{rating} AS rating", "0d AS spread")
+
+
 def rated_pairs(ratings: DataFrame, implicit: bool) -> DataFrame:
     """``(user_id, item_id, part, n_ratings, rating, spread)``: a pair's ratings as their count, mean and scatter.
 
     That leaves the minimiser unchanged. Implicit feedback counts each pair once, with the value 1.
     """
-    typed = ratings.selectExpr(*(f"bigint({key}) AS {key}" for key in PAIR), "int(part)", "double(rating)")
+    typed = single_pairs(ratings, implicit)
     if implicit:
-        return typed.drop("rating").distinct().selectExpr("*", "1L AS n_ratings", "1d AS rating", "0d AS spread")
+        return typed.distinct()
     summaries = ("count(*) AS n_ratings", "avg(rating) AS rating", "count(*) * var_pop(rating) AS spread")
     return typed.groupBy(*PAIR, "part").agg(*map(F.expr, summaries))
 

@@ -39,6 +39,9 @@ PAIRS_PER_BLOCK = 1_000_000
 # Less work than this is not worth a task of its own.
 MIN_RATINGS_PER_TASK = 10_000
 
+# The pairs that a task deals out to the blocks at once.
+DEALT_BYTES = 16 << 20
+
 # The most that the sums of one section of the catalogue take; a section travels as one row.
 SECTION_BYTES = 32 << 20
 
@@ -69,21 +72,39 @@ class SolvedUsers(NamedTuple):
 
 
 class BlockedMatrix:
-    """The table of blocks, and the ``catalog`` of item ids in an order that spreads the popular ones evenly."""
-
-    def __init__(self, pairs: DataFrame, item_ids: np.ndarray, n_ratings: int, n_runs: int, scratch: Scratch):
+    """The table of blocks, and the ``catalog`` of item ids in an order that spreads the popular ones evenly.
+
+    ``pairs`` may repeat. They are merged before and after their one shuffle; with ``count_once``, to a single rating.
+    """
+
+    def __init__(
+        self,
+        pairs: DataFrame,
+        item_ids: np.ndarray,
+        n_ratings: int,
+        n_runs: int,
+        scratch: Scratch,
+        count_once: bool = False,
+    ):
         self.catalog = catalog = item_ids[np.argsort(arrays.scramble(item_ids))]
         self.spark, self._n_ratings = pairs.sparkSession, n_ratings
         per_wave = ceil(self.busy_cores(n_runs) / n_runs)
         self.n_blocks = per_wave * max(1, ceil(n_ratings / PAIRS_PER_BLOCK / per_wave))
 
-        def pack(rows: pa.Table) -> pa.Table:
-            rows = rows.append_column("item", pc.index_in(rows["item_id"], pa.array(catalog)))
-            block = Block(*(arrays.numbers(rows[name]) for name in Block._fields))
-            order = np.lexsort([block.part, block.item, block.user_id])
-            return pa.table([[column[order].tobytes()] for column in block], Block._fields)
+        def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for chunk in arrays.chunks(batches, DEALT_BYTES):
+                chunk = chunk.append_column("item", pc.index_in(chunk["item_id"], pa.array(catalog)))
+                for rows in arrays.split_runs(chunk.sort_by("block"), ["block"]):
+                    share = Block(*(arrays.numbers(rows[name]) for name in Block._fields)).merged()
+                    yield pa.record_batch({"block": arrays.numbers(rows["block"][:1])} | _packed(share))
+
+        def pack(shares: pa.Table) -> pa.Table:
+            columns = (arrays.unpack(shares[name], dtype)[0] for name, dtype in BLOCK_TYPES._asdict().items())
+            block = Block(*columns).merged()
+            return pa.table(_packed(block._replace(n_ratings=np.ones_like(block.n_ratings)) if count_once else block))
 
-        dealt = pairs.withColumn("block", F.expr(f"int(pmod(xxhash64(user_id), {self.n_blocks}))"))
+        placed = pairs.withColumn("block", F.expr(f"int(pmod(xxhash64(user_id), {self.n_blocks}))"))
+        dealt = placed.mapInArrow(deal, f"block int, {BLOCK_SCHEMA}")
         packed = dealt.repartitionById(self.n_blocks, "block").groupBy("block").applyInArrow(pack, BLOCK_SCHEMA)
         self.blocks = scratch.table(packed, LARGE_ROW_OPTIONS)
 
@@ -274,6 +295,10 @@ class BlockedAlternation:
         return vectors
 
 
+def _packed(block: Block) -> dict:
+    return {name: [column.tobytes()] for name, column in block._asdict().items()}
+
+
 def _no_background(settings: AlsSettings) -> np.ndarray:
     """The background of no vectors. It has no rows unless the feedback is implicit."""
     return np.zeros((settings.rank + 1 if settings.implicit_confidence else 0, settings.rank))

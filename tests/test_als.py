@@ -101,6 +101,15 @@ def test_large_runs_share_a_pass_and_its_cores_by_their_ratings(spark, monkeypat
     assert Counter(run for run, _ in set(tasks)) == {0: 2, 1: 4}
 
 
+def test_ratings_reach_their_blocks_in_one_shuffle(ratings, monkeypatch, capsys):
+    monkeypatch.setattr(blocked, "PAIRS_PER_BLOCK", 200)
+    written, write = [], Scratch.table
+    monkeypatch.setattr(Scratch, "table", lambda *given: written.append(given[1]) or write(*given))
+    als.fit(ratings, AlsSettings(rank=2, max_iter=1))
+    written[0].explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+
+
 def test_iterating_writes_no_ratings(ratings, any_layout, monkeypatch):
     written, write = [], Scratch.table
     monkeypatch.setattr(Scratch, "table", lambda *given, **named: written.append(given[1]) or write(*given, **named))
