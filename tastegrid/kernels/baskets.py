@@ -1,8 +1,8 @@
-"""Counting how often items share a user's basket. An item travels as two numbers: its id and its audience size."""
+"""Counting how often items share a user's basket. An item travels as its place in the sorted catalogue."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -12,93 +12,88 @@ from tastegrid.kernels import arrays, scores
 
 ENTRIES_PER_PASS = 1_000_000
 
+PACKED_COLUMNS = ("own", "own_sizes", "baskets", "basket_sizes")
+
 
 class Layout(NamedTuple):
-    """The number of blocks, and the sizes above which an item's audience or a user's basket counts as heavy."""
+    """The items' sorted ids and audience sizes, and each item's turn, from 0 for the largest audience.
+
+    The first ``n_heavy`` turns have a row of counts in every block. The other items are dealt to the blocks in turn.
+    """
 
+    ids: np.ndarray
+    audiences: np.ndarray
+    turns: np.ndarray
+    n_heavy: int
     n_blocks: int
-    heavy_audience: float
-    heavy_basket: float
+
+    @property
+    def dtype(self) -> np.dtype:
+        """The smallest type that holds any place and the size of any basket."""
+        return np.min_scalar_type(len(self.ids))
 
 
 def route(pairs: pa.Table, layout: Layout) -> Iterator[pa.RecordBatch]:
-    """From all pairs of some users: per user and block, the items that the block owns and the whole basket.
+    """From all pairs of some users: per block and user, the rows that the block counts in and the whole basket.
 
-    A user's heavy items share a block, so that the basket travels once for all of them, unless that user is
-    too heavy for one block.
+    A user's heavy items share a block, so that the basket travels once for all of them.
     """
-    user, item, audience = (arrays.numbers(pairs[name]).astype(np.int64) for name in ("user_id", "item_id", "audience"))
-    _, owner, n_rated = np.unique(user, return_inverse=True, return_counts=True)
-    spread = np.where(n_rated[owner] > layout.heavy_basket, user + item, user)
-    key = np.where(audience > layout.heavy_audience, spread, item)
-    block = (arrays.scramble(key) % layout.n_blocks).astype(np.int32)
-
-    order = np.argsort(owner * layout.n_blocks + block)
-    owner, block, entries = owner[order], block[order], np.column_stack([item, audience])[order]
-    firsts, n_own = arrays.runs(owner, block)
-    starts, sizes = arrays.starts_of(n_rated)[owner[firsts]], n_rated[owner[firsts]]
-    for part in _passes(np.arange(len(firsts)), sizes):
-        own, basket = (
-            arrays.pack(entries.take(arrays.ranges(first[part], size[part]), axis=0), size[part])
-            for first, size in ((firsts, n_own), (starts, sizes))
-        )
-        yield pa.record_batch({"block": block[firsts[part]], "own": own, "basket": basket})
-
-
-def overlaps(block: pa.Table, layout: Layout, k: int, decimals: int) -> Iterator[pa.RecordBatch]:
-    """The ``k`` best neighbours of the block's light items, and all partial counts of its heavy ones."""
-    own, met = _Items.of(block["own"]), _Items.of(block["basket"])
-    for strip, counts in _count_strips(own, met):
-        ids, audiences = own.ids[strip], own.audiences[strip]
-        counts[np.arange(len(ids)), np.searchsorted(met.ids, ids)] = 0
-        heavy = np.flatnonzero(audiences > layout.heavy_audience)
-        similarities = counts * met.audiences**-0.5 * audiences[:, None] ** -0.5
-        similarities[heavy] = 0
+    pairs = pairs.sort_by("user_id")
+    user = arrays.numbers(pairs["user_id"]).astype(np.int64)
+    places = np.searchsorted(layout.ids, arrays.numbers(pairs["item_id"])).astype(layout.dtype)
+    starts, n_rated = arrays.runs(user)
+    owner, turn = arrays.owners_of(n_rated), layout.turns[places]
+    row, block = np.divmod(turn - layout.n_heavy, layout.n_blocks)
+    heavy = turn < layout.n_heavy
+    row, block[heavy] = np.where(heavy, turn, layout.n_heavy + row), arrays.scramble(user[heavy]) % layout.n_blocks
+
+    order = np.argsort(block, kind="stable")
+    for own in np.split(order, arrays.runs(block[order])[0][1:]):
+        firsts, n_own = arrays.runs(owner[own])
+        users = owner[own[firsts]]
+        columns = row[own], n_own, places[arrays.ranges(starts[users], n_rated[users])], n_rated[users]
+        packed = [[values.astype(layout.dtype).tobytes()] for values in columns]
+        yield pa.record_batch([np.int32(block[own[:1]]), *packed], ["block", *PACKED_COLUMNS])
+
+
+def overlaps(
+    block: int, routed: Iterable[pa.RecordBatch], layout: Layout, k: int, decimals: int
+) -> Iterator[pa.RecordBatch]:
+    """The ``k`` best neighbours of the block's light items, and all partial counts of its heavy ones.
+
+    Baskets are counted as they arrive and then dropped, so memory depends only on the size of the catalogue.
+    """
+    by_turn, width = np.argsort(layout.turns), len(layout.ids)
+    owned = np.append(by_turn[: layout.n_heavy], by_turn[layout.n_heavy + block :: layout.n_blocks])
+    table = np.zeros((len(owned), width), np.min_scalar_type(layout.audiences.max()))
+    for row in (row for batch in routed for row in batch.to_struct_array()):
+        _count(table, *(np.frombuffer(row[name].as_buffer(), layout.dtype).astype(np.int64) for name in PACKED_COLUMNS))
+
+    audiences, height = layout.audiences.astype(np.float64), max(1, scores.STRIP_SCORES // width)
+    weights = audiences**-0.5
+    for first in range(0, len(owned), height):
+        own, counts = owned[first : first + height], table[first : first + height]
+        counts[np.arange(len(own)), own] = 0
+        n_heavy = max(0, layout.n_heavy - first)
+        similarities = counts * weights * weights[own, None]
+        similarities[:n_heavy] = 0
         best, _ = scores.best(similarities, k, decimals, floor=np.finfo(np.float64).tiny)
-        partial = scores.Cells(*np.nonzero(counts[heavy]))
-        rows, columns = np.append(best.rows, heavy[partial.rows]), np.append(best.columns, partial.columns)
+        rows, columns = map(np.append, best, np.nonzero(counts[:n_heavy]))
         yield pa.record_batch(
             {
-                "item_id": ids[rows],
-                "neighbour_id": met.ids[columns],
-                "n_common": counts[rows, columns],
-                "scale": np.sqrt(audiences[rows] * met.audiences[columns]),
+                "item_id": layout.ids[own[rows]],
+                "neighbour_id": layout.ids[columns],
+                "n_common": counts[rows, columns].astype(np.int64),
+                "scale": np.sqrt(audiences[own[rows]] * audiences[columns]),
             }
         )
 
 
-class _Items(NamedTuple):
-    """A column of item lists: the distinct items, each entry's index among them, and the lists' sizes."""
-
-    ids: np.ndarray
-    audiences: np.ndarray
-    entries: np.ndarray
-    sizes: np.ndarray
-
-    @classmethod
-    def of(cls, column: pa.ChunkedArray) -> _Items:
-        values, n_values = arrays.unpack(column, np.int64)
-        ids, entries = arrays.factorize(values[0::2])
-        audiences = np.empty(len(ids))
-        audiences[entries] = values[1::2]
-        return cls(ids, audiences, entries, n_values // 2)
-
-
-def _count_strips(own: _Items, met: _Items) -> Iterator[tuple[slice, np.ndarray]]:
-    """For a few own items at a time, the number of baskets that they share with each item met."""
-    order = np.argsort(own.entries)
-    row, basket = own.entries[order], arrays.owners_of(own.sizes)[order]
-    starts, sizes = arrays.starts_of(met.sizes)[basket], met.sizes[basket]
-    width = len(met.ids)
-    height = max(1, scores.STRIP_SCORES // width)
-    for first in range(0, len(own.ids), height):
-        counts = np.zeros(min(height, len(own.ids) - first) * width, np.int64)
-        for part in _passes(np.arange(*np.searchsorted(row, [first, first + height])), sizes):
-            columns = met.entries[arrays.ranges(starts[part], sizes[part])]
-            counts += np.bincount(np.repeat((row[part] - first) * width, sizes[part]) + columns, minlength=len(counts))
-        yield slice(first, first + height), counts.reshape(-1, width)
-
-
-def _passes(index: np.ndarray, sizes: np.ndarray) -> list[np.ndarray]:
-    """Cut ``index`` into parts whose ``sizes`` add up to about ``ENTRIES_PER_PASS``."""
-    return np.split(index, arrays.runs(np.cumsum(sizes[index]) // ENTRIES_PER_PASS)[0][1:])
+def _count(table: np.ndarray, own: np.ndarray, n_own: np.ndarray, baskets: np.ndarray, sizes: np.ndarray) -> None:
+    """Add every basket to the rows of ``table`` that its user names in ``own``."""
+    order = np.argsort(own)
+    offsets, basket = own[order] * table.shape[1], arrays.owners_of(n_own)[order]
+    starts, sizes = arrays.starts_of(sizes)[basket], sizes[basket]
+    for part in np.split(np.arange(len(own)), arrays.runs(np.cumsum(sizes) // ENTRIES_PER_PASS)[0][1:]):
+        cells = np.repeat(offsets[part], sizes[part]) + baskets[arrays.ranges(starts[part], sizes[part])]
+        np.add.at(table.reshape(-1), cells, table.dtype.type(1))

@@ -3,14 +3,17 @@
 Each rated pair is given to one block. A block receives the *baskets* (distinct rated items) of its pairs'
 users, counts in memory how often its items meet every other, and emits only each item's best neighbours.
 A light item has all its pairs in one block. A heavy item is spread over all blocks by user; those emit
-partial counts, which Spark adds up.
+partial counts, which Spark adds up. The number of blocks follows the catalogue and the cores, not the ratings, so
+a basket travels no more often in a larger table. The items' ids and audience sizes are broadcast.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 from math import ceil
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,17 +21,20 @@ from pyspark.sql import functions as F
 from tastegrid.columns import PAIR
 from tastegrid.functions.ratings import usable
 from tastegrid.functions.vectors import TIE_DECIMALS, comparable
-from tastegrid.kernels import baskets
+from tastegrid.kernels import arrays, baskets
 from tastegrid.operators.history import LIST_LENGTH
 from tastegrid.operators.relational import top_per_group
-from tastegrid.session import core_count, tasks_for
+from tastegrid.session import core_count
 from tastegrid.sources.workspace import checkpoint_table
 
-# Work is counted in basket entries visited. It also bounds the entries that a block receives.
+# Work is counted in basket entries visited. Less than this is not worth a block of its own.
 WORK_PER_BLOCK = 30_000_000
-PAIRS_PER_SLICE = 2_000_000
+PAIRS_PER_SLICE = 500_000
 
-BASKET_SCHEMA = "block int, own binary, basket binary"
+# The counts that a block holds for its light items, and at most as many again for the heavy ones.
+COUNTS_PER_BLOCK = 32 << 20
+
+BASKET_SCHEMA = ", ".join(["block int", *(f"{name} binary" for name in baskets.PACKED_COLUMNS)])
 OVERLAP_SCHEMA = "item_id bigint, neighbour_id bigint, n_common bigint, scale double"
 
 
@@ -38,23 +44,25 @@ def overlapping_items(ratings: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     pairs = checkpoint_table(usable(ratings).select(*PAIR).distinct(), "pairs")
     basket_sizes = pairs.groupBy("user_id").agg(F.count("*").alias("n"))
     n_pairs, work = basket_sizes.selectExpr("coalesce(sum(n), 1)", "coalesce(sum(pow(n, 2)), 1)").first()
-    n_slices, n_blocks = (cores * ceil(share / cores) for share in (n_pairs / PAIRS_PER_SLICE, work / WORK_PER_BLOCK))
-    heavy_work = WORK_PER_BLOCK / 4
-    layout = baskets.Layout(n_blocks, heavy_audience=heavy_work * n_pairs / work, heavy_basket=heavy_work**0.5)
+    items = pairs.groupBy(F.col("item_id").cast("bigint")).count().toArrow().sort_by("item_id")
+    layout = _layout(*map(arrays.numbers, items.columns), work, cores)
+    n_slices, n_blocks = cores * ceil(n_pairs / PAIRS_PER_SLICE / cores), layout.n_blocks
+    shared = spark.sparkContext.broadcast(tuple(layout))
 
     def send_baskets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return baskets.route(pa.Table.from_batches(batches), layout)
+        return baskets.route(pa.Table.from_batches(batches), baskets.Layout(*shared.value))
 
     def count_overlaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return baskets.overlaps(pa.Table.from_batches(batches), layout, k, TIE_DECIMALS)
+        first = next(batches)
+        block = first["block"][0].as_py()
+        return baskets.overlaps(block, chain([first], batches), baskets.Layout(*shared.value), k, TIE_DECIMALS)
 
     overlaps = (
-        pairs.join(checkpoint_table(pairs.groupBy("item_id").agg(F.count("*").alias("audience")), "items"), "item_id")
-        .withColumn("slice", F.expr(f"int(pmod(xxhash64(user_id), {n_slices}))"))
-        .repartitionById(tasks_for(spark, n_slices), "slice")
+        pairs.withColumn("slice", F.expr(f"int(pmod(xxhash64(user_id), {n_slices}))"))
+        .repartitionById(n_slices, "slice")
         .groupBy("slice")
         .applyInArrow(send_baskets, BASKET_SCHEMA)
-        .repartitionById(tasks_for(spark, n_blocks), "block")
+        .repartitionById(n_blocks, "block")
         .groupBy("block")
         .applyInArrow(count_overlaps, OVERLAP_SCHEMA)
         .groupBy("item_id", "neighbour_id")
@@ -62,3 +70,12 @@ def overlapping_items(ratings: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     )
     best = top_per_group(overlaps, ["item_id"], [comparable("similarity").desc(), "neighbour_id"], k)
     return best.select("item_id", "place", "neighbour_id", "n_common", "similarity")
+
+
+def _layout(ids: np.ndarray, audiences: np.ndarray, work: float, cores: int) -> baskets.Layout:
+    """Enough blocks to hold the counts. An item is heavy if it is likely to bring a quarter of a block's work."""
+    rows_per_block = max(1, COUNTS_PER_BLOCK // max(1, len(ids)))
+    n_blocks = cores * ceil(max(len(ids) / rows_per_block, min(work / WORK_PER_BLOCK, 2 * cores)) / cores)
+    heavy_audience = max(WORK_PER_BLOCK, work / n_blocks) / 4 * audiences.sum() / work
+    n_heavy = min(int((audiences > heavy_audience).sum()), rows_per_block)
+    return baskets.Layout(ids, audiences, np.argsort(np.argsort(-audiences, kind="stable")), n_heavy, n_blocks)

@@ -1,7 +1,10 @@
 """The dense core, connected components and audience overlaps."""
 
 import random
+import tracemalloc
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tastegrid.kernels import baskets, scores
@@ -43,3 +46,18 @@ def test_overlaps_stay_exact_when_heavy_items_and_users_are_spread(spark, awkwar
     monkeypatch.setattr(scores, "STRIP_SCORES", 70)
     expected = run_sql(recommending.OVERLAPPING_ITEMS_SQL, awkward_dir)
     assert_same_table(recommending.co_rated_items(spark, awkward_dir).toArrow(), expected)
+
+
+def test_more_baskets_need_neither_more_blocks_nor_more_memory():
+    ids, audiences = np.arange(50), np.full(50, 10**6)
+    layout, busier = (co_rating._layout(ids, audiences, work, cores=2) for work in (1e9, 1e13))
+    assert layout.n_blocks == busier.n_blocks
+    routed = next(baskets.route(pa.table({"user_id": np.arange(200).repeat(50), "item_id": np.tile(ids, 200)}), layout))
+    peaks = []
+    for n_slices in (2, 40):
+        tracemalloc.start()
+        (found,) = baskets.overlaps(0, [routed] * n_slices, layout, 3, 9)
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+        assert set(found["n_common"].to_pylist()) == {200 * n_slices}
+    assert peaks[1] < 1.1 * peaks[0]
