@@ -146,5 +146,10 @@ def chunks(batches: Iterable[pa.RecordBatch], n_bytes: int | None = None) -> Ite
         yield pa.Table.from_batches(held)
 
 
+def small_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """:func:`chunks` for work that needs many times the memory of its input."""
+    return chunks(batches, CHUNK_BYTES // 8)
+
+
 def _offsets(sizes: np.ndarray) -> pa.Array:
     return pa.array(np.append(0, np.cumsum(sizes)), pa.int32())

@@ -132,7 +132,7 @@ def reduce_condensed(
 
     def reduce_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unfinished = []
-        for chunk in arrays.chunks(batches):
+        for chunk in arrays.small_chunks(batches):
             chunk = pa.concat_tables([*unfinished, chunk])
             last_key = arrays.runs(*(arrays.numbers(chunk[key]) for key in keys))[0][-1]
             if last_key:
@@ -149,7 +149,7 @@ def condense_rows(rows: DataFrame, keys: Sequence[str], repeats: str = "1L") ->
     """Each task's condensed part of every key. A row stands for ``repeats`` ratings."""
 
     def condense(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in arrays.chunks(batches):
+        for chunk in arrays.small_chunks(batches):
             key_values = [arrays.numbers(chunk[key]) for key in keys]
             order = np.lexsort(key_values)
             starts, sizes = arrays.runs(*(values[order] for values in key_values))

@@ -234,7 +234,7 @@ class ExactSearch:
 
         def reduce_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             targets = Targets(*broadcast.value)
-            for chunk in arrays.chunks(batches):
+            for chunk in arrays.small_chunks(batches):
                 for first in range(0, len(chunk), MAX_QUERIES):
                     yield from results(reducer, chunk.slice(first, MAX_QUERIES), targets, fields)
 

@@ -5,8 +5,9 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from tastegrid.kernels import arrays
 from tastegrid.model import AlsSettings, FactorModel
-from tastegrid.operators import errors
+from tastegrid.operators import errors, least_squares
 from tastegrid.operators.relational import lookup, number_rows, with_offsets
 from tastegrid.queries import exploration, measuring, preparation, recommending
 from tastegrid.sources import workspace
@@ -105,3 +106,11 @@ def test_a_cluster_must_name_its_shared_folder():
         workspace.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
     named = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "/shared/"})
     assert workspace.new_work_folder(named, "job").startswith("/shared/tastegrid/job-")
+
+
+def test_equations_are_condensed_in_pieces_that_leave_room_for_their_copies(spark, monkeypatch):
+    monkeypatch.setattr(arrays, "CHUNK_BYTES", 80_000)
+    rows = spark.range(0, 2000, 1, 1).selectExpr("0L AS user_id", "3d AS rating", "array(1f) AS features")
+    with sql_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 50}):
+        parts = least_squares.condense_rows(least_squares.packed(rows, "user_id", "rating"), ["user_id"]).collect()
+    assert sum(part.n_ratings for part in parts) == 2000 and max(part.n_ratings for part in parts) <= 300
