@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,11 +12,16 @@ from tastegrid.functions.ratings import usable
 from tastegrid.functions.vectors import TIE_DECIMALS, comparable, dot, norm, unit_vectors
 from tastegrid.operators.history import LIST_LENGTH, ratings_of
 from tastegrid.operators.recommendations import LIKED_RATING
-from tastegrid.operators.relational import lookup, top_per_group
+from tastegrid.operators.relational import MAX_BROADCAST_KEYS, lookup, top_per_group
 from tastegrid.operators.search import ExactSearch, as_queries, as_targets
+from tastegrid.session import task_count
+from tastegrid.sources.workspace import checkpoint_table
 
 N_NEIGHBOURS = 50
 
+# What a task would sum up if every rating were a like.
+CANDIDATES_PER_TASK = 5_000_000
+
 
 def nearest_items(items: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     """``(item_id, place, neighbour_id, similarity)`` by cosine. Items with an all-zero vector take no part."""
@@ -63,14 +70,25 @@ def neighbour_recommendations(
 def item_based_recommendations(ratings: DataFrame, neighbours: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     """``(user_id, place, item_id, score)``: unseen items by their summed similarity to a user's liked items.
 
-    ``neighbours`` holds a short list of ``(neighbour_id, similarity)`` per ``item_id``.
+    ``neighbours`` holds a short list of ``(neighbour_id, similarity)`` per ``item_id``. Only the rated pairs are
+    shuffled: a user's candidates are drawn, summed and cut in one task, and there are more tasks for more ratings.
     """
-    liked = usable(ratings).where(F.col("rating") >= LIKED_RATING).select(*PAIR).distinct()
+    offers = F.expr("collect_list(struct(neighbour_id AS item_id, similarity, false AS seen)) AS offers")
+    lists = checkpoint_table(neighbours.groupBy("item_id").agg(offers), "neighbours")
+    n_offers, longest = lists.selectExpr("zeroifnull(sum(size(offers)))", "zeroifnull(max(size(offers)))").first()
+    ratings = usable(ratings)
+    n_tasks = max(task_count(ratings.sparkSession), ceil(ratings.count() * (1 + longest) / CANDIDATES_PER_TASK))
+    pairs = ratings.groupBy(*PAIR).agg(F.max(F.col("rating") >= LIKED_RATING).alias("liked"))
+    if n_offers <= MAX_BROADCAST_KEYS:
+        pairs = pairs.repartition(n_tasks, "user_id").join(F.broadcast(lists), "item_id", "left")
+    else:
+        pairs = lookup(pairs, lists, "item_id", "left").repartition(n_tasks, "user_id")
+    itself = "array(struct(item_id, 0d AS similarity, true AS seen))"
     candidates = (
-        lookup(liked, neighbours, "item_id")
-        .groupBy("user_id", F.col("neighbour_id").alias("item_id"))
-        .agg(F.sum("similarity").alias("score"))
-        .join(usable(ratings).select(*PAIR).distinct(), PAIR, "left_anti")
+        pairs.selectExpr("user_id", f"inline(if(liked AND offers IS NOT NULL, concat({itself}, offers), {itself}))")
+        .groupBy(*PAIR)
+        .agg(F.sum("similarity").alias("score"), F.max("seen").alias("seen"))
+        .where("NOT seen")
     )
     best = top_per_group(candidates, ["user_id"], [comparable("score").desc(), "item_id"], k)
     return best.select("user_id", "place", "item_id", "score")

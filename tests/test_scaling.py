@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from tastegrid.kernels import arrays
 from tastegrid.model import AlsSettings, FactorModel
-from tastegrid.operators import errors, least_squares
+from tastegrid.operators import errors, least_squares, neighbours
 from tastegrid.operators.relational import lookup, number_rows, with_offsets
 from tastegrid.queries import exploration, measuring, preparation, recommending
 from tastegrid.sources import workspace
+from tastegrid.sources.tables import inline_rows
 from tests.compare import rows_of, sql_settings
+from tests.made_up import TRIPLE_SCHEMA
 
 # Nothing is broadcast, and a few kilobytes count as skew.
 SMALL_CLUSTER = {
@@ -114,3 +116,17 @@ def test_equations_are_condensed_in_pieces_that_leave_room_for_their_copies(spar
     with sql_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 50}):
         parts = least_squares.condense_rows(least_squares.packed(rows, "user_id", "rating"), ["user_id"]).collect()
     assert sum(part.n_ratings for part in parts) == 2000 and max(part.n_ratings for part in parts) <= 300
+
+
+@pytest.mark.parametrize("max_keys", [neighbours.MAX_BROADCAST_KEYS, 0], ids=["broadcast", "joined"])
+def test_candidates_from_neighbouring_items_are_never_shuffled(spark, plan_of, monkeypatch, max_keys):
+    monkeypatch.setattr(neighbours, "MAX_BROADCAST_KEYS", max_keys)
+    rated = [(1, 1, 5.0), (1, 1, 1.0), (1, 2, 4.0), (1, 3, 1.0), (2, 9, 5.0)]
+    near = [(1, 3, 0.9), (1, 4, 0.5), (2, 4, 0.25), (2, 5, 0.5), (3, 6, 1.0)]
+    lists = neighbours.item_based_recommendations(
+        inline_rows(spark, rated, TRIPLE_SCHEMA),
+        inline_rows(spark, near, "item_id bigint, neighbour_id bigint, similarity double"),
+    )
+    after, found, _ = plan_of(lists, "simple").partition("Generate")
+    assert found and "Exchange" not in after
+    assert rows_of(lists) == [(1, 1, 4, 0.75), (1, 2, 5, 0.5)]
