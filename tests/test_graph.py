@@ -7,12 +7,12 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tastegrid.kernels import baskets, scores
+from tastegrid.kernels import arrays, baskets, scores
 from tastegrid.operators import co_rating, graph
 from tastegrid.queries import exploration, preparation, recommending
 from tastegrid.sources.tables import inline_rows
 from tests import naive
-from tests.compare import assert_same_table, rows_of, run_sql
+from tests.compare import assert_same_table, rows_of, run_sql, sql_settings
 from tests.made_up import TRIPLE_SCHEMA, read_rows
 
 
@@ -40,6 +40,14 @@ def test_long_chains_are_contracted_in_spark_until_few_links_remain(spark, monke
     assert rows_of(graph.components(inline_rows(spark, rows, TRIPLE_SCHEMA))) == naive.components(rows)
 
 
+def test_links_are_joined_up_in_pieces_that_leave_room_for_their_copies(spark, monkeypatch):
+    monkeypatch.setattr(arrays, "CHUNK_BYTES", 32_000)
+    monkeypatch.setattr(graph, "_stars", lambda links: pa.table({"node": [len(links)], "root": [0]}))
+    with sql_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 50}):
+        pieces = graph._shortened(spark.range(0, 2000, 1, 1).selectExpr("id AS node", "0L AS root"))
+    assert max(piece.node for piece in pieces.collect()) <= 250
+
+
 def test_overlaps_stay_exact_when_heavy_items_and_users_are_spread(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr(co_rating, "WORK_PER_BLOCK", 600)
     monkeypatch.setattr(baskets, "ENTRIES_PER_PASS", 20)
