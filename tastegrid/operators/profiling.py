@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,10 +12,14 @@ from tastegrid.functions.calendar import utc_date
 from tastegrid.functions.ratings import is_finite, usable
 from tastegrid.functions.vectors import norm
 from tastegrid.model import FactorModel
-from tastegrid.operators.relational import number_rows
+from tastegrid.operators.relational import dealt_out, lookup, number_rows
+from tastegrid.session import task_count
 
 RATING_SCALE = [halves / 2 for halves in range(1, 11)]
 
+# The rows among which one task looks for repeats.
+ROWS_PER_TASK = 1_000_000
+
 # 2^14 registers per sketch give a standard error of 0.8%.
 SKETCH_BITS = 14
 
@@ -23,7 +29,6 @@ STDDEV_RATING = "if(min(rating) = max(rating), 0d, stddev_pop(rating)) AS stddev
 
 def audit(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
     """``(check_name, n_rows, share)`` for each fault that would break or distort training or title lookups."""
-    copies = ratings.groupBy(*PAIR, "rating", "rated_at").agg(F.count("*").alias("n"))
     finite = F.coalesce(is_finite("rating"), F.lit(False))
     faults = {
         "null_id": F.expr("user_id IS NULL OR item_id IS NULL"),
@@ -32,18 +37,32 @@ def audit(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
         "null_time": F.expr("rated_at IS NULL"),
         "unknown_item": F.expr("item_id IS NOT NULL AND listed IS NULL"),
     }
-    counts = {name: F.sum(F.when(fault, F.col("n"))) for name, fault in faults.items()} | {
-        "repeated_row": F.expr("sum(n - 1)"),
-        "repeated_pair": F.sum(F.when(~faults["null_id"], F.col("n"))) - F.count_distinct(*PAIR),
-    }
+    listed = catalog.selectExpr("item_id", "true AS listed").distinct()
+    flagged = lookup(ratings, listed, "item_id", "left").agg(
+        F.count("*").alias("total"), *(F.count_if(fault).alias(name) for name, fault in faults.items())
+    )
+    repeats = {"repeated_row": F.expr("total - n_distinct"), "repeated_pair": F.expr("total - null_id - n_pairs")}
     return (
-        copies.join(catalog.selectExpr("item_id", "true AS listed"), "item_id", "left")
-        .agg(F.sum("n").alias("total"), *(F.zeroifnull(count).alias(name) for name, count in counts.items()))
-        .unpivot("total", list(counts), "check_name", "n_rows")
+        flagged.crossJoin(_distinct_counts(ratings))
+        .withColumns(repeats)
+        .unpivot("total", [*faults, *repeats], "check_name", "n_rows")
         .selectExpr("check_name", "n_rows", "try_divide(n_rows, total) AS share")
     )
 
 
+def _distinct_counts(ratings: DataFrame) -> DataFrame:
+    """One row with ``n_distinct`` rows and ``n_pairs``. Rows are dealt out first, so no task holds many of them.
+
+    They are dealt by all their columns, which spreads the ratings of a hot pair.
+    """
+    columns = [*PAIR, "rating", "rated_at"]
+    n_tasks = max(task_count(ratings.sparkSession), ceil(ratings.count() / ROWS_PER_TASK))
+    dealt = dealt_out(ratings.select(*columns, F.xxhash64(*columns).alias("draw")), "draw", n_tasks).drop("draw")
+    parts = dealt.distinct().groupBy("task", *PAIR).count()
+    pairs = parts.repartition(n_tasks, *PAIR).groupBy(*PAIR).agg(F.sum("count").alias("n"))
+    return pairs.selectExpr("zeroifnull(sum(n)) AS n_distinct", "count(user_id, item_id) AS n_pairs")
+
+
 def matrix_shape(ratings: DataFrame) -> DataFrame:
     """One row with the size, density and spread of the rating matrix. All counts are exact."""
     spread = ["avg(rating) AS mean_rating", STDDEV_RATING, "min(rating) AS min_rating", "max(rating) AS max_rating"]

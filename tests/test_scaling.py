@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tastegrid.kernels import arrays
 from tastegrid.model import AlsSettings, FactorModel
-from tastegrid.operators import errors, least_squares, neighbours
+from tastegrid.operators import errors, least_squares, neighbours, profiling
 from tastegrid.operators.relational import lookup, number_rows, with_offsets
 from tastegrid.queries import exploration, measuring, preparation, recommending
 from tastegrid.sources import workspace
@@ -130,3 +130,12 @@ def test_candidates_from_neighbouring_items_are_never_shuffled(spark, plan_of, m
     after, found, _ = plan_of(lists, "simple").partition("Generate")
     assert found and "Exchange" not in after
     assert rows_of(lists) == [(1, 1, 4, 0.75), (1, 2, 5, 0.5)]
+
+
+def test_an_audit_deals_out_more_rows_to_more_tasks_before_it_holds_any(spark, plan_of, monkeypatch):
+    monkeypatch.setattr(profiling, "ROWS_PER_TASK", 100)
+    columns = "id % 3 AS user_id", "id % 2 AS item_id", "3d AS rating", "timestamp_seconds(id % 600) AS rated_at"
+    report = profiling.audit(spark.range(1300).selectExpr(*columns), spark.range(1).toDF("item_id"))
+    assert sum("Exchange" in line and ", 13)" in line for line in plan_of(report, "simple").splitlines()) == 2
+    found = {row.check_name: row.n_rows for row in report.collect() if row.n_rows}
+    assert found == {"unknown_item": 650, "repeated_row": 700, "repeated_pair": 1294}
