@@ -191,6 +191,17 @@ def test_learning_curve_ends_at_convergence_or_the_limit(
     np.testing.assert_allclose(curve.collect(), expected, rtol=1e-10)
 
 
+def test_learning_curve_reads_the_ratings_once_per_iteration(ratings, rows, monkeypatch):
+    monkeypatch.setattr(blocked, "PAIRS_PER_BLOCK", 56)
+    reads, read = [], blocked.BlockedAlternation._map_tasks
+    monkeypatch.setattr(blocked.BlockedAlternation, "_map_tasks", lambda *given: reads.append(1) or read(*given))
+    settings = AlsSettings(rank=3, max_iter=2)
+    last, (users, items) = als.learning_curve(ratings, settings).collect()[-1], naive.fit(rows, settings)
+    rmse = naive.root_mean_square(naive.residuals(rows, users, items))
+    loss = rmse**2 + 0.1 * np.mean([users[u] @ users[u] + items[i] @ items[i] for u, i, _ in rows])
+    assert (last.loss, last.rmse) == pytest.approx((loss, rmse)) and len(reads) == 2
+
+
 def test_warm_start_query_equals_ten_textbook_iterations(spark, awkward_dir, rows):
     result = training.warm_start_als(spark, awkward_dir)
     expected = naive.fit(rows, AlsSettings(max_iter=10), naive.vectors(read_rows(awkward_dir, "item_vectors")))
