@@ -175,3 +175,12 @@ def test_sums_stop_growing_with_the_number_of_blocks():
     part = blocks.KeyedEquations(np.arange(50), sizes, equations)
     few, many = (sum(len(value) for section in packed_sums(part, n, "float64") for value in section) for n in (3, 60))
     assert many < 1.1 * few
+
+
+@drawn
+@given(equation_sets())
+def test_a_kept_layout_serves_other_vectors(equations):
+    layout, moved = list(ridge.lay_out(equations)), equations._replace(vectors=np.cos(equations.vectors))
+    for own in (equations, moved):
+        penalties = 0.1 * own.sizes
+        np.testing.assert_array_equal(ridge.solve(own, penalties, layout=layout), ridge.solve(own, penalties))
