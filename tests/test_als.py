@@ -101,6 +101,17 @@ def test_large_runs_share_a_pass_and_its_cores_by_their_ratings(spark, monkeypat
     assert Counter(run for run, _ in set(tasks)) == {0: 2, 1: 4}
 
 
+def test_a_run_of_higher_rank_gets_more_cores(spark, monkeypatch):
+    monkeypatch.setattr(blocked, "PAIRS_PER_BLOCK", 100)
+    monkeypatch.setattr(blocked.BlockedMatrix, "busy_cores", lambda *_: 6)
+    ratings = spark.range(1200).selectExpr("id AS user_id", "id % 7 AS item_id", "3d AS rating", "0 AS part")
+    with Scratch(spark, "test") as scratch:
+        ((_, together),) = als.passes(ratings, [als.Run(AlsSettings(rank)) for rank in (5, 75)], scratch)
+        tasks = together._work.selectExpr("runs[0]", "spark_partition_id()").collect()
+    assert Counter(run for run, _ in tasks) == {0: 12, 1: 12}
+    assert Counter(run for run, _ in set(tasks)) == {0: 1, 1: 5}
+
+
 def test_ratings_reach_their_blocks_in_one_shuffle(ratings, monkeypatch, capsys):
     monkeypatch.setattr(blocked, "PAIRS_PER_BLOCK", 200)
     written, write = [], Scratch.table
