@@ -127,6 +127,17 @@ def inflate(packed: bytes | pa.Buffer) -> np.ndarray:
     return np.stack(np.frombuffer(planes, np.uint8).reshape(4, -1), axis=1).reshape(-1)
 
 
+def to_fixed_point(matrix: np.ndarray, steps: np.ndarray) -> np.ndarray:
+    """Each row in multiples of its step. The sign is the lowest bit, so that small values deflate well."""
+    counts = np.rint(matrix / steps[:, None]).astype(np.int32)
+    return ((counts << 1) ^ (counts >> 31)).view(np.uint32)
+
+
+def from_fixed_point(codes: np.ndarray, steps: np.ndarray) -> np.ndarray:
+    """The rows that were given to :func:`to_fixed_point`, to within half a step."""
+    return ((codes >> 1) ^ -(codes & 1)).view(np.int32) * steps[:, None]
+
+
 def replace_columns(table: pa.Table, columns: dict[str, pa.Array]) -> pa.Table:
     """The table with some of its columns exchanged."""
     return pa.table({name: columns.get(name, table[name]) for name in table.column_names})

@@ -156,14 +156,19 @@ def normal_equations(equations: Equations) -> np.ndarray:
     return grams
 
 
-def gram_stacks(equations: Equations, dtype: np.dtype) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """A few keys at a time with their :func:`normal_equations`, computed in the given precision."""
+def gram_stacks(
+    equations: Equations, dtype: np.dtype, axes: np.ndarray | None = None
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """A few keys at a time with their :func:`normal_equations`, in the given precision and along any given ``axes``."""
     if not len(equations.sizes):
         return
     starts, (n_vectors, rank) = starts_of(equations.sizes), equations.vectors.shape
     # The spare column takes the targets, and the spare row pads short keys.
     table = np.zeros((n_vectors + 1, rank + 1), dtype)
-    table[:-1, :-1] = equations.vectors
+    if axes is None:
+        table[:-1, :-1] = equations.vectors
+    else:
+        np.matmul(equations.vectors, axes.astype(dtype), out=table[:-1, :-1])
 
     def piece_gram(keys: np.ndarray, places: np.ndarray) -> np.ndarray:
         index, real = starts[keys, None] + places, places < equations.sizes[keys, None]

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from tastegrid.kernels import arrays, ridge
 from tastegrid.kernels.blocks import BLOCK_TYPES, Block, KeyedEquations, random_vectors
-from tastegrid.kernels.sums import EquationSums, KeyedGrams
+from tastegrid.kernels.sums import EquationSums, KeyedGrams, principal_axes
 from tastegrid.model import AlsSettings
 from tastegrid.operators.alternation import FEATURE_TYPES, Run, background_of, solve_side, solve_summed
 from tastegrid.operators.relational import number_array
@@ -263,18 +263,20 @@ class BlockedAlternation:
     def _items_from_sums(self, measure: bool) -> DataFrame:
         """Every task sums up its blocks, and the sums of all tasks meet by sections of the catalogue."""
         runs, dtype, n_items = self._runs, self._dtype, len(self._matrix.catalog)
+        axes = [principal_axes(*items) if dtype == "float32" else None for items in self._items]
 
-        def new_sums(run: Run) -> EquationSums:
-            return EquationSums(n_items, run.settings.rank, run.settings.reg_param, dtype)
+        def new_sums(run: int) -> EquationSums:
+            return EquationSums(n_items, runs[run].settings.rank, runs[run].settings.reg_param, dtype, axes[run])
 
-        n_tasks, most_bytes = self._matrix.busy_cores(len(runs)), n_items * max(new_sums(r).key_bytes for r in runs)
+        n_tasks = self._matrix.busy_cores(len(runs))
+        most_bytes = n_items * max(new_sums(run).key_bytes for run in range(len(runs)))
         per_run = ceil(n_tasks / len(runs))
         n_sections = per_run * max(1, ceil(most_bytes / SECTION_BYTES / per_run))
         sections = list(pairwise(np.linspace(0, n_items, n_sections + 1).astype(int)))
 
         def sum_blocks(solved: Iterator[SolvedUsers]) -> Iterator[dict]:
             for run, blocks in groupby(solved, lambda users: users.run):
-                sums, background, losses = new_sums(runs[run]), _no_background(runs[run].settings), np.zeros(2)
+                sums, background, losses = new_sums(run), _no_background(runs[run].settings), np.zeros(2)
                 for users in blocks:
                     sums.add(users.learnt.item_equations(users.vectors))
                     if background.size:
@@ -291,7 +293,7 @@ class BlockedAlternation:
         def solve_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows = (row for batch in batches for row in batch.to_struct_array())
             for (run, _), own in groupby(rows, lambda row: (row["run"].as_py(), row["section"].as_py())):
-                sums, background, losses = new_sums(runs[run]), _no_background(runs[run].settings), np.zeros(2)
+                sums, background, losses = new_sums(run), _no_background(runs[run].settings), np.zeros(2)
                 for row in own:
                     sums.add_packed([value.as_buffer() for value in row["equations"]])
                     background += np.frombuffer(row["background"].as_buffer()).reshape(background.shape)

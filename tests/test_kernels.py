@@ -184,3 +184,27 @@ def test_a_kept_layout_serves_other_vectors(equations):
     for own in (equations, moved):
         penalties = 0.1 * own.sizes
         np.testing.assert_array_equal(ridge.solve(own, penalties, layout=layout), ridge.solve(own, penalties))
+
+
+@pytest.mark.parametrize("outlier, most_bytes", [(1, 0.7), (1e9, 0.9)])
+def test_sums_along_principal_axes_are_smaller_and_as_precise(monkeypatch, outlier, most_bytes):
+    monkeypatch.setattr(sums, "MAX_DOUBLE_BYTES", 0)
+    chance, sizes = np.random.default_rng(0), np.tile([1, 8, 25, 60, 400], 8)
+    tastes = chance.normal(0, 0.4, (3000, 4)) @ chance.normal(0, 0.1, (4, 75))
+    vectors, rows = np.float32(0.25 + tastes + chance.normal(0, 0.02, tastes.shape)), chance.integers(0, 3000, 3952)
+    vectors[rows[-1]] *= outlier
+    vectors[rows[0]] = 0
+    equations = ridge.Equations(sizes, rows, chance.integers(1, 11, len(rows)) / 2, np.ones(len(rows)), vectors)
+    n_bytes = []
+    for axes in (None, sums.principal_axes(vectors, np.ones(len(vectors)))):
+        sent, received = (sums.EquationSums(40, 75, 0.1, "float32", axes) for _ in range(2))
+        sent.add(blocks.KeyedEquations(np.arange(40), sizes, equations))
+        (section,) = sent.packed_sections([(0, 40)])
+        n_bytes.append(sum(map(len, section)))
+        received.add_packed(section)
+        (*summed, others), found = received.problems(), np.full((40, 75), np.nan)
+        for keys, n_ratings, grams in summed:
+            found[keys] = ridge.solve_normal(grams[:, :-1, :-1], grams[:, :-1, -1:], 0.1 * n_ratings)
+        found[others.keys] = ridge.solve(others.equations, 0.1 * others.n_ratings)
+        np.testing.assert_allclose(found, ridge.solve(equations, 0.1 * sizes), atol=1e-5)
+    assert n_bytes[1] < most_bytes * n_bytes[0]
