@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -39,6 +40,13 @@ class Block(NamedTuple):
         chosen = np.isin(self.part, list(parts))
         return self if chosen.all() else Block(*(column[chosen] for column in self))
 
+    def slices(self, n_pairs: int) -> list[Block]:
+        """Cut a sorted block between users into about equal slices, of at most ``n_pairs`` plus one user's pairs."""
+        size = len(self.user_id)
+        marks = np.linspace(0, size, -(-size // n_pairs), endpoint=False).astype(int)
+        cuts = np.unique(np.searchsorted(self.user_id, self.user_id[marks]))
+        return [Block(*(column[low:high] for column in self)) for low, high in pairwise([*cuts, size])]
+
     def user_equations(self, item_vectors: np.ndarray) -> KeyedEquations:
         """Each user's equations, given one vector per place in the catalogue."""
         return self._equations(self.user_id, slice(None), self.item, item_vectors)

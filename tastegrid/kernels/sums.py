@@ -103,7 +103,7 @@ class EquationSums:
     def _hold(self, part: KeyedEquations) -> None:
         self._held.append(part)
         settled, *new = (held.equations.vectors.nbytes for held in self._held)
-        if sum(new) > max(settled, arrays.CHUNK_BYTES):
+        if sum(new) > max(settled, arrays.CHUNK_BYTES // 4):
             self._settle()
 
     def _settle(self) -> KeyedEquations:

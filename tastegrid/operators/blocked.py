@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cached_property, reduce
-from itertools import chain, groupby, pairwise
+from itertools import chain, groupby, pairwise, product
 from math import ceil
 from typing import NamedTuple
 
@@ -37,6 +37,9 @@ from tastegrid.sources.workspace import LARGE_ROW_OPTIONS, Scratch, collect_and_
 # Even if each of them has a user of its own, a block's vectors take 300 MB at rank 75.
 PAIRS_PER_BLOCK = 1_000_000
 
+# Where sums are kept anyway, a block is solved in slices of this many pairs, as that takes many times their memory.
+PAIRS_PER_SLICE = 250_000
+
 # Less work than this is not worth a task of its own.
 MIN_RATINGS_PER_TASK = 10_000
 
@@ -309,12 +312,12 @@ class BlockedAlternation:
         return self._map_tasks(lambda solved: chain.from_iterable(map(emit, solved)), schema)
 
     def _map_tasks(self, emit: Callable[[Iterator[SolvedUsers]], Iterator[dict]], schema: str) -> DataFrame:
-        """Like :meth:`_map_users`, but ``emit`` sees all the work of a task, a block at a time."""
-        runs, fixed, dtype = self._runs, self._fixed, self._dtype
+        """Like :meth:`_map_users`, but ``emit`` sees all the work of a task, a block or a slice of one at a time."""
+        runs, fixed, dtype, alone = self._runs, self._fixed, self._dtype, self._matrix.n_blocks == 1
 
         def solve_users(batches: Iterator[pa.RecordBatch]) -> Iterator[SolvedUsers]:
-            for block, numbers in _unpacked(batches):
-                for number in numbers:
+            for whole, numbers in _unpacked(batches):
+                for number, block in product(numbers, [whole] if alone else whole.slices(PAIRS_PER_SLICE)):
                     (settings, parts, _), items = runs[number], Items(*fixed.value[number])
                     if len((learnt := block.of_parts(parts)).item):
                         ids, n_ratings, equations = learnt.user_equations(items.vectors)

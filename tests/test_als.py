@@ -80,6 +80,21 @@ def test_many_blocks_are_summed_up_in_one_task_per_core(spark, monkeypatch):
     assert list(Counter(tasks).values()) == [4, 4, 4]
 
 
+def test_blocks_are_solved_in_slices_of_whole_users(spark, monkeypatch):
+    monkeypatch.setattr(blocked, "PAIRS_PER_BLOCK", 300)
+    monkeypatch.setattr(blocked, "PAIRS_PER_SLICE", 30)
+    rows, settings = [(n // 3, n % 7, 1.0 + n % 5) for n in range(600)], AlsSettings(rank=3, max_iter=1)
+    ratings = inline_rows(spark, rows, TRIPLE_SCHEMA).selectExpr("*", "0 AS part")
+    with Scratch(spark, "test") as scratch:
+        ((_, alternation),) = als.passes(ratings, [als.Run(settings)], scratch)
+        alternation.iterate()
+        held = [n for (n,) in alternation._map_users(lambda users: [{"n": [len(users.ids)]}], "n bigint").collect()]
+        model = als.FactorModel.from_vectors(alternation.vectors().drop("run"))
+        for found, expected in zip((model.users, model.items), naive.fit(rows, settings)):
+            assert_same_vectors(vectors_of(found), expected, 1e-5)
+    assert sum(held) == 200 and max(held) <= 11
+
+
 def test_a_single_block_is_iterated_without_a_shuffle(ratings, monkeypatch, capsys):
     collect = blocked.collect_and_release
     monkeypatch.setattr(blocked, "collect_and_release", lambda solved: solved.explain() or collect(solved))
