@@ -7,7 +7,7 @@ from itertools import islice
 import numpy as np
 import pytest
 
-from tastegrid.kernels import arrays
+from tastegrid.kernels import arrays, sums
 from tastegrid.kernels.blocks import random_vectors
 from tastegrid.model import AlsSettings
 from tastegrid.operators import als, blocked, recommendations, spark_ml
@@ -190,6 +190,22 @@ def test_implicit_fit_solves_the_weighted_problem_over_all_pairs_from_the_first_
     assert_same_vectors(vectors_of(model.items), {i: solve(users, p) for i, p in zip(item_ids, positives.T)}, 1e-5)
 
 
+@pytest.mark.parametrize(
+    "settings",
+    [
+        AlsSettings(nonnegative=True),
+    ],
+)
+def test_sums_packed_along_principal_axes_give_the_model_of_a_single_block(ratings, monkeypatch, settings):
+    settings = replace(settings, rank=8, max_iter=2)
+    exact, packings = als.fit(ratings, settings), []
+    monkeypatch.setattr(blocked, "PAIRS_PER_BLOCK", 150)
+    monkeypatch.setattr(sums, "MAX_DOUBLE_BYTES", 0)
+    monkeypatch.setattr(blocked, "principal_axes", lambda *given: packings.append(1) or sums.principal_axes(*given))
+    assert_same_vectors(vectors_of(als.fit(ratings, settings).items), vectors_of(exact.items), 1e-5)
+    assert len(packings) == 2
+
+
 def test_implicit_settings_clearly_beat_popularity_on_planted_taste_groups(spark):
     chance, odds = np.random.default_rng(0), 1 / np.arange(3, 33)
     chosen = {user: 30 * (user % 10) + chance.choice(30, 9, False, odds / odds.sum()) for user in range(600)}
