@@ -194,6 +194,7 @@ def test_implicit_fit_solves_the_weighted_problem_over_all_pairs_from_the_first_
     "settings",
     [
         AlsSettings(nonnegative=True),
+        als.IMPLICIT_SETTINGS,
     ],
 )
 def test_sums_packed_along_principal_axes_give_the_model_of_a_single_block(ratings, monkeypatch, settings):
