@@ -5,6 +5,8 @@ the equations themselves, which is smaller. So do equations with huge values, wh
 
 Learnt vectors lie close to a few principal axes. Along the other axes their elements and products are small, and the
 last digits that a float has for those are below the rounding error of the whole. Packed sums leave these digits out.
+Fewer digits still are needed once the solutions are roughly known: what rounding would do to the expected solution is
+made good in the targets, so that it acts only on the small distance from there to the true one.
 """
 
 from __future__ import annotations
@@ -28,6 +30,20 @@ MAX_PENALTY_RATIO = 1e5
 GRAM_STEP = 2.0**-26
 VECTOR_STEP = 2.0**-21
 
+# A Gram matrix resolved to this share of its key's whole penalty moves the solution by about a float's last digit.
+PENALTY_STEP = 2.0**-23
+
+# The most by which a forecast widens a step. This bounds the error if the forecast proves wrong.
+MAX_WIDENING = 16
+
+
+class Forecast(NamedTuple):
+    """Per key: the expected solution, the ratings in all sums that will meet, and a fine enough step for its Gram."""
+
+    solutions: np.ndarray
+    n_ratings: np.ndarray
+    gram_steps: np.ndarray
+
 
 class KeyedGrams(NamedTuple):
     """Some keys, the number of ratings behind each, and the Gram matrices of their rows ``[vector, target]``."""
@@ -51,7 +67,9 @@ class EquationSums:
 
     def __init__(self, n_keys: int, rank: int, reg_param: float, dtype: str, axes: np.ndarray | None = None):
         self._rank, self._dtype, self._max_squared_length = rank, dtype, MAX_PENALTY_RATIO * reg_param
-        self._cells = np.flatnonzero(np.tri(rank + 1))
+        self._cells, places = np.flatnonzero(np.tri(rank + 1)), np.zeros((rank + 1, rank + 1), np.int64)
+        places.flat[self._cells] = np.arange(len(self._cells))
+        self._places = np.maximum(places, places.T)
         precision = "float64" if 8 * n_keys * len(self._cells) <= MAX_DOUBLE_BYTES else dtype
         self._triangles, self._slots = np.zeros((0, len(self._cells)), precision), np.full(n_keys, -1)
         self.key_bytes = self._triangles.itemsize * len(self._cells)
@@ -78,12 +96,15 @@ class EquationSums:
             self._triangles[slots[some]] += triangles[some]
         self._hold(self._unpacked_equations(*rest))
 
-    def packed_sections(self, bounds: Sequence[tuple[int, int]]) -> Iterator[list[bytes]]:
-        """For each range of keys, all that is known of them, as binary values."""
+    def packed_sections(
+        self, bounds: Sequence[tuple[int, int]], forecast: Forecast | None = None
+    ) -> Iterator[list[bytes]]:
+        """For each range of keys, all that is known of them, as binary values. Unpacking needs no ``forecast``."""
         rest = self._settle()
         for low, high in bounds:
             keys, own = low + np.flatnonzero(self._slots[low:high] >= 0), rest.between(low, high)
-            yield list(map(arrays.deflate, [keys, *self._packed_triangles(keys), *self._packed_equations(own)]))
+            values = keys, *self._packed_triangles(keys, forecast), *self._packed_equations(own, forecast)
+            yield list(map(arrays.deflate, values))
 
     def problems(self) -> Iterator[KeyedEquations | KeyedGrams]:
         """Every key once: with its Gram matrix if that holds all its equations, and otherwise with equations."""
@@ -130,24 +151,39 @@ class EquationSums:
             short = np.vecdot(equations.vectors, equations.vectors) <= self._max_squared_length
         return short[equations.rows] & (np.abs(equations.targets) <= ridge.MAX_SQUARED_VALUE)
 
-    def _packed_triangles(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _packed_triangles(self, keys: np.ndarray, forecast: Forecast | None) -> tuple[np.ndarray, np.ndarray]:
         """The triangles, and their steps if all but their last row, which holds the targets, is in fixed point."""
         triangles = self._triangles[self._slots[keys]]
         if self._axes is None:
             return triangles, np.empty(0)
         diagonal = np.flatnonzero(self._cells % (self._rank + 2) == 0)[:-1]
         steps = _steps(triangles[:, diagonal].sum(axis=1, dtype=np.float64), GRAM_STEP)
+        if forecast:
+            expected = forecast.solutions[keys] @ self._axes
+            moderate = np.vecdot(expected, expected) <= self._max_squared_length
+            expected[~moderate] = 0
+            steps = np.where(moderate, np.maximum(steps, forecast.gram_steps[keys]), steps)
         for some in self._batches(len(keys)):
             products = triangles[some, : -self._rank - 1]
-            products.view(np.uint32)[:] = arrays.to_fixed_point(products, steps[some])
+            codes = arrays.to_fixed_point(products, steps[some])
+            if forecast:
+                errors = arrays.from_fixed_point(codes, steps[some]) - products
+                triangles[some, -self._rank - 1 :] += self._offsets(errors, expected[some])
+            products.view(np.uint32)[:] = codes
         return triangles, steps
 
-    def _packed_equations(self, part: KeyedEquations) -> list[np.ndarray | bytes]:
+    def _offsets(self, errors: np.ndarray, solutions: np.ndarray) -> np.ndarray:
+        """What a triangle's last row must gain so that errors in the others keep a solution's loss and gradient."""
+        moments = np.matvec(errors.take(self._places[:-1, :-1], axis=1), solutions)
+        return np.column_stack([moments, np.vecdot(moments, solutions)])
+
+    def _packed_equations(self, part: KeyedEquations, forecast: Forecast | None) -> list[np.ndarray | bytes]:
         """The steps of the vectors if they are in fixed point, and the equations. Beside huge values none is."""
         equations, steps = ridge.compact(part.equations), np.empty(0)
         if self._axes is not None and self._is_moderate(equations).all():
             turned = equations.vectors @ self._axes
-            steps = _steps(np.linalg.norm(turned, axis=1), VECTOR_STEP)
+            widening = _vector_widening(equations, forecast.n_ratings[part.keys]) if forecast else 1
+            steps = _steps(np.linalg.norm(turned, axis=1) * widening, VECTOR_STEP)
             equations = equations._replace(vectors=arrays.to_fixed_point(turned, steps))
         return [steps, *part._replace(equations=equations).to_bytes()]
 
@@ -165,9 +201,7 @@ class EquationSums:
         return self._slots[keys]
 
     def _grams(self, keys: np.ndarray) -> np.ndarray:
-        places = np.zeros((self._rank + 1, self._rank + 1), np.int64)
-        places.flat[self._cells] = np.arange(len(self._cells))
-        grams = self._triangles[self._slots[keys]].astype(np.float64).take(np.maximum(places, places.T), axis=1)
+        grams = self._triangles[self._slots[keys]].astype(np.float64).take(self._places, axis=1)
         if self._axes is None:
             return grams
         turn = np.eye(self._rank + 1)
@@ -186,6 +220,21 @@ def principal_axes(vectors: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return np.linalg.eigh(vectors.T @ vectors).eigenvectors
 
 
+def gram_steps(solutions: np.ndarray, previous: np.ndarray, penalties: np.ndarray) -> np.ndarray:
+    """The steps of a :class:`Forecast` for solutions that will move about as far as they did from ``previous``."""
+    solutions = solutions.astype(np.float64)
+    lengths, moves = np.linalg.norm(solutions, axis=1), np.linalg.norm(solutions - previous, axis=1)
+    widening = np.minimum(lengths / np.maximum(moves, 1e-100), MAX_WIDENING)
+    return (PENALTY_STEP * penalties * widening).astype(np.float32)
+
+
+def _vector_widening(equations: ridge.Equations, n_ratings: np.ndarray) -> np.ndarray:
+    """Rounding errors average out over a key's ratings, so each vector need only suit the key where it counts most."""
+    widening = np.full(len(equations.vectors), float(MAX_WIDENING))
+    np.minimum.at(widening, equations.rows, np.repeat(np.sqrt(n_ratings), equations.sizes) / equations.weights)
+    return np.maximum(widening, 1)
+
+
 def _steps(magnitudes: np.ndarray, share: float) -> np.ndarray:
     """The power of two that is nearest to this share of each magnitude."""
     return np.ldexp(share, np.frexp(magnitudes * 0.5**0.5)[1])

@@ -207,6 +207,34 @@ def test_sums_packed_along_principal_axes_give_the_model_of_a_single_block(ratin
     assert len(packings) == 2
 
 
+@pytest.mark.parametrize(
+    "settings, most_bytes",
+    [
+        (AlsSettings(), 0.9),
+    ],
+)
+def test_later_iterations_ship_less_for_the_same_vectors(spark, monkeypatch, settings, most_bytes):
+    monkeypatch.setattr(sums, "MAX_DOUBLE_BYTES", 0)
+    monkeypatch.setattr(blocked, "MIN_FORECAST_RATINGS", 0)
+    monkeypatch.setattr(blocked.BlockedMatrix, "busy_cores", lambda *_: 8)
+    shipped, ship, n_bytes, items = [], blocked.BlockedAlternation._map_tasks, [], []
+    monkeypatch.setattr(blocked.BlockedAlternation, "_map_tasks", lambda *a: shipped.append(ship(*a)) or shipped[-1])
+    pairs = spark.range(20000).selectExpr("id div 5 AS user_id", "if(id % 5 = 0, 0, pmod(hash(id), 40)) AS item_id")
+    ratings = pairs.selectExpr("*", "3.5 + sin(user_id) * cos(item_id) AS rating", "0 AS part")
+    with Scratch(spark, "test") as scratch:
+        ((_, alternation),) = als.passes(ratings, [als.Run(replace(settings, rank=30))], scratch)
+        for _ in range(4):
+            alternation.iterate()
+        latest = alternation._items
+        for previous in ([], alternation._previous):
+            alternation._items, alternation._previous = latest, previous
+            alternation.iterate()
+            n_bytes.append(sum(len(value) for row in shipped[-1].collect() for value in row.equations))
+            items.append(alternation._items[0].vectors)
+    np.testing.assert_allclose(*items, rtol=0, atol=1e-5)
+    assert n_bytes[1] < most_bytes * n_bytes[0]
+
+
 def test_implicit_settings_clearly_beat_popularity_on_planted_taste_groups(spark):
     chance, odds = np.random.default_rng(0), 1 / np.arange(3, 33)
     chosen = {user: 30 * (user % 10) + chance.choice(30, 9, False, odds / odds.sum()) for user in range(600)}

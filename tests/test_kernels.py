@@ -208,3 +208,40 @@ def test_sums_along_principal_axes_are_smaller_and_as_precise(monkeypatch, outli
         found[others.keys] = ridge.solve(others.equations, 0.1 * others.n_ratings)
         np.testing.assert_allclose(found, ridge.solve(equations, 0.1 * sizes), atol=1e-5)
     assert n_bytes[1] < most_bytes * n_bytes[0]
+
+
+@pytest.mark.parametrize(
+    "miss, tolerance, most_bytes",
+    [(0.003, 1e-5, 0.75), (0.3, 5e-5, 0.75), (1e25, 1e-5, 0.95)],
+    ids=["near", "far", "huge"],
+)
+def test_a_forecast_makes_sums_smaller_and_never_decides_the_solutions(monkeypatch, miss, tolerance, most_bytes):
+    monkeypatch.setattr(sums, "MAX_DOUBLE_BYTES", 0)
+    chance, sizes = np.random.default_rng(0), np.tile([1, 8, 25, 60, 400], 4)
+    vectors = np.float32(0.22 + chance.normal(0, 0.04, (9000, 75)))
+
+    def part():
+        rows, targets = chance.integers(0, 9000, sizes.sum()), chance.normal(3.5, 0.5, sizes.sum())
+        equations = ridge.Equations(sizes, rows, targets, np.ones(len(rows)), vectors)
+        return blocks.KeyedEquations(np.arange(20), sizes, equations)
+
+    parts, axes = [part() for _ in range(12)], sums.principal_axes(vectors, np.ones(9000))
+    _, counts, equations = blocks.KeyedEquations.stack(parts)
+    exact = ridge.solve(equations, 0.1 * counts)
+    expected, n_bytes = np.float32(exact + chance.normal(0, miss, exact.shape)), []
+    for forecast in (None, sums.Forecast(expected, counts, sums.gram_steps(expected, expected, 0.1 * counts))):
+        received, *senders = (sums.EquationSums(20, 75, 0.1, "float32", axes) for _ in range(13))
+        n_bytes.append(0)
+        for sent, own in zip(senders, parts):
+            sent.add(own)
+            (section,) = sent.packed_sections([(0, 20)], forecast)
+            n_bytes[-1] += sum(map(len, section))
+            received.add_packed(section)
+        (summed, others), found = received.problems(), np.full((20, 75), np.nan)
+        keys, n_ratings, grams = summed
+        found[keys] = ridge.solve_normal(grams[:, :-1, :-1], grams[:, :-1, -1:], 0.1 * n_ratings)
+        found[others.keys] = ridge.solve(others.equations, 0.1 * others.n_ratings)
+        np.testing.assert_allclose(found, exact, atol=tolerance)
+        errors = summed.squared_errors(exact[keys])
+        np.testing.assert_allclose(errors, ridge.squared_errors(equations, exact)[keys], rtol=1e-4)
+    assert n_bytes[1] < most_bytes * n_bytes[0]
