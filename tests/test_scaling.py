@@ -9,8 +9,10 @@ from tastegrid.kernels import arrays
 from tastegrid.model import AlsSettings, FactorModel
 from tastegrid.operators import errors, least_squares, neighbours, profiling
 from tastegrid.operators.relational import lookup, number_rows, with_offsets
+from tastegrid.plans import serving
 from tastegrid.queries import exploration, measuring, preparation, recommending
 from tastegrid.sources import workspace
+from tastegrid.sources.models import save_model
 from tastegrid.sources.tables import inline_rows
 from tests.compare import rows_of, sql_settings
 from tests.made_up import TRIPLE_SCHEMA
@@ -139,3 +141,18 @@ def test_an_audit_deals_out_more_rows_to_more_tasks_before_it_holds_any(spark, p
     assert sum("Exchange" in line and ", 13)" in line for line in plan_of(report, "simple").splitlines()) == 2
     found = {row.check_name: row.n_rows for row in report.collect() if row.n_rows}
     assert found == {"unknown_item": 650, "repeated_row": 700, "repeated_pair": 1294}
+
+
+@pytest.mark.parametrize("fits", [True, False], ids=["broadcast", "joined"])
+def test_requests_are_shuffled_by_item_only_if_the_items_are_too_many(spark, plan_of, tmp_path, monkeypatch, fits):
+    if not fits:
+        monkeypatch.setattr("tastegrid.model.MAX_BROADCAST_BYTES", 200)
+    vectors = spark.range(4).selectExpr("id", "array(float(id)) AS features")
+    save_model(FactorModel(vectors.toDF("user_id", "features"), vectors.toDF("item_id", "features")), str(tmp_path))
+    asked = [(1, 2, 3), (2, 2, 3), (3, 9, 3), (4, 2, None)]
+    requests = inline_rows(spark, asked, "request_id bigint, user_id bigint, item_id bigint")
+    catalog = F.broadcast(inline_rows(spark, [(3, "Third")], "item_id bigint, title string"))
+    with sql_settings(spark, SMALL_CLUSTER):
+        answers = serving.answer_requests(str(tmp_path), requests, catalog)
+        assert ("hashpartitioning(item_id" not in plan_of(answers)) == fits
+        assert rows_of(answers) == [(1, 2, 3, "Third", 6.0), (2, 2, 3, "Third", 6.0)]
