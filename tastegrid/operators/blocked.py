@@ -274,14 +274,16 @@ class BlockedAlternation:
         axes = [principal_axes(*items) if dtype == "float32" else None for items in self._items]
         fixed = self._fixed
         steps = [
-            gram_steps(new.vectors, old.vectors, run.settings.reg_param * new.n_ratings)
+            gram_steps(new.vectors, old.vectors, _least_penalties(run, new.n_ratings))
             for run, new, old in zip(runs, self._items, self._previous)
         ]
 
         def forecast(run: int) -> Forecast | None:
-            if not steps or runs[run].settings.implicit_confidence:
-                return None
-            return Forecast(*fixed.value[run], steps[run])
+            vectors, n_ratings = fixed.value[run]
+            if confidence := runs[run].settings.implicit_confidence:
+                # The sums' products count ``confidence`` times, and their targets once more.
+                vectors = vectors * (confidence / (1 + confidence))
+            return Forecast(vectors, n_ratings, steps[run]) if steps else None
 
         def new_sums(run: int) -> EquationSums:
             return EquationSums(n_items, runs[run].settings.rank, runs[run].settings.reg_param, dtype, axes[run])
@@ -410,6 +412,14 @@ def _no_background(settings: AlsSettings) -> np.ndarray:
     return np.zeros((settings.rank + 1 if settings.implicit_confidence else 0, settings.rank))
 
 
+def _least_penalties(run: Run, n_ratings: np.ndarray) -> np.ndarray:
+    """A lower bound on each item's penalty, on the scale of its sums. With implicit feedback every user adds to it."""
+    if confidence := run.settings.implicit_confidence:
+        fewest_users = n_ratings.max(initial=0) / max(1, len(run.parts))
+        return run.settings.reg_param * (n_ratings + fewest_users / confidence)
+    return run.settings.reg_param * n_ratings
+
+
 def _squared_lengths(vectors: np.ndarray, n_ratings: np.ndarray) -> float:
     return n_ratings @ np.vecdot(vectors, vectors, dtype=np.float64)
 

@@ -212,6 +212,7 @@ def test_sums_packed_along_principal_axes_give_the_model_of_a_single_block(ratin
     [
         (AlsSettings(), 0.9),
         (AlsSettings(nonnegative=True), 0.9),
+        (als.IMPLICIT_SETTINGS, 0.8),
     ],
 )
 def test_later_iterations_ship_less_for_the_same_vectors(spark, monkeypatch, settings, most_bytes):
