@@ -68,7 +68,8 @@ def train_nonnegative(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test ratings beside the predictions of a model that has seen only the training ratings."""
     split = _split(spark, data_dir)
-    return als.fit(splits.training_rows(split)).predict(splits.held_out_rows(split).select(*TRIPLE))
+    model = als.fit(splits.training_rows(split)).broadcasting_items()
+    return model.predict(splits.held_out_rows(split).select(*TRIPLE))
 
 
 def evaluate_holdout(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from tastegrid.model import AlsSettings, FactorModel
 from tastegrid.operators import errors, least_squares, neighbours, profiling
 from tastegrid.operators.relational import lookup, number_rows, with_offsets
 from tastegrid.plans import serving
-from tastegrid.queries import exploration, measuring, preparation, recommending
+from tastegrid.queries import exploration, measuring, preparation, recommending, training
 from tastegrid.sources import workspace
 from tastegrid.sources.models import save_model
 from tastegrid.sources.tables import inline_rows
@@ -156,3 +156,10 @@ def test_requests_are_shuffled_by_item_only_if_the_items_are_too_many(spark, pla
         answers = serving.answer_requests(str(tmp_path), requests, catalog)
         assert ("hashpartitioning(item_id" not in plan_of(answers)) == fits
         assert rows_of(answers) == [(1, 2, 3, "Third", 6.0), (2, 2, 3, "Third", 6.0)]
+
+
+@pytest.mark.parametrize("query", [training.predict_holdout])
+def test_held_out_rows_never_carry_user_vectors_through_a_shuffle(spark, awkward_dir, plan_of, query):
+    with sql_settings(spark, SMALL_CLUSTER):
+        plan = plan_of(query(spark, awkward_dir))
+    assert "hashpartitioning(user_id" in plan and "hashpartitioning(item_id" not in plan
