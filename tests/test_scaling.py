@@ -158,7 +158,7 @@ def test_requests_are_shuffled_by_item_only_if_the_items_are_too_many(spark, pla
         assert rows_of(answers) == [(1, 2, 3, "Third", 6.0), (2, 2, 3, "Third", 6.0)]
 
 
-@pytest.mark.parametrize("query", [training.predict_holdout])
+@pytest.mark.parametrize("query", [training.predict_holdout, training.evaluate_holdout])
 def test_held_out_rows_never_carry_user_vectors_through_a_shuffle(spark, awkward_dir, plan_of, query):
     with sql_settings(spark, SMALL_CLUSTER):
         plan = plan_of(query(spark, awkward_dir))
