@@ -60,7 +60,7 @@ def fit(
     ratings: DataFrame,
     settings: AlsSettings = AlsSettings(),
     start: DataFrame | None = None,
-    save: Saver = _save_in_work_folder,
+    save: Saver | None = _save_in_work_folder,
     save_every: int | None = None,
 ) -> FactorModel:
     """Train on the usable ratings, however far off the scale. Both sides of the model also carry ``n_ratings``.
@@ -68,13 +68,19 @@ def fit(
     Items start at random, and vectors are floats unless a rating exceeds ``MAX_FLOAT_RATING``. Given
     ``start(item_id, features)``, items start there, or at zero if it lacks them; nothing is random then, and vectors
     are doubles. The vectors go to ``save`` at the end, and also every ``save_every`` iterations.
+
+    ``save=None`` spares a model that is read only once a stored copy of all its vectors. The training's own tables
+    then stay until the application ends, and each reading may solve the users from them again, to the same values.
     """
     with Scratch(ratings.sparkSession, "als") as scratch:
         training = _begin(ratings, settings, start, scratch)
         for done in range(1, settings.max_iter + 1):
             training.iterate()
             if done == settings.max_iter or (save_every and done % save_every == 0):
-                vectors = save(training.vectors().drop("run"), done)
+                vectors = training.vectors().drop("run")
+                vectors = save(vectors, done) if save else vectors
+        if not save:
+            scratch.keep()
     return FactorModel.from_vectors(vectors, settings)
 
 

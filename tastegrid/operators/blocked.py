@@ -214,19 +214,24 @@ class BlockedAlternation:
         return losses
 
     def vectors(self) -> DataFrame:
-        def table(run: int, side: str, ids: np.ndarray, n_ratings: np.ndarray, vectors: np.ndarray) -> dict:
-            keys = {"run": np.full(len(ids), run, np.int32), "side": pa.repeat(side, len(ids))}
-            return keys | {"id": ids, "n_ratings": n_ratings, "features": arrays.from_matrix(vectors)}
+        def table(run: int, ids: np.ndarray, n_ratings: np.ndarray, vectors: np.ndarray) -> dict:
+            keys = {"run": np.full(len(ids), run, np.int32), "id": ids}
+            return keys | {"n_ratings": n_ratings, "features": arrays.from_matrix(vectors)}
 
         def item_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for run in (run for batch in batches for run in batch["id"].to_pylist()):
                 vectors, n_ratings = latest.value[run]
-                yield pa.record_batch(table(run, "item", catalog, n_ratings, vectors)).filter(n_ratings > 0)
+                yield pa.record_batch(table(run, catalog, n_ratings, vectors)).filter(n_ratings > 0)
+
+        def as_side(rows: DataFrame, side: str) -> DataFrame:
+            # A literal lets Spark skip the other side's work when only one side is read.
+            return rows.select("run", F.lit(side).alias("side"), "id", "n_ratings", "features")
 
         latest, catalog, n_runs = self._broadcast_latest(), self._matrix.catalog, len(self._runs)
-        schema = f"run int, side string, id bigint, n_ratings bigint, features {FEATURE_TYPES[self._dtype]}"
-        users = self._map_users(lambda u: [table(u.run, "user", u.ids, u.n_ratings, u.vectors)], schema)
-        return self._matrix.spark.range(0, n_runs, 1, n_runs).mapInArrow(item_rows, schema).union(users)
+        schema = f"run int, id bigint, n_ratings bigint, features {FEATURE_TYPES[self._dtype]}"
+        users = self._map_users(lambda u: [table(u.run, u.ids, u.n_ratings, u.vectors)], schema)
+        items = self._matrix.spark.range(0, n_runs, 1, n_runs).mapInArrow(item_rows, schema)
+        return as_side(items, "item").union(as_side(users, "user"))
 
     def train_and_test(self) -> DataFrame:
         if self._matrix.n_blocks == 1 and self._given is None:

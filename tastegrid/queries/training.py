@@ -62,7 +62,7 @@ def train_als(spark: SparkSession, data_dir: str, folder: str | None = None) ->
 
 def train_nonnegative(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vectors without negative elements, whose dimensions read as tastes that add up."""
-    return als.fit(read_table(spark, data_dir, "ratings"), AlsSettings(nonnegative=True)).vectors()
+    return als.fit(read_table(spark, data_dir, "ratings"), AlsSettings(nonnegative=True), save=None).vectors()
 
 
 def predict_holdout(spark: SparkSession, data_dir: str) -> DataFrame:

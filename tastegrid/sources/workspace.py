@@ -116,6 +116,7 @@ class Scratch:
         self._spark = spark
         self._folder = new_work_folder(spark, label)
         self._named: dict[str, str] = {}
+        self._kept = False
 
     def new_path(self) -> str:
         """A path inside the folder that is not used yet."""
@@ -135,11 +136,17 @@ class Scratch:
             self._named[replacing] = path
         return self._spark.read.schema(rows.schema).parquet(path)
 
+    def keep(self) -> None:
+        """Leave the folder until the application ends, for a result that still reads the tables written so far."""
+        file_system, location = folders.locate(self._spark, self._folder)
+        self._kept = file_system.deleteOnExit(location)
+
     def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *error: object) -> None:
-        self._remove(self._folder)
+        if not self._kept:
+            self._remove(self._folder)
 
     def _remove(self, path: str) -> None:
         file_system, location = folders.locate(self._spark, path)

@@ -1,5 +1,6 @@
 """Training and folding in, against the textbook computation."""
 
+import gc
 from collections import Counter
 from dataclasses import replace
 from itertools import islice
@@ -15,7 +16,7 @@ from tastegrid.queries import training
 from tastegrid.sources.tables import inline_rows, read_table
 from tastegrid.sources.workspace import Scratch
 from tests import naive
-from tests.compare import assert_same_vectors, sql_settings, vectors_of
+from tests.compare import assert_same_vectors, rows_of, sql_settings, vectors_of
 from tests.made_up import TRIPLE_SCHEMA, planted_ratings, read_rows, write_tables
 
 
@@ -174,6 +175,20 @@ def test_nonnegative_fit_is_optimal_for_the_side_solved_last(ratings, rows, any_
         assert (gradient > -1e-4).all() and (abs(gradient[vector > 0]) < 1e-4).all()
 
 
+def test_an_unsaved_model_outlasts_its_training_and_equals_the_saved_one(spark, ratings, any_layout):
+    settings = AlsSettings(rank=6, max_iter=2, nonnegative=True)
+    unsaved, saved = als.fit(ratings, settings, save=None).vectors(), als.fit(ratings, settings).vectors()
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+    assert unsaved.schema == saved.schema
+    assert rows_of(unsaved) == rows_of(unsaved.select("*")) == rows_of(saved) != []
+
+
+def test_the_items_of_an_unsaved_model_are_read_without_the_ratings(ratings):
+    model = als.fit(ratings, AlsSettings(rank=2, max_iter=1), save=None)
+    assert model.users.inputFiles() and not model.items.inputFiles()
+
+
 def test_implicit_fit_solves_the_weighted_problem_over_all_pairs_from_the_first_step_on(ratings, rows, any_layout):
     model = als.fit(ratings, AlsSettings(rank=5, max_iter=1, reg_param=0.05, implicit_confidence=4.0))
     user_ids, item_ids = (sorted({row[side] for row in rows}) for side in (naive.USER, naive.ITEM))

@@ -3,6 +3,7 @@
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tastegrid.kernels import arrays
@@ -163,3 +164,11 @@ def test_held_out_rows_never_carry_user_vectors_through_a_shuffle(spark, awkward
     with sql_settings(spark, SMALL_CLUSTER):
         plan = plan_of(query(spark, awkward_dir))
     assert "hashpartitioning(user_id" in plan and "hashpartitioning(item_id" not in plan
+
+
+def test_nonnegative_vectors_reach_their_reader_without_a_stored_copy(spark, awkward_dir, plan_of, monkeypatch):
+    written, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda to, path: written.append(to._df) or write(to, path))
+    plan = plan_of(training.train_nonnegative(spark, awkward_dir), "simple")
+    assert len(written) == 1 and "features" not in written[0].columns
+    assert plan.count("MapInArrow") == 2 and "Exchange" not in plan and "Sort" not in plan
